@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from grainkeeper.functions.dates import strict_date
 from grainkeeper.jobs.desk import RECORD_IDS, SYNCED_AT, SupportDesk
 from grainkeeper.operators import causes, history, links
-from grainkeeper.operators.dedup import keep_latest
 from grainkeeper.operators.grain import minimal_keys
 from grainkeeper.operators.links import Link, for_each_link
 from grainkeeper.operators.periods import overlapping_periods
 from grainkeeper.operators.totals import amount_inflation
-from grainkeeper.plans.frames import labelled, union_all
+from grainkeeper.plans.frames import labelled, materialize, union_all
 from grainkeeper.sources.extracts import Extracts
-from grainkeeper.workflows.advice import Source, recommend_repairs
+from grainkeeper.workflows.advice import Goal, Source, recommend_repairs
 
 LINE_KEY_CANDIDATES = (
     "l_orderkey",
@@ -122,19 +121,13 @@ def recommend_fanout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     desk = SupportDesk(spark, data_dir)
     sources = {
-        name: Source(record_id, keep_latest(desk[name], record_id, SYNCED_AT, link_columns))
-        for name, record_id, link_columns in [
-            ("crm_accounts", "account_id", []),
-            ("crm_cases", "case_id", ["account_id"]),
-            ("crm_case_comments", "comment_id", ["case_id"]),
-        ]
+        "crm_accounts": Source("account_id", desk.accounts.select("account_id").distinct()),
+        "crm_cases": Source("case_id", materialize(desk.current("crm_cases", "account_id"))),
+        "crm_case_comments": Source("comment_id", desk.current("crm_case_comments", "case_id")),
     }
-    marts = [
-        ("account_cases", desk.account_cases(), 1.0),
-        ("account_case_comments", desk.account_case_comments(), 1.05),
-        ("account_cases_with_fix", desk.distinct_account_cases(), 1.0),
-    ]
-    return union_all(
-        labelled(recommend_repairs(mart, ["case_id"], sources, max_ratio), model_name=name)
-        for name, mart, max_ratio in marts
-    )
+    goals = {
+        "account_cases": Goal(desk.account_cases(), ["case_id"], max_ratio=1.0),
+        "account_case_comments": Goal(desk.account_case_comments(), ["case_id"]),
+        "account_cases_with_fix": Goal(desk.distinct_account_cases(), ["case_id"], max_ratio=1.0),
+    }
+    return recommend_repairs(goals, sources)

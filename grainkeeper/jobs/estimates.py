@@ -33,7 +33,7 @@ def approx_key_fanout_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track comments per case over a rolling four weeks, from the stored ``daily_case_sketches``."""
+    """Track comments per case over a rolling four weeks, from stored ``daily_case_sketches``."""
     days = sketches.daily_key_sketches(SupportDesk(spark, data_dir).comments, "case_id", SYNCED_AT)
     stored = Warehouse.of(spark).store("daily_case_sketches", days)
     return sketches.rolling_fanout(stored, ROLLING_DAYS)
@@ -81,7 +81,7 @@ def approx_child_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_join_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which id and email columns of the sources join, and how much each join multiplies."""
+    """Estimate which id and email columns of the sources join, and how much each multiplies."""
     desk = SupportDesk(spark, data_dir)
     candidates = {
         name: (desk[name], [column for column in desk[name].columns if column in JOINABLE_COLUMNS])
@@ -99,7 +99,10 @@ def sample_whole_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = sketches.in_key_sample("case_id", SAMPLED_SHARE)
     cases, comments = store_all(
         Warehouse.of(spark),
-        {"sampled_cases": desk.cases.where(chosen), "sampled_comments": desk.comments.where(chosen)},
+        {
+            "sampled_cases": desk.cases.where(chosen),
+            "sampled_comments": desk.comments.where(chosen),
+        },
     ).values()
     sizes = key_counts_abreast(
         {"case_rows": (cases, "case_id"), "comment_rows": (comments, "case_id")}

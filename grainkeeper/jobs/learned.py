@@ -49,7 +49,7 @@ def resolve_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_case_fanout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from a new case's subject, priority and account whether it will draw many comments."""
+    """Predict from a new case's subject, priority and account if it will draw many comments."""
     desk = SupportDesk(spark, data_dir)
     on_arrival = keep_first(desk.cases, "case_id", SYNCED_AT)
     cases = count_children(on_arrival, ["case_id"], {"comment_rows": desk.comments}).select(

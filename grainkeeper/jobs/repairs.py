@@ -28,12 +28,14 @@ CONTACTS_PER_PAGE = 500
 
 
 def clean_case_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store ``clean_cases``: every case exactly once, with its account and its distinct comments."""
+    """Store ``clean_cases``: every case exactly once, with its account and its comment count."""
     desk = SupportDesk(spark, data_dir)
     cases = desk.current("crm_cases", "account_id", *CASE_DETAILS)
     accounts = desk.current("crm_accounts", "account_name", "segment")
     comments = desk.comments.withColumn("written_on", strict_date("created_date"))
-    rolled = rollups.rollup_distinct_children(cases, comments, "case_id", "comment_id", "written_on")
+    rolled = rollups.rollup_distinct_children(
+        cases, comments, "case_id", "comment_id", "written_on"
+    )
     mart = lookup(rolled, accounts, ["account_id"], rows_like=desk.cases).select(
         "case_id", *accounts.columns, *CASE_DETAILS, *COMMENT_ROLLUP
     )

@@ -26,8 +26,8 @@ sizes AS (
 SELECT *,
     coalesce(total_rows / nullif(distinct_groups, 0), 0) AS fanout_ratio,
     CASE WHEN fanout_ratio > 1.001 THEN
-        ((20000 * (total_rows - distinct_groups) + distinct_groups) // (2 * distinct_groups))::DOUBLE
-        / 100
+        ((20000 * (total_rows - distinct_groups) + distinct_groups)
+            // (2 * distinct_groups))::DOUBLE / 100
     END AS fanout_pct,
     fanout_ratio > 1.001 AS has_fanout
 FROM sizes

@@ -1,4 +1,5 @@
-SELECT 'accounts_contacts' AS link, count(*) AS parents, count(*) FILTER (n = 0) AS childless_parents,
+SELECT 'accounts_contacts' AS link, count(*) AS parents,
+    count(*) FILTER (n = 0) AS childless_parents,
     avg(n) AS mean_children, min(n) FILTER (reached >= 0.5) AS p50_children,
     min(n) FILTER (reached >= 0.99) AS p99_children, max(n) AS max_children
 FROM (

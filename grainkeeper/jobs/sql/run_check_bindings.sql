@@ -26,7 +26,8 @@ records AS (
     UNION ALL
     SELECT 'crm_cases' AS name, [unpack(COLUMNS(*)::VARCHAR)] AS contents FROM crm_cases
     UNION ALL
-    SELECT 'crm_case_comments' AS name, [unpack(COLUMNS(*)::VARCHAR)] AS contents FROM crm_case_comments
+    SELECT 'crm_case_comments' AS name, [unpack(COLUMNS(*)::VARCHAR)] AS contents
+    FROM crm_case_comments
     UNION ALL
     SELECT 'crm_users' AS name, [unpack(COLUMNS(*)::VARCHAR)] AS contents FROM crm_users
 ),

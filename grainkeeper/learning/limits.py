@@ -26,15 +26,17 @@ def learn_alert_limits(
 ) -> DataFrame:
     """One row per series and calendar day, with what is normal for it and whether it kept to that.
 
-    Volume and the share of surplus rows are each fitted as level, trend and weekday effect. The
-    limits lie ``deviations`` away on the scale of square roots, where small and large days vary
-    alike, so ``max_ratio`` is wider on quiet days. A day without rows counts as volume 0.
+    Volume and the share of surplus rows are each fitted as level, trend and weekday effect, and the
+    limits lie ``deviations`` away. The spread is learned in proportion to the expected count, but
+    is never taken for less than chance alone gives, so ``max_ratio`` is wider on quiet days. A day
+    without rows counts as volume 0. A series with nothing to learn from gets no limits.
 
     Args:
         days: Results of ``daily_fanout``, told apart by the column ``series``.
         learn_before: Days from this date on are ``held_out``: judged, but not learned from.
     """
-    frame = _every_day(days, series).withColumn("held_out", F.col("sync_date") >= F.lit(learn_before))
+    held_out = F.col("sync_date") >= F.lit(learn_before)
+    frame = _every_day(days, series).withColumn("held_out", held_out)
     rows = F.col("total_rows")
     surplus = rows - F.col("distinct_groups")
 
@@ -44,9 +46,10 @@ def learn_alert_limits(
     share = F.when(F.col("_normal") < 0, 0.0).otherwise(F.col("_normal"))
 
     def band(observed: Column, expected: Column, direction: int) -> Column:
-        miss = F.abs(F.sqrt(observed) - F.sqrt(expected))
-        spread = _learned_median(miss, series) * _MAD_TO_DEVIATION
-        edge = F.sqrt(expected) + direction * deviations * F.greatest(spread, F.lit(_CHANCE_DEVIATION))
+        root = F.sqrt(expected)
+        relative_miss = F.abs(F.try_divide(F.sqrt(observed), root) - 1)
+        spread = _learned_median(relative_miss, series) * _MAD_TO_DEVIATION * root
+        edge = root + direction * deviations * F.greatest(spread, F.lit(_CHANCE_DEVIATION))
         return F.when(edge < 0, 0.0).otherwise(edge * edge)
 
     def as_ratio(surplus_rows: Column) -> Column:

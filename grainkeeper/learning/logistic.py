@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted
 from grainkeeper.plans.frames import local_frame, materialize
 
-FEATURE_SLOTS = 2**14
+FEATURE_SLOTS = 2**13
 MAX_ITERATIONS = 25
 PENALTY = 0.01
 
 
+def _codes(features: Column) -> Column:
+    """Features as integers, which ``HashingTF`` and the SQL function ``hash`` hash alike."""
+    return F.transform(features, lambda name: F.hash(name))
+
+
 @dataclass(frozen=True)
 class FeatureModel:
     """A fitted model. A row's features are an array of the names of those that hold for it."""
 
-    encoder: HashingTF
-    regression: LogisticRegressionModel
+    intercept: float
+    weights: list[float]
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Column, label: Column) -> FeatureModel:
@@ -33,33 +37,28 @@ class FeatureModel:
         iteration passes over the distinct patterns and not over the table. One featureless example
         of each label is added, which keeps the fit defined without data or with only one label.
         """
-        labelled = examples.select(F.sort_array(features), label.cast("double"))
-        prior = [{"_names": [], "label": value} for value in (0.0, 1.0)]
+        labelled = examples.select(F.sort_array(_codes(features)), label.cast("double"))
+        prior = [{"codes": [], "label": value} for value in (0.0, 1.0)]
         patterns = (
-            labelled.toDF("_names", "label")
+            labelled.toDF("codes", "label")
             .where("label IS NOT NULL")
-            .union(local_frame(examples.sparkSession, prior, "_names array<string>, label double"))
-            .groupBy("_names", "label")
+            .union(local_frame(examples.sparkSession, prior, "codes array<int>, label double"))
+            .groupBy("codes", "label")
             .count()
-            .sortWithinPartitions("_names", "label")
-        )
-        encoder = HashingTF(
-            numFeatures=FEATURE_SLOTS, binary=True, inputCol="_names", outputCol="_vector"
+            .sortWithinPartitions("codes", "label")
         )
+        encoder = HashingTF(numFeatures=FEATURE_SLOTS, inputCol="codes", outputCol="features")
         learner = LogisticRegression(
-            featuresCol="_vector",
-            weightCol="count",
-            rawPredictionCol="_margins",
-            probabilityCol="",
-            predictionCol="",
-            regParam=PENALTY,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
+            weightCol="count", regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4
         )
-        return cls(encoder, learner.fit(encoder.transform(materialize(patterns))))
+        fitted = learner.fit(encoder.transform(materialize(patterns)))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
-    def with_log_odds(self, rows: DataFrame, features: Column) -> DataFrame:
-        """Add the ``log_odds`` of the label. A feature that was never seen has no effect."""
-        encoded = self.encoder.transform(rows.withColumn("_names", features))
-        log_odds = vector_to_array(F.col("_margins"))[1].alias("log_odds")
-        return self.regression.transform(encoded).select(*all_quoted(rows.columns), log_odds)
+    def log_odds(self, features: Column) -> Column:
+        """The log-odds of the label, as a plain expression."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        return F.aggregate(
+            _codes(features),
+            F.lit(self.intercept),
+            lambda odds, code: odds + F.get(weights, F.pmod(F.hash(code), F.lit(FEATURE_SLOTS))),
+        )

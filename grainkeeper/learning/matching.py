@@ -66,8 +66,7 @@ def score_pairs(contacts: DataFrame, pairs: DataFrame, label: Column) -> DataFra
     evidence = with_profiles(pairs, profiles).select(*pairs.columns, _agreements().alias("_seen"))
     evidence = materialize(evidence)
     model = FeatureModel.fit(evidence, F.col("_seen"), label)
-    scored = model.with_log_odds(evidence, F.col("_seen"))
-    return scored.select(*pairs.columns, sigmoid(F.col("log_odds")).alias("match_score"))
+    return evidence.withColumn("match_score", sigmoid(model.log_odds(F.col("_seen")))).drop("_seen")
 
 
 def _match_key(rule: str, profile: str) -> Column:

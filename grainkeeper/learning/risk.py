@@ -35,7 +35,7 @@ def score_risk(
     features = F.concat(terms, F.array(*values))
     examples = materialize(rows.withColumns({"_seen": features, "_label": label}))
     model = FeatureModel.fit(examples, F.col("_seen"), F.col("_label"))
-    scored = model.with_log_odds(examples, F.col("_seen"))
+    scored = examples.withColumn("log_odds", model.log_odds(F.col("_seen"))).drop("_seen")
 
     expected = sigmoid(F.col("log_odds"))
     surprise = F.sum(F.col("_label").cast("double") - expected)

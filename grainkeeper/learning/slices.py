@@ -12,10 +12,12 @@ from grainkeeper.functions.columns import all_of, all_quoted, as_column
 from grainkeeper.functions.numbers import percent, ratio, total
 from grainkeeper.operators.counts import Table, key_counts
 from grainkeeper.plans.chain import ROWS
-from grainkeeper.plans.frames import local_frame, materialize_measured
+from grainkeeper.plans.frames import local_frame, materialize, measure
 
-# A rule must hold this much more of the surplus than its size accounts for, per condition.
+# What each condition must add to a rule's score, per surplus row of the table.
 MIN_GAIN_PER_CONDITION = 0.002
+# A slice with less of the surplus than this is not worth a rule.
+MIN_SURPLUS_SHARE = 0.01
 
 
 def explain_surplus(
@@ -27,18 +29,17 @@ def explain_surplus(
 ) -> DataFrame:
     """A short list of rules over ``attributes``, each covering a slice with more than its share.
 
-    Surplus rows are those beyond the first of each key. Each rule is the one whose slice exceeds
-    the average surplus per key by the most rows, among what the rules before it have left (weighted
-    relative accuracy; Lavrac, Kavsek, Flach and Todorovski, JMLR 2004). So the slices are disjoint
-    and their percentages add up. ``lift`` is a slice's surplus per key over the whole table's.
+    Surplus rows are those beyond the first of each key. Among the rows that earlier rules have
+    left, each rule picks the slice whose surplus is least likely at the whole table's rate (the
+    expectation-based Poisson scan statistic; Neill, Moore, Sabhnani and Daniel, KDD 2005). So the
+    slices are disjoint and their percentages add up. ``lift`` is a slice's surplus per key over the
+    whole table's.
     """
-    cells, whole = materialize_measured(
-        _cells(table, keys, attributes), keys=total("_keys"), surplus=total("_surplus")
-    )
-    keys_left, surplus_left, rules = whole["keys"], whole["surplus"], []
-    while len(rules) < max_rules and surplus_left > 0 and keys_left > 0:
-        price = MIN_GAIN_PER_CONDITION * whole["surplus"]
-        best = _best_slice(cells, attributes, max_conditions, surplus_left / keys_left, price)
+    cells = materialize(_cells(table, keys, attributes))
+    whole = measure(cells, key_count=total("_keys"), surplus=total("_surplus"))
+    rules = []
+    while len(rules) < max_rules and whole.surplus > 0:
+        best = _best_slice(cells, attributes, max_conditions, whole)
         if best is None:
             break
         conditions = dict(best.conditions)
@@ -50,16 +51,15 @@ def explain_surplus(
                 "surplus_rows": best.surplus,
             }
         )
-        keys_left, surplus_left = keys_left - best.key_count, surplus_left - best.surplus
         cells = cells.where(~all_of(as_column(n).eqNullSafe(v) for n, v in conditions.items()))
 
     schema = "rule_number int, rule string, key_count bigint, surplus_rows bigint"
-    all_keys, all_surplus = F.lit(whole["keys"]), F.lit(whole["surplus"])
+    all_keys, all_surplus = F.lit(whole.key_count), F.lit(whole.surplus)
     return local_frame(cells.sparkSession, rules, schema).select(
         "*",
         percent("key_count", all_keys).alias("percent_of_keys"),
         percent("surplus_rows", all_surplus).alias("percent_of_surplus"),
-        F.try_divide(ratio("surplus_rows", all_surplus), ratio("key_count", all_keys)).alias("lift"),
+        ratio(ratio("surplus_rows", all_surplus), ratio("key_count", all_keys)).alias("lift"),
     )
 
 
@@ -81,21 +81,24 @@ def _cells(table: Table, keys: Sequence[str], attributes: Sequence[str]) -> Data
 
 
 def _best_slice(
-    cells: DataFrame, attributes: Sequence[str], max_conditions: int, average: float, price: float
+    cells: DataFrame, attributes: Sequence[str], max_conditions: int, whole: Row
 ) -> Row | None:
-    """The slice with the most surplus above ``average`` per key, less ``price`` per condition."""
+    """The sizeable slice that is most clearly above the whole table's surplus per key."""
     terms = [F.struct(F.lit(name), as_column(name).alias("value")) for name in attributes]
     slices = [
         F.array(*chosen)
         for size in range(1, max_conditions + 1)
         for chosen in itertools.combinations(terms, size)
     ]
-    gain = F.col("surplus") - F.col("key_count") * average - F.size("conditions") * price
+    average = whole.surplus / whole.key_count
+    found, expected = F.col("surplus"), F.greatest("key_count", F.lit(1)) * average
+    evidence = F.when(found > expected, found * F.log(found / expected) - (found - expected))
+    gain = evidence - F.size("conditions") * MIN_GAIN_PER_CONDITION * whole.surplus
     return (
         cells.select(F.explode(F.array(*slices)).alias("conditions"), "_keys", "_surplus")
         .groupBy("conditions")
         .agg(F.sum("_keys").alias("key_count"), F.sum("_surplus").alias("surplus"))
-        .where(gain > 0)
+        .where((gain > 0) & (found >= MIN_SURPLUS_SHARE * whole.surplus))
         .orderBy(gain.desc(), "conditions")
         .first()
     )

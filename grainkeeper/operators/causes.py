@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, as_column, content_digest, exact_text
 from grainkeeper.functions.numbers import ratio, total
-from grainkeeper.operators.counts import (
-    Table,
-    as_chain,
-    as_frame,
-    key_counts,
-    row_count,
-    weighted_keys,
-)
+from grainkeeper.operators.counts import Table, as_chain, as_frame, key_counts, weighted_keys
 from grainkeeper.plans.chain import ROWS, JoinChain, Scenario
 from grainkeeper.plans.frames import materialize, union_all
 from grainkeeper.plans.skew import expand, lookup
@@ -71,7 +64,7 @@ def duplicate_kinds(table: Table, id_column: str, read_at: str) -> DataFrame:
         .groupBy("id", "content")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("reads"))
         .groupBy("id")
-        .agg(F.sum("rows").alias("rows"), F.sum("reads").alias("reads"), F.count("*").alias("kinds"))
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "reads")), F.count("*").alias("kinds"))
     )
     has_id = F.col("id").isNotNull()
     return ids.agg(
@@ -120,27 +113,32 @@ def varying_columns(table: Table, keys: Sequence[str], columns: Sequence[str]) -
 
     ``varying_keys`` counts the keys whose rows differ in the column, and ``ratio_with_column`` is
     the rows per key once the column is added to the key. Null is a value throughout. For a chain,
-    each column is examined in the table it comes from.
+    the columns of the key's parent and children are examined in their own tables, unjoined.
     """
     chain = as_chain(table)
-    by_table: dict[int, list[str]] = {}
-    for column in columns:
-        by_table.setdefault(chain.position_of(column), []).append(column)
-
-    def summary(position: int, names: list[str]) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count_if(F.col(size) > 1).alias("varying_keys"),
-                total(size).alias("groups_with_column"),
-            )
-            for name, size in zip(names, _size_names(names))
-        ]
-        sizes = _values_per_key(chain, position, keys, names)
-        return sizes.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-    summaries = union_all(summary(position, names) for position, names in by_table.items())
-    rows_per_group = ratio(row_count(chain).scalar(), "groups_with_column")
+    paths = [chain.path_to(chain.position_of(key)) for key in keys]
+    branches = {path[1] if len(path) > 1 else 0 for path in paths}
+    link = chain.members[branches.pop()].keys if len(branches) == 1 else ()
+    inherited = [column for column in columns if link and chain.position_of(column) == 0]
+    hanging = {
+        member: names
+        for position, member in enumerate(chain.members)
+        if set(member.keys) == set(keys)
+        and all(position not in path for path in paths)
+        and (names := [column for column in columns if column in member.columns])
+    }
+    elsewhere = {*inherited, *(name for names in hanging.values() for name in names)}
+    own = [column for column in columns if column not in elsewhere]
+    spine = materialize(chain.tally([*keys, *link, *own]))
+
+    parts = [(names, _child_values(spine, m.table, keys, names)) for m, names in hanging.items()]
+    if inherited:
+        parents = chain.members[0].table
+        parts.append((inherited, _parent_values(spine, parents, link, keys, inherited)))
+    if own:
+        parts.append((own, _count_values(_distinct_values(spine, keys, own), keys, own)))
+    summaries = union_all(_summarize_values(names, sizes) for names, sizes in parts)
+    rows_per_group = ratio(spine.agg(F.sum(ROWS)).scalar(), "groups_with_column")
     return summaries.withColumn("ratio_with_column", rows_per_group)
 
 
@@ -159,28 +157,36 @@ def _count_values(values: DataFrame, by: Sequence[str], columns: Sequence[str])
     return values.groupBy(*all_quoted(by)).agg(*sizes)
 
 
-def _values_per_key(
-    chain: JoinChain, position: int, keys: Sequence[str], columns: Sequence[str]
+def _summarize_values(columns: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """One row per column, from each key's number of distinct values in it."""
+    entries = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.expr(f"count_if({size} > 1) AS varying_keys"),
+            F.expr(f"zeroifnull(sum({size})) AS groups_with_column"),
+        )
+        for column, size in zip(columns, _size_names(columns))
+    ]
+    return sizes.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
+def _child_values(
+    spine: DataFrame, children: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """One row per key of the chain, with its number of distinct values in each of the columns."""
-    member = chain.members[position]
-    paths = [chain.path_to(chain.position_of(key)) for key in keys]
-    branches = {path[1] if len(path) > 1 else None for path in paths}
-    if position == 0 and len(branches) == 1 and None not in branches:
-        return _inherited_values_per_key(chain, chain.members[branches.pop()].keys, keys, columns)
-    if set(member.keys) == set(keys) and all(position not in path for path in paths):
-        sizes = _count_values(_distinct_values(member.table, keys, columns), keys, columns)
-        padded = chain.reaching(keys).tally(keys).join(sizes, list(keys), "left")
-        return padded.fillna(1, _size_names(columns))
-    needed = [*keys, *columns]
-    values = _distinct_values(chain.reaching(needed).tally(needed), keys, columns)
-    return _count_values(values, keys, columns)
-
-
-def _inherited_values_per_key(
-    chain: JoinChain, link: Sequence[str], keys: Sequence[str], columns: Sequence[str]
+    """Count the values in each key's children. A key without children has the one value null."""
+    sizes = _count_values(_distinct_values(children, keys, columns), keys, columns)
+    padded = spine.select(*all_quoted(keys)).distinct().join(sizes, list(keys), "left")
+    return padded.fillna(1, _size_names(columns))
+
+
+def _parent_values(
+    spine: DataFrame,
+    parents: DataFrame,
+    link: Sequence[str],
+    keys: Sequence[str],
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Count the values that each key inherits from its parents in the chain's first table.
+    """Count the values that each key inherits from its parents, which it is joined to on ``link``.
 
     A parent with many versions and many keys would pair each version with each key. So a key takes
     the count of its most varied parent as it is, and only its other parents' values are listed, to
@@ -188,24 +194,24 @@ def _inherited_values_per_key(
     """
     sizes = _size_names(columns)
     packed_link = F.struct(*all_quoted(link)).alias("_link")
-    values = _distinct_values(chain.members[0].table.select("*", packed_link), ["_link"], columns)
-    pairs = chain.reaching(keys).tally([*keys, *link])
-    pairs = materialize(pairs.select(F.struct(*all_quoted(keys)).alias("_key"), packed_link))
+    parents = parents.select("*", packed_link)
+    values = _distinct_values(parents, ["_link"], columns)
+    pairs = spine.select(F.struct(*all_quoted(keys)).alias("_key"), packed_link)
 
     ranked = F.struct(F.expr(" + ".join(sizes)), F.col("_link").alias("_anchor"), *sizes)
     anchors = (
         lookup(pairs, _count_values(values, ["_link"], columns), ["_link"], "inner")
         .groupBy("_key")
-        .agg(F.max(ranked).alias("_best"), F.count("*").alias("_parents"))
-        .select("_key", "_parents", "_best._anchor", *(f"_best.{size}" for size in sizes))
+        .agg(F.max(ranked).alias("_best"), F.expr("min(_link) != max(_link) AS _shared"))
+        .select("_key", "_shared", "_best._anchor", *(f"_best.{size}" for size in sizes))
     )
-    shared = anchors.where("_parents > 1").select("_key", "_anchor")
-    others = lookup(pairs, shared, ["_key"], "inner").where("_link != _anchor")
-    offered = expand(others, values, ["_link"], "inner", parents_like=pairs)
-    offered = offered.select("_key", F.expr("_anchor AS _link"), "_column", "_value").distinct()
+    anchors = materialize(anchors)
+    shared = anchors.where("_shared").select("_key", "_anchor")
+    others = lookup(pairs, shared, ["_key"], "inner").where("_link != _anchor").distinct()
+    offered = expand(others, values, ["_link"], "inner", parents_like=pairs, children_like=parents)
+    offered = offered.selectExpr("_key", "_anchor AS _link", "_column", "_value").distinct()
     entry = F.struct("_link", "_column", "_value").alias("_entry")
-    new = lookup(
-        offered.select("_key", "_column", entry), values.select(entry), ["_entry"], "left_anti"
-    )
+    offered = materialize(offered.select("_key", "_column", entry))
+    new = lookup(offered, values.select(entry), ["_entry"], "left_anti")
     parts = anchors.select("_key", *sizes).unionByName(_count_values(new, ["_key"], columns))
     return parts.groupBy("_key").agg(*(F.sum(size).alias(size) for size in sizes))

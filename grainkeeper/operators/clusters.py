@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.operators.counts import Table, as_frame
-from grainkeeper.plans.frames import materialize, materialize_measured
+from grainkeeper.plans.frames import materialize
 from grainkeeper.plans.skew import lookup
 
 # The most links that a task holds in memory at once.
@@ -43,7 +43,7 @@ def shared_value_links(
 
 
 def clusters(ids: Table, id_column: str, links: DataFrame) -> DataFrame:
-    """Each distinct id with its ``cluster_id``, the smallest id in its cluster, and ``cluster_size``.
+    """Each distinct id with its cluster's smallest id as ``cluster_id``, and ``cluster_size``.
 
     Args:
         links: Pairs of ids in the columns ``a`` and ``b``. An id without links is its own cluster.
@@ -62,12 +62,12 @@ def clusters(ids: Table, id_column: str, links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """Each ``node`` that is linked to another, with a ``leader`` that its whole component shares."""
+    """Each ``node`` that is linked to another, with a ``leader`` that its component shares."""
     merges: list[DataFrame] = []
     while True:
         between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining, size = materialize_measured(between.distinct(), links=F.count("*"))
-        if size["links"] == 0:
+        remaining = materialize(between.distinct())
+        if remaining.isEmpty():
             break
         merges.append(materialize(_leaders(remaining, len(merges), links_per_chunk)))
         links = remaining
@@ -87,7 +87,7 @@ def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     """Each node with the best-ranked node that any one chunk of links connects it to."""
 
     # Nested and self-contained, so that it is shipped by value and workers need no install.
-    def contract(batches):
+    def merge_locally(batches):
         import numpy as np
         import pyarrow as pa
 
@@ -124,7 +124,7 @@ def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
     ranks = [F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b")]
     return (
         links.select("a", "b", *ranks)
-        .mapInArrow(contract, f"node {id_type}, leader {id_type}, rank bigint")
+        .mapInArrow(merge_locally, f"node {id_type}, leader {id_type}, rank bigint")
         .groupBy("node")
         .agg(F.min_by("leader", "rank").alias("leader"))
     )

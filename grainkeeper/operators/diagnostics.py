@@ -82,7 +82,9 @@ def id_fanout(table: Table, id_column: str | Column) -> DataFrame:
     return summarize_ids(key_counts(table, id_column))
 
 
-def top_duplicate_ids(table: Table, id_column: str | Column, k: int = DEFAULT_EXAMPLES) -> DataFrame:
+def top_duplicate_ids(
+    table: Table, id_column: str | Column, k: int = DEFAULT_EXAMPLES
+) -> DataFrame:
     """The ``k`` most repeated ids and their ``occurrences``. Null can be among them."""
     counts = key_counts(table, id_column, reserved=["occurrences"])
     return most_repeated(counts, k).withColumnRenamed(ROWS, "occurrences")

@@ -13,11 +13,17 @@ from grainkeeper.functions.columns import all_quoted, key_hash
 from grainkeeper.operators.counts import Table, as_frame
 from grainkeeper.operators.diagnostics import DEFAULT_TOLERANCE
 from grainkeeper.plans.frames import local_frame
-from grainkeeper.session import shuffle_partitions
+from grainkeeper.plans.sizes import spread
 
 ColumnSet = frozenset[str]
 
-MAX_CANDIDATE_COLUMNS = 12
+MAX_CANDIDATE_COLUMNS = 10
+
+# The screen samples about this many keys per set of columns, and at most one key in 32.
+SCREENED_KEYS = 100_000
+MIN_SCREEN_STEP = 32
+# The chance that it rules out a true key is under exp(-SCREEN_CONFIDENCE), about 1e-13.
+SCREEN_CONFIDENCE = 30
 
 
 def minimal_keys(
@@ -25,66 +31,101 @@ def minimal_keys(
 ) -> DataFrame:
     """Every set of the columns on which the table shows no fanout and no subset would do.
 
-    Adding a column never lowers the number of groups, so only the sets on the border between keys
-    and non-keys need counting. The columns' sizes suggest where that border lies. The suggestion
-    only orders the work: every verdict rests on an exact count.
+    Counting a set exactly takes a shuffle of the whole table. So one scan first screens all sets on
+    a sample of their keys, which rules out those far from unique and shows where the border between
+    keys and non-keys lies. Only the sets on that border are counted: a key settles its supersets,
+    and a non-key its subsets.
     """
     if not 0 < len(columns) <= MAX_CANDIDATE_COLUMNS:
         raise ValueError(f"Give between 1 and {MAX_CANDIDATE_COLUMNS} candidate columns")
     frame = as_frame(table).select(*all_quoted(columns))
-    sketches = [F.approx_count_distinct(key_hash([column])) for column in columns]
-    rows, *sizes = frame.agg(F.count("*"), *sketches).first()
-    size_of = dict(zip(columns, sizes))
-
-    def rows_per_group(groups: float) -> float:
-        return rows / groups if groups else 0.0
-
-    def looks_like_key(candidate: ColumnSet) -> bool:
-        cells = max(math.prod(size_of[column] for column in candidate), 1)
-        return rows_per_group(-cells * math.expm1(-rows / cells)) <= tolerance
-
-    undecided = {
+    rows = frame.count()
+    frame = spread(frame)
+    every_set = [
         frozenset(subset)
-        for size in range(1, len(columns) + 1)
-        for subset in itertools.combinations(columns, size)
-    }
+        for size in range(1, len(frame.columns) + 1)
+        for subset in itertools.combinations(frame.columns, size)
+    ]
+    hopeless, promising = _screen(frame, every_set, rows, tolerance)
+    undecided = [s for s in every_set if not any(s <= ruled_out for ruled_out in hopeless)]
+
     keys: dict[ColumnSet, int] = {}
     while undecided:
-        likely = set(filter(looks_like_key, undecided))
-        unlikely = undecided - likely
-        border = [s for s in likely if not any(s - {column} in likely for column in s)]
-        border += [s for s in unlikely if not any(s | {c} in unlikely for c in set(columns) - s)]
+        likely = [s for s in undecided if s in promising]
+        unlikely = [s for s in undecided if s not in promising]
+        border = [s for s in likely if not any(other < s for other in likely)]
+        border += [s for s in unlikely if not any(other > s for other in unlikely)]
         for candidate, groups in _count_groups(frame, border).items():
-            if rows_per_group(groups) <= tolerance:
+            if rows / max(groups, 1) <= tolerance:
                 keys[candidate] = groups
-                undecided = {other for other in undecided if not other >= candidate}
+                undecided = [other for other in undecided if not other >= candidate]
             else:
-                undecided = {other for other in undecided if not other <= candidate}
+                undecided = [other for other in undecided if not other <= candidate]
 
     report = [
         {
-            "key_columns": "/".join(column for column in columns if column in key),
+            "key_columns": "/".join(column for column in frame.columns if column in key),
             "column_count": len(key),
-            "distinct_groups": groups,
-            "fanout_ratio": rows_per_group(groups),
+            "distinct_groups": keys[key],
+            "fanout_ratio": rows / max(keys[key], 1),
         }
-        for key, groups in keys.items()
-        if not any(other < key for other in keys)
+        for key in every_set
+        if key in keys and not any(other < key for other in keys)
     ]
-    report.sort(key=lambda row: (row["column_count"], row["key_columns"]))
     schema = "key_columns string, column_count int, distinct_groups bigint, fanout_ratio double"
     return local_frame(frame.sparkSession, report, schema)
 
 
+def _screen(
+    frame: DataFrame, candidates: Sequence[ColumnSet], rows: int, tolerance: float
+) -> tuple[set[ColumnSet], set[ColumnSet]]:
+    """The sets that cannot be keys, and the sets that look like keys.
+
+    A set is hopeless if its sample has too few keys, or too many repeated ones. Keys are sampled
+    whole by their hash, so both numbers are binomial, and Bernstein's inequality bounds how far
+    they can stray.
+    """
+    step = 2 ** math.ceil(math.log2(max(rows / SCREENED_KEYS, MIN_SCREEN_STEP)))
+    terms = {column: f"_hash_{i}" for i, column in enumerate(frame.columns)}
+    hashes = [key_hash([F.lit(term), column]).alias(term) for column, term in terms.items()]
+    combined = ", ".join(" ^ ".join(terms[c] for c in sorted(s)) for s in candidates)
+    samples = (
+        frame.select(*hashes)
+        .selectExpr(f"posexplode(array({combined})) AS (candidate, key)")
+        .where(f"xxhash64(key) & {step - 1} = 0")
+        .groupBy("candidate", "key")
+        .count()
+        .groupBy("candidate")
+        .agg(F.count("*"), F.count_if(F.col("count") > 1))
+        .collect()
+    )
+    seen = {position: (keys, repeated) for position, keys, repeated in samples}
+
+    def leeway(mean: float) -> float:
+        return math.sqrt(2 * mean * SCREEN_CONFIDENCE) + SCREEN_CONFIDENCE
+
+    fewest_keys = rows / tolerance / step
+    most_repeated = max(rows / step - fewest_keys, 0)
+
+    hopeless, promising = set(), set()
+    for position, candidate in enumerate(candidates):
+        keys, repeated = seen.get(position, (0, 0))
+        too_few = keys < fewest_keys - leeway(fewest_keys)
+        if too_few or repeated > most_repeated + leeway(most_repeated):
+            hopeless.add(candidate)
+        elif repeated <= most_repeated:
+            promising.add(candidate)
+    return hopeless, promising
+
+
 def _count_groups(frame: DataFrame, candidates: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
     """The exact number of groups of each set of columns, all from one scan."""
-    columns = frame.columns
+    columns = [column for column in frame.columns if any(column in s for s in candidates)]
 
     def grouping_id(candidate: ColumnSet) -> int:
         return sum(1 << i for i, column in enumerate(reversed(columns)) if column not in candidate)
 
-    sets = [all_quoted(sorted(candidate)) for candidate in sorted(candidates, key=grouping_id)]
-    spread = frame.repartition(shuffle_partitions(frame.sparkSession))
-    groups = spread.groupingSets(sets, *all_quoted(columns)).agg(F.grouping_id().alias("_set"))
+    sets = [all_quoted(sorted(candidate)) for candidate in candidates]
+    groups = frame.groupingSets(sets, *all_quoted(columns)).agg(F.grouping_id().alias("_set"))
     counted = dict(groups.groupBy("_set").count().collect())
     return {candidate: counted.get(grouping_id(candidate), 0) for candidate in candidates}

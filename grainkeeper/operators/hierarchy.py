@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, as_column
 from grainkeeper.operators.counts import Table, as_frame
-from grainkeeper.plans.frames import materialize, materialize_measured, union_all
+from grainkeeper.plans.frames import materialize, measure, union_all
 from grainkeeper.plans.skew import lookup
 
 
@@ -45,13 +45,16 @@ def hierarchy_roots(nodes: Table, id_column: str, parent_column: str) -> DataFra
         above = union_all([*settled, state]).toDF("pointer", "next", "more", "arrived")
         settled.append(state.where("rooted"))
         jumped = lookup(state.where("NOT rooted"), above, ["pointer"], "inner")
-        state, progress = materialize_measured(
-            jumped.selectExpr("id", "next AS pointer", "hops + more AS hops", "arrived AS rooted"),
+        state = materialize(
+            jumped.selectExpr("id", "next AS pointer", "hops + more AS hops", "arrived AS rooted")
+        )
+        progress = measure(
+            state,
             climbing=F.expr("count_if(NOT rooted)"),
             deepest=F.expr("max(if(rooted, hops, 0))"),
         )
         # A longer path to a root would have put a node at the far edge of this pass's reach.
-        if progress["climbing"] == 0 or progress["deepest"] < 2**doublings - 1:
+        if progress.climbing == 0 or progress.deepest < 2**doublings - 1:
             break
     return union_all([*settled, state]).select(
         F.col("id").alias(id_column),
@@ -84,19 +87,20 @@ def hierarchy_totals(
     active = own.withColumn("_least", F.col("_id"))
     complete: list[DataFrame] = []
     while True:
-        state, progress = materialize_measured(
-            _double_reach(active, amounts),
+        state = materialize(_double_reach(active, amounts))
+        progress = measure(
+            state,
             reached=F.count_if("_reached"),
             unsettled=F.expr("count_if(_reached AND (_pointer IS NULL OR _relabelled))"),
         )
-        if progress["unsettled"] == 0 and _only_loops_reached(state, progress["reached"]):
+        if progress.unsettled == 0 and _only_loops_reached(state, progress.reached):
             break
         is_done = F.expr("_pointer IS NULL AND NOT _reached")
         complete.append(state.where(is_done))
         active = state.where(~is_done)
 
     complete.append(state.where("NOT _reached"))
-    if progress["reached"]:
+    if progress.reached:
         members = state.where("_pointer IS NOT NULL").select("_id", "_loop")
         loop_totals = members.join(own, "_id").groupBy("_loop").agg(*summed)
         on_loops = state.where("_reached").select("_id", "_loop")

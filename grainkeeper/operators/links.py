@@ -118,7 +118,7 @@ def explosion_keys(link: Link, k: int, size_type: str = "bigint") -> DataFrame:
 
 
 def orphans(link: Link) -> DataFrame:
-    """The child keys that no parent has, as text, with their ``child_rows``. Null is one of them."""
+    """The child keys that no parent has, null among them, as text with their ``child_rows``."""
     unmatched = link.counts().where((F.col("right_rows") > 0) & ~link.matched)
     return unmatched.select(
         key_text(link.keys).alias("key_value"), F.col("right_rows").alias("child_rows")

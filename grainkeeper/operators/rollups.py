@@ -115,7 +115,7 @@ def count_children(parent: Table, keys: Sequence[str], children: Mapping[str, Ta
 def attach_latest_child(
     parent: Table, child: Table, on: On, by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """One row per distinct parent key, with ``columns`` from its child that is greatest in ``by``."""
+    """One row per distinct parent key, with ``columns`` from its greatest child in ``by``."""
     on = join_columns(on)
     children = _keyed_children(child, on, *dict.fromkeys([*by, *columns]))
     latest = keep_latest(children, list(on), by, columns)

@@ -71,13 +71,13 @@ def daily_key_sketches(table: Table, keys: Keys, time_column: str) -> DataFrame:
 def rolling_fanout(sketches: DataFrame, days: int) -> DataFrame:
     """Rows per key over the ``days`` that end on each date of ``daily_key_sketches``."""
     later = F.sequence("sync_date", F.date_add("sync_date", days - 1))
-    rows = F.sum("total_rows")
+    rows, groups = F.sum("total_rows"), F.hll_sketch_estimate(F.hll_union_agg("key_sketch"))
     return (
         sketches.select("total_rows", "key_sketch", F.posexplode(later).alias("_age", "sync_date"))
         .groupBy("sync_date")
         .agg(
             rows.alias("total_rows"),
-            F.least(F.hll_sketch_estimate(F.hll_union_agg("key_sketch")), rows).alias("approx_groups"),
+            F.least(groups, rows).alias("approx_groups"),
             F.min("_age").alias("_age"),
         )
         .where("_age = 0")
@@ -114,7 +114,7 @@ def join_sketch(table: Table, keys: Keys) -> DataFrame:
     hashes = F.array(*(F.xxhash64(F.lit(row), "_key") for row in range(JOIN_SKETCH_DEPTH)))
     return (
         hashed.select("_is_null", F.posexplode(hashes).alias("sketch_row", "_hash"))
-        .groupBy("sketch_row", F.pmod("_hash", F.lit(JOIN_SKETCH_WIDTH)).cast("int").alias("bucket"))
+        .groupBy("sketch_row", F.expr(f"int(pmod(_hash, {JOIN_SKETCH_WIDTH})) AS bucket"))
         .agg(
             F.expr("sum(CASE WHEN _is_null THEN 0 WHEN _hash < 0 THEN -1 ELSE 1 END) AS counter"),
             F.count("*").alias("row_count"),
@@ -133,7 +133,9 @@ def estimate_join_sizes(sketches: DataFrame, links: Mapping[str, tuple[str, str]
     """
     spark = sketches.sparkSession
     uses = [
-        F.struct(F.lit(link).alias("link"), F.lit(left).alias("_left"), F.lit(right).alias("_right"))
+        F.struct(
+            F.lit(link).alias("link"), F.lit(left).alias("_left"), F.lit(right).alias("_right")
+        )
         for link, (left, right) in links.items()
     ]
     cells = (

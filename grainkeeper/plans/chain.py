@@ -97,10 +97,11 @@ class JoinChain:
         return JoinChain((*self.members, Member(name, table, tuple(on), parents.pop())))
 
     def enriched(self, unique: DataFrame, keys: Sequence[str]) -> JoinChain:
-        """Left-join a table with at most one row per key, straight to the table that has the keys."""
+        """Left-join a table with at most one row per key straight to the table with the keys."""
         *members, added = self.left_join(unique, keys).members
         plain = members[added.parent].table
-        return JoinChain(tuple(members)).with_table(added.parent, lookup(plain, unique, keys), plain)
+        extended = lookup(plain, unique, keys)
+        return JoinChain(tuple(members)).with_table(added.parent, extended, like=plain)
 
     @property
     def columns(self) -> list[str]:
@@ -131,12 +132,15 @@ class JoinChain:
         members[position] = replace(members[position], table=table, like=like)
         return JoinChain(tuple(members))
 
-    def reaching(self, columns: Sequence[str]) -> JoinChain:
-        """The chain without the tables that can repeat values of ``columns`` but not add any."""
-        needed = {step for column in columns for step in self.path_to(self.position_of(column))}
-        moved = {old: new for new, old in enumerate(sorted(needed | {0}))}
-        kept = [self.members[old] for old in moved]
-        return JoinChain(tuple(replace(member, parent=moved.get(member.parent)) for member in kept))
+    def without(self, position: int) -> JoinChain:
+        """The chain without one of its joined tables, which no other may be joined to."""
+        if position == 0 or self.children_of(position):
+            raise ValueError(f"The rest of the chain depends on {self.members[position].name}")
+        later = [
+            replace(member, parent=member.parent - 1) if member.parent > position else member
+            for member in self.members[position + 1 :]
+        ]
+        return JoinChain((*self.members[:position], *later))
 
     def rows(self) -> DataFrame:
         """Run the joins."""

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,8 +57,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, "scratch"))
 
 
-def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize a frame and take global aggregates of it during that same write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+def measure(frame: DataFrame, **aggregates: Column) -> Row:
+    """Fetch global aggregates of a frame, as one row."""
+    (row,) = frame.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return row

@@ -16,6 +16,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from grainkeeper.functions.columns import all_of, all_quoted, any_null, quoted
 from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.sizes import input_bytes, is_small, will_broadcast
 from grainkeeper.session import shuffle_partitions
 
 # A key is cut into parts of at most a quarter of an average shuffle partition.
@@ -42,7 +43,7 @@ def lookup(
         rows_like: A frame to sample in place of ``rows``, when that is costly to compute. It
             should have the same hot keys, as the raw table behind an aggregate does.
     """
-    if _is_small(unique) or _is_small(rows):
+    if is_small(rows) or will_broadcast(unique):
         return rows.join(unique, list(keys), how)
     return _salted_join(rows, unique, keys, how, {"left": rows if rows_like is None else rows_like})
 
@@ -61,31 +62,26 @@ def expand(
     Args:
         how: ``left`` or ``inner``.
         parents_like: A frame to sample in place of ``parents``.
-        children_like: A frame to sample in place of ``children``. Every key in it must occur in
-            ``children``, because a hot key is known not to need padding.
+        children_like: A frame to read in place of ``children`` where only their keys are needed.
+            It must have exactly the same distinct keys.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A one-to-many join is 'left' or 'inner', not {how!r}")
-    if _is_small(children):
+    if (is_small(parents) and is_small(children)) or will_broadcast(children):
         return parents.join(children, list(keys), how)
+    child_keys = (children if children_like is None else children_like).select(*all_quoted(keys))
+    if will_broadcast(parents):
+        # Only an inner join can broadcast its left side, so the childless parents come separately.
+        matched = parents.join(children, list(keys))
+        childless = parents.join(child_keys.distinct(), list(keys), "left_anti")
+        return matched if how == "inner" else union_all([matched, childless], pad=True)
     sampled = {
         "left": parents if parents_like is None else parents_like,
-        "right": (children if children_like is None else children_like).where(~any_null(keys)),
+        "right": child_keys.where(~any_null(keys)),
     }
     return _salted_join(parents, children, keys, how, sampled)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """Spark's figure for the size of everything a frame reads. No job runs to get it."""
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(scans.apply(i).stats().sizeInBytes()) for i in range(scans.size()))
-
-
-def _is_small(frame: DataFrame) -> bool:
-    """Whether the frame's whole input is under the session's own limit for broadcasts."""
-    return input_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _parts_per_key(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys that need more than one part, with that number.
 
@@ -95,9 +91,8 @@ def _parts_per_key(frame: DataFrame, keys: Sequence[str], name: str) -> DataFram
     partitions = shuffle_partitions(frame.sparkSession)
     slots = partitions * PARTS_PER_PARTITION
     size = input_bytes(frame)
-    size_is_known = size < frame.sparkSession._jconf.defaultSizeInBytes()
-    fraction = partitions * SAMPLE_BYTES_PER_PARTITION / max(size, 1) if size_is_known else 1.0
-    sample = frame.select(F.struct(*all_quoted(keys)).alias("_hot")).sample(min(fraction, 1.0), 0)
+    fraction = min(partitions * SAMPLE_BYTES_PER_PARTITION / size, 1.0) if size else 1.0
+    sample = frame.select(F.struct(*all_quoted(keys)).alias("_hot")).sample(fraction, seed=0)
     counts = sample.groupBy("_hot").count()
     parts = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar()).cast("int")
     frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
@@ -109,7 +104,8 @@ def _hot_keys(sampled: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame |
 
     The short list is fetched and frozen, so that both sides and any retried task see the same one.
     """
-    found = union_all((_parts_per_key(rows, keys, side) for side, rows in sampled.items()), pad=True)
+    sides = (_parts_per_key(rows, keys, side) for side, rows in sampled.items())
+    found = union_all(sides, pad=True)
     parts = [
         (F.max(side) if side in sampled else F.lit(1)).alias(f"_{side}_parts") for side in _SIDES
     ]

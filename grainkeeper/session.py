@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -16,10 +16,25 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-
-def build_session(app_name: str = "grainkeeper") -> SparkSession:
-    """A session for the command line. The master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+# What suits audits. The library gives the same results in any session.
+DEFAULT_SETTINGS = {
+    "spark.app.name": "grainkeeper",
+    "spark.ui.enabled": "false",
+    # Join without sorting wherever the measured partitions fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Suites are many short and similar stages: compile each once, and plan them cheaply.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``DEFAULT_SETTINGS``, unless ``settings`` or ``spark-submit`` differ."""
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from grainkeeper.sources.files import modified_at
+from grainkeeper.sources.files import change_stamp
 from grainkeeper.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this much input.
@@ -33,14 +33,14 @@ def require_schema(name: str, found: StructType, declared: StructType) -> None:
 
 
 @lru_cache(maxsize=256)
-def _schema_as_of(spark: SparkSession, path: str, modified: int) -> StructType:
+def _schema_as_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
     """The schema in the Parquet footer, read again whenever the path may have changed."""
-    modified = modified_at(spark, path)
-    return _schema_as_of(spark, path, modified) if modified else spark.read.parquet(path).schema
+    stamp = change_stamp(spark, path)
+    return _schema_as_of(spark, path, stamp) if stamp else spark.read.parquet(path).schema
 
 
 class Extracts:

@@ -10,12 +10,14 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file or folder last changed, in epoch milliseconds; None if it is not there."""
+def change_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A path's modification time and size; None if it has neither, as on an object store."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return None
-    return file_system.getFileStatus(hadoop_path).getModificationTime()
+    status = file_system.getFileStatus(hadoop_path)
+    stamp = status.getModificationTime(), status.getLen()
+    return stamp if any(stamp) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

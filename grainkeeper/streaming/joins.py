@@ -15,7 +15,7 @@ from grainkeeper.functions.dates import epoch_seconds
 from grainkeeper.operators.counts import Table, as_frame, key_counts
 from grainkeeper.operators.history import sync_date
 from grainkeeper.plans.chain import ROWS, JoinChain
-from grainkeeper.plans.frames import empty_frame, union_all
+from grainkeeper.plans.frames import empty_frame, measure, union_all
 from grainkeeper.plans.skew import expand, lookup
 from grainkeeper.streaming.runner import LiveTable, Sink
 
@@ -32,7 +32,8 @@ def join_and_count(
     matches = key_counts(table, keys).withColumnRenamed(ROWS, "_matches")
 
     def daily_counts(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
-        per_key = key_counts(rows, [sync_date(time_column), *keys]).join(matches, list(keys), "left")
+        per_key = key_counts(rows, [sync_date(time_column), *keys])
+        per_key = per_key.join(matches, list(keys), "left")
         counts = per_key.selectExpr(
             "sync_date",
             f"{ROWS} AS rows_in",
@@ -86,11 +87,11 @@ class TimeBound:
         return near.where(apart <= F.lit(self.gap)).drop("_period")
 
     def within_reach(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        """Narrow stored rows to the times that new rows can pair with, so that files are skipped."""
+        """Narrow stored rows to the days that new rows can pair with, so that files are skipped."""
         times = [as_column(self.parent_time), as_column(self.child_time)]
         time, gap = F.coalesce(*times), F.lit(self.gap + datetime.timedelta(days=1))
-        ((start, end),) = newer.agg(F.to_date(F.min(time) - gap), F.to_date(F.max(time) + gap)).collect()
-        start, end = (F.lit(day).cast(older.schema[self.parent_time].dataType) for day in (start, end))
+        days = measure(newer, start=F.to_date(F.min(time) - gap), end=F.to_date(F.max(time) + gap))
+        start, end = (F.lit(day).cast(older.schema[self.parent_time].dataType) for day in days)
         return older.where(times[0].between(start, end) | times[1].between(start, end))
 
 

@@ -37,7 +37,9 @@ def drop_replays(stream: DataFrame, columns: Sequence[str], sink: Sink) -> LiveT
     return LiveTable(query, lambda: stream.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def track_latest(stream: DataFrame, keys: Sequence[str], by: Sequence[str], sink: Sink) -> LiveTable:
+def track_latest(
+    stream: DataFrame, keys: Sequence[str], by: Sequence[str], sink: Sink
+) -> LiveTable:
     """Keep a table with each key's latest record, as ``keep_latest`` over all rows so far would."""
     latest = keep_latest(stream, keys, by)
     table = sink.table(latest, list(keys))

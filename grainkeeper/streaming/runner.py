@@ -57,7 +57,7 @@ class Sink:
     every: str | None = None
 
     def table(self, like: DataFrame, keys: list[str] | None = None, part: str = "") -> StoredTable:
-        """Open the job's main table, or the one called ``<name>_<part>``, with a frame's columns."""
+        """Open the job's main table, or its ``<name>_<part>``, with the columns of a frame."""
         name = f"{self.name}_{part}" if part else self.name
         return self.warehouse.table(name, like.schema, keys or ())
 

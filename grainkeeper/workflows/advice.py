@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from grainkeeper.functions.columns import all_quoted
 from grainkeeper.functions.numbers import percent
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
 from grainkeeper.operators.diagnostics import key_fanout
 from grainkeeper.plans.chain import JoinChain
-from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.frames import local_frame
+from grainkeeper.session import run_concurrently
+
+_REPORT = (
+    "model_name string, step int, repair string, target string, advice string,"
+    " surplus_rows bigint, surplus_rows_removed bigint,"
+    " ratio_before double, ratio_after double, passes_after boolean"
+)
 
 
 class Source(NamedTuple):
@@ -27,6 +35,14 @@ class Source(NamedTuple):
     current: DataFrame
 
 
+class Goal(NamedTuple):
+    """A model, and the check that it should pass."""
+
+    chain: JoinChain
+    keys: Sequence[str]
+    max_ratio: float = DEFAULT_MAX_RATIO
+
+
 class _Trial(NamedTuple):
     """A repair, with the model as it would be after that repair and all those before it."""
 
@@ -37,71 +53,66 @@ class _Trial(NamedTuple):
     keys: Sequence[str]
 
 
-def recommend_repairs(
-    chain: JoinChain,
-    keys: Sequence[str],
-    sources: Mapping[str, Source],
-    max_ratio: float = DEFAULT_MAX_RATIO,
-) -> DataFrame:
-    """The repairs that bring a model within ``max_ratio``, one row each, in the order to apply them.
+def recommend_repairs(goals: Mapping[str, Goal], sources: Mapping[str, Source]) -> DataFrame:
+    """The repairs that make each named model pass, one row each, in the order to apply them.
 
     Each possible repair is tried on top of those before it and its effect counted exactly: first
     rolling up children, then deduplicating the tables that the key comes through, last extending
-    the key. A repair is listed if the model still fails without it and it removes surplus rows, so
-    a passing model gives no rows.
+    the key. A repair is listed if the model still fails without it and it removes some of the
+    model's ``surplus_rows``, so a passing model gives no rows.
 
     Args:
-        sources: An entry for each table of the chain, under the name it has there.
+        sources: An entry for each table of the chains, under the name it has there.
     """
-    trials = [_Trial("none", "", "", chain, keys), *_trials(chain, keys, sources)]
-    outcomes = union_all(
-        key_fanout(trial.chain, trial.keys).select(
-            F.struct(
-                F.lit(number).alias("number"),
-                *(F.lit(getattr(trial, text)).alias(text) for text in ("repair", "target", "advice")),
-                F.expr("total_rows - distinct_groups AS surplus"),
-                F.col("fanout_ratio").alias("ratio"),
-            ).alias("outcome")
-        )
-        for number, trial in enumerate(trials)
-    )
-    ordered = outcomes.agg(F.sort_array(F.collect_list("outcome")).alias("before"))
-    steps = F.filter(
-        F.arrays_zip("before", F.slice("before", 2, len(trials)).alias("after")),
-        lambda step: (step.before.ratio > max_ratio) & (step.after.surplus < step.before.surplus),
-    )
-    removed = F.expr("change.before.surplus - change.after.surplus")
-    return ordered.select(
-        F.expr("before[0].surplus AS surplus"), F.posexplode(steps).alias("position", "change")
-    ).select(
-        F.expr("position + 1 AS step"),
-        "change.after.repair",
-        "change.after.target",
-        "change.after.advice",
-        removed.alias("surplus_rows_removed"),
-        percent(removed, "surplus").alias("percent_of_surplus"),
-        F.col("change.before.ratio").alias("ratio_before"),
-        F.col("change.after.ratio").alias("ratio_after"),
-        (F.col("change.after.ratio") <= max_ratio).alias("passes_after"),
-    )
+    spark = SparkSession.active()
+    trials = {name: list(_trials(goal.chain, goal.keys, sources)) for name, goal in goals.items()}
+    audits = iter(_audit(spark, list(itertools.chain(*trials.values()))))
+
+    report = []
+    for name, tried in trials.items():
+        outcomes = [next(audits) for _ in tried]
+        surplus = [outcome.total_rows - outcome.distinct_groups for outcome in outcomes]
+        passes = [outcome.fanout_ratio <= goals[name].max_ratio for outcome in outcomes]
+        helpful = [i for i in range(1, len(tried)) if surplus[i] < surplus[i - 1]]
+        needed = [i for i in helpful if not passes[i - 1]]
+        report += [
+            {
+                "model_name": name,
+                "step": step,
+                "repair": tried[i].repair,
+                "target": tried[i].target,
+                "advice": tried[i].advice,
+                "surplus_rows": surplus[0],
+                "surplus_rows_removed": surplus[i - 1] - surplus[i],
+                "ratio_before": outcomes[i - 1].fanout_ratio,
+                "ratio_after": outcomes[i].fanout_ratio,
+                "passes_after": passes[i],
+            }
+            for step, i in enumerate(needed, 1)
+        ]
+    share = percent("surplus_rows_removed", "surplus_rows")
+    return local_frame(spark, report, _REPORT).withColumn("percent_of_surplus", share)
 
 
 def _trials(
     chain: JoinChain, keys: Sequence[str], sources: Mapping[str, Source]
 ) -> Iterator[_Trial]:
+    """The model as it is, and then after each further repair."""
+
     def deduplicate(name: str, repaired: JoinChain) -> _Trial:
         advice = f"Keep only the latest row per {sources[name].record_id} of {name}"
         return _Trial("deduplicate_source", name, advice, repaired, keys)
 
+    yield _Trial("none", "", "", chain, keys)
+
     # Once a side table has one row per join key, it no longer affects any count.
     spine = {step for key in keys for step in chain.path_to(chain.position_of(key))}
     for position in sorted(set(range(len(chain.members))) - spine, reverse=True):
-        member = chain.members[position]
-        chain = chain.reaching([column for column in chain.columns if column not in member.columns])
+        member, chain = chain.members[position], chain.without(position)
         if member.keys == (sources[member.name].record_id,):
             yield deduplicate(member.name, chain)
         else:
-            advice = f"Aggregate {member.name} to one row per {'/'.join(member.keys)} before joining"
+            advice = f"Aggregate {member.name} to one row per {'/'.join(member.keys)} first"
             yield _Trial("roll_up_child", member.name, advice, chain, keys)
 
     for position, member in reversed(list(enumerate(chain.members))):
@@ -112,3 +123,22 @@ def _trials(
     if root_id not in keys:
         advice = f"Add {root_id} to the key: rows padded by the outer join share a null key"
         yield _Trial("extend_key", root_id, advice, chain, [root_id, *keys])
+
+
+def _audit(spark: SparkSession, trials: Sequence[_Trial]) -> list[Row]:
+    """The ``key_fanout`` of each trial. Trials that come down to the same count share one run."""
+
+    def essence(trial: _Trial) -> tuple:
+        members = trial.chain.members
+        used = {*trial.keys, *(key for member in members for key in member.keys)}
+        tables = [m.table.select(*all_quoted(sorted(used & {*m.table.columns}))) for m in members]
+        links = [(member.name, member.keys, member.parent) for member in members]
+        return (*trial.keys, *links, *(table.semanticHash() for table in tables))
+
+    essences = [essence(trial) for trial in trials]
+    distinct = dict(zip(essences, trials))
+    outcomes = run_concurrently(
+        spark, lambda trial: key_fanout(trial.chain, trial.keys).first(), distinct.values()
+    )
+    outcome_of = dict(zip(distinct, outcomes))
+    return [outcome_of[each] for each in essences]

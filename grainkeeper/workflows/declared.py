@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import any_null, key_json
-from grainkeeper.functions.numbers import total
+from grainkeeper.functions.numbers import ratio, total
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
-from grainkeeper.operators.counts import Table, as_frame, key_list, row_count
-from grainkeeper.operators.diagnostics import key_fanout
+from grainkeeper.operators.counts import Table, as_frame, key_counts, key_list, row_count
+from grainkeeper.plans.chain import ROWS
 from grainkeeper.plans.frames import labelled, union_or_empty
 from grainkeeper.sources.warehouse import Warehouse
 
@@ -162,7 +162,8 @@ def _observe(name: str, table: DataFrame, measures: Sequence[Row]) -> list[DataF
         elif measure.check == NOT_NULL:
             counts.append((measure.id, F.count_if(any_null(measure.operands))))
         else:
-            parts.append(key_fanout(table, measure.operands).select(F.lit(measure.id), "fanout_ratio"))
+            keys = key_counts(table, measure.operands)
+            parts.append(keys.agg(F.lit(measure.id), ratio(F.sum(ROWS), F.count("*"))))
     if counts:
         entries = [F.struct(F.lit(measure_id), n.cast("double")) for measure_id, n in counts]
         parts.append(table.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))

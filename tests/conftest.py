@@ -6,24 +6,23 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from grainkeeper.session import build_session
 from grainkeeper.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tests.support import settings
+from tests.untidy_desk import untidy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -35,6 +34,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_root) -> Path:
+    return data_root / "sf0.1"
+
+
+@pytest.fixture(scope="session")
+def untidy(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A warehouse that the session names, so that jobs resume from it."""

@@ -85,7 +85,7 @@ def assert_rows(result: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
     """Compare a result's column names, types and rows with those of a query on the extracts."""
-    expected, actual = duck(folder).execute(sql).to_arrow_table(), result.toArrow()
+    expected, actual = duck(folder).sql(sql).to_arrow_table(), result.toArrow()
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == schema.simpleString()
     assert_rows(*([tuple(row.values()) for row in t.to_pylist()] for t in (actual, expected)))

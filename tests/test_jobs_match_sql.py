@@ -6,29 +6,18 @@ import pytest
 
 from grainkeeper.jobs import all_jobs, plain_sql
 from tests.support import assert_matches_sql, settings
-from tests.untidy_desk import untidy_tables, write_tables
 
 JOBS = all_jobs()
 
 pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if plain_sql(name)])
 
 
-@pytest.fixture(scope="module")
-def untidy(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("untidy"), untidy_tables())
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
-
 def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, str(folder)), plain_sql(name), folder)
 
 
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_on_sample_data(spark, sample, name):
+    check(spark, name, sample)
 
 
 def test_on_untidy_data_with_salted_joins(spark, untidy, no_broadcasts, name):

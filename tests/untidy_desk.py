@@ -92,7 +92,8 @@ def untidy_tables(seed: int = 7) -> dict[str, list[tuple]]:
     ]
     comments += [(*row[:-1], time()) for row in rng.choices(comments, k=30)]
     users = [
-        (i, pick([number(70)] * 9 + [None]), pick(NAMES), pick(EMAILS), pick([time(), None]), time())
+        (i, pick([number(70)] * 9 + [None]), pick(NAMES), pick(EMAILS))
+        + (pick([time(), None]), time())
         for i in rng.sample(range(1000), 90)
     ]
     plans = [(i, link("A", 15), pick(["basic", "full", None]), day(), day()) for i in range(90)]
