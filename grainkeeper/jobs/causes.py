@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grainkeeper.functions.dates import strict_date
 from grainkeeper.jobs.desk import RECORD_IDS, SYNCED_AT, SupportDesk
 from grainkeeper.operators import causes, history, links
+from grainkeeper.operators.dedup import reissued_records
 from grainkeeper.operators.grain import minimal_keys
 from grainkeeper.operators.links import Link, for_each_link
 from grainkeeper.operators.periods import overlapping_periods
@@ -15,6 +16,9 @@ from grainkeeper.plans.frames import labelled, materialize, union_all
 from grainkeeper.sources.extracts import Extracts
 from grainkeeper.workflows.advice import Goal, Source, recommend_repairs
 
+# No memory, an hour, a day, a week, four weeks and thirteen weeks.
+MEMORY_HORIZON_HOURS = (0, 1, 24, 168, 672, 2184)
+
 LINE_KEY_CANDIDATES = (
     "l_orderkey",
     "l_partkey",
@@ -58,6 +62,31 @@ def duplicate_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def version_conflict_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which columns differ between the versions of a record, and are lost by keeping one."""
+    desk = SupportDesk(spark, data_dir)
+
+    def conflicts(name: str) -> DataFrame:
+        record_id = RECORD_IDS[name]
+        content = desk[name].drop(record_id, SYNCED_AT).columns
+        return labelled(causes.varying_columns(desk[name], [record_id], content), table_name=name)
+
+    return union_all(map(conflicts, ("crm_accounts", "crm_contacts", "crm_cases")))
+
+
+def reissued_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the support plans that repeat another plan under a new id, with the original's id."""
+    plans = SupportDesk(spark, data_dir).plans.where("account_id IS NOT NULL")
+    reissued = reissued_records(plans, "plan_id", plans.drop("plan_id").columns)
+    return reissued.withColumnRenamed("original_id", "original_plan_id")
+
+
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many repeated comment ids a deduplication with a limited memory would miss."""
+    comments = SupportDesk(spark, data_dir).comments
+    return history.repeat_delays(comments, ["comment_id"], SYNCED_AT, MEMORY_HORIZON_HOURS)
+
+
 def fanout_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct the size of the case-comment join at the end of each day."""
     desk = SupportDesk(spark, data_dir)

@@ -11,7 +11,12 @@ from grainkeeper.operators.rollups import count_children
 from grainkeeper.plans.frames import labelled, union_all
 from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.workflows.publishing import store_all
+from grainkeeper.workflows.suites import ModelSpec, screen_and_check
 
+SCREENED_KEYS = RECORD_IDS | {
+    "crm_case_comments": ["case_id", "comment_id"],
+    "crm_users": "customer_id",
+}
 ROLLING_DAYS = 28
 SAMPLED_SHARE = 0.1
 JOINABLE_COLUMNS = ("account_id", "contact_id", "case_id", "comment_id", "email")
@@ -25,13 +30,18 @@ def _table_and_column(desk: SupportDesk, name: str) -> tuple[DataFrame, str]:
 def approx_key_fanout_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every source for fanout in one scan, leaving only close calls to the exact check."""
     desk = SupportDesk(spark, data_dir)
-    keys = RECORD_IDS | {"crm_case_comments": ["case_id", "comment_id"], "crm_users": "customer_id"}
     return union_all(
         labelled(sketches.screen_key_fanout(desk[name], key), table_name=name)
-        for name, key in keys.items()
+        for name, key in SCREENED_KEYS.items()
     )
 
 
+def screen_and_check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each source the exact check's verdict, counting keys only if the screen can't tell."""
+    desk = SupportDesk(spark, data_dir)
+    return screen_and_check([ModelSpec(n, desk[n], keys=key) for n, key in SCREENED_KEYS.items()])
+
+
 def approx_rolling_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track comments per case over a rolling four weeks, from stored ``daily_case_sketches``."""
     days = sketches.daily_key_sketches(SupportDesk(spark, data_dir).comments, "case_id", SYNCED_AT)

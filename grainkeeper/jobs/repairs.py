@@ -14,9 +14,8 @@ from grainkeeper.jobs.desk import (
     USER_RECENCY,
     SupportDesk,
 )
-from grainkeeper.operators import rollups
+from grainkeeper.operators import periods, rollups
 from grainkeeper.operators.dedup import merge_fields
-from grainkeeper.operators.periods import period_in_force, version_periods
 from grainkeeper.operators.totals import allocate_amounts, totals_by_child
 from grainkeeper.plans.skew import lookup
 from grainkeeper.sources.extracts import Extracts
@@ -106,7 +105,7 @@ def plan_at_case_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each case the one plan in force when it was opened, even where plans overlap."""
     desk = SupportDesk(spark, data_dir)
     dated = ["case_id", "account_id", strict_date("created_date").alias("case_date")]
-    covered = period_in_force(
+    covered = periods.period_in_force(
         desk.current("crm_cases", "account_id", "created_date").select(*dated),
         desk.plans,
         "account_id",
@@ -117,10 +116,24 @@ def plan_at_case_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return covered.withColumnRenamed("matching_periods", "matching_plans")
 
 
+def plan_coverage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each account's plans as periods that never overlap, so a date finds at most one."""
+    plans = SupportDesk(spark, data_dir).plans
+    return periods.flatten_periods(plans, "account_id", ["plan_id", "plan_name"])
+
+
+def account_at_case_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every case row the account details as they were when it was synced, adding no rows."""
+    desk = SupportDesk(spark, data_dir)
+    cases = desk.cases.select("case_id", SYNCED_AT, "account_id")
+    dated = periods.reading_as_of(cases, desk.accounts, ["account_id"], SYNCED_AT, ACCOUNT_DETAILS)
+    return dated.withColumnRenamed("read_at", "account_synced_at")
+
+
 def account_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn repeated account rows into validity periods, for point-in-time joins without fanout."""
     accounts = SupportDesk(spark, data_dir).accounts
-    return version_periods(accounts, ["account_id"], ACCOUNT_DETAILS, SYNCED_AT)
+    return periods.version_periods(accounts, ["account_id"], ACCOUNT_DETAILS, SYNCED_AT)
 
 
 def merge_user_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,12 @@ def heavy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.heavy_groups(comments, ["case_id", "created_date"])
 
 
+def fanout_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the comment mart's surplus rows lie in many small cases or a few huge ones."""
+    model = SupportDesk(spark, data_dir).account_case_comments()
+    return diagnostics.surplus_concentration(model, ["account_id", "case_id"])
+
+
 def case_comment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many cases have each number of comments, from none upwards."""
     desk = SupportDesk(spark, data_dir)

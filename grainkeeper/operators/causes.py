@@ -129,7 +129,9 @@ def varying_columns(table: Table, keys: Sequence[str], columns: Sequence[str]) -
     }
     elsewhere = {*inherited, *(name for names in hanging.values() for name in names)}
     own = [column for column in columns if column not in elsewhere]
-    spine = materialize(chain.tally([*keys, *link, *own]))
+    spine = chain.tally([*keys, *link, *own])
+    if len(chain.members) > 1:
+        spine = materialize(spine)
 
     parts = [(names, _child_values(spine, m.table, keys, names)) for m, names in hanging.items()]
     if inherited:

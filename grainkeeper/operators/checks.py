@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import any_null, as_column
-from grainkeeper.operators.counts import Keys, Table, as_frame, key_list, row_counts_abreast
+from grainkeeper.operators.counts import (
+    Keys,
+    Table,
+    as_frame,
+    is_chain_on_names,
+    key_list,
+    row_counts_abreast,
+)
 from grainkeeper.operators.diagnostics import key_fanout
 
 # Rows per key that a table may have unless its check says otherwise: 5 percent overhead.
@@ -111,4 +118,7 @@ def check_growth_many(
 
 def check_not_null(table: Table, columns: Keys) -> DataFrame:
     """Fail with every row that is null in any of the columns. Empty text is not null."""
-    return as_frame(table).where(any_null(key_list(columns)))
+    columns = key_list(columns)
+    if is_chain_on_names(table, columns):
+        return table.rows_with_null(columns)
+    return as_frame(table).where(any_null(columns))

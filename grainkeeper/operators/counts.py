@@ -48,13 +48,14 @@ def key_names(counts: DataFrame) -> list[str]:
     return [column for column in counts.columns if column != ROWS]
 
 
-def _is_countable_chain(table: Table, keys: Sequence[str | Column]) -> bool:
+def is_chain_on_names(table: Table, keys: Sequence[str | Column]) -> bool:
+    """Whether the table is a chain that need not be run, because no key has to be computed."""
     return isinstance(table, JoinChain) and all(isinstance(key, str) for key in keys)
 
 
 def weighted_keys(table: Table, keys: Sequence[str | Column]) -> DataFrame:
     """A table's keys, each with the number of rows it stands for. A key may come many times."""
-    if _is_countable_chain(table, keys):
+    if is_chain_on_names(table, keys):
         return table.tally(keys)
     return as_frame(table).select(*map(as_column, keys), F.expr(f"1L AS {ROWS}"))
 
@@ -70,7 +71,7 @@ def key_counts(table: Table, keys: Keys, reserved: Iterable[str] = ()) -> DataFr
     names = weighted.columns[:-1]
     if clashes := {name.lower() for name in names} & {ROWS, *reserved}:
         raise ValueError(f"Alias the key {sorted(clashes)}: the result has a column of that name")
-    if _is_countable_chain(table, keys):
+    if is_chain_on_names(table, keys):
         return weighted
     return weighted.groupBy(*all_quoted(names)).agg(F.count("*").alias(ROWS))
 

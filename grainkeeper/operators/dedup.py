@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grainkeeper.functions.columns import all_quoted, as_column
 from grainkeeper.functions.text import has_text
 from grainkeeper.operators.counts import Keys, Table, as_frame, key_counts_abreast, key_list
+from grainkeeper.plans.skew import lookup
 from grainkeeper.session import shuffle_partitions
 
 # The most copies of one row that a single task writes out in one go.
@@ -70,6 +71,23 @@ def merge_fields(
     )
 
 
+def reissued_records(table: Table, id_column: str, content: Sequence[str]) -> DataFrame:
+    """The records that repeat another's ``content`` under a new id, which no key check can see.
+
+    Each comes with the smallest id of its content as ``original_id``. Null equals null.
+    """
+    records = as_frame(table).select(
+        as_column(id_column).alias("_id"), F.struct(*all_quoted(content)).alias("_content")
+    )
+    originals = (
+        records.groupBy("_content")
+        .agg(F.min("_id").alias("original_id"), F.max("_id").alias("_last"))
+        .where("original_id != _last")
+    )
+    copies = lookup(records, originals, ["_content"], "inner").where("_id != original_id")
+    return copies.select(F.col("_id").alias(id_column), "original_id", "_content.*").distinct()
+
+
 def surplus_rows(table: Table, kept: DataFrame) -> DataFrame:
     """The rows that deduplicating ``table`` into ``kept`` left out, each with a ``disposition``.
 

@@ -113,6 +113,22 @@ def heavy_groups(
     return groups.orderBy(*largest_first(names, "group_row_count")) if ordered else groups
 
 
+def surplus_concentration(table: Table, keys: Keys) -> DataFrame:
+    """Say whether fanout is broad or comes from a few hot keys, which need different repairs.
+
+    One row per class of keys with 1, 2 to 3, 4 to 7 rows and so on, named by its ``min_rows``.
+    ``surplus_rows`` are the rows beyond the first of each key.
+    """
+    size_class = F.expr(f"shiftleft(1L, length(bin({ROWS})) - 1) AS min_rows")
+    classes = (
+        key_counts(table, keys)
+        .groupBy(size_class)
+        .agg(F.count("*").alias("key_count"), F.sum(F.col(ROWS) - 1).alias("surplus_rows"))
+    )
+    share = percent("surplus_rows", classes.agg(F.sum("surplus_rows")).scalar())
+    return classes.withColumn("percent_of_surplus", share).orderBy("min_rows")
+
+
 def child_distribution(
     parent: Table, child: Table, on: On, group_columns: Sequence[str], child_id: str
 ) -> DataFrame:

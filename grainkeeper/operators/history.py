@@ -22,6 +22,7 @@ from grainkeeper.operators.counts import (
     key_list,
 )
 from grainkeeper.operators.diagnostics import DEFAULT_TOLERANCE, size_columns, verdict_columns
+from grainkeeper.plans.skew import lookup
 
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 1.05
@@ -121,3 +122,35 @@ def fanout_as_of(
         .select(F.inline("audits"))
         .select("*", *verdict_columns(tolerance))
     )
+
+
+def repeat_delays(
+    table: Table, keys: Sequence[str], time_column: str, horizon_hours: Sequence[int]
+) -> DataFrame:
+    """One row per horizon, with how many repeats came within that time of their key's first row.
+
+    It shows what a deduplication that forgets keys after that time would let through. Rows with a
+    null in the key are left out.
+    """
+    keyed = as_frame(table).where(~any_null(keys))
+    sightings = keyed.select(*all_quoted(keys), as_column(time_column).alias("_time"))
+    firsts = (
+        sightings.groupBy(*all_quoted(keys))
+        .agg(F.min("_time").alias("_first"), F.count("*").alias("_count"))
+        .where("_count > 1")
+    )
+    repeated = lookup(sightings, firsts, keys, "inner")
+    delays = repeated.selectExpr("_time - _first AS delay", "1 AS n")
+    # Each key's first row is among those of no delay, but it is not a repeat.
+    repeats = delays.union(firsts.selectExpr("_first - _first", "-1"))
+
+    def outcome(hours: int) -> Column:
+        within = F.col("delay") <= F.lit(datetime.timedelta(hours=hours))
+        return F.struct(
+            F.lit(hours).alias("horizon_hours"),
+            total(F.when(within, F.col("n"))).alias("repeats_caught"),
+            total(F.when(~within, F.col("n"))).alias("repeats_missed"),
+        )
+
+    outcomes = repeats.agg(F.array(*map(outcome, horizon_hours)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_of, all_quoted, any_null, as_column, key_text
+from grainkeeper.functions.columns import all_of, any_null, as_column, key_text
 from grainkeeper.functions.numbers import percent, total, wide_product
 from grainkeeper.functions.text import trimmed_lower
 from grainkeeper.operators.counts import Keys, Table, key_counts_abreast

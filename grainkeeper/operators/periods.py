@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, as_column
+from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.functions.dates import epoch_seconds
 from grainkeeper.operators.counts import Table, as_frame
 from grainkeeper.plans.frames import materialize, union_all
@@ -105,6 +105,28 @@ def period_in_force(
     )
 
 
+def flatten_periods(periods: Table, key: str, columns: Sequence[str]) -> DataFrame:
+    """Rewrite a key's periods so that none overlap, keeping on each day the one in force.
+
+    A period that is interrupted by a later one resumes after it. The result can be range-joined by
+    any tool without fanout.
+    """
+    ends = F.explode(F.array("valid_from", "valid_to")).alias("_change")
+    changes = as_frame(periods).select(as_column(key), ends).dropna()
+    in_force = period_in_force(
+        changes.distinct(), periods, key, "_change", columns, rows_like=changes
+    )
+    winner = F.when(F.col("matching_periods") > 0, F.struct(*all_quoted(columns)))
+    in_order = Window.partitionBy(as_column(key)).orderBy("_change")
+    return (
+        in_force.withColumns({"_winner": winner, "_before": F.lag(winner).over(in_order)})
+        .where("_winner IS DISTINCT FROM _before")
+        .withColumn("valid_to", F.lead("_change").over(in_order))
+        .where("_winner IS NOT NULL")
+        .select(*all_quoted([key, *columns]), F.col("_change").alias("valid_from"), "valid_to")
+    )
+
+
 def overlapping_periods(
     periods: Table, key: str, period_id: str, events: Table, event_date: str
 ) -> DataFrame:
@@ -156,6 +178,55 @@ def overlapping_periods(
     )
 
 
+def _sliced(frame: DataFrame, keys: Sequence[str], time_column: str, seconds: int) -> DataFrame:
+    """Add the key as one ``_key``, the ``_time``, and the ``_slice`` of time that it falls in."""
+    return frame.withColumns(
+        {
+            "_key": F.struct(*all_quoted(keys)),
+            "_slice": F.floor(epoch_seconds(frame.schema[time_column]) / seconds),
+            "_time": as_column(time_column),
+        }
+    )
+
+
+def reading_as_of(
+    rows: Table,
+    readings: Table,
+    keys: Sequence[str],
+    time_column: str,
+    columns: Sequence[str],
+    slice_seconds: int = SLICE_SECONDS,
+) -> DataFrame:
+    """Add to each row the ``columns`` of its key's last reading up to the row's own time.
+
+    ``read_at`` is that reading's time; all are null if the key had not been read yet. As in
+    ``version_periods``, values are carried forward within slices of time and then between them.
+    """
+    rows = as_frame(rows)
+    points = _sliced(rows, keys, time_column, slice_seconds)
+    known = as_frame(readings).where(~any_null([*keys, time_column]))
+    state = F.struct(F.col("_time").alias("read_at"), *all_quoted(columns)).alias("_state")
+    moment = ["_key", "_slice", "_time"]
+    events = [_sliced(known, keys, time_column, slice_seconds).select(*moment, state)]
+    timeline = (
+        union_all([*events, points.select(*moment)], pad=True)
+        .groupBy(*moment)
+        .agg(F.max("_state").alias("_state"))
+    )
+    in_slice = Window.partitionBy("_key", "_slice").orderBy("_time")
+    in_key = Window.partitionBy("_key").orderBy("_slice")
+    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = (
+        timeline.groupBy("_key", "_slice")
+        .agg(F.max("_state").alias("_state"))
+        .select("_key", "_slice", F.max("_state").over(earlier).alias("_carried"))
+    )
+    states = timeline.join(carried_in, ["_key", "_slice"]).select(
+        *moment, F.coalesce(F.max("_state").over(in_slice), "_carried").alias("_state")
+    )
+    return lookup(points, states, moment).select(*all_quoted(rows.columns), "_state.*")
+
+
 def version_periods(
     table: Table,
     keys: Sequence[str],
@@ -169,13 +240,12 @@ def version_periods(
     are ordered within short slices of time, and the slices are then stitched together from one
     summary row each, so a key with most of the rows is not sorted by a single task.
     """
-    readings = as_frame(table)
-    readings = readings.select(
-        F.struct(*all_quoted(keys)).alias("_key"),
-        F.floor(epoch_seconds(readings.schema[time_column]) / slice_seconds).alias("_slice"),
-        as_column(time_column).alias("valid_from"),
-        F.struct(*all_quoted(tracked)).alias("_state"),
-    ).distinct()
+    state = F.struct(*all_quoted(tracked)).alias("_state")
+    readings = (
+        _sliced(as_frame(table), keys, time_column, slice_seconds)
+        .select("_key", "_slice", F.col("_time").alias("valid_from"), state)
+        .distinct()
+    )
 
     in_slice = Window.partitionBy("_key", "_slice").orderBy("valid_from", "_state")
     starts = (

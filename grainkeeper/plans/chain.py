@@ -14,7 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, as_column
+from grainkeeper.functions.columns import all_quoted, any_null, as_column
+from grainkeeper.plans.frames import union_all
 from grainkeeper.plans.skew import expand, lookup
 
 # The column that says how many rows a weighted row stands for.
@@ -149,6 +150,21 @@ class JoinChain:
             joined = expand(joined, member.table, member.keys)
         return joined.select(*all_quoted(self.columns))
 
+    def rows_with_null(self, columns: Sequence[str]) -> DataFrame:
+        """The joined rows that are null in any of the columns.
+
+        If one joined table has them all, its complete rows matter only in that they keep a parent
+        from being padded. One stand-in per key does that, so they cannot multiply the work.
+        """
+        position, *others = {self.position_of(column) for column in columns}
+        has_null, member = any_null(columns), self.members[position]
+        if others or position == 0:
+            return self.rows().where(has_null)
+        complete = member.table.where(~has_null).select(*all_quoted(member.keys)).distinct()
+        parts = [member.table.where(has_null), complete.withColumn("_stand_in", F.lit(True))]
+        rows = self.with_table(position, union_all(parts, pad=True)).rows()
+        return rows.where(has_null & F.isnull("_stand_in")).drop("_stand_in")
+
     def tally(
         self, columns: Sequence[str] = (), scenarios: Mapping[str, Scenario] | None = None
     ) -> DataFrame:

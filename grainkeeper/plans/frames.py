@@ -57,6 +57,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, "scratch"))
 
 
+def freeze(report: DataFrame) -> DataFrame:
+    """Compute a report now and keep its rows, which must be few however large the tables are."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
 def measure(frame: DataFrame, **aggregates: Column) -> Row:
     """Fetch global aggregates of a frame, as one row."""
     (row,) = frame.agg(*(value.alias(name) for name, value in aggregates.items())).collect()

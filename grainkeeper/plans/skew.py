@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from grainkeeper.functions.columns import all_of, all_quoted, any_null, quoted
-from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.frames import freeze, union_all
 from grainkeeper.plans.sizes import input_bytes, is_small, will_broadcast
 from grainkeeper.session import shuffle_partitions
 
@@ -109,8 +109,8 @@ def _hot_keys(sampled: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame |
     parts = [
         (F.max(side) if side in sampled else F.lit(1)).alias(f"_{side}_parts") for side in _SIDES
     ]
-    hot = found.groupBy("_hot").agg(*parts).toArrow()
-    return found.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    hot = freeze(found.groupBy("_hot").agg(*parts))
+    return None if hot.isEmpty() else hot
 
 
 def _row_hash(frame: DataFrame) -> Column:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -18,7 +18,6 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # What suits audits. The library gives the same results in any session.
 DEFAULT_SETTINGS = {
-    "spark.app.name": "grainkeeper",
     "spark.ui.enabled": "false",
     # Join without sorting wherever the measured partitions fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -31,7 +30,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``DEFAULT_SETTINGS``, unless ``settings`` or ``spark-submit`` differ."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    wanted = list((settings or {}).items())
+    # What spark-submit and spark-defaults.conf say can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(wanted))
+    conf = SparkConf().setAll(wanted)
     for name, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

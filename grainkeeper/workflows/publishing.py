@@ -14,7 +14,7 @@ from grainkeeper.operators.dedup import keep_latest, surplus_rows
 from grainkeeper.operators.diagnostics import key_fanout, row_counts
 from grainkeeper.operators.rollups import guarded_lookup
 from grainkeeper.plans.chain import On
-from grainkeeper.plans.frames import materialize, union_or_empty
+from grainkeeper.plans.frames import freeze, union_or_empty
 from grainkeeper.session import run_concurrently
 from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.workflows.suites import ModelSpec, analyze_models
@@ -78,7 +78,7 @@ def write_with_counts(
     The counts are read from the input and from the stored files. Metrics gathered on the way would
     count the rows of a recomputed stage twice.
     """
-    counts = materialize(stage_counts(table, lambda rows: warehouse.store(name, transform(rows))))
+    counts = freeze(stage_counts(table, lambda rows: warehouse.store(name, transform(rows))))
     sizes = dict(counts.collect())
     log.info("%s: %d rows before, %d after", name, sizes["before"], sizes["after"])
     return counts

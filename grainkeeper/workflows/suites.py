@@ -10,16 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import key_json, key_text
-from grainkeeper.operators.checks import check_join_growth, row_growth
+from grainkeeper.operators.checks import DEFAULT_MAX_RATIO, check_join_growth, row_growth
 from grainkeeper.operators.counts import Keys, Table, key_counts, key_names
 from grainkeeper.operators.diagnostics import (
     heavy_groups,
+    key_fanout,
     most_repeated,
     summarize_ids,
     summarize_keys,
 )
+from grainkeeper.operators.sketches import screen_key_fanout
 from grainkeeper.plans.chain import ROWS
-from grainkeeper.plans.frames import labelled, materialize, union_all, union_or_empty
+from grainkeeper.plans.frames import freeze, labelled, union_all, union_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,7 @@ _DETAIL_REPORT = (
     "model_name string, key_column string, key_value string, group_row_count bigint,"
     " percent_of_total double"
 )
+_SCREEN_REPORT = "model_name string, total_rows bigint, approx_ratio double, verdict string"
 _KEY_REPORT = (
     "model_name string, key_columns string, total_rows bigint, distinct_groups bigint,"
     " fanout_ratio double, fanout_pct double, has_fanout boolean"
@@ -99,6 +102,31 @@ def key_fanout_many(specs: Sequence[ModelSpec]) -> DataFrame:
     return union_or_empty((_key_report(s.name, s.key_counts()) for s in specs), _KEY_REPORT)
 
 
+def screen_and_check(specs: Sequence[ModelSpec], max_ratio: float = DEFAULT_MAX_RATIO) -> DataFrame:
+    """One verdict of ``check_key_fanout`` per model, paying for an exact count only on close calls.
+
+    ``decided_by`` is ``sketch``, where ``fanout_ratio`` is an estimate, or ``count``.
+    """
+    screens = [
+        screen_key_fanout(spec.table, spec.keys, max_ratio).select(
+            F.lit(spec.name).alias("model_name"), "total_rows", "approx_ratio", "verdict"
+        )
+        for spec in specs
+    ]
+    screened = freeze(union_or_empty(screens, _SCREEN_REPORT))
+    close = {row.model_name for row in screened.where("verdict = 'recheck'").collect()}
+    clear = screened.where("verdict != 'recheck'").selectExpr(
+        "model_name", "'sketch' AS decided_by", "total_rows", "approx_ratio AS fanout_ratio"
+    )
+    counted = [
+        labelled(key_fanout(spec.table, spec.keys), model_name=spec.name, decided_by="count")
+        for spec in specs
+        if spec.name in close
+    ]
+    verdicts = union_all(report.select(clear.columns) for report in [clear, *counted])
+    return verdicts.withColumn("passed", F.col("fanout_ratio") <= max_ratio)
+
+
 def _with_examples(report: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the most repeated keys to a one-row report. Both read the same shuffle of ``counts``."""
     example = F.struct(F.col(ROWS).alias("rows"), key_json(key_names(counts)).alias("key"))
@@ -108,7 +136,7 @@ def _with_examples(report: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _run_and_log(findings: DataFrame) -> DataFrame:
     """Compute one-row reports once, log each, and return them without their examples."""
-    findings = materialize(findings)
+    findings = freeze(findings)
     for row in findings.collect():
         size = f"{row.total_rows} rows, {row.fanout_ratio:.4f} per key"
         if row.has_fanout:
@@ -141,7 +169,7 @@ def analyze_join_growth(
 ) -> DataFrame:
     """Run ``check_join_growth`` now, and log both tables' names and sizes if it fails."""
     (model_name, model_table), (base_name, base_table) = model, base
-    failures = materialize(check_join_growth(model_table, base_table, join_key))
+    failures = freeze(check_join_growth(model_table, base_table, join_key))
     if failure := failures.first():
         sizes = (model_name, failure.model_count, base_name, failure.base_model_count)
         log.warning("Fanout on %s: %s has %d rows but %s has %d", join_key, *sizes)

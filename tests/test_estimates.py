@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from grainkeeper import Extracts, key_fanout
 from grainkeeper.jobs import estimates
 from grainkeeper.operators import sketches
 from tests.support import assert_rows, duck, frame
@@ -63,6 +64,19 @@ def test_screen_tells_apart_keys_that_differ_in_where_the_null_is(spark):
     assert sketches.screen_key_fanout(table, ["a", "b"]).first().approx_groups == 3
 
 
+def test_screening_and_rechecking_gives_the_exact_verdicts(spark, folder):
+    verdicts = estimates.screen_and_check_sources(spark, folder).collect()
+    assert sorted(row.model_name for row in verdicts) == sorted(estimates.SCREENED_KEYS)
+    for row in verdicts:
+        table = Extracts(spark, folder)[row.model_name]
+        key = estimates.SCREENED_KEYS[row.model_name]
+        exact = key_fanout(table, key).first().fanout_ratio
+        assert row.passed == (exact <= 1.05)
+        error = 0 if row.decided_by == "count" else 0.02
+        assert row.fanout_ratio == pytest.approx(exact, rel=error)
+        assert row.decided_by == "count" or abs(exact - 1.05) > 0.01
+
+
 def test_rolling_fanout_is_within_three_percent(spark, folder):
     exact = duck(folder).sql(
         """WITH seen AS (SELECT synced_at::DATE AS day, case_id, count(*) AS n

@@ -79,6 +79,16 @@ def test_a_tally_equals_counting_the_joined_rows(spark, columns, contents):
     assert_rows(chain.tally(columns), [(*key, n) for key, n in counts.items()])
 
 
+@pytest.mark.parametrize("columns", [["x"], ["b", "y"], ["z"], ["y", "w"]])
+@settings(few_examples, max_examples=4)
+@given(contents=tree_contents)
+def test_null_rows_of_a_chain_equal_filtering_the_joined_rows(spark, columns, contents):
+    chain, stages = chain_and_stages(spark, TREE, contents)
+    failing = [row for row in stages[-1] if any(row[column] is None for column in columns)]
+    expected = [tuple(row[column] for column in chain.columns) for row in failing]
+    assert_rows(gk.check_not_null(chain, columns), expected)
+
+
 @few_examples
 @given(tables(values, values), tables(values, values), tables(values, values, values))
 def test_a_join_on_columns_of_two_tables(spark, first, second, third):
