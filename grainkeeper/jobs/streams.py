@@ -17,7 +17,9 @@ from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.streaming import joins, monitors, repairs
 from grainkeeper.streaming.runner import Sink
 
-COMMENT_WINDOW = datetime.timedelta(hours=168)
+CASE_COMMENT_BOUND = joins.TimeBound(
+    ["case_id"], "case_synced_at", "comment_synced_at", datetime.timedelta(hours=168)
+)
 
 
 def _sink(spark: SparkSession, name: str) -> Sink:
@@ -86,5 +88,5 @@ def stream_case_comment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = desk.stream("crm_case_comments").selectExpr(
         "case_id", "comment_id", "synced_at AS comment_synced_at"
     )
-    bound = joins.TimeBound(["case_id"], "case_synced_at", "comment_synced_at", COMMENT_WINDOW)
-    return joins.join_within(cases, comments, bound, _sink(spark, "live_case_comments")).result()
+    sink = _sink(spark, "live_case_comments")
+    return joins.join_within(cases, comments, CASE_COMMENT_BOUND, sink).result()

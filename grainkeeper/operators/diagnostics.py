@@ -96,21 +96,27 @@ def top_duplicate_keys(table: Table, keys: Keys, k: int = DEFAULT_EXAMPLES) -> D
     return most_repeated(counts, k).withColumnRenamed(ROWS, "row_count")
 
 
-def heavy_groups(
-    table: Table, keys: Keys, count_threshold: int = 1, *, ordered: bool = True
-) -> DataFrame:
-    """Every key with more than ``count_threshold`` rows, and its share of all the table's rows.
+def heavy_groups(table: Table, keys: Keys, count_threshold: int = 1) -> DataFrame:
+    """Every key with over ``count_threshold`` rows and its share of all rows, largest first."""
+    counts = key_counts(table, keys, reserved=["group_row_count", "percent_of_total"])
+    return (
+        counts.where(F.col(ROWS) > count_threshold)
+        .orderBy(*largest_first(key_names(counts)))
+        .withColumn("percent_of_total", percent(ROWS, counts.agg(F.sum(ROWS)).scalar()))
+        .withColumnRenamed(ROWS, "group_row_count")
+    )
 
-    The largest come first, unless ``ordered`` is off to save the sort.
+
+def _histogram_with_shares(buckets: DataFrame, amount: str, share: str) -> DataFrame:
+    """Sort a histogram of group sizes and add each bucket's share, reading it only once.
+
+    It is gathered into one row. That is safe, as ``n`` rows allow only about ``sqrt(2n)`` sizes.
     """
-    counts = key_counts(table, keys, reserved=["group_row_count", "percent_of_total"])
-    names = key_names(counts)
-    groups = counts.where(F.col(ROWS) > count_threshold).select(
-        *all_quoted(names),
-        F.col(ROWS).alias("group_row_count"),
-        percent(ROWS, counts.agg(F.sum(ROWS)).scalar()).alias("percent_of_total"),
+    gathered = buckets.agg(
+        F.sort_array(F.collect_list(F.struct("*"))).alias("_buckets"), F.sum(amount).alias("_all")
     )
-    return groups.orderBy(*largest_first(names, "group_row_count")) if ordered else groups
+    listed = gathered.select(F.inline("_buckets"), "_all")
+    return listed.withColumn(share, percent(amount, "_all")).drop("_all")
 
 
 def surplus_concentration(table: Table, keys: Keys) -> DataFrame:
@@ -125,8 +131,7 @@ def surplus_concentration(table: Table, keys: Keys) -> DataFrame:
         .groupBy(size_class)
         .agg(F.count("*").alias("key_count"), F.sum(F.col(ROWS) - 1).alias("surplus_rows"))
     )
-    share = percent("surplus_rows", classes.agg(F.sum("surplus_rows")).scalar())
-    return classes.withColumn("percent_of_surplus", share).orderBy("min_rows")
+    return _histogram_with_shares(classes, "surplus_rows", "percent_of_surplus")
 
 
 def child_distribution(
@@ -138,8 +143,7 @@ def child_distribution(
     """
     parents = rollup_children(parent, child, on, group_columns, child_id)
     buckets = parents.groupBy("child_count").agg(F.count("*").alias("parent_count"))
-    share = percent("parent_count", buckets.agg(F.sum("parent_count")).scalar())
-    return buckets.select("*", share.alias("percent_of_total")).orderBy("child_count")
+    return _histogram_with_shares(buckets, "parent_count", "percent_of_total")
 
 
 def fanout_by_slice(

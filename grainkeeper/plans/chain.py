@@ -179,9 +179,18 @@ class JoinChain:
         return self._fold(0, columns, scenarios).select(*all_quoted([*columns, *scenarios]))
 
     def _fold(
-        self, position: int, wanted: Sequence[str], scenarios: Mapping[str, Scenario]
+        self,
+        position: int,
+        wanted: Sequence[str],
+        scenarios: Mapping[str, Scenario],
+        may_repeat: bool = False,
     ) -> DataFrame:
-        """Tally a table with everything joined below it, by its join key and the wanted columns."""
+        """Tally a table with everything joined below it, by its join key and the wanted columns.
+
+        Args:
+            may_repeat: The caller will group the rows anyway, so a grouping that drops no column
+                can be left out.
+        """
         member = self.members[position]
         children = self.children_of(position)
         kept = [*member.keys, *(column for column in member.columns if column in wanted)]
@@ -195,15 +204,17 @@ class JoinChain:
         grouped = False
         for child in children:
             keys = self.members[child].keys
-            below = self._fold(child, wanted, scenarios)
-            carried = [c for c in below.columns if c not in keys and c not in scenarios]
-            below = below.withColumnsRenamed({name: f"{name}_below" for name in scenarios})
+            carried = [c for c in wanted if child in self.path_to(self.position_of(c))]
             only_keys = set(held) == set(keys)
+            repeats = bool(carried) and only_keys and set(kept) != set(held)
+            below = self._fold(child, wanted, scenarios, repeats)
+            below = below.withColumnsRenamed({name: f"{name}_below" for name in scenarios})
             if not grouped and (carried or only_keys):
                 frame, grouped = regroup(frame, held), True
             if carried:
                 ours, theirs = member.sampled(keys), self.members[child].sampled(keys)
                 frame = expand(frame, below, keys, parents_like=ours, children_like=theirs)
+                grouped = not repeats
             elif only_keys:
                 frame = frame.join(below, list(keys), "left")
             else:
@@ -214,7 +225,8 @@ class JoinChain:
                 for name, scenario in scenarios.items()
             ]
             frame = frame.select(*all_quoted(held), *products)
-        return frame if grouped and set(kept) == set(held) else regroup(frame, kept)
+        is_final = (grouped or may_repeat) and set(kept) == set(held)
+        return frame if is_final else regroup(frame, kept)
 
     def _yield(self, position: int, scenario: Scenario, matches: Column) -> Column:
         """The rows that one incoming row becomes at a table; ``matches`` is null for no match."""

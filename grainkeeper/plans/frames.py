@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -57,6 +58,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, "scratch"))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[None]:
+    """Cache a frame within a block. Its lineage stays, so lost parts are computed again."""
+    frame.persist()
+    try:
+        yield
+    finally:
+        frame.unpersist()
+
+
 def freeze(report: DataFrame) -> DataFrame:
     """Compute a report now and keep its rows, which must be few however large the tables are."""
     return report.sparkSession.createDataFrame(report.toArrow(), report.schema)

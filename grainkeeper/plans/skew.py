@@ -67,14 +67,17 @@ def expand(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A one-to-many join is 'left' or 'inner', not {how!r}")
-    if (is_small(parents) and is_small(children)) or will_broadcast(children):
-        return parents.join(children, list(keys), how)
+    if is_small(parents) and is_small(children):
+        # Broadcasting the children would leave all the output to the parents' one or two tasks.
+        return parents.join(children.hint("merge"), list(keys), how)
     child_keys = (children if children_like is None else children_like).select(*all_quoted(keys))
     if will_broadcast(parents):
         # Only an inner join can broadcast its left side, so the childless parents come separately.
         matched = parents.join(children, list(keys))
         childless = parents.join(child_keys.distinct(), list(keys), "left_anti")
         return matched if how == "inner" else union_all([matched, childless], pad=True)
+    if will_broadcast(children):
+        return parents.join(children, list(keys), how)
     sampled = {
         "left": parents if parents_like is None else parents_like,
         "right": child_keys.where(~any_null(keys)),

@@ -13,6 +13,8 @@ from grainkeeper.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
+# Spark would otherwise skip a file that lands with a time stamp a week behind the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 class SchemaMismatch(ValueError):
@@ -70,7 +72,8 @@ class Extracts:
         reader = self.spark.readStream.schema(self._checked_schema(name))
         # A pattern matches a lone file as well as a folder; a plain path must be a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+        limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": MAX_FILE_AGE}
+        return reader.options(**limits).parquet(pattern)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ WAREHOUSE_SETTING = "spark.grainkeeper.warehouse"
 # Marks the catalog entries that this library made, and so may point elsewhere.
 _CATALOG_COMMENT = "Published by grainkeeper"
 
+_entry_locks: dict[str, threading.Lock] = {}
+
 
 class Warehouse:
     """A folder of stored tables, whose published models are also named in the session's catalog."""
@@ -54,9 +57,10 @@ class Warehouse:
         """Make staged rows the model that ``spark.table(name)`` reads. Returns those rows."""
         table = self.table(name)
         entry = self.catalog_name(name)
-        listed = self._listed_schema(entry)
-        table.commit(staged)
-        self._point(entry, f"{table.path}/{staged.folder}", staged.rows.schema, listed)
+        with _entry_locks.setdefault(entry, threading.Lock()):
+            listed = self._listed_schema(entry)
+            table.commit(staged)
+            self._point(entry, f"{table.path}/{staged.folder}", staged.rows.schema, listed)
         return staged.rows
 
     def _listed_schema(self, entry: str) -> StructType | None:

@@ -17,6 +17,8 @@ from grainkeeper.operators.history import sync_date
 from grainkeeper.plans.chain import ROWS, JoinChain
 from grainkeeper.plans.frames import empty_frame, measure, union_all
 from grainkeeper.plans.skew import expand, lookup
+from grainkeeper.sources.tables import StoredTable
+from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.streaming.runner import LiveTable, Sink
 
 
@@ -86,6 +88,12 @@ class TimeBound:
         apart = F.abs(as_column(self.child_time) - as_column(self.parent_time))
         return near.where(apart <= F.lit(self.gap)).drop("_period")
 
+    def unpaired(self, parents: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The parents that are in none of the pairs."""
+        identity = [*self.keys, self.parent_time]
+        paired = pairs.select(*all_quoted(identity)).distinct()
+        return lookup(parents, paired, identity, "left_anti")
+
     def within_reach(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         """Narrow stored rows to the days that new rows can pair with, so that files are skipped."""
         times = [as_column(self.parent_time), as_column(self.child_time)]
@@ -111,7 +119,6 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
     ]
     both = union_all(tagged, pad=True)
     columns = all_quoted([*parents.columns, *children.columns])
-    identity = [*bound.keys, bound.parent_time]
     arrivals = sink.table(both, part="arrivals")
     pairs = sink.table(both.select(*columns, F.lit(False).alias("_ends_padding")))
     padded = sink.table(parents, part="padded")
@@ -122,9 +129,6 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
             rows.where("NOT _is_parent").select(*all_quoted(children.columns)),
         )
 
-    def unmatched(rows: DataFrame, matched: DataFrame) -> DataFrame:
-        return lookup(rows, matched.select(*all_quoted(identity)).distinct(), identity, "left_anti")
-
     def apply(rows: DataFrame, batch: int) -> None:
         arrivals.append(rows, batch)
         new = arrivals.read_batch(batch)
@@ -139,12 +143,19 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
             for is_late, inputs in joins.items()
         )
         pairs.append(union_all(completed), batch)
-        padded.append(unmatched(new_parents, pairs.read_batch(batch)), batch)
+        padded.append(bound.unpaired(new_parents, pairs.read_batch(batch)), batch)
+
+    return LiveTable(sink.on_rows(both, apply), lambda: _left_join(pairs, padded, bound))
+
+
+def read_join_within(warehouse: Warehouse, name: str, bound: TimeBound) -> DataFrame:
+    """The table that ``join_within`` keeps, for readers in other applications."""
+    return _left_join(warehouse.table(name), warehouse.table(f"{name}_padded"), bound)
 
-    def read() -> DataFrame:
-        unfinished = max(padded.batches(), default=-1) + 1
-        matched = pairs.read(before=unfinished)
-        still_padded = unmatched(padded.read(before=unfinished), matched.where("_ends_padding"))
-        return union_all([matched, still_padded], pad=True).select(*columns)
 
-    return LiveTable(sink.on_rows(both, apply), read)
+def _left_join(pairs: StoredTable, padded: StoredTable, bound: TimeBound) -> DataFrame:
+    """The pairs and the parents that are still alone, as of the last batch that both have."""
+    unfinished = max(padded.batches(), default=-1) + 1
+    matched = pairs.read(before=unfinished)
+    alone = bound.unpaired(padded.read(before=unfinished), matched.where("_ends_padding"))
+    return union_all([matched, alone], pad=True).drop("_ends_padding")

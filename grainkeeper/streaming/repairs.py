@@ -32,9 +32,8 @@ def drop_replays(stream: DataFrame, columns: Sequence[str], sink: Sink) -> LiveT
     rows = stream.select(*all_quoted(columns))
     digested = rows.withColumn("_digest", content_digest(rows.schema))
     firsts = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["_digest"])
-    path = f"{sink.path}/rows"
-    query = sink.start(firsts.drop("_digest").writeStream.format("parquet").option("path", path))
-    return LiveTable(query, lambda: stream.sparkSession.read.schema(rows.schema).parquet(path))
+    table = sink.table(rows)
+    return LiveTable(sink.on_changes(firsts.drop("_digest"), table, table.append), table.read)
 
 
 def track_latest(

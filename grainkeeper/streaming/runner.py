@@ -61,15 +61,11 @@ class Sink:
         name = f"{self.name}_{part}" if part else self.name
         return self.warehouse.table(name, like.schema, keys or ())
 
-    @property
-    def path(self) -> str:
-        """The folder of the job's main table."""
-        return self.warehouse.table(self.name).path
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It takes a copy of the session's settings, which are then put back."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{self.path}/_progress").trigger(**trigger)
+        progress = f"{self.warehouse.table(self.name).path}/_progress"
+        writer = writer.option("checkpointLocation", progress).trigger(**trigger)
         settings = self.warehouse.spark.conf
         with _starting:
             unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
@@ -83,12 +79,12 @@ class Sink:
 
     def on_rows(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch of a stateless stream to ``apply``, which must be repeatable."""
-        return self.start(stream.writeStream.foreachBatch(apply))
+        return self._start(stream.writeStream.foreachBatch(apply))
 
     def on_changes(
-        self, aggregate: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
+        self, stateful: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand the groups that each micro-batch changed to ``apply``, which writes ``table``.
+        """Hand the rows that each micro-batch changed to ``apply``, which writes ``table``.
 
         ``apply`` must read the changes exactly once, as reading them is what advances the state.
         """
@@ -99,4 +95,4 @@ class Sink:
             else:
                 apply(changes, batch)
 
-        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(apply_once))
+        return self._start(stateful.writeStream.outputMode("update").foreachBatch(apply_once))

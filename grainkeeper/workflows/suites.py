@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import key_json, key_text
+from grainkeeper.functions.numbers import percent
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO, check_join_growth, row_growth
 from grainkeeper.operators.counts import Keys, Table, key_counts, key_names
 from grainkeeper.operators.diagnostics import (
-    heavy_groups,
     key_fanout,
     most_repeated,
     summarize_ids,
     summarize_keys,
 )
 from grainkeeper.operators.sketches import screen_key_fanout
-from grainkeeper.plans.chain import ROWS
-from grainkeeper.plans.frames import freeze, labelled, union_all, union_or_empty
+from grainkeeper.plans.chain import ROWS, JoinChain
+from grainkeeper.plans.frames import cached, freeze, labelled, union_all, union_or_empty
+from grainkeeper.session import run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -83,10 +86,14 @@ def growth_suite_details(specs: Sequence[ModelSpec]) -> DataFrame:
     grown = {row.model_name: row for row in growth_suite(keyed).where("has_fanout").collect()}
 
     def details(spec: ModelSpec) -> DataFrame:
-        log.warning("%s has %d rows more than its base", spec.name, grown[spec.name].row_increase)
-        groups = heavy_groups(spec.table, spec.keys, ordered=False)
-        *names, size, share = groups.columns
-        values = groups.select(key_text(names).alias("key_value"), size, share)
+        growth, counts = grown[spec.name], spec.key_counts()
+        log.warning("%s has %d rows more than its base", spec.name, growth.row_increase)
+        names = key_names(counts)
+        values = counts.where(F.col(ROWS) > 1).select(
+            key_text(names).alias("key_value"),
+            F.col(ROWS).alias("group_row_count"),
+            percent(ROWS, F.lit(growth.model_count)).alias("percent_of_total"),
+        )
         return labelled(values, model_name=spec.name, key_column="/".join(names))
 
     return union_or_empty((details(spec) for spec in keyed if spec.name in grown), _DETAIL_REPORT)
@@ -127,41 +134,42 @@ def screen_and_check(specs: Sequence[ModelSpec], max_ratio: float = DEFAULT_MAX_
     return verdicts.withColumn("passed", F.col("fanout_ratio") <= max_ratio)
 
 
-def _with_examples(report: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the most repeated keys to a one-row report. Both read the same shuffle of ``counts``."""
+def _run_and_log(
+    name: str, table: Table, counts: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Compute a one-row report on a table's key counts, and log it with the most repeated keys.
+
+    Both read the same shuffle of a plain table. Adaptive execution may plan a chain's joins
+    differently for the two, so a chain's counts are cached for the moment.
+    """
     example = F.struct(F.col(ROWS).alias("rows"), key_json(key_names(counts)).alias("key"))
-    examples = most_repeated(counts).agg(F.collect_list(example))
-    return report.withColumn("examples", examples.scalar())
-
-
-def _run_and_log(findings: DataFrame) -> DataFrame:
-    """Compute one-row reports once, log each, and return them without their examples."""
-    findings = freeze(findings)
-    for row in findings.collect():
-        size = f"{row.total_rows} rows, {row.fanout_ratio:.4f} per key"
-        if row.has_fanout:
-            examples = sorted(row.examples, key=lambda example: -example.rows)
-            listed = ", ".join(f"{example.key} x{example.rows}" for example in examples)
-            log.warning("Fanout in %s: %s. Most repeated: %s", row.model_name, size, listed)
-        else:
-            log.info("No fanout in %s: %s", row.model_name, size)
+    with cached(counts) if isinstance(table, JoinChain) else nullcontext():
+        examples = most_repeated(counts).agg(F.collect_list(example))
+        findings = freeze(summarize(counts).withColumn("examples", examples.scalar()))
+    (found,) = findings.collect()
+    size = f"{found.total_rows} rows, {found.fanout_ratio:.4f} per key"
+    if found.has_fanout:
+        worst = sorted(found.examples, key=lambda group: -group.rows)
+        listed = ", ".join(f"{group.key} x{group.rows}" for group in worst)
+        log.warning("Fanout in %s: %s. Most repeated: %s", name, size, listed)
+    else:
+        log.info("No fanout in %s: %s", name, size)
     return findings.drop("examples")
 
 
 def analyze_models(specs: Sequence[ModelSpec]) -> DataFrame:
     """Run ``key_fanout_many`` now, and log the most repeated keys of each model with fanout."""
-    if not specs:
-        return key_fanout_many(specs)
-    counted = [(spec.name, spec.key_counts()) for spec in specs]
-    reports = (_with_examples(_key_report(name, counts), counts) for name, counts in counted)
-    return _run_and_log(union_all(reports))
+
+    def analyze(spec: ModelSpec) -> DataFrame:
+        summarize = partial(_key_report, spec.name)
+        return _run_and_log(spec.name, spec.table, spec.key_counts(), summarize)
+
+    return union_or_empty(run_concurrently(SparkSession.active(), analyze, specs), _KEY_REPORT)
 
 
 def analyze_ids(name: str, table: Table, id_column: str | Column) -> DataFrame:
     """Run ``id_fanout`` now, and log the most repeated ids if there is fanout."""
-    counts = key_counts(table, id_column)
-    report = labelled(summarize_ids(counts), model_name=name)
-    return _run_and_log(_with_examples(report, counts)).drop("model_name")
+    return _run_and_log(name, table, key_counts(table, id_column), summarize_ids)
 
 
 def analyze_join_growth(

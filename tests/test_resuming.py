@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 
 import pytest
@@ -10,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from grainkeeper.jobs import all_jobs, plain_sql
 from grainkeeper.jobs.desk import SupportDesk
+from grainkeeper.jobs.streams import CASE_COMMENT_BOUND
 from grainkeeper.sources import tables
+from grainkeeper.streaming.joins import read_join_within
 from grainkeeper.streaming.monitors import monitor_key_fanout
 from grainkeeper.streaming.runner import STATE_SETTINGS, Sink
 from tests.support import assert_matches_sql, write_extract
@@ -83,7 +86,7 @@ def test_a_stream_is_exact_after_every_delivery(spark, warehouse, tmp_path, name
     assert_matches_sql(JOBS[name](spark, str(folder)), plain_sql(name), folder)
 
 
-@pytest.mark.parametrize("name", sorted(set(STREAMED) - {"stream_drop_replays"}))
+@pytest.mark.parametrize("name", STREAMED)
 def test_a_stream_survives_a_stop_at_every_commit(spark, warehouse, tmp_path, stops, name):
     folder = tmp_path / "extracts"
     for _ in deliveries(folder, STREAMED[name], count=2):
@@ -100,6 +103,35 @@ def test_a_load_survives_a_stop_at_every_commit(spark, warehouse, untidy, stops,
     assert len(stops) >= 6
 
 
+@pytest.mark.parametrize(
+    "name", ["build_and_test_marts", "quarantine_duplicate_cases", "publish_if_no_fanout"]
+)
+def test_a_rebuild_finishes_after_a_stop(spark, warehouse, sample, stops, monkeypatch, name):
+    for _ in range(2):
+        with pytest.raises(Stopped):
+            JOBS[name](spark, str(sample))
+    monkeypatch.undo()
+    assert_matches_sql(JOBS[name](spark, str(sample)), plain_sql(name), sample)
+
+
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, warehouse, tmp_path):
+    folder = tmp_path / "extracts"
+    for turn in deliveries(folder, ["crm_users"], count=2):
+        if turn:
+            os.utime(folder / "crm_users.parquet" / "1.parquet", (86_400, 86_400))
+        result = JOBS["stream_latest_user"](spark, str(folder))
+    assert_matches_sql(result, plain_sql("stream_latest_user"), folder)
+
+
+def test_joined_rows_can_be_read_from_the_warehouse_alone(spark, warehouse, untidy):
+    growth = JOBS["stream_join_growth"](spark, str(untidy)).collect()
+    joined = warehouse.table("case_account_growth_rows").read()
+    assert joined.count() == sum(day.rows_out for day in growth)
+    JOBS["stream_case_comment_join"](spark, str(untidy))
+    mart = read_join_within(warehouse, "live_case_comments", CASE_COMMENT_BOUND)
+    assert_matches_sql(mart, plain_sql("stream_case_comment_join"), untidy)
+
+
 def test_a_monitor_can_run_continuously(spark, warehouse, tmp_path):
     folder = tmp_path / "extracts"
     turns = deliveries(folder, ["crm_case_comments"], count=3)
