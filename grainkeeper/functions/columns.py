@@ -30,7 +30,7 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 
 def as_column(column: str | Column) -> Column:
     """Take a column as it is, and a string as the literal name of a top-level column."""
-    return F.col(quoted(column)) if isinstance(column, str) else column
+    return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import as_column
-
-# Holds any bigint, and the product of two of them still fits a decimal.
-WIDE_COUNT = "decimal(19,0)"
+from grainkeeper.functions.columns import as_column, quoted
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
@@ -33,9 +30,9 @@ def total(column: str | Column) -> Column:
     return F.zeroifnull(F.sum(as_column(column)))
 
 
-def wide_product(left: str | Column, right: str | Column) -> Column:
-    """The exact product of two counts. The size of a join on a hot key can overflow a bigint."""
-    return as_column(left).cast(WIDE_COUNT) * as_column(right).cast(WIDE_COUNT)
+def totals(**terms: str) -> list[Column]:
+    """A ``total`` of each SQL expression, under the name it is given."""
+    return [F.expr(f"coalesce(sum({term}), 0) AS {quoted(name)}") for name, term in terms.items()]
 
 
 def array_median(values: Column) -> Column:

@@ -10,6 +10,8 @@ from grainkeeper.operators.counts import key_counts_abreast
 from grainkeeper.operators.rollups import count_children
 from grainkeeper.plans.frames import labelled, union_all
 from grainkeeper.sources.warehouse import Warehouse
+from grainkeeper.streaming.monitors import collect_daily_sketches
+from grainkeeper.streaming.runner import Sink
 from grainkeeper.workflows.publishing import store_all
 from grainkeeper.workflows.suites import ModelSpec, screen_and_check
 
@@ -43,9 +45,13 @@ def screen_and_check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rolling_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track comments per case over a rolling four weeks, from stored ``daily_case_sketches``."""
-    days = sketches.daily_key_sketches(SupportDesk(spark, data_dir).comments, "case_id", SYNCED_AT)
-    stored = Warehouse.of(spark).store("daily_case_sketches", days)
+    """Track comments per case over a rolling four weeks, from stored ``daily_case_sketches``.
+
+    Only the files that are new since the last run are read and summarized.
+    """
+    comments = SupportDesk(spark, data_dir).stream("crm_case_comments")
+    sink = Sink(Warehouse.of(spark), "daily_case_sketches")
+    stored = collect_daily_sketches(comments, ["case_id"], SYNCED_AT, sink).result()
     return sketches.rolling_fanout(stored, ROLLING_DAYS)
 
 

@@ -33,7 +33,7 @@ AUDIT_YEAR = 2025
 
 
 def publish_if_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage three tables, audit them, and publish only those with at most 1.05 rows per key."""
+    """Stage three tables, and publish as ``published_<name>`` those within 1.05 rows per key."""
     desk = SupportDesk(spark, data_dir)
     details = desk.accounts.select("account_id", *ACCOUNT_DETAILS)
     contact_accounts = JoinChain.of(desk.contacts).left_join(details, "account_id")
@@ -42,7 +42,7 @@ def publish_if_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         ModelSpec("contact_accounts", contact_accounts, keys="contact_id"),
         ModelSpec("account_cases", desk.account_cases(), keys="case_id"),
     ]
-    return publish_passing(Warehouse.of(spark), candidates)
+    return publish_passing(Warehouse.of(spark), candidates, prefix="published_")
 
 
 def quarantine_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:

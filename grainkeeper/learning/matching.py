@@ -16,20 +16,20 @@ from grainkeeper.plans.frames import materialize
 
 log = logging.getLogger(__name__)
 
-# The candidate match rules. Each names the profile parts in which two contacts must be equal. A
-# typo leaves either the start or the end of a family name as it was.
-MATCH_RULES = {
-    "email": ["{}.mailbox", "{}.domain"],
-    "mailbox": ["{}.mailbox"],
-    "name": ["{}.given", "{}.family"],
-    "domain_name": ["{}.domain", "{}.given", "{}.family"],
-    "account_mailbox": ["{}.account", "{}.mailbox"],
-    "account_name": ["{}.account", "{}.given", "{}.family"],
-    "account_initial_family": ["{}.account", "left({}.given, 1)", "{}.family"],
-    "account_given_family_start": ["{}.account", "{}.given", "left({}.family, 3)"],
-    "account_given_family_end": ["{}.account", "{}.given", "right({}.family, 3)"],
-    "initial_family": ["left({}.given, 1)", "{}.family"],
-}
+# The candidate match rules. Each names the profile parts in which two contacts must be equal; under
+# every rule, their names must also agree but for a typo or a short form.
+MATCH_RULES = (
+    "mailbox",
+    "mailbox+domain",
+    "mailbox+account",
+    "given+family",
+    "given+family+domain",
+    "given+family+account",
+    "given+domain",
+    "given+account",
+    "family+domain",
+    "family+account",
+)
 
 # A rule is adopted if it is right about at least this share of the pairs that it adds.
 MIN_PRECISION = 0.75
@@ -71,7 +71,7 @@ def score_pairs(contacts: DataFrame, pairs: DataFrame, label: Column) -> DataFra
 
 def _match_key(rule: str, profile: str) -> Column:
     """The text that two profiles share if they match under a rule; null if a part is unknown."""
-    parts = [f"'{rule}'", *(part.format(profile) for part in MATCH_RULES[rule])]
+    parts = [f"'{rule}'", *(f"{profile}.{part}" for part in rule.split("+"))]
     return F.expr(" || char(31) || ".join(parts))
 
 
@@ -83,8 +83,10 @@ def _names_agree(given: Sequence[Column], family: Sequence[Column]) -> Column:
 def learn_match_rules(profiles: DataFrame, decisions: DataFrame) -> list[str]:
     """The match rules that the decisions bear out, the most reliable first.
 
-    Rules are adopted one at a time, each judged only on the pairs that the earlier ones leave. The
-    pairs are first counted per set of rules that match them, which is all that is fetched.
+    Rules are adopted one at a time, each judged only on the pairs that the earlier ones leave.
+    Reliable rules that then add nothing are kept too: in a large account, a narrow key still holds
+    one person where a broad key holds many. The pairs are first counted per set of rules that match
+    them, which is all that is fetched.
 
     Args:
         decisions: Rows with ``contact_id_a``, ``contact_id_b`` and ``same_person``.
@@ -103,12 +105,13 @@ def learn_match_rules(profiles: DataFrame, decisions: DataFrame) -> list[str]:
         matched = [pattern for pattern in patterns if rule in pattern.rules]
         return (sum(p.same for p in matched) + 1) / (sum(p.pairs for p in matched) + 2)
 
+    reliable = [rule for rule in MATCH_RULES if precision(rule) >= MIN_PRECISION]
     adopted = []
     while precision(best := max(MATCH_RULES, key=precision)) >= MIN_PRECISION:
         log.info("Adopted the match rule %s with precision %.3f", best, precision(best))
         adopted.append(best)
         patterns = [pattern for pattern in patterns if best not in pattern.rules]
-    return adopted
+    return adopted + [rule for rule in reliable if rule not in adopted and precision(rule) >= 0.5]
 
 
 def resolve_people(contacts: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -122,10 +125,14 @@ def resolve_people(contacts: DataFrame, decisions: DataFrame) -> DataFrame:
     keys = [_match_key(rule, "profile") for rule in learn_match_rules(profiles, decisions)]
     keyed = profiles.alias("profile").select(
         "contact_id",
-        F.expr("if(length(given) > 1, given, NULL) AS given"),
+        "given",
         "family",
+        F.expr("if(length(given) > 1, given, NULL) AS spelled_out"),
         F.explode(F.array(*keys).cast("array<string>")).alias("key"),
     )
-    one_name = _names_agree(*([F.min(part), F.max(part)] for part in ("given", "family")))
+    # The first and the last name in sort order stand for all of a key's names. An initial would
+    # agree with several people, so the spelled-out given names must also agree among themselves.
+    given, family, spelled_out = ([F.min(part), F.max(part)] for part in keyed.columns[1:4])
+    one_name = _names_agree(given, family) & _names_agree(spelled_out, family)
     links = shared_value_links(keyed, "contact_id", ["key"], trusted=one_name)
     return clusters(profiles, "contact_id", links).toDF("contact_id", "person_id", "group_size")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, as_column, content_digest, exact_text
-from grainkeeper.functions.numbers import ratio, total
+from grainkeeper.functions.numbers import ratio, total, totals
 from grainkeeper.operators.counts import Table, as_chain, as_frame, key_counts, weighted_keys
 from grainkeeper.plans.chain import ROWS, JoinChain, Scenario
 from grainkeeper.plans.frames import materialize, union_all
@@ -26,13 +26,13 @@ def chain_attribution(chain: JoinChain) -> DataFrame:
         raise ValueError("The chain has no join to report on")
 
     def up_to(step: int) -> Scenario:
-        return {later: lambda matches: F.lit(1) for later in steps if later > step}
+        return {later: "1" for later in steps if later > step}
 
     scenarios = {"_out_0": up_to(0)}
     for step in steps:
         scenarios[f"_out_{step}"] = up_to(step)
-        scenarios[f"_none_{step}"] = {**up_to(step), step: lambda n: (n == 0).cast("long")}
-        scenarios[f"_many_{step}"] = {**up_to(step), step: lambda n: (n > 1).cast("long")}
+        scenarios[f"_none_{step}"] = {**up_to(step), step: "int({matches} = 0)"}
+        scenarios[f"_many_{step}"] = {**up_to(step), step: "int({matches} > 1)"}
 
     def report(step: int) -> Column:
         return F.struct(
@@ -62,18 +62,19 @@ def duplicate_kinds(table: Table, id_column: str, read_at: str) -> DataFrame:
         frame.groupBy(as_column(id_column).alias("id"), digest.alias("content"), as_column(read_at))
         .agg(F.count("*").alias("rows"))
         .groupBy("id", "content")
-        .agg(F.sum("rows").alias("rows"), F.count("*").alias("reads"))
+        .agg(*totals(rows="rows", reads="1"))
         .groupBy("id")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "reads")), F.count("*").alias("kinds"))
+        .agg(*totals(rows="rows", reads="reads", kinds="1"))
     )
-    has_id = F.col("id").isNotNull()
     return ids.agg(
-        total("rows").alias("total_rows"),
-        total(F.when(~has_id, F.col("rows"))).alias("null_id_rows"),
-        F.count("id").alias("distinct_ids"),
-        total(F.when(has_id, F.col("rows") - F.col("reads"))).alias("exact_copies"),
-        total(F.when(has_id, F.col("reads") - F.col("kinds"))).alias("unchanged_rereads"),
-        total(F.when(has_id, F.col("kinds") - 1)).alias("conflicting_versions"),
+        *totals(
+            total_rows="rows",
+            null_id_rows="if(id IS NULL, rows, 0)",
+            distinct_ids="if(id IS NULL, 0, 1)",
+            exact_copies="if(id IS NULL, 0, rows - reads)",
+            unchanged_rereads="if(id IS NULL, 0, reads - kinds)",
+            conflicting_versions="if(id IS NULL, 0, kinds - 1)",
+        )
     )
 
 

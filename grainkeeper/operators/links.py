@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_of, any_null, as_column, key_text
-from grainkeeper.functions.numbers import percent, total, wide_product
+from grainkeeper.functions.numbers import percent, totals
 from grainkeeper.functions.text import trimmed_lower
 from grainkeeper.operators.counts import Keys, Table, key_counts_abreast
 from grainkeeper.operators.diagnostics import largest_first
@@ -27,6 +27,9 @@ CLEANUP_RULES: Mapping[str, Callable[[Column], Column]] = {
     "trimmed_lower": trimmed_lower,
 }
 
+# The rows that a key gives the inner join. On a hot key they can overflow a bigint.
+_PAIRS = "CAST(left_rows AS DECIMAL(19, 0)) * right_rows"
+
 
 class Link(NamedTuple):
     """Two tables and the columns they join on. Where one is a parent, it is on the left."""
@@ -40,20 +43,20 @@ class Link(NamedTuple):
         """The join columns, as the left table names them."""
         return list(join_columns(self.on))
 
-    @property
-    def matched(self) -> Column:
-        """True for the rows of ``counts`` whose key is on both sides. Null matches nothing."""
-        return F.expr("left_rows > 0 AND right_rows > 0") & ~any_null(self.keys)
-
     def counts(self) -> DataFrame:
-        """One row per key on either side, with its ``left_rows`` and ``right_rows``."""
+        """One row per key on either side, with ``left_rows``, ``right_rows`` and ``_matched``."""
         right_keys = list(join_columns(self.on).values())
+        sides = {"left_rows": (self.left, self.keys), "right_rows": (self.right, right_keys)}
         if self.left is self.right and self.keys == right_keys:
-            counts = key_counts_abreast({"left_rows": (self.left, self.keys)})
-            return counts.withColumn("right_rows", F.col("left_rows"))
-        return key_counts_abreast(
-            {"left_rows": (self.left, self.keys), "right_rows": (self.right, right_keys)}
-        )
+            counts = key_counts_abreast({"left_rows": sides["left_rows"]})
+            return _mark_matches(counts.selectExpr("*", "left_rows AS right_rows"), self.keys)
+        return _mark_matches(key_counts_abreast(sides), self.keys)
+
+
+def _mark_matches(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Say which keys are on both sides. Null matches nothing."""
+    on_both_sides = F.expr("left_rows > 0 AND right_rows > 0")
+    return counts.withColumn("_matched", on_both_sides & ~any_null(keys))
 
 
 def for_each_link(
@@ -69,57 +72,53 @@ def forecast_join_size(link: Link, size_type: str = "bigint") -> DataFrame:
     Args:
         size_type: The type of those sizes. Use ``decimal(38,0)`` for joins beyond a bigint.
     """
-    matched = link.matched
-    parts = link.counts().agg(
-        total("left_rows").alias("left_rows"),
-        total("right_rows").alias("right_rows"),
-        total(F.when(matched, wide_product("left_rows", "right_rows"))).alias("pairs"),
-        total(F.when(~matched, F.col("left_rows"))).alias("left_only"),
-        total(F.when(~matched, F.col("right_rows"))).alias("right_only"),
+    parts = totals(
+        left_rows="left_rows",
+        right_rows="right_rows",
+        pairs=f"if(_matched, {_PAIRS}, 0)",
+        left_only="if(_matched, 0, left_rows)",
+        right_only="if(_matched, 0, right_rows)",
     )
-    return parts.select(
+    sums = link.counts().agg(*parts)
+    return sums.selectExpr(
         "left_rows",
         "right_rows",
-        F.col("pairs").cast(size_type).alias("inner_rows"),
-        F.expr("pairs + left_only").cast(size_type).alias("left_join_rows"),
-        F.expr("pairs + left_only + right_only").cast(size_type).alias("full_join_rows"),
+        f"CAST(pairs AS {size_type}) AS inner_rows",
+        f"CAST(pairs + left_only AS {size_type}) AS left_join_rows",
+        f"CAST(pairs + left_only + right_only AS {size_type}) AS full_join_rows",
     )
 
 
 def join_cardinality(link: Link) -> DataFrame:
     """One row saying whether the keys found on both sides are single or repeated on each."""
-
-    def multiplicity(column: str) -> Column:
-        return F.when(F.col(column) > 1, "many").otherwise("one")
-
-    matched = link.counts().where(link.matched)
-    profile = matched.agg(
-        F.count("*").alias("matched_keys"),
-        F.zeroifnull(F.max("left_rows")).alias("max_left_rows"),
-        F.zeroifnull(F.max("right_rows")).alias("max_right_rows"),
-        F.count_if(F.expr("left_rows > 1 AND right_rows > 1")).alias("many_to_many_keys"),
+    matched = link.counts().where("_matched")
+    return matched.selectExpr(
+        "count(*) AS matched_keys",
+        "coalesce(max(left_rows), 0) AS max_left_rows",
+        "coalesce(max(right_rows), 0) AS max_right_rows",
+        "count_if(left_rows > 1 AND right_rows > 1) AS many_to_many_keys",
+        """if(count(*) = 0, 'none', concat(
+               if(max(left_rows) > 1, 'many', 'one'), '_to_', if(max(right_rows) > 1, 'many', 'one')
+           )) AS relationship""",
     )
-    kind = F.concat_ws("_to_", multiplicity("max_left_rows"), multiplicity("max_right_rows"))
-    relationship = F.when(F.col("matched_keys") == 0, "none").otherwise(kind)
-    return profile.withColumn("relationship", relationship)
 
 
 def explosion_keys(link: Link, k: int, size_type: str = "bigint") -> DataFrame:
     """The ``k`` keys that give the inner join the most rows, with their share of it."""
-    pairs = wide_product("left_rows", "right_rows")
-    keys = link.counts().where(link.matched).withColumn("joined_rows", pairs)
+    keys = link.counts().where("_matched").withColumn("joined_rows", F.expr(_PAIRS))
     share = percent("joined_rows", keys.agg(F.sum("joined_rows")).scalar())
     return (
         keys.orderBy(*largest_first(link.keys, "joined_rows"))
         .limit(k)
         .withColumn("percent_of_join", share)
         .withColumn("joined_rows", F.col("joined_rows").cast(size_type))
+        .drop("_matched")
     )
 
 
 def orphans(link: Link) -> DataFrame:
     """The child keys that no parent has, null among them, as text with their ``child_rows``."""
-    unmatched = link.counts().where((F.col("right_rows") > 0) & ~link.matched)
+    unmatched = link.counts().where("right_rows > 0 AND NOT _matched")
     return unmatched.select(
         key_text(link.keys).alias("key_value"), F.col("right_rows").alias("child_rows")
     )
@@ -152,14 +151,14 @@ def growth_breakdown(link: Link) -> DataFrame:
     ``model_rows = base_rows - lost_rows + extra_copies + padded_rows``. Only ``extra_copies`` is
     fanout: lost rows have no parent, and padded rows are parents without children.
     """
-    matched = link.matched
-    parts = link.counts().agg(
-        total("right_rows").alias("base_rows"),
-        total(F.when(~matched, F.col("right_rows"))).alias("lost_rows"),
-        total(F.when(matched, F.expr("right_rows * (left_rows - 1)"))).alias("extra_copies"),
-        total(F.when(~matched, F.col("left_rows"))).alias("padded_rows"),
+    parts = totals(
+        base_rows="right_rows",
+        lost_rows="if(_matched, 0, right_rows)",
+        extra_copies="if(_matched, right_rows * (left_rows - 1), 0)",
+        padded_rows="if(_matched, 0, left_rows)",
     )
-    return parts.selectExpr("*", "base_rows - lost_rows + extra_copies + padded_rows AS model_rows")
+    sums = link.counts().agg(*parts)
+    return sums.selectExpr("*", "base_rows - lost_rows + extra_copies + padded_rows AS model_rows")
 
 
 def key_cleanup_effect(
@@ -174,15 +173,14 @@ def key_cleanup_effect(
 
     def effect(clean: Callable[[Column], Column]) -> DataFrame:
         merged = counts.groupBy(*(clean(as_column(key)).alias(key) for key in link.keys)).agg(
-            F.sum("left_rows").alias("left_rows"),
-            F.sum("right_rows").alias("right_rows"),
-            F.count_if(F.col("left_rows") > 0).alias("spellings"),
+            *totals(left_rows="left_rows", right_rows="right_rows", spellings="int(left_rows > 0)")
         )
-        matched, children = link.matched, F.col("right_rows")
-        return merged.agg(
-            total(F.when(~matched, children)).alias("unmatched_rows"),
-            total(F.when(matched & (F.col("spellings") > 1), children)).alias("ambiguous_rows"),
-            total(F.when(matched, children * F.col("left_rows"))).alias("joined_rows"),
+        return _mark_matches(merged, link.keys).agg(
+            *totals(
+                unmatched_rows="if(_matched, 0, right_rows)",
+                ambiguous_rows="if(_matched AND spellings > 1, right_rows, 0)",
+                joined_rows="if(_matched, left_rows * right_rows, 0)",
+            )
         )
 
     return union_all(labelled(effect(clean), match_rule=name) for name, clean in rules.items())

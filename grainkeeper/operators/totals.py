@@ -21,7 +21,7 @@ def amount_inflation(chain: JoinChain, amount: str, by: Sequence[str]) -> DataFr
     One row per combination of ``by``, which are columns of that table too. Null amounts count as 0.
     ``inflation_ratio`` is null where the true sum is 0.
     """
-    unjoined = {child: lambda matches: F.lit(1) for child in chain.children_of(0)}
+    unjoined = dict.fromkeys(chain.children_of(0), "1")
     weights = chain.tally([*by, amount], {"parent_rows": unjoined, "joined_rows": {}})
     sums = weights.groupBy(*all_quoted(by)).agg(
         total("parent_rows").alias("parent_rows"),

@@ -8,10 +8,10 @@ aggregation; Yan and Larson, VLDB 1995).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
@@ -24,9 +24,9 @@ ROWS = "_rows"
 # Join columns: one name, several names, or a map from the parent's names to the child's.
 On = str | Sequence[str] | Mapping[str, str]
 
-# A variant of a chain. For the tables at the given positions, it says how many rows an incoming row
-# becomes, given how many it matches. A left join yields at least 1; a constant 1 skips the table.
-Scenario = Mapping[int, Callable[[Column], Column]]
+# A variant of a chain. For the tables at the given positions, SQL text says how many rows an
+# incoming row becomes, with ``{matches}`` for the number it matches there. "1" skips a table.
+Scenario = Mapping[int, str]
 
 
 def join_columns(on: On) -> dict[str, str]:
@@ -191,48 +191,58 @@ class JoinChain:
             may_repeat: The caller will group the rows anyway, so a grouping that drops no column
                 can be left out.
         """
-        member = self.members[position]
-        children = self.children_of(position)
-        kept = [*member.keys, *(column for column in member.columns if column in wanted)]
-        held = [*kept, *(key for child in children for key in self.members[child].keys)]
+        member, children = self.members[position], self.children_of(position)
+        own = [column for column in member.columns if column in wanted]
+        links = [key for child in children for key in self.members[child].keys]
+        spent = set(links) - {*member.keys, *own}
+        ones = [f"1L AS {name}" for name in scenarios]
+        frame = member.table.selectExpr(*all_quoted([*member.keys, *own, *links]), *ones)
 
-        def regroup(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in scenarios]
-            return frame.groupBy(*all_quoted(columns)).agg(*sums)
-
-        frame = member.table.select(*all_quoted(held), *(F.lit(1).alias(n) for n in scenarios))
         grouped = False
         for child in children:
             keys = self.members[child].keys
-            carried = [c for c in wanted if child in self.path_to(self.position_of(c))]
-            only_keys = set(held) == set(keys)
-            repeats = bool(carried) and only_keys and set(kept) != set(held)
-            below = self._fold(child, wanted, scenarios, repeats)
+            adds_columns = any(child in self.path_to(self.position_of(c)) for c in wanted)
+            only_keys = set(frame.columns) == {*keys, *scenarios}
+            # Grouping first is free if it is by the join key, and needed if rows will multiply.
+            if not grouped and (only_keys or adds_columns):
+                frame, grouped = _sum_weights(frame, scenarios), True
+            leave_repeats = adds_columns and only_keys and bool(spent)
+            below = self._fold(child, wanted, scenarios, leave_repeats)
             below = below.withColumnsRenamed({name: f"{name}_below" for name in scenarios})
-            if not grouped and (carried or only_keys):
-                frame, grouped = regroup(frame, held), True
-            if carried:
-                ours, theirs = member.sampled(keys), self.members[child].sampled(keys)
+            ours, theirs = member.sampled(keys), self.members[child].sampled(keys)
+            if adds_columns:
                 frame = expand(frame, below, keys, parents_like=ours, children_like=theirs)
-                grouped = not repeats
+                grouped = not leave_repeats
             elif only_keys:
                 frame = frame.join(below, list(keys), "left")
             else:
-                frame = lookup(frame, below, keys, rows_like=member.sampled(keys))
-            kept, held = [*kept, *carried], [*held, *carried]
-            products = [
-                (F.col(name) * self._yield(child, scenario, F.col(f"{name}_below"))).alias(name)
-                for name, scenario in scenarios.items()
-            ]
-            frame = frame.select(*all_quoted(held), *products)
-        is_final = (grouped or may_repeat) and set(kept) == set(held)
-        return frame if is_final else regroup(frame, kept)
-
-    def _yield(self, position: int, scenario: Scenario, matches: Column) -> Column:
+                frame = lookup(frame, below, keys, rows_like=ours)
+            frame = self._multiply_weights(frame, child, scenarios)
+        if not spent and (grouped or may_repeat):
+            return frame
+        return _sum_weights(frame, scenarios, without=spent)
+
+    def _multiply_weights(
+        self, joined: DataFrame, child: int, scenarios: Mapping[str, Scenario]
+    ) -> DataFrame:
+        """Multiply each weight by what its row yields at a child, whose tally has been joined."""
+        products = {
+            name: F.expr(f"{name} * {self._yield(child, scenario, f'{name}_below')}")
+            for name, scenario in scenarios.items()
+        }
+        return joined.withColumns(products).drop(*(f"{name}_below" for name in scenarios))
+
+    def _yield(self, position: int, scenario: Scenario, matches: str) -> str:
         """The rows that one incoming row becomes at a table; ``matches`` is null for no match."""
         if position in scenario:
-            return scenario[position](F.zeroifnull(matches))
-        padding = F.lit(1)
-        for child in self.children_of(position):
-            padding = padding * self._yield(child, scenario, F.lit(None).cast("long"))
-        return F.coalesce(matches, padding)
+            return "(" + scenario[position].format(matches=f"coalesce({matches}, 0)") + ")"
+        padding = [self._yield(child, scenario, "NULL") for child in self.children_of(position)]
+        return f"coalesce({matches}, {' * '.join(['1', *padding])})"
+
+
+def _sum_weights(
+    frame: DataFrame, weights: Collection[str], without: Collection[str] = ()
+) -> DataFrame:
+    """Merge the rows that are equal in all their other columns, adding up their weights."""
+    kept = [column for column in frame.columns if column not in weights and column not in without]
+    return frame.groupBy(*all_quoted(kept)).agg(*(F.expr(f"sum({w}) AS {w}") for w in weights))

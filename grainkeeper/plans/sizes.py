@@ -1,8 +1,9 @@
-"""What Spark knows about a frame's size before running it. No job runs to find out."""
+"""What Spark knows about a frame's input before running it. No job runs to find out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def input_bytes(frame: DataFrame) -> int | None:
@@ -24,10 +25,21 @@ def will_broadcast(frame: DataFrame) -> bool:
     return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def has_fixed_order(frame: DataFrame) -> bool:
+    """Whether a frame only filters and projects files, so that a retried task repeats its rows."""
+    plan = frame._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "View"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and (
+        plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    )
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Share rows out among all cores ahead of costly work, if the scan is too small to do so."""
-    spark, size = frame.sparkSession, input_bytes(frame)
+    """Share a file scan out among all cores ahead of costly work, if it is too small to do so."""
+    spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if size is None or size >= cores * spark._jconf.filesOpenCostInBytes():
-        return frame
-    return frame.repartition(cores)
+    size, enough = input_bytes(frame), cores * spark._jconf.filesOpenCostInBytes()
+    if size is not None and size < enough and has_fixed_order(frame):
+        return frame.repartition(cores, F.monotonically_increasing_id())
+    return frame

@@ -16,7 +16,7 @@ from pyspark.sql.types import AtomicType, VariantType
 
 from grainkeeper.functions.columns import all_of, all_quoted, any_null, quoted
 from grainkeeper.plans.frames import freeze, union_all
-from grainkeeper.plans.sizes import input_bytes, is_small, will_broadcast
+from grainkeeper.plans.sizes import has_fixed_order, input_bytes, is_small, will_broadcast
 from grainkeeper.session import shuffle_partitions
 
 # A key is cut into parts of at most a quarter of an average shuffle partition.
@@ -116,11 +116,14 @@ def _hot_keys(sampled: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame |
     return None if hot.isEmpty() else hot
 
 
-def _row_hash(frame: DataFrame) -> Column:
-    """A number that differs between rows, and between exact copies read by different tasks.
+def _row_ticket(frame: DataFrame) -> Column:
+    """A number to deal a row out by, which a retried task draws the same again.
 
-    It does not depend on the order of rows, so a retried task deals them out as before.
+    Rows straight from files are simply numbered, which also parts exact copies. After a shuffle
+    their order can change, so their content and their task are hashed instead.
     """
+    if has_fixed_order(frame):
+        return F.hash(F.monotonically_increasing_id())
     plain = [
         quoted(field.name)
         for field in frame.schema
@@ -133,7 +136,7 @@ def _salted(frame: DataFrame, hot: DataFrame, keys: Sequence[str], side: str) ->
     """Deal each hot row into one of its own side's parts and copy it to all of the other's."""
     other = _SIDES[1 - _SIDES.index(side)]
     is_hot = all_of(frame[quoted(key)].eqNullSafe(hot["_hot"][key]) for key in keys)
-    own_part = F.zeroifnull(F.pmod(_row_hash(frame), f"_{side}_parts"))
+    own_part = F.zeroifnull(F.pmod(_row_ticket(frame), f"_{side}_parts"))
     other_parts = F.sequence(F.lit(0), F.zeroifnull(F.col(f"_{other}_parts") - 1))
     return (
         frame.join(F.broadcast(hot), is_hot, "left")

@@ -12,6 +12,7 @@ from grainkeeper.functions.numbers import percent
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
 from grainkeeper.operators.diagnostics import DEFAULT_EXAMPLES, largest_first, verdict_columns
 from grainkeeper.operators.history import sync_date
+from grainkeeper.operators.sketches import daily_key_sketches
 from grainkeeper.plans.frames import union_all
 from grainkeeper.streaming.runner import LiveTable, Sink
 
@@ -102,6 +103,22 @@ def monitor_heavy_groups(
     return LiveTable(sink.on_changes(changes, leaders, update_leaders), leaders.read)
 
 
+def collect_daily_sketches(
+    stream: DataFrame, keys: Sequence[str], time_column: str, sink: Sink
+) -> LiveTable:
+    """Append the ``daily_key_sketches`` of each micro-batch, so that no row is ever read twice.
+
+    Late rows give their date a further sketch, which ``rolling_fanout`` merges with the others.
+    """
+    table = sink.table(daily_key_sketches(stream, keys, time_column))
+
+    def summarize(rows: DataFrame, batch: int) -> None:
+        table.append(daily_key_sketches(rows, keys, time_column), batch)
+
+    needed = stream.select(*all_quoted([*keys, time_column]))
+    return LiveTable(sink.on_rows(needed, summarize), table.read)
+
+
 def alert_on_duplicates(
     stream: DataFrame, keys: Sequence[str], time_column: str, sink: Sink
 ) -> LiveTable:

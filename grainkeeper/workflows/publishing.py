@@ -85,22 +85,28 @@ def write_with_counts(
 
 
 def publish_passing(
-    warehouse: Warehouse, specs: Sequence[ModelSpec], max_ratio: float = DEFAULT_MAX_RATIO
+    warehouse: Warehouse,
+    specs: Sequence[ModelSpec],
+    max_ratio: float = DEFAULT_MAX_RATIO,
+    prefix: str = "",
 ) -> DataFrame:
     """Stage each model, audit the staged rows, and publish it only if it passes.
 
     A model that fails leaves its earlier version in place. ``live_rows`` is the size of what
     readers see afterwards.
+
+    Args:
+        prefix: Put before a model's name to name its table.
     """
 
     def stage_audit_publish(spec: ModelSpec) -> DataFrame:
         rows = as_frame(spec.table)
-        table = warehouse.table(spec.name, rows.schema)
+        table = warehouse.table(prefix + spec.name, rows.schema)
         staged = table.stage(rows)
         (audit,) = key_fanout(staged.rows, spec.keys).collect()
         passed = audit.fanout_ratio <= max_ratio
         if passed:
-            warehouse.publish(spec.name, staged)
+            warehouse.publish(prefix + spec.name, staged)
         else:
             log.warning("%s is held back: %.4f rows per key", spec.name, audit.fanout_ratio)
         return table.read().agg(

@@ -9,9 +9,11 @@ import random
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 import grainkeeper as gk
 from grainkeeper.jobs import causes, learned
+from grainkeeper.jobs.desk import SupportDesk
 from grainkeeper.learning.limits import learn_alert_limits
 from grainkeeper.learning.matching import resolve_people
 from grainkeeper.learning.slices import explain_surplus
@@ -37,8 +39,15 @@ def test_match_scores_predict_the_held_out_decisions(spark, sample):
     assert (scored.predicted_same == scored.same_person).mean() >= 0.9
 
 
-def test_resolved_people_agree_with_the_held_out_decisions(spark, large_sample):
-    people = learned.resolve_duplicate_contacts(spark, large_sample).toPandas()
+@pytest.mark.parametrize(
+    "account", ["account_id", "if(hash(account_id) % 3 = 0, 'hot', account_id)"]
+)
+def test_resolved_people_agree_with_the_held_out_decisions(spark, large_sample, account):
+    desk = SupportDesk(spark, large_sample)
+    contacts = desk.current("crm_contacts", "account_id", "contact_name", "email")
+    decisions = desk["contact_reviews"].where("reviewed_at < '2025-10-01'")
+    contacts = contacts.withColumn("account_id", F.expr(account))
+    people = resolve_people(contacts, decisions).toPandas()
     groups = people.groupby("person_id").contact_id
     assert people.contact_id.is_unique
     assert (people.person_id == groups.transform("min")).all()

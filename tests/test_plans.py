@@ -83,6 +83,17 @@ def test_a_left_join_spreads_the_children_of_a_hot_parent(spark, many_tasks):
     assert busiest_share(expand(parents, children, ["k"])) < 0.12
 
 
+def test_exact_copies_in_a_single_file_are_spread_too(spark, many_tasks):
+    copies = materialize(a_third_is(spark, "0", payload="'copy'").coalesce(1))
+    assert busiest_share(expand(spark.range(30_000).toDF("k"), copies, ["k"])) < 0.12
+
+
+def test_shuffled_rows_are_not_salted_by_their_position(spark, many_tasks):
+    shuffled = materialize(a_third_is(spark, "0")).distinct()
+    plan = physical_plan(lookup(shuffled, spark.range(30_000).toDF("k"), ["k"]))
+    assert "_salt" in plan and "monotonically_increasing_id" not in plan
+
+
 @pytest.fixture(scope="module")
 def sides(spark):
     """Keys that are hot on the left, on the right and on both, with and without a match."""

@@ -16,7 +16,7 @@ from grainkeeper.sources import tables
 from grainkeeper.streaming.joins import read_join_within
 from grainkeeper.streaming.monitors import monitor_key_fanout
 from grainkeeper.streaming.runner import STATE_SETTINGS, Sink
-from tests.support import assert_matches_sql, write_extract
+from tests.support import assert_matches_sql, assert_rows, write_extract
 from tests.untidy_desk import untidy_tables
 
 JOBS = all_jobs()
@@ -132,6 +132,15 @@ def test_joined_rows_can_be_read_from_the_warehouse_alone(spark, warehouse, unti
     assert_matches_sql(mart, plain_sql("stream_case_comment_join"), untidy)
 
 
+def test_daily_sketches_of_separate_deliveries_merge(spark, untidy, tmp_path, request):
+    at_once = JOBS["approx_rolling_fanout"](spark, str(untidy)).collect()
+    warehouse, folder = request.getfixturevalue("warehouse"), tmp_path / "extracts"
+    for _ in deliveries(folder, ["crm_case_comments"], count=3):
+        result = JOBS["approx_rolling_fanout"](spark, str(folder))
+    assert_rows(result, at_once)
+    assert warehouse.table("daily_case_sketches").batches() == {0, 1, 2}
+
+
 def test_a_monitor_can_run_continuously(spark, warehouse, tmp_path):
     folder = tmp_path / "extracts"
     turns = deliveries(folder, ["crm_case_comments"], count=3)
