@@ -12,6 +12,7 @@ from grainkeeper.operators.grain import minimal_keys
 from grainkeeper.operators.links import Link, for_each_link
 from grainkeeper.operators.periods import overlapping_periods
 from grainkeeper.operators.totals import amount_inflation
+from grainkeeper.operators.variation import varying_columns
 from grainkeeper.plans.frames import labelled, materialize, union_all
 from grainkeeper.sources.extracts import Extracts
 from grainkeeper.workflows.advice import Goal, Source, recommend_repairs
@@ -50,7 +51,7 @@ def duplicate_cause_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which columns of the comment mart vary within a case id, and by how much."""
     model = SupportDesk(spark, data_dir).account_case_comments()
     others = [column for column in model.columns if column != "case_id"]
-    return causes.varying_columns(model, ["case_id"], others)
+    return varying_columns(model, ["case_id"], others)
 
 
 def duplicate_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def version_conflict_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     def conflicts(name: str) -> DataFrame:
         record_id = RECORD_IDS[name]
         content = desk[name].drop(record_id, SYNCED_AT).columns
-        return labelled(causes.varying_columns(desk[name], [record_id], content), table_name=name)
+        return labelled(varying_columns(desk[name], [record_id], content), table_name=name)
 
     return union_all(map(conflicts, ("crm_accounts", "crm_contacts", "crm_cases")))
 

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.numbers import sigmoid
 from grainkeeper.learning.logistic import FeatureModel
-from grainkeeper.learning.people import contact_profiles, shortened, with_profiles, within_a_typo
+from grainkeeper.learning.people import (
+    contact_profiles,
+    shortened,
+    with_employer,
+    with_profiles,
+    within_a_typo,
+)
 from grainkeeper.operators.clusters import clusters, shared_value_links
 from grainkeeper.plans.frames import materialize
 
@@ -23,11 +29,11 @@ MATCH_RULES = (
     "mailbox+domain",
     "mailbox+account",
     "given+family",
-    "given+family+domain",
+    "given+family+employer",
     "given+family+account",
-    "given+domain",
+    "given+employer",
     "given+account",
-    "family+domain",
+    "family+employer",
     "family+account",
 )
 
@@ -121,7 +127,7 @@ def resolve_people(contacts: DataFrame, decisions: DataFrame) -> DataFrame:
     equality of a key, so matches are found by grouping and no pairs are ever compared. A key under
     which different names gather, such as a shared mailbox or a placeholder, connects nobody.
     """
-    profiles = materialize(contact_profiles(contacts))
+    profiles = materialize(with_employer(materialize(contact_profiles(contacts))))
     keys = [_match_key(rule, "profile") for rule in learn_match_rules(profiles, decisions)]
     keyed = profiles.alias("profile").select(
         "contact_id",

@@ -10,6 +10,8 @@ from grainkeeper.plans.skew import lookup
 
 # A dropped letter is one edit and two swapped letters are two.
 MAX_TYPO_EDITS = 2
+# A mail domain that is used at more accounts than this is a provider's or a placeholder.
+MAX_ACCOUNTS_PER_EMPLOYER = 20
 
 
 def contact_profiles(contacts: DataFrame) -> DataFrame:
@@ -42,6 +44,17 @@ def contact_profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
+def with_employer(profiles: DataFrame) -> DataFrame:
+    """Add the mail domain as ``employer``, unless it is public and so says nothing of namesakes."""
+    public = (
+        profiles.groupBy("domain")
+        .agg(F.count_distinct("account").alias("_accounts"))
+        .where(F.col("_accounts") > MAX_ACCOUNTS_PER_EMPLOYER)
+    )
+    employer = F.expr("if(_accounts IS NULL, domain, NULL) AS employer")
+    return lookup(profiles, public, ["domain"]).select(*profiles.columns, employer)
+
+
 def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the profiles of ``contact_id_a`` and ``contact_id_b`` as structs ``a`` and ``b``."""
     profile = F.struct(*profiles.columns[1:])

@@ -1,4 +1,4 @@
-"""Reports that trace fanout to its cause: a join step, a kind of duplicate or a column."""
+"""Reports that trace fanout to its cause: a join step, a kind of duplicate or a roll-up."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, as_column, content_digest, exact_text
+from grainkeeper.functions.columns import all_quoted, as_column, content_digest
 from grainkeeper.functions.numbers import ratio, total, totals
-from grainkeeper.operators.counts import Table, as_chain, as_frame, key_counts, weighted_keys
+from grainkeeper.operators.counts import Table, as_frame, key_counts, weighted_keys
 from grainkeeper.plans.chain import ROWS, JoinChain, Scenario
-from grainkeeper.plans.frames import materialize, union_all
-from grainkeeper.plans.skew import expand, lookup
+from grainkeeper.plans.frames import union_all
 
 
 def chain_attribution(chain: JoinChain) -> DataFrame:
@@ -107,114 +106,3 @@ def reconcile_rollup(
         .withColumn("count_difference", F.col("reported_count") - F.col("true_count"))
         .drop("_known")
     )
-
-
-def varying_columns(table: Table, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per column, saying how much of the fanout on ``keys`` it explains.
-
-    ``varying_keys`` counts the keys whose rows differ in the column, and ``ratio_with_column`` is
-    the rows per key once the column is added to the key. Null is a value throughout. For a chain,
-    the columns of the key's parent and children are examined in their own tables, unjoined.
-    """
-    chain = as_chain(table)
-    paths = [chain.path_to(chain.position_of(key)) for key in keys]
-    branches = {path[1] if len(path) > 1 else 0 for path in paths}
-    link = chain.members[branches.pop()].keys if len(branches) == 1 else ()
-    inherited = [column for column in columns if link and chain.position_of(column) == 0]
-    hanging = {
-        member: names
-        for position, member in enumerate(chain.members)
-        if set(member.keys) == set(keys)
-        and all(position not in path for path in paths)
-        and (names := [column for column in columns if column in member.columns])
-    }
-    elsewhere = {*inherited, *(name for names in hanging.values() for name in names)}
-    own = [column for column in columns if column not in elsewhere]
-    spine = chain.tally([*keys, *link, *own])
-    if len(chain.members) > 1:
-        spine = materialize(spine)
-
-    parts = [(names, _child_values(spine, m.table, keys, names)) for m, names in hanging.items()]
-    if inherited:
-        parents = chain.members[0].table
-        parts.append((inherited, _parent_values(spine, parents, link, keys, inherited)))
-    if own:
-        parts.append((own, _count_values(_distinct_values(spine, keys, own), keys, own)))
-    summaries = union_all(_summarize_values(names, sizes) for names, sizes in parts)
-    rows_per_group = ratio(spine.agg(F.sum(ROWS)).scalar(), "groups_with_column")
-    return summaries.withColumn("ratio_with_column", rows_per_group)
-
-
-def _size_names(columns: Sequence[str]) -> list[str]:
-    return [f"_values_{i}" for i in range(len(columns))]
-
-
-def _distinct_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The distinct triples of ``by``, a column's position and its value."""
-    values = F.array(*(exact_text(frame.schema[column]) for column in columns))
-    return frame.select(*all_quoted(by), F.posexplode(values).alias("_column", "_value")).distinct()
-
-
-def _count_values(values: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    sizes = [F.expr(f"count_if(_column = {i}) AS {n}") for i, n in enumerate(_size_names(columns))]
-    return values.groupBy(*all_quoted(by)).agg(*sizes)
-
-
-def _summarize_values(columns: Sequence[str], sizes: DataFrame) -> DataFrame:
-    """One row per column, from each key's number of distinct values in it."""
-    entries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.expr(f"count_if({size} > 1) AS varying_keys"),
-            F.expr(f"zeroifnull(sum({size})) AS groups_with_column"),
-        )
-        for column, size in zip(columns, _size_names(columns))
-    ]
-    return sizes.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
-
-
-def _child_values(
-    spine: DataFrame, children: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Count the values in each key's children. A key without children has the one value null."""
-    sizes = _count_values(_distinct_values(children, keys, columns), keys, columns)
-    padded = spine.select(*all_quoted(keys)).distinct().join(sizes, list(keys), "left")
-    return padded.fillna(1, _size_names(columns))
-
-
-def _parent_values(
-    spine: DataFrame,
-    parents: DataFrame,
-    link: Sequence[str],
-    keys: Sequence[str],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Count the values that each key inherits from its parents, which it is joined to on ``link``.
-
-    A parent with many versions and many keys would pair each version with each key. So a key takes
-    the count of its most varied parent as it is, and only its other parents' values are listed, to
-    see which of them are new.
-    """
-    sizes = _size_names(columns)
-    packed_link = F.struct(*all_quoted(link)).alias("_link")
-    parents = parents.select("*", packed_link)
-    values = _distinct_values(parents, ["_link"], columns)
-    pairs = spine.select(F.struct(*all_quoted(keys)).alias("_key"), packed_link)
-
-    ranked = F.struct(F.expr(" + ".join(sizes)), F.col("_link").alias("_anchor"), *sizes)
-    anchors = (
-        lookup(pairs, _count_values(values, ["_link"], columns), ["_link"], "inner")
-        .groupBy("_key")
-        .agg(F.max(ranked).alias("_best"), F.expr("min(_link) != max(_link) AS _shared"))
-        .select("_key", "_shared", "_best._anchor", *(f"_best.{size}" for size in sizes))
-    )
-    anchors = materialize(anchors)
-    shared = anchors.where("_shared").select("_key", "_anchor")
-    others = lookup(pairs, shared, ["_key"], "inner").where("_link != _anchor").distinct()
-    offered = expand(others, values, ["_link"], "inner", parents_like=pairs, children_like=parents)
-    offered = offered.selectExpr("_key", "_anchor AS _link", "_column", "_value").distinct()
-    entry = F.struct("_link", "_column", "_value").alias("_entry")
-    offered = materialize(offered.select("_key", "_column", entry))
-    new = lookup(offered, values.select(entry), ["_entry"], "left_anti")
-    parts = anchors.select("_key", *sizes).unionByName(_count_values(new, ["_key"], columns))
-    return parts.groupBy("_key").agg(*(F.sum(size).alias(size) for size in sizes))

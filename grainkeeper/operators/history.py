@@ -22,6 +22,7 @@ from grainkeeper.operators.counts import (
     key_list,
 )
 from grainkeeper.operators.diagnostics import DEFAULT_TOLERANCE, size_columns, verdict_columns
+from grainkeeper.plans.frames import aggregate_to_rows, union_all
 from grainkeeper.plans.skew import lookup
 
 BASELINE_DAYS = 28
@@ -116,12 +117,8 @@ def fanout_as_of(
             total(F.when(covered, F.col("_keys"))).alias("distinct_groups"),
         )
 
-    return (
-        new_rows.unionByName(new_keys, allowMissingColumns=True)
-        .agg(F.array(*map(audit, dates)).alias("audits"))
-        .select(F.inline("audits"))
-        .select("*", *verdict_columns(tolerance))
-    )
+    audits = aggregate_to_rows(union_all([new_rows, new_keys], pad=True), map(audit, dates))
+    return audits.select("*", *verdict_columns(tolerance))
 
 
 def repeat_delays(
@@ -152,5 +149,4 @@ def repeat_delays(
             total(F.when(~within, F.col("n"))).alias("repeats_missed"),
         )
 
-    outcomes = repeats.agg(F.array(*map(outcome, horizon_hours)).alias("outcomes"))
-    return outcomes.select(F.inline("outcomes"))
+    return aggregate_to_rows(repeats, map(outcome, horizon_hours))

@@ -43,6 +43,11 @@ def labelled(frame: DataFrame, **labels: str | None) -> DataFrame:
     return frame.select(*constants, "*")
 
 
+def aggregate_to_rows(frame: DataFrame, rows: Iterable[Column]) -> DataFrame:
+    """Make one row of each struct of aggregates, in a single pass. All come even without input."""
+    return frame.agg(F.array(*rows).alias("_report")).select(F.inline("_report"))
+
+
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame to a new Parquet folder and return a scan of that folder."""
     frame.write.mode("errorifexists").parquet(path)

@@ -19,8 +19,6 @@ MAX_CONCURRENT_ACTIONS = 8
 # What suits audits. The library gives the same results in any session.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Join without sorting wherever the measured partitions fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Suites are many short and similar stages: compile each once, and plan them cheaply.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

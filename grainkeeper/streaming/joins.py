@@ -34,6 +34,7 @@ def join_and_count(
     matches = key_counts(table, keys).withColumnRenamed(ROWS, "_matches")
 
     def daily_counts(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
+        # A key has one row per date here, so even a hot one joins without salt.
         per_key = key_counts(rows, [sync_date(time_column), *keys])
         per_key = per_key.join(matches, list(keys), "left")
         counts = per_key.selectExpr(
@@ -129,20 +130,21 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
             rows.where("NOT _is_parent").select(*all_quoted(children.columns)),
         )
 
+    def paired(left: DataFrame, right: DataFrame, ends_padding: bool = False) -> DataFrame:
+        return bound.pairs(left, right).select(*columns, F.lit(ends_padding).alias("_ends_padding"))
+
     def apply(rows: DataFrame, batch: int) -> None:
         arrivals.append(rows, batch)
         new = arrivals.read_batch(batch)
         new_parents, new_children = sides(new)
-        joins = {False: (new_parents, new_children)}
-        if batch > 0:
+        if batch == 0:
+            completed = paired(new_parents, new_children)
+        else:
             old_parents, old_children = sides(bound.within_reach(arrivals.read(before=batch), new))
-            joins[False] = (new_parents, new_children.unionByName(old_children))
-            joins[True] = (old_parents, new_children)
-        completed = (
-            bound.pairs(*inputs).select(*columns, F.lit(is_late).alias("_ends_padding"))
-            for is_late, inputs in joins.items()
-        )
-        pairs.append(union_all(completed), batch)
+            completed = paired(new_parents, new_children.unionByName(old_children)).unionByName(
+                paired(old_parents, new_children, ends_padding=True)
+            )
+        pairs.append(completed, batch)
         padded.append(bound.unpaired(new_parents, pairs.read_batch(batch)), batch)
 
     return LiveTable(sink.on_rows(both, apply), lambda: _left_join(pairs, padded, bound))

@@ -15,7 +15,7 @@ from grainkeeper.functions.numbers import ratio, total
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
 from grainkeeper.operators.counts import Table, as_frame, key_counts, key_list, row_count
 from grainkeeper.plans.chain import ROWS
-from grainkeeper.plans.frames import labelled, union_or_empty
+from grainkeeper.plans.frames import aggregate_to_rows, labelled, union_or_empty
 from grainkeeper.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -166,5 +166,5 @@ def _observe(name: str, table: DataFrame, measures: Sequence[Row]) -> list[DataF
             parts.append(keys.agg(F.lit(measure.id), ratio(F.sum(ROWS), F.count("*"))))
     if counts:
         entries = [F.struct(F.lit(measure_id), n.cast("double")) for measure_id, n in counts]
-        parts.append(table.agg(F.array(*entries).alias("entries")).select(F.inline("entries")))
+        parts.append(aggregate_to_rows(table, entries))
     return [part.toDF("_id", "observed") for part in parts]

@@ -131,6 +131,24 @@ def test_a_placeholder_address_does_not_make_strangers_one_person(spark):
     assert_rows(people, [*pairs, ("p0", "p0", 1), ("p1", "p1", 1)])
 
 
+def test_namesakes_at_a_public_mail_provider_stay_apart(spark):
+    contacts = [
+        (f"{copy}{i}", f"{copy}-account", "Ada Lund", f"{copy}@firm{i}.test")
+        for i in range(5)
+        for copy in "ab"
+    ]
+    contacts += [(f"n{i}", f"account{i}", "Ada Lund", f"ada{i}@mail.test") for i in range(30)]
+    schema = "contact_id string, account_id string, contact_name string, email string"
+    decisions = [(f"a{i}", f"b{i}", True) for i in range(4)]
+    decisions += [("a0", f"b{i}", False) for i in range(1, 5)]
+    people = resolve_people(
+        frame(spark, schema, contacts),
+        frame(spark, "contact_id_a string, contact_id_b string, same_person boolean", decisions),
+    )
+    merged = people.where("group_size > 1")
+    assert_rows(merged, [(f"{copy}{i}", f"a{i}", 2) for i in range(5) for copy in "ab"])
+
+
 def test_limits_follow_weekday_and_trend_and_catch_planted_days(spark):
     rng, rows = random.Random(5), []
     replayed, missing = {date(2025, 3, 4), date(2025, 11, 16)}, date(2025, 10, 15)

@@ -11,8 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import grainkeeper as gk
-from grainkeeper.operators.causes import chain_attribution, varying_columns
-from grainkeeper.operators.periods import overlapping_periods, period_in_force, version_periods
+from grainkeeper.operators.causes import chain_attribution
+from grainkeeper.operators.periods import (
+    flatten_periods,
+    overlapping_periods,
+    period_in_force,
+    reading_as_of,
+    version_periods,
+)
+from grainkeeper.operators.variation import varying_columns
 from tests.support import assert_rows, frame
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -186,11 +193,37 @@ def test_overlaps_equal_comparing_every_two_periods(spark, periods, events):
     assert_rows(overlaps, expected)
 
 
+@few_examples
+@given(period_tables)
+def test_flattened_periods_cover_each_day_once_with_the_one_in_force(spark, periods):
+    flat = flatten_periods(period_frame(spark, periods), "k", ["id"]).collect()
+    for key, offset in itertools.product([0, 1], range(-10, 11)):
+        day = date(1970, 1, 1) + timedelta(offset)
+        matches = sorted((period[1], n) for n, period in periods if covers(period, key, day))
+        found = [p.id for p in flat if covers((p.k, p.valid_from, p.valid_to), key, day)]
+        assert found == [number for _, number in matches[-1:]]
+
+
+moments = st.tuples(owners, st.integers(0, 40).map(lambda s: datetime(2025, 3, 9, 2, 0, s)))
+
+
+@few_examples
+@given(st.dictionaries(moments, values, min_size=5), st.lists(moments, min_size=20))
+def test_a_row_gets_the_last_reading_up_to_its_time(spark, readings, rows):
+    expected = []
+    for key, time in rows:
+        known = [(t, v) for (k, t), v in readings.items() if k == key is not None and t <= time]
+        expected.append((key, time, *max(known, default=(None, None))))
+    table = frame(spark, "k int, t timestamp_ntz, v int", [(*at, v) for at, v in readings.items()])
+    points = frame(spark, "k int, t timestamp_ntz", rows)
+    assert_rows(reading_as_of(points, table, ["k"], "t", ["v"], slice_seconds=7), expected)
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 7, 3600])
 @few_examples
-@given(readings=st.dictionaries(st.tuples(owners, st.integers(0, 40)), values, min_size=20))
+@given(readings=st.dictionaries(moments, values, min_size=20))
 def test_version_periods_do_not_depend_on_the_slices(spark, slice_seconds, readings):
-    rows = [(k, datetime(2025, 3, 9, 2, 0, second), v) for (k, second), v in readings.items()]
+    rows = [(*moment, value) for moment, value in readings.items()]
     expected = []
     for key in {row[0] for row in rows}:
         history = sorted((time, value) for k, time, value in rows if k == key)
