@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,6 +33,11 @@ def as_column(column: str | Column) -> Column:
     return F.expr(quoted(column)) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once per row, however often ``body`` uses it, even within a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one of the conditions is."""
     return reduce(operator.or_, conditions)

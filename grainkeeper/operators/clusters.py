@@ -8,6 +8,7 @@ shared folder.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.operators.counts import Table, as_frame
-from grainkeeper.plans.frames import materialize
+from grainkeeper.plans.frames import empty_frame, materialize, scratch
 from grainkeeper.plans.skew import lookup
 
 # The most links that a task holds in memory at once.
@@ -64,23 +65,30 @@ def clusters(ids: Table, id_column: str, links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """Each ``node`` that is linked to another, with a ``leader`` that its component shares."""
     merges: list[DataFrame] = []
-    while True:
-        between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining = materialize(between.distinct())
-        if remaining.isEmpty():
-            break
-        merges.append(materialize(_leaders(remaining, len(merges), links_per_chunk)))
-        links = remaining
-        for end in ("a", "b"):
-            renamed = merges[-1].toDF(end, f"new_{end}")
-            links = lookup(links, renamed, [end], "inner", rows_like=remaining)
-        links = links.selectExpr("new_a AS a", "new_b AS b")
-
-    members = merges.pop() if merges else remaining.toDF("node", "leader")
-    for merge in reversed(merges):
-        followed = lookup(merge, members.toDF("leader", "final"), ["leader"])
-        members = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    return materialize(members) if merges else members
+    with scratch(links.sparkSession) as store:
+        while True:
+            between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            remaining = store(between.distinct())
+            if not (count := remaining.count()):
+                break
+            # The fuller a chunk is, the more of its nodes it merges.
+            chunks = remaining.coalesce(math.ceil(count / links_per_chunk))
+            merges.append(store(_leaders(chunks, len(merges), links_per_chunk)))
+            if count <= links_per_chunk:
+                break
+            links = remaining
+            for end in ("a", "b"):
+                renamed = merges[-1].toDF(end, f"new_{end}")
+                links = lookup(links, renamed, [end], "inner", rows_like=remaining)
+            links = links.selectExpr("new_a AS a", "new_b AS b")
+
+        if not merges:
+            return empty_frame(links.sparkSession, remaining.toDF("node", "leader").schema)
+        members = merges.pop()
+        for merge in reversed(merges):
+            followed = lookup(merge, members.toDF("leader", "final"), ["leader"])
+            members = followed.selectExpr("node", "coalesce(final, leader) AS leader")
+        return materialize(members)
 
 
 def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -13,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grainkeeper.session import new_folder
+from grainkeeper.sources.files import temporary_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
@@ -63,6 +67,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, new_folder(frame.sparkSession, "scratch"))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """Provide a ``materialize`` for intermediate results, which are removed when the block ends."""
+    with temporary_folder(spark) as folder:
+        yield lambda frame: write_and_read(frame, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[None]:
     """Cache a frame within a block. Its lineage stays, so lost parts are computed again."""

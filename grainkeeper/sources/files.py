@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
+from grainkeeper.session import new_folder
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -42,3 +47,22 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears atomically even on object stores. It must be new."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must be new."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder within the shared one, and remove that new folder when the block ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
