@@ -66,3 +66,9 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         file_system.delete(hadoop_path, True)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that other libraries find the same place."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
