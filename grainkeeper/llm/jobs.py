@@ -10,11 +10,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainkeeper.llm.line_rules import judge_lines
+from grainkeeper.llm.minhash import MinHash
+from grainkeeper.llm.mixing import Mixture, cycling_weights
+from grainkeeper.llm.near_duplicates import find_near_duplicates
 from grainkeeper.llm.packing import ID_BYTES, pack_sequences
+from grainkeeper.llm.site_quality import judge_quality
+from grainkeeper.llm.text_classifier import TextClassifier
 from grainkeeper.llm.token_store import TokenStore
 from grainkeeper.llm.tokenizing import Vocabulary
+from grainkeeper.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
+from grainkeeper.llm.warc import RESPONSE, Archive
+from grainkeeper.plans.frames import materialize
+from grainkeeper.plans.skew import lookup
 from grainkeeper.session import new_folder
 
+# The crawl's rules, as verdict, host and path.
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+# The documents have no URL. Their source is their site, and each language is a section of it.
+SITE_COLUMNS = {"host": "source", "path": "lang"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables, stored as a Parquet file or folder called ``<name>.parquet``."""
@@ -26,6 +49,57 @@ def training_vocabulary() -> Vocabulary:
     return Vocabulary.load("byte_bpe_50k.json", end_id=1)
 
 
+def quality_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier:
+    """Learn what is good to train on: a document labelled as of high quality and not as toxic."""
+    good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    return TextClassifier.fit(documents, labels.select("doc_id", good.alias("good")))
+
+
+def training_mixture(documents: DataFrame) -> Mixture:
+    """Mix as many words as the documents have, repeating no source more than three times."""
+    return Mixture.plan(documents, cycling_weights(documents, SOURCE_WEIGHTS))
+
+
+def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Say of every page which of the crawl's rules decides its URL, and whether it is allowed."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, rule_table(spark, URL_RULES)).drop("url")
+
+
+def check_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document, find its source's boilerplate in it, and say whether it is kept."""
+    return judge_lines(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its chance of being good, from its text and from its site's record."""
+    documents = read_table(spark, folder, "documents")
+    classifier = quality_classifier(documents, read_table(spark, folder, "labels"))
+    return judge_quality(documents, classifier, **SITE_COLUMNS).drop("row_key")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that have 80 percent or more of their four-word shingles in common."""
+    documents = read_table(spark, folder, "documents")
+    return find_near_duplicates(documents, MinHash(shingle_words=4)).drop("row_key")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, storing equal payloads once, and report each record as it is read back."""
+    archive = Archive.write(read_table(spark, folder, "pages"), new_folder(spark, "archives"))
+    measured = archive.records().withColumn("payload_bytes", F.length("payload").cast("long"))
+    records = materialize(measured.drop("payload", "url", "record_id"))
+    payload = ["payload_bytes", "payload_digest"]
+    responses = records.where(F.col("record_type") == RESPONSE).select("response_id", *payload)
+    resolved = lookup(records.drop(*payload), responses.distinct(), ["response_id"])
+    return resolved.select("page_id", *payload, "record_type", "refers_to")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources to their weights, and report how many words are taken of every document."""
+    return training_mixture(read_table(spark, folder, "documents")).report()
+
+
 def store_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Store all documents' token ids, and report each one's place and checksum as read back."""
 

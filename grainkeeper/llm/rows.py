@@ -26,6 +26,10 @@ class Carried:
         self._names = {f"_carried_{i}": name for i, name in enumerate(table.columns)}
         self.rows = table.select("*", *inputs.values()).toDF(*self._names, *inputs)
 
+    def column(self, name: str) -> Column:
+        """One of the caller's columns, among the rows."""
+        return F.col(next(private for private, own in self._names.items() if own.lower() == name))
+
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The caller's columns, then the results. A result replaces a column of the same name."""
         replaced = {name.lower() for name in self._names.values()} & results.keys()
@@ -37,3 +41,8 @@ class Carried:
         ]
         added = [value.alias(name) for name, value in results.items() if name not in replaced]
         return rows.select(*own, *added)
+
+
+def without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` has no verdict with ``kept`` false."""
+    return rows.join(verdicts.where("NOT kept").select("row_key").distinct(), "row_key", "left_anti")

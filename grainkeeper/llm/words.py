@@ -77,16 +77,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
 class Words:
     """The words of some texts. Those of text ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``."""
 
-    def __init__(self, texts: pa.Array, fold_case: bool = False) -> None:
-        """Find the words. With ``fold_case``, A to Z count as a to z."""
+    def __init__(
+        self, texts: pa.Array, fold_case: bool = False, separators: np.ndarray | None = None
+    ) -> None:
+        """Find the words.
+
+        Args:
+            fold_case: Count A to Z as a to z.
+            separators: A ``byte_class`` that parts words, in place of white space.
+        """
         data, self.offsets = utf8(texts)
         self.data = data | (((data - ord("A")) < 26).view(np.uint8) * 32) if fold_case else data
-        self.in_word = (data != 0x20) & ((data - 0x09) > 4)
+        if separators is None:
+            in_word = (data != 0x20) & ((data - 0x09) > 4)
+        else:
+            in_word = ~separators.take(data)
         joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = self.in_word[:-1] & self.in_word[1:]
+        joined[1:-1] = in_word[:-1] & in_word[1:]
         joined[self.offsets] = False
-        self.starts = np.flatnonzero(self.in_word & ~joined[:-1])
-        self.lengths = np.flatnonzero(self.in_word & ~joined[1:]) + 1 - self.starts
+        self.starts = np.flatnonzero(in_word & ~joined[:-1])
+        self.lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - self.starts
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.bounds)
 
@@ -94,6 +104,10 @@ class Words:
         """How many of each text's bytes are marked in ``chosen``."""
         return np.diff(np.searchsorted(np.flatnonzero(chosen), self.offsets))
 
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each text of a value that is given for every word."""
+        return np.diff(offsets_of(values)[self.bounds])
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The text that each word is in."""
