@@ -1,6 +1,7 @@
 """Estimates from summaries of a fixed size, for when an exact count per key costs too much.
 
-Each task boils its rows down to a summary, so what is shuffled does not grow with the table.
+Each task boils its rows down to a summary, so what is shuffled grows only with the number of tasks.
+Where all summaries make one, they are merged in two levels, and no task gets them all.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import any_null, as_column, key_hash
-from grainkeeper.functions.numbers import ratio
+from grainkeeper.functions.numbers import ratio, total
 from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
 from grainkeeper.operators.counts import Keys, Table, as_frame, key_list
 from grainkeeper.operators.history import sync_date
@@ -34,9 +35,18 @@ JOIN_SKETCH_DEPTH = 3
 SAMPLE_BUCKETS = 2**13
 MAX_BROADCAST_SAMPLE_ROWS = 2**21
 
+# The first level of a merge has this many groups: about the root of the tasks of a 100 TB scan.
+MERGE_GROUPS = 1024
+
 _SAMPLING_STEPS = 2**32
 
 
+def _partly_merged(table: Table, sketch: Column) -> DataFrame:
+    """A ``sketch`` and the number of ``rows`` for each of a bounded number of groups of tasks."""
+    rows = as_frame(table).withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+    return rows.groupBy("_group").agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+
+
 def screen_key_fanout(table: Table, keys: Keys, max_ratio: float = DEFAULT_MAX_RATIO) -> DataFrame:
     """One row estimating the rows per key in a single scan, null being a key value.
 
@@ -46,9 +56,9 @@ def screen_key_fanout(table: Table, keys: Keys, max_ratio: float = DEFAULT_MAX_R
     safe_below = math.floor(round(max_ratio * (1 - SCREEN_MARGIN) * 1000, 6)) / 1000
     unsafe_above = math.ceil(round(max_ratio / (1 - SCREEN_MARGIN) * 1000, 6)) / 1000
     sketch = F.hll_sketch_agg(key_hash(key_list(keys)), SCREEN_PRECISION)
-    sizes = as_frame(table).agg(
-        F.count("*").alias("total_rows"),
-        F.least(F.hll_sketch_estimate(sketch), F.count("*")).alias("approx_groups"),
+    groups = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    sizes = _partly_merged(table, sketch).agg(
+        total("rows").alias("total_rows"), F.least(groups, total("rows")).alias("approx_groups")
     )
     verdict = (
         F.when(F.col("approx_ratio") < safe_below, "pass")
@@ -94,10 +104,12 @@ def frequent_values(table: Table, column: str, min_share: float = 0.01) -> DataF
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(100 / min_share)
     text = as_column(column).cast("string")
-    top = F.call_function("approx_top_k", text, F.lit(listed), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", text, F.lit(tracked))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})")
     return (
-        as_frame(table)
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        _partly_merged(table, sketch)
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * min_share))
     )

@@ -82,7 +82,7 @@ def allocate_amounts(parent: Table, child: Table, on: On, amounts: Mapping[str,
     on = join_columns(on)
     parent, child = as_frame(parent), as_frame(child)
     sizes = key_counts(child, list(on.values())).toDF(*on, "_family")
-    joined = JoinChain.of(lookup(parent, sizes, list(on))).left_join(child, on).rows()
+    joined = JoinChain.of(parent).enriched(sizes, list(on)).left_join(child, on).rows()
     size = F.coalesce("_family", F.lit(1))
     shares = {name: as_column(source) / size for name, source in amounts.items()}
     return joined.withColumns({"row_weight": 1 / size, **shares}).drop("_family")

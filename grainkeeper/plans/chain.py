@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.plans.frames import union_all
-from grainkeeper.plans.skew import expand, lookup
+from grainkeeper.plans.hot_keys import HotKeys, hot_keys
+from grainkeeper.plans.sizes import is_small, place_in_file
+from grainkeeper.plans.skew import TICKET, expand, lookup
 
 # The column that says how many rows a weighted row stands for.
 ROWS = "_rows"
@@ -145,11 +148,38 @@ class JoinChain:
 
     def rows(self) -> DataFrame:
         """Run the joins."""
-        joined = self.members[0].table
-        for member in self.members[1:]:
-            joined = expand(joined, member.table, member.keys)
+        joined = self._ticketed(0)
+        for position, member in enumerate(self.members[1:], 1):
+            hot = partial(self._hot_before, position)
+            joined = expand(joined, self._ticketed(position), member.keys, parents_like=hot)
         return joined.select(*all_quoted(self.columns))
 
+    def _ticketed(self, position: int) -> DataFrame:
+        """A table with its rows' places, if a later join may have to salt the joined rows."""
+        table = self.members[position].table
+        is_joined_again = max(position, 1) < len(self.members) - 1
+        if not is_joined_again or all(is_small(member.table) for member in self.members):
+            return table
+        places = [place_in_file(member.table) for member in self.members[:-1]]
+        if any(place is None for place in places):
+            return table
+        return table.withColumn(f"{TICKET}_{position}", places[position])
+
+    def _hot_before(self, position: int) -> HotKeys:
+        """The hot keys among the rows that reach a join, worked out from the tables alone.
+
+        A row of the table that supplies the keys is repeated by the rows it was joined to, and by
+        those that have been joined to it since.
+        """
+        keys, above = self.members[position].keys, self.members[position].parent
+        siblings = [self.members[other] for other in self.children_of(above) if other < position]
+        repeated = [hot_keys(sibling.sampled(sibling.keys), sibling.keys) for sibling in siblings]
+        if above:
+            repeated.append(self._hot_before(above))
+        table = self.members[above].sampled([*keys, *(c for hot in repeated for c in hot.columns)])
+        hot = hot_keys(table, keys, repeated)
+        return hot.with_null(table) if above else hot
+
     def rows_with_null(self, columns: Sequence[str]) -> DataFrame:
         """The joined rows that are null in any of the columns.
 

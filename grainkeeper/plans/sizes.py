@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TREE_PATTERNS = "org.apache.spark.sql.catalyst.trees.TreePattern"
+
 
 def input_bytes(frame: DataFrame) -> int | None:
     """The size of everything that a frame reads; None if a source does not say."""
@@ -13,10 +16,22 @@ def input_bytes(frame: DataFrame) -> int | None:
     return size if size < frame.sparkSession._jconf.defaultSizeInBytes() else None
 
 
+def read_identity(frame: DataFrame) -> tuple:
+    """A value that frames share if they compute the same columns from the same ``spark.read``."""
+    plan = frame._jdf.queryExecution().optimizedPlan()
+    scans = plan.collectLeaves()
+    # Every read numbers its columns anew, and the numbers are part of their text.
+    columns = tuple(scans.apply(i).output().toString() for i in range(scans.size()))
+    return frame.sparkSession, plan.semanticHash(), columns, frame.schema.simpleString()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame's whole input is under the broadcast limit, so that no key can be heavy."""
+    """Whether no key can be heavy: all input is under the broadcast limit, and none is exploded."""
     size = input_bytes(frame)
-    return size is not None and size <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if size is None or size > frame.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    exploding = getattr(frame.sparkSession._jvm, _TREE_PATTERNS).GENERATE()
+    return not frame._jdf.queryExecution().analyzed().containsPattern(exploding)
 
 
 def will_broadcast(frame: DataFrame) -> bool:
@@ -35,6 +50,19 @@ def has_fixed_order(frame: DataFrame) -> bool:
     )
 
 
+def place_in_file(frame: DataFrame) -> Column | None:
+    """A hash of each row's file and its position there; None unless it comes straight from one."""
+    if not has_fixed_order(frame):
+        return None
+    try:
+        metadata = frame.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    if "row_index" not in frame.select(metadata).schema[0].dataType.names:
+        return None
+    return F.hash(metadata["file_name"], metadata["row_index"])
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share a file scan out among all cores ahead of costly work, if it is too small to do so."""
     spark = frame.sparkSession

@@ -8,22 +8,19 @@ sample decides only where rows travel, never which rows come out.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from grainkeeper.functions.columns import all_of, all_quoted, any_null, quoted
-from grainkeeper.plans.frames import freeze, union_all
-from grainkeeper.plans.sizes import has_fixed_order, input_bytes, is_small, will_broadcast
-from grainkeeper.session import shuffle_partitions
+from grainkeeper.functions.columns import all_quoted, any_null, quoted
+from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.hot_keys import HotKeys, hot_keys
+from grainkeeper.plans.sizes import has_fixed_order, is_small, place_in_file, will_broadcast
 
-# A key is cut into parts of at most a quarter of an average shuffle partition.
-PARTS_PER_PARTITION = 4
-SAMPLE_BYTES_PER_PARTITION = 64 * 1024
-# Fewer sightings than this in the sample are taken for chance.
-MIN_SAMPLED_ROWS = 8
+# Columns whose names start like this tell a frame's rows apart, and are what it is salted by.
+TICKET = "_ticket"
 
 _SIDES = ("left", "right")
 
@@ -45,7 +42,8 @@ def lookup(
     """
     if is_small(rows) or will_broadcast(unique):
         return rows.join(unique, list(keys), how)
-    return _salted_join(rows, unique, keys, how, {"left": rows if rows_like is None else rows_like})
+    hot = hot_keys(rows if rows_like is None else rows_like, keys)
+    return _salted_join(rows, unique, how, hot, HotKeys(hot.columns))
 
 
 def expand(
@@ -54,14 +52,14 @@ def expand(
     keys: Sequence[str],
     how: str = "left",
     *,
-    parents_like: DataFrame | None = None,
+    parents_like: DataFrame | Callable[[], HotKeys] | None = None,
     children_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join parents to their children, where keys may repeat and be hot on both sides.
 
     Args:
         how: ``left`` or ``inner``.
-        parents_like: A frame to sample in place of ``parents``.
+        parents_like: A frame to sample in place of ``parents``, or a way to get their hot keys.
         children_like: A frame to read in place of ``children`` where only their keys are needed.
             It must have exactly the same distinct keys.
     """
@@ -78,50 +76,22 @@ def expand(
         return matched if how == "inner" else union_all([matched, childless], pad=True)
     if will_broadcast(children):
         return parents.join(children, list(keys), how)
-    sampled = {
-        "left": parents if parents_like is None else parents_like,
-        "right": child_keys.where(~any_null(keys)),
-    }
-    return _salted_join(parents, children, keys, how, sampled)
-
-
-def _parts_per_key(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The keys that need more than one part, with that number.
-
-    Each holds over ``1 / slots`` of the sample, so there are fewer than ``slots`` of them however
-    large the table is.
-    """
-    partitions = shuffle_partitions(frame.sparkSession)
-    slots = partitions * PARTS_PER_PARTITION
-    size = input_bytes(frame)
-    fraction = min(partitions * SAMPLE_BYTES_PER_PARTITION / size, 1.0) if size else 1.0
-    sample = frame.select(F.struct(*all_quoted(keys)).alias("_hot")).sample(fraction, seed=0)
-    counts = sample.groupBy("_hot").count()
-    parts = F.ceil(F.col("count") * slots / counts.agg(F.sum("count")).scalar()).cast("int")
-    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS)
-    return frequent.select("_hot", parts.alias(name)).where(F.col(name) > 1)
-
-
-def _hot_keys(sampled: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame | None:
-    """The hot keys with their number of parts on each side, or None if there are none.
-
-    The short list is fetched and frozen, so that both sides and any retried task see the same one.
-    """
-    sides = (_parts_per_key(rows, keys, side) for side, rows in sampled.items())
-    found = union_all(sides, pad=True)
-    parts = [
-        (F.max(side) if side in sampled else F.lit(1)).alias(f"_{side}_parts") for side in _SIDES
-    ]
-    hot = freeze(found.groupBy("_hot").agg(*parts))
-    return None if hot.isEmpty() else hot
+    like = parents if parents_like is None else parents_like
+    hot_parents = hot_keys(like, keys) if isinstance(like, DataFrame) else like()
+    return _salted_join(parents, children, how, hot_parents, hot_keys(child_keys, keys))
 
 
 def _row_ticket(frame: DataFrame) -> Column:
     """A number to deal a row out by, which a retried task draws the same again.
 
-    Rows straight from files are simply numbered, which also parts exact copies. After a shuffle
-    their order can change, so their content and their task are hashed instead.
+    A row's place in its file parts even exact copies, needs none of its columns and lets filters
+    pass. Where the place is not known and a shuffle may change the order of rows, their content and
+    their task are hashed instead.
     """
+    if tickets := [column for column in frame.columns if column.startswith(TICKET)]:
+        return F.hash(*tickets)
+    if (place := place_in_file(frame)) is not None:
+        return place
     if has_fixed_order(frame):
         return F.hash(F.monotonically_increasing_id())
     plain = [
@@ -132,31 +102,38 @@ def _row_ticket(frame: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *plain)
 
 
-def _salted(frame: DataFrame, hot: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
+def _salted(frame: DataFrame, hot: HotKeys, side: str) -> DataFrame:
     """Deal each hot row into one of its own side's parts and copy it to all of the other's."""
     other = _SIDES[1 - _SIDES.index(side)]
-    is_hot = all_of(frame[quoted(key)].eqNullSafe(hot["_hot"][key]) for key in keys)
-    own_part = F.zeroifnull(F.pmod(_row_ticket(frame), f"_{side}_parts"))
+    own_part = F.zeroifnull(F.pmod(f"_{side}_salt", f"_{side}_parts"))
     other_parts = F.sequence(F.lit(0), F.zeroifnull(F.col(f"_{other}_parts") - 1))
     return (
-        frame.join(F.broadcast(hot), is_hot, "left")
+        frame.withColumn(f"_{side}_salt", _row_ticket(frame))
+        .join(F.broadcast(hot.listed), hot.holds_for_row(), "left")
         .withColumn(f"_{side}_salt", own_part)
         .withColumn(f"_{other}_salt", F.explode(other_parts))
         .drop("_hot", "_left_parts")
     )
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sampled: dict[str, DataFrame]
-) -> DataFrame:
-    hot = _hot_keys(sampled, keys)
-    if hot is None:
+def _salted_join(left: DataFrame, right: DataFrame, how: str, *sides: HotKeys) -> DataFrame:
+    keys = sides[0].columns
+    lists = [
+        hot.listed.withColumn("_side", F.lit(side))
+        for side, hot in zip(_SIDES, sides)
+        if hot.listed is not None
+    ]
+    if not lists:
         return left.join(right, list(keys), how)
-    right = _salted(right.where(~any_null(keys)), hot, keys, "right").drop("_right_parts")
-    joined = _salted(left, hot, keys, "left").join(
+    parts = (F.expr(f"max(if(_side = '{s}', _parts, NULL)) AS _{s}_parts") for s in _SIDES)
+    hot = HotKeys(keys, union_all(lists).coalesce(1).groupBy("_hot").agg(*parts))
+    right = _salted(right.where(~any_null(keys)), hot, "right").drop("_right_parts")
+    joined = _salted(left, hot, "left").join(
         right.withColumn("_matched", F.lit(True)), [*keys, "_left_salt", "_right_salt"], how
     )
-    if how == "left" and "right" in sampled:
+    if how == "left" and sides[1].listed is not None:
         # A parent that was copied has children in some part, so an empty part must not pad it.
-        joined = joined.where(F.col("_matched") | F.col("_right_parts").isNull())
+        # Null has none, and is padded by its first copy alone.
+        pads = F.col("_right_parts").isNull() | (any_null(keys) & (F.col("_right_salt") == 0))
+        joined = joined.where(F.col("_matched") | pads)
     return joined.drop("_left_salt", "_right_salt", "_right_parts", "_matched")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -95,3 +95,19 @@ def physical_plan(result: DataFrame) -> str:
     """The plan that a result was finally computed with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Count the rows that tasks read from files within a block. Ask for the number after it."""
+    context = spark.sparkContext._jsc.sc()
+    statuses, stages = context.statusStore(), []
+
+    def next_stage() -> int:
+        spark.sparkContext.parallelize([], 1)._jrdd.count()
+        context.listenerBus().waitUntilEmpty()
+        return statuses.jobsList(None).head().stageIds().head()
+
+    first = next_stage()
+    yield lambda: sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+    stages.extend(range(first + 1, next_stage()))

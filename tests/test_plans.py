@@ -8,9 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import grainkeeper as gk
+from grainkeeper.jobs import marts, repairs
+from grainkeeper.jobs.desk import SupportDesk
+from grainkeeper.operators import sketches
+from grainkeeper.plans import hot_keys
 from grainkeeper.plans.frames import materialize
+from grainkeeper.plans.ranges import Ranges, totals_before
+from grainkeeper.plans.sizes import is_small
 from grainkeeper.plans.skew import expand, lookup
-from tests.support import assert_rows, frame, physical_plan, settings
+from tests.support import assert_rows, frame, physical_plan, rows_read, settings
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +31,31 @@ def test_rows_and_keys_are_counted_in_one_scan_of_the_key_alone(comments, operat
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
 
 
+def test_heavy_groups_and_their_total_come_from_one_scan(comments):
+    with rows_read(comments.sparkSession) as read:
+        gk.heavy_groups(comments, "case_id").collect()
+    assert read() == comments.count()
+
+
+@pytest.mark.parametrize(
+    "estimate",
+    [
+        lambda table: sketches.screen_key_fanout(table, "case_id"),
+        lambda table: sketches.frequent_values(table, "case_id"),
+    ],
+)
+def test_sketches_are_merged_by_group_before_the_last_merge(comments, estimate):
+    assert re.search(r"Exchange .*Exchange hashpartitioning\(_group", physical_plan(estimate(comments)), re.S)
+
+
+def test_sketches_of_many_partitions_keep_their_error_bounds(spark):
+    table = spark.range(300_000, numPartitions=60).selectExpr("if(id % 50 = 0, NULL, id) AS k")
+    screened = sketches.screen_key_fanout(table, "k").first()
+    assert screened.approx_groups == pytest.approx(294_001, rel=sketches.SCREEN_MARGIN)
+    ((value, rows, _),) = sketches.frequent_values(table, "k").collect()
+    assert (value, rows) == (None, pytest.approx(6000, abs=150))
+
+
 @pytest.mark.parametrize("operator", [gk.top_duplicate_ids, gk.top_duplicate_keys])
 def test_the_most_repeated_keys_are_found_without_a_full_sort(comments, operator):
     plan = physical_plan(operator(comments, "case_id"))
@@ -94,6 +125,53 @@ def test_shuffled_rows_are_not_salted_by_their_position(spark, many_tasks):
     assert "_salt" in plan and "monotonically_increasing_id" not in plan
 
 
+def test_filters_and_pruning_pass_through_salted_joins(spark, sample, many_tasks):
+    rows = SupportDesk(spark, sample).account_case_comments().rows()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(rows.where("segment > 'm'").select("case_id", "comment_id"))
+    assert "_salt" in plan and "GreaterThan(segment,m)" in plan
+    assert not re.search("account_name|industry|subject|comment_body", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [marts.build_account_case_comments, marts.build_and_test_marts, repairs.allocate_order_totals],
+)
+def test_only_tables_are_sampled_and_each_key_once(spark, sample, no_broadcasts, monkeypatch, job):
+    sampled, take_sample = [], hot_keys._sample
+
+    def recording(table, keys, multipliers):
+        assert "Join" not in table._jdf.queryExecution().analyzed().toString()
+        sampled.append((*table.inputFiles(), *keys))
+        return take_sample(table, keys, multipliers)
+
+    monkeypatch.setattr(hot_keys, "_sample", recording)
+    job(spark, sample)
+    assert sampled and len(sampled) == len(set(sampled))
+
+
+@pytest.mark.parametrize("links", [30_000, 1], ids=["repeated parent", "padding"])
+def test_a_key_that_only_an_earlier_join_makes_hot_is_spread(spark, many_tasks, links):
+    parents = materialize(a_third_is(spark, "0", payload="'copy'"))
+    children = materialize(spark.range(links).selectExpr("id AS k", "-id AS j"))
+    chain = gk.JoinChain.of(parents).left_join(children, "k")
+    rows = chain.left_join(materialize(spark.range(-30_000, 1).toDF("j")), "j").rows()
+    assert rows.count() == 30_000 and busiest_share(rows) < 0.12
+
+
+def test_a_small_input_that_was_exploded_counts_as_large(spark):
+    assert is_small(spark.range(3))
+    assert not is_small(spark.range(3).selectExpr("explode(sequence(0, id))"))
+
+
+def test_running_totals_cross_ranges_and_no_range_is_large(spark, many_tasks):
+    numbers = spark.range(20_000).selectExpr("id", "format_string('%05d', id) AS key")
+    ranges = Ranges.of(numbers, F.col("key")).index(F.col("key"))
+    totals = totals_before(numbers, [], ranges, ["key"], before=F.col("id"))
+    assert_rows(totals.select("id", "before"), [(i, i * (i - 1) // 2) for i in range(20_000)])
+    assert numbers.groupBy(ranges).count().agg(F.max("count")).first()[0] < 400
+
+
 @pytest.fixture(scope="module")
 def sides(spark):
     """Keys that are hot on the left, on the right and on both, with and without a match."""
