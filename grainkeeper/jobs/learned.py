@@ -42,7 +42,7 @@ def learn_contact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_duplicate_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every contact to one person id, by match rules learned from the earlier decisions."""
+    """Map every contact to one person id, by a matcher learned from the earlier decisions."""
     desk = SupportDesk(spark, data_dir)
     decisions = desk["contact_reviews"].where(~_held_out("reviewed_at"))
     return resolve_people(_current_contacts(desk), decisions)

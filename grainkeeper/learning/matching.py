@@ -2,43 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.numbers import sigmoid
+from grainkeeper.learning.candidates import candidate_pairs
 from grainkeeper.learning.logistic import FeatureModel
 from grainkeeper.learning.people import (
     contact_profiles,
     shortened,
-    with_employer,
+    with_domain_reach,
     with_profiles,
     within_a_typo,
 )
-from grainkeeper.operators.clusters import clusters, shared_value_links
-from grainkeeper.plans.frames import materialize
-
-log = logging.getLogger(__name__)
-
-# The candidate match rules. Each names the profile parts in which two contacts must be equal; under
-# every rule, their names must also agree but for a typo or a short form.
-MATCH_RULES = (
-    "mailbox",
-    "mailbox+domain",
-    "mailbox+account",
-    "given+family",
-    "given+family+employer",
-    "given+family+account",
-    "given+employer",
-    "given+account",
-    "family+employer",
-    "family+account",
-)
+from grainkeeper.operators.clusters import clusters
+from grainkeeper.plans.frames import materialize, scratch
 
-# A rule is adopted if it is right about at least this share of the pairs that it adds.
-MIN_PRECISION = 0.75
+# A shared mail domain says less the more accounts use it. The model learns a weight for each of
+# these steps, and so where an employer's domain ends and a provider's begins.
+DOMAIN_REACH_STEPS = (2, 4, 8, 16, 64, 1024)
+
+# A wrong link also joins all that either contact is linked to, so a link takes more than even odds.
+MIN_LINK_SCORE = 0.7
 
 
 def _agreements() -> Column:
@@ -47,7 +32,7 @@ def _agreements() -> Column:
     same_name = shortened(a.given, b.given) & within_a_typo(a.family, b.family)
     tests = {
         "account": a.account == b.account,
-        "domain": a.domain == b.domain,
+        "mailbox_name": same_name & (a.mailbox == b.mailbox),
         "email": (a.mailbox == b.mailbox) & (a.domain == b.domain),
         "given": shortened(a.given, b.given),
         "given_typo": within_a_typo(a.given, b.given),
@@ -55,12 +40,19 @@ def _agreements() -> Column:
         "family_typo": within_a_typo(a.family, b.family),
         "name": same_name,
         "account_name": same_name & (a.account == b.account),
-        "domain_name": same_name & (a.domain == b.domain),
     }
+    for reach in DOMAIN_REACH_STEPS:
+        rare_domain = (a.domain == b.domain) & (a.domain_accounts <= reach)
+        tests[f"domain_name_{reach}"] = same_name & rare_domain
     outcomes = [F.concat(F.lit(f"{name}="), test.cast("string")) for name, test in tests.items()]
     return F.array_compact(F.array(*outcomes))
 
 
+def _profiles(contacts: DataFrame) -> DataFrame:
+    with scratch(contacts.sparkSession) as store:
+        return materialize(with_domain_reach(store(contact_profiles(contacts))))
+
+
 def score_pairs(contacts: DataFrame, pairs: DataFrame, label: Column) -> DataFrame:
     """Add to each pair of contacts a ``match_score`` from 0 to 1, learned from the labelled pairs.
 
@@ -68,77 +60,30 @@ def score_pairs(contacts: DataFrame, pairs: DataFrame, label: Column) -> DataFra
         pairs: Rows with ``contact_id_a`` and ``contact_id_b``, whose order does not matter.
         label: Whether a pair is one person. It is null for the pairs not to learn from.
     """
-    profiles = materialize(contact_profiles(contacts))
+    profiles = _profiles(contacts)
     evidence = with_profiles(pairs, profiles).select(*pairs.columns, _agreements().alias("_seen"))
     evidence = materialize(evidence)
     model = FeatureModel.fit(evidence, F.col("_seen"), label)
     return evidence.withColumn("match_score", sigmoid(model.log_odds(F.col("_seen")))).drop("_seen")
 
 
-def _match_key(rule: str, profile: str) -> Column:
-    """The text that two profiles share if they match under a rule; null if a part is unknown."""
-    parts = [f"'{rule}'", *(f"{profile}.{part}" for part in rule.split("+"))]
-    return F.expr(" || char(31) || ".join(parts))
-
-
-def _names_agree(given: Sequence[Column], family: Sequence[Column]) -> Column:
-    """False only where two names are known to be different people's."""
-    return F.coalesce(shortened(*given) & within_a_typo(*family), F.lit(True))
-
-
-def learn_match_rules(profiles: DataFrame, decisions: DataFrame) -> list[str]:
-    """The match rules that the decisions bear out, the most reliable first.
+def resolve_people(
+    contacts: DataFrame, decisions: DataFrame, min_score: float = MIN_LINK_SCORE
+) -> DataFrame:
+    """Each contact with its ``person_id``, the smallest id of that person, and the ``group_size``.
 
-    Rules are adopted one at a time, each judged only on the pairs that the earlier ones leave.
-    Reliable rules that then add nothing are kept too: in a large account, a narrow key still holds
-    one person where a broad key holds many. The pairs are first counted per set of rules that match
-    them, which is all that is fetched.
+    Contacts are one person if a chain of links connects them. A link is a pair of
+    ``candidate_pairs`` to which the model learned from the decisions gives ``min_score`` or more.
+    Different names are never candidates, so a shared mailbox or a placeholder connects nobody.
 
     Args:
         decisions: Rows with ``contact_id_a``, ``contact_id_b`` and ``same_person``.
     """
-    a, b = F.col("a"), F.col("b")
-    hits = [F.when(_match_key(rule, "a") == _match_key(rule, "b"), rule) for rule in MATCH_RULES]
-    patterns = (
-        with_profiles(decisions.where("same_person IS NOT NULL"), profiles)
-        .where(_names_agree([a.given, b.given], [a.family, b.family]))
-        .groupBy(F.array_compact(F.array(*hits)).alias("rules"))
-        .agg(F.count_if("same_person").alias("same"), F.count("*").alias("pairs"))
-        .collect()
-    )
-
-    def precision(rule: str) -> float:
-        matched = [pattern for pattern in patterns if rule in pattern.rules]
-        return (sum(p.same for p in matched) + 1) / (sum(p.pairs for p in matched) + 2)
-
-    reliable = [rule for rule in MATCH_RULES if precision(rule) >= MIN_PRECISION]
-    adopted = []
-    while precision(best := max(MATCH_RULES, key=precision)) >= MIN_PRECISION:
-        log.info("Adopted the match rule %s with precision %.3f", best, precision(best))
-        adopted.append(best)
-        patterns = [pattern for pattern in patterns if best not in pattern.rules]
-    return adopted + [rule for rule in reliable if rule not in adopted and precision(rule) >= 0.5]
-
-
-def resolve_people(contacts: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Each contact with its ``person_id``, the smallest id of that person, and the ``group_size``.
-
-    Contacts are one person if a chain of learned match rules connects them. A rule matches by
-    equality of a key, so matches are found by grouping and no pairs are ever compared. A key under
-    which different names gather, such as a shared mailbox or a placeholder, connects nobody.
-    """
-    profiles = materialize(with_employer(materialize(contact_profiles(contacts))))
-    keys = [_match_key(rule, "profile") for rule in learn_match_rules(profiles, decisions)]
-    keyed = profiles.alias("profile").select(
-        "contact_id",
-        "given",
-        "family",
-        F.expr("if(length(given) > 1, given, NULL) AS spelled_out"),
-        F.explode(F.array(*keys).cast("array<string>")).alias("key"),
-    )
-    # The first and the last name in sort order stand for all of a key's names. An initial would
-    # agree with several people, so the spelled-out given names must also agree among themselves.
-    given, family, spelled_out = ([F.min(part), F.max(part)] for part in keyed.columns[1:4])
-    one_name = _names_agree(given, family) & _names_agree(spelled_out, family)
-    links = shared_value_links(keyed, "contact_id", ["key"], trusted=one_name)
-    return clusters(profiles, "contact_id", links).toDF("contact_id", "person_id", "group_size")
+    profiles = _profiles(contacts)
+    reviewed = with_profiles(decisions.where("same_person IS NOT NULL"), profiles)
+    model = FeatureModel.fit(reviewed, _agreements(), F.col("same_person"))
+    with scratch(contacts.sparkSession) as store:
+        candidates = with_profiles(store(candidate_pairs(profiles, store)), profiles)
+        links = candidates.where(sigmoid(model.log_odds(_agreements())) >= min_score)
+        people = clusters(profiles, "contact_id", links.selectExpr("contact_id_a a", "contact_id_b b"))
+    return people.toDF("contact_id", "person_id", "group_size")

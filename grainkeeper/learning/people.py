@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from grainkeeper.functions.text import unaccented, words
 from grainkeeper.plans.skew import lookup
 
-# A dropped letter is one edit and two swapped letters are two.
-MAX_TYPO_EDITS = 2
-# A mail domain that is used at more accounts than this is a provider's or a placeholder.
-MAX_ACCOUNTS_PER_EMPLOYER = 20
+# In a shorter name, any change of a letter is as likely to make another name as a typo.
+MIN_LETTERS_FOR_TYPO = 5
 
 
 def contact_profiles(contacts: DataFrame) -> DataFrame:
@@ -44,15 +42,10 @@ def contact_profiles(contacts: DataFrame) -> DataFrame:
     )
 
 
-def with_employer(profiles: DataFrame) -> DataFrame:
-    """Add the mail domain as ``employer``, unless it is public and so says nothing of namesakes."""
-    public = (
-        profiles.groupBy("domain")
-        .agg(F.count_distinct("account").alias("_accounts"))
-        .where(F.col("_accounts") > MAX_ACCOUNTS_PER_EMPLOYER)
-    )
-    employer = F.expr("if(_accounts IS NULL, domain, NULL) AS employer")
-    return lookup(profiles, public, ["domain"]).select(*profiles.columns, employer)
+def with_domain_reach(profiles: DataFrame) -> DataFrame:
+    """Add ``domain_accounts``, the number of accounts at which a contact's mail domain is used."""
+    reach = profiles.groupBy("domain").agg(F.count_distinct("account").alias("domain_accounts"))
+    return lookup(profiles, reach, ["domain"]).select(*profiles.columns, "domain_accounts")
 
 
 def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -67,8 +60,25 @@ def with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def within_a_typo(one: Column, other: Column) -> Column:
-    """Whether two names are equal but for a slip of the finger; null if either is unknown."""
-    return F.levenshtein(one, other) <= MAX_TYPO_EDITS
+    """Whether two names are equal but for a slip of the finger; null if either is unknown.
+
+    A slip drops, adds or changes one letter, or swaps two.
+    """
+    edits = F.levenshtein(one, other)
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    long_enough = F.greatest(F.length(one), F.length(other)) >= MIN_LETTERS_FOR_TYPO
+    return (one == other) | (long_enough & ((edits == 1) | ((edits == 2) & same_letters)))
+
+
+def typo_keys(name: Column) -> Column:
+    """Hashes of a name and of it without each letter. Names within a typo share one of them."""
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(name, place), F.substr(name, place + 2)))
+
+    length = F.length(name)
+    first = F.when(length >= MIN_LETTERS_FOR_TYPO, 0).otherwise(length)
+    return F.array_distinct(F.transform(F.sequence(first, length), without))
 
 
 def shortened(one: Column, other: Column) -> Column:

@@ -11,36 +11,30 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.operators.counts import Table, as_frame
-from grainkeeper.plans.frames import empty_frame, materialize, scratch
+from grainkeeper.plans.frames import materialize, scratch
+from grainkeeper.plans.sizes import has_fixed_order
 from grainkeeper.plans.skew import lookup
 
 # The most links that a task holds in memory at once.
 LINKS_PER_CHUNK = 2_000_000
 
 
-def shared_value_links(
-    table: Table, id_column: str, value_columns: Sequence[str], trusted: Column | None = None
-) -> DataFrame:
+def shared_value_links(table: Table, id_column: str, value_columns: Sequence[str]) -> DataFrame:
     """Links ``a``-``b`` that connect all ids with the same value. Null connects nothing.
 
     Each id is linked to the smallest id with its value, so the links grow with the ids, not with
     their pairs.
-
-    Args:
-        trusted: An aggregate over a value's rows that must be true for the value to connect them.
     """
     values, holder = all_quoted(value_columns), as_column(id_column)
     holders = as_frame(table).where(~any_null([id_column, *value_columns]))
-    shared = F.min(holder) != F.max(holder)
-    connects = shared if trusted is None else shared & trusted
-    hubs = holders.groupBy(*values).agg(F.min(holder).alias("a"), connects.alias("_connects"))
+    hubs = holders.groupBy(*values).agg(F.min(holder).alias("a"), F.max(holder).alias("_last"))
     spokes = holders.select(*values, holder.alias("b"))
-    return lookup(spokes, hubs.where("_connects"), value_columns, "inner").select("a", "b")
+    return lookup(spokes, hubs.where("a != _last"), value_columns, "inner").select("a", "b")
 
 
 def clusters(ids: Table, id_column: str, links: DataFrame) -> DataFrame:
@@ -67,32 +61,30 @@ def connected_components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUN
     merges: list[DataFrame] = []
     with scratch(links.sparkSession) as store:
         while True:
-            between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            remaining = store(between.distinct())
-            if not (count := remaining.count()):
-                break
+            remaining = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            remaining = remaining if has_fixed_order(links) else store(remaining.distinct())
             # The fuller a chunk is, the more of its nodes it merges.
-            chunks = remaining.coalesce(math.ceil(count / links_per_chunk))
-            merges.append(store(_leaders(chunks, len(merges), links_per_chunk)))
-            if count <= links_per_chunk:
+            chunks = max(math.ceil(remaining.count() / links_per_chunk), 1)
+            proposals = _local_leaders(remaining.coalesce(chunks), len(merges), links_per_chunk)
+            if chunks == 1:
                 break
+            best = proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+            merges.append(store(best))
             links = remaining
             for end in ("a", "b"):
                 renamed = merges[-1].toDF(end, f"new_{end}")
                 links = lookup(links, renamed, [end], "inner", rows_like=remaining)
             links = links.selectExpr("new_a AS a", "new_b AS b")
 
-        if not merges:
-            return empty_frame(links.sparkSession, remaining.toDF("node", "leader").schema)
-        members = merges.pop()
+        members = proposals.drop("rank")
         for merge in reversed(merges):
             followed = lookup(merge, members.toDF("leader", "final"), ["leader"])
             members = followed.selectExpr("node", "coalesce(final, leader) AS leader")
         return materialize(members)
 
 
-def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
-    """Each node with the best-ranked node that any one chunk of links connects it to."""
+def _local_leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
+    """For each chunk of links, its nodes with the best-ranked node that it connects them to."""
 
     # Nested and self-contained, so that it is shipped by value and workers need no install.
     def merge_locally(batches):
@@ -130,9 +122,5 @@ def _leaders(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
 
     id_type = links.schema["a"].dataType.simpleString()
     ranks = [F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b")]
-    return (
-        links.select("a", "b", *ranks)
-        .mapInArrow(merge_locally, f"node {id_type}, leader {id_type}, rank bigint")
-        .groupBy("node")
-        .agg(F.min_by("leader", "rank").alias("leader"))
-    )
+    schema = f"node {id_type}, leader {id_type}, rank bigint"
+    return links.select("a", "b", *ranks).mapInArrow(merge_locally, schema)

@@ -149,6 +149,44 @@ def test_namesakes_at_a_public_mail_provider_stay_apart(spark):
     assert_rows(merged, [(f"{copy}{i}", f"a{i}", 2) for i in range(5) for copy in "ab"])
 
 
+def test_crowded_blocks_neither_merge_strangers_nor_split_a_person(spark, sample):
+    def at(account, *names):
+        return [(account, name, None) for name in names]
+
+    def firm(accounts):
+        staff = [(f"F{accounts}-{i}", None, f"desk{i}@firm{accounts}.test") for i in range(accounts)]
+        return staff, [(staff[i][0], "Odile Brandvold", f"o{accounts}{i}@firm{accounts}.test") for i in (0, 1)]
+
+    strangers = at("X1", "Wei Li", "Wei Lindqvist", "Wei Lopez", "Wei Wu", "Wen Li", "W. Li")
+    pair, colleagues = at("X2", "Quentin Harrowgate", "Quentin Harowgate"), at("X2", "Quentin Abbot")
+    (staff_20, movers_20), (staff_21, movers_21) = firm(20), firm(21)
+    added = [*strangers, *pair, *colleagues, *staff_20, *movers_20, *staff_21, *movers_21]
+    desk = SupportDesk(spark, sample)
+    contacts = desk.current("crm_contacts", "account_id", "contact_name", "email")
+    contacts = contacts.union(frame(spark, contacts.schema, [(repr(row), *row) for row in added]))
+    people = resolve_people(contacts, desk["contact_reviews"]).toPandas().set_index("contact_id")
+
+    def sizes(rows):
+        return [people.group_size[repr(row)] for row in rows]
+
+    assert set(sizes(strangers + colleagues)) == {1} and sizes(pair) == [2, 2]
+    assert sizes(movers_20) == sizes(movers_21)
+
+
+def test_the_jobs_find_the_replayed_days_and_the_reply_loop(spark, large_sample):
+    days = learned.learn_fanout_alert_limits(spark, large_sample)
+    alerts = days.where("table_name = 'crm_case_comments' AND fanout_alert").select("sync_date")
+    replayed = """
+        SELECT synced_at::DATE AS day FROM crm_case_comments GROUP BY day
+        HAVING count(*) > 1.3 * count(DISTINCT comment_id)"""
+    assert_rows(alerts, duck(large_sample).sql(replayed).fetchall())
+    assert alerts.count() == 9
+
+    loop = "SELECT count(*) AS n FROM crm_case_comments GROUP BY case_id ORDER BY n DESC"
+    first = learned.explain_fanout_slices(spark, large_sample).where("rule_number = 1").first()
+    assert first.key_count == 1 and first.surplus_rows >= duck(large_sample).sql(loop).fetchone()[0] - 1
+
+
 def test_limits_follow_weekday_and_trend_and_catch_planted_days(spark):
     rng, rows = random.Random(5), []
     replayed, missing = {date(2025, 3, 4), date(2025, 11, 16)}, date(2025, 10, 15)
