@@ -11,6 +11,8 @@ from grainkeeper.functions.columns import as_column
 # YYYY-MM-DD and nothing else. Year 0000 is a placeholder, not a calendar year.
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+MICROS_PER_HOUR = 3_600_000_000
+
 
 def strict_date(text: str | Column) -> Column:
     """The date if the text is exactly a valid ``YYYY-MM-DD``, otherwise null.
@@ -21,10 +23,22 @@ def strict_date(text: str | Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def epoch_micros(field: StructField) -> Column:
+    """A time column as microseconds since 1970, unmoved by the session's daylight saving."""
+    time = as_column(field.name)
+    if isinstance(field.dataType, TimestampType):
+        return F.unix_micros(time)
+    return (_seconds_on_the_clock(time) * 1_000_000).cast("long")
+
+
 def epoch_seconds(field: StructField) -> Column:
     """A time column as whole seconds since 1970, unmoved by the session's daylight saving."""
     time = as_column(field.name)
     if isinstance(field.dataType, TimestampType):
         return F.unix_seconds(time)
+    return F.floor(_seconds_on_the_clock(time)).cast("long")
+
+
+def _seconds_on_the_clock(time: Column) -> Column:
     elapsed = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.floor(elapsed.cast("decimal(18,6)")).cast("long")
+    return elapsed.cast("decimal(18,6)")

@@ -83,7 +83,7 @@ def reissued_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many repeated comment ids a deduplication with a limited memory would miss."""
+    """Show how many repeated comment ids get through if ids are forgotten after a quiet spell."""
     comments = SupportDesk(spark, data_dir).comments
     return history.repeat_delays(comments, ["comment_id"], SYNCED_AT, MEMORY_HORIZON_HOURS)
 

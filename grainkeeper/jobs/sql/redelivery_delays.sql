@@ -1,8 +1,7 @@
 WITH repeats AS (
-    SELECT synced_at - min(synced_at) OVER (PARTITION BY comment_id) AS delay
+    SELECT synced_at - lag(synced_at) OVER (PARTITION BY comment_id ORDER BY synced_at) AS delay
     FROM crm_case_comments
     WHERE comment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY synced_at) > 1
 )
 SELECT horizon_hours,
     (SELECT count(*) FROM repeats WHERE delay <= to_hours(horizon_hours)) AS repeats_caught,

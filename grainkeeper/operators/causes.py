@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, as_column, content_digest
+from grainkeeper.functions.columns import all_quoted, any_null, as_column, content_digest
 from grainkeeper.functions.numbers import ratio, total, totals
 from grainkeeper.operators.counts import Table, as_frame, key_counts, weighted_keys
 from grainkeeper.plans.chain import ROWS, JoinChain, Scenario
@@ -87,7 +87,7 @@ def reconcile_rollup(
             row that has a ``child_id``.
         parents: The table that says which parents there are.
     """
-    named = as_frame(child).where(as_column(child_id).isNotNull())
+    named = as_frame(child).where(~any_null([*keys, child_id]))
     deliveries = key_counts(named, [*keys, child_id])
     sides = [
         weighted_keys(parents, keys).withColumnRenamed(ROWS, "_known"),

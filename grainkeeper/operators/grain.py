@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, key_hash
-from grainkeeper.operators.counts import Table, as_frame
+from grainkeeper.functions.numbers import total
+from grainkeeper.operators.counts import Table, as_frame, key_counts
 from grainkeeper.operators.diagnostics import DEFAULT_TOLERANCE
-from grainkeeper.plans.frames import local_frame
-from grainkeeper.plans.sizes import spread
+from grainkeeper.plans.chain import ROWS
+from grainkeeper.plans.frames import Store, local_frame, measure, scratch
+from grainkeeper.plans.sizes import has_fixed_order
+from grainkeeper.plans.skew import lookup
+from grainkeeper.session import run_concurrently
 
 ColumnSet = frozenset[str]
 
-MAX_CANDIDATE_COLUMNS = 10
-
-# The screen samples about this many keys per set of columns, and at most one key in 32.
-SCREENED_KEYS = 100_000
-MIN_SCREEN_STEP = 32
-# The chance that it rules out a true key is under exp(-SCREEN_CONFIDENCE), about 1e-13.
-SCREEN_CONFIDENCE = 30
+# Before all of a set's keys are counted, one in this many is.
+KEY_SLICES = 32
 
 
 def minimal_keys(
@@ -31,101 +30,94 @@ def minimal_keys(
 ) -> DataFrame:
     """Every set of the columns on which the table shows no fanout and no subset would do.
 
-    Counting a set exactly takes a shuffle of the whole table. So one scan first screens all sets on
-    a sample of their keys, which rules out those far from unique and shows where the border between
-    keys and non-keys lies. Only the sets on that border are counted: a key settles its supersets,
-    and a non-key its subsets.
+    Sets are tried from the smallest up, and only if none of their subsets is a key. Three exact
+    arguments spare most of them a shuffle of the whole table:
+
+    - A set has no more groups than the product of its columns' numbers of values.
+    - If a slice of its keys has more surplus rows than the whole table may have, it is no key.
+    - A row that is unique on a set is unique on its supersets. So once a set is counted, those are
+      counted only on the rows of its repeated groups.
     """
-    if not 0 < len(columns) <= MAX_CANDIDATE_COLUMNS:
-        raise ValueError(f"Give between 1 and {MAX_CANDIDATE_COLUMNS} candidate columns")
+    if not columns:
+        raise ValueError("Give at least one candidate column")
     frame = as_frame(table).select(*all_quoted(columns))
-    rows = frame.count()
-    frame = spread(frame)
-    every_set = [
-        frozenset(subset)
-        for size in range(1, len(frame.columns) + 1)
-        for subset in itertools.combinations(frame.columns, size)
-    ]
-    hopeless, promising = _screen(frame, every_set, rows, tolerance)
-    undecided = [s for s in every_set if not any(s <= ruled_out for ruled_out in hopeless)]
-
-    keys: dict[ColumnSet, int] = {}
-    while undecided:
-        likely = [s for s in undecided if s in promising]
-        unlikely = [s for s in undecided if s not in promising]
-        border = [s for s in likely if not any(other < s for other in likely)]
-        border += [s for s in unlikely if not any(other > s for other in unlikely)]
-        for candidate, groups in _count_groups(frame, border).items():
-            if rows / max(groups, 1) <= tolerance:
-                keys[candidate] = groups
-                undecided = [other for other in undecided if not other >= candidate]
-            else:
-                undecided = [other for other in undecided if not other <= candidate]
+    spark, keys = frame.sparkSession, {}
+    with scratch(spark) as store:
+        search = _Search(frame if has_fixed_order(frame) else store(frame), tolerance, store)
+        level = [frozenset([column]) for column in frame.columns]
+        while level:
+            found = dict(zip(level, run_concurrently(spark, search.groups_if_key, level)))
+            keys |= {key: groups for key, groups in found.items() if groups is not None}
+            level = _next_level(found.keys() - keys.keys(), frame.columns)
 
     report = [
         {
             "key_columns": "/".join(column for column in frame.columns if column in key),
             "column_count": len(key),
-            "distinct_groups": keys[key],
-            "fanout_ratio": rows / max(keys[key], 1),
+            "distinct_groups": groups,
+            "fanout_ratio": search.rows / max(groups, 1),
         }
-        for key in every_set
-        if key in keys and not any(other < key for other in keys)
+        for key, groups in keys.items()
     ]
     schema = "key_columns string, column_count int, distinct_groups bigint, fanout_ratio double"
-    return local_frame(frame.sparkSession, report, schema)
-
-
-def _screen(
-    frame: DataFrame, candidates: Sequence[ColumnSet], rows: int, tolerance: float
-) -> tuple[set[ColumnSet], set[ColumnSet]]:
-    """The sets that cannot be keys, and the sets that look like keys.
-
-    A set is hopeless if its sample has too few keys, or too many repeated ones. Keys are sampled
-    whole by their hash, so both numbers are binomial, and Bernstein's inequality bounds how far
-    they can stray.
-    """
-    step = 2 ** math.ceil(math.log2(max(rows / SCREENED_KEYS, MIN_SCREEN_STEP)))
-    terms = {column: f"_hash_{i}" for i, column in enumerate(frame.columns)}
-    hashes = [key_hash([F.lit(term), column]).alias(term) for column, term in terms.items()]
-    combined = ", ".join(" ^ ".join(terms[c] for c in sorted(s)) for s in candidates)
-    samples = (
-        frame.select(*hashes)
-        .selectExpr(f"posexplode(array({combined})) AS (candidate, key)")
-        .where(f"xxhash64(key) & {step - 1} = 0")
-        .groupBy("candidate", "key")
-        .count()
-        .groupBy("candidate")
-        .agg(F.count("*"), F.count_if(F.col("count") > 1))
-        .collect()
-    )
-    seen = {position: (keys, repeated) for position, keys, repeated in samples}
-
-    def leeway(mean: float) -> float:
-        return math.sqrt(2 * mean * SCREEN_CONFIDENCE) + SCREEN_CONFIDENCE
-
-    fewest_keys = rows / tolerance / step
-    most_repeated = max(rows / step - fewest_keys, 0)
-
-    hopeless, promising = set(), set()
-    for position, candidate in enumerate(candidates):
-        keys, repeated = seen.get(position, (0, 0))
-        too_few = keys < fewest_keys - leeway(fewest_keys)
-        if too_few or repeated > most_repeated + leeway(most_repeated):
-            hopeless.add(candidate)
-        elif repeated <= most_repeated:
-            promising.add(candidate)
-    return hopeless, promising
-
-
-def _count_groups(frame: DataFrame, candidates: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """The exact number of groups of each set of columns, all from one scan."""
-    columns = [column for column in frame.columns if any(column in s for s in candidates)]
-
-    def grouping_id(candidate: ColumnSet) -> int:
-        return sum(1 << i for i, column in enumerate(reversed(columns)) if column not in candidate)
-
-    sets = [all_quoted(sorted(candidate)) for candidate in candidates]
-    groups = frame.groupingSets(sets, *all_quoted(columns)).agg(F.grouping_id().alias("_set"))
-    counted = dict(groups.groupBy("_set").count().collect())
-    return {candidate: counted.get(grouping_id(candidate), 0) for candidate in candidates}
+    return local_frame(spark, report, schema)
+
+
+def _next_level(failed: Collection[ColumnSet], columns: Sequence[str]) -> list[ColumnSet]:
+    """The sets of one more column, all of whose subsets of the present size failed."""
+    larger = {subset | {column} for subset in failed for column in columns if column not in subset}
+    return sorted((s for s in larger if all(s - {column} in failed for column in s)), key=sorted)
+
+
+class _Remainder(NamedTuple):
+    """The rows that a set of columns does not tell apart."""
+
+    size: int
+    rows: DataFrame
+
+
+class _Search:
+    """Decides on sets of columns, and remembers what makes their supersets cheaper."""
+
+    def __init__(self, frame: DataFrame, tolerance: float, store: Store) -> None:
+        self.rows = frame.count()
+        self._frame, self._tolerance, self._store = frame, tolerance, store
+        self._values: dict[str, int] = {}
+        self._remainders: dict[ColumnSet, _Remainder] = {}
+
+    def groups_if_key(self, candidate: ColumnSet) -> int | None:
+        """A key's exact number of groups; None for any other set. Single columns come first."""
+        groups = self._most_groups(candidate)
+        return groups if self._is_enough(groups) else None
+
+    def _is_enough(self, groups: int) -> bool:
+        return self.rows / max(groups, 1) <= self._tolerance
+
+    def _most_groups(self, candidate: ColumnSet) -> int:
+        """An upper bound on a set's groups, which is their exact number if it is enough."""
+        columns = sorted(candidate)
+        if len(columns) == 1:
+            return self._values.setdefault(columns[0], self._groups_given(self._frame, columns))
+        if not self._is_enough(most := math.prod(self._values[column] for column in columns)):
+            return most
+        if known := [rest for subset, rest in self._remainders.copy().items() if subset < candidate]:
+            return self._groups_given(min(known, key=lambda rest: rest.size).rows, columns)
+        one_slice = self._frame.where(F.pmod(key_hash(columns), F.lit(KEY_SLICES)) == 0)
+        if not self._is_enough(most := self._groups_given(one_slice, columns)):
+            return most
+        return self._count_and_keep_remainder(candidate)
+
+    def _groups_given(self, rows: DataFrame, columns: Sequence[str]) -> int:
+        """The table's number of groups, if all its surplus rows are among the given ones."""
+        return self.rows - measure(key_counts(rows, columns), surplus=total(F.col(ROWS) - 1)).surplus
+
+    def _count_and_keep_remainder(self, candidate: ColumnSet) -> int:
+        columns = sorted(candidate)
+        key = F.struct(*all_quoted(columns)).alias("_key")
+        repeated = self._store(key_counts(self._frame, columns).where(F.col(ROWS) > 1))
+        size, keys = measure(repeated, size=total(ROWS), keys=F.count("*"))
+        groups = self.rows - size + keys
+        if not self._is_enough(groups):
+            rest = lookup(self._frame.select("*", key), repeated.select(key), ["_key"], "left_semi")
+            self._remainders[candidate] = _Remainder(size, self._store(rest.drop("_key")))
+        return groups

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
+from grainkeeper.functions.dates import MICROS_PER_HOUR, epoch_micros
 from grainkeeper.functions.numbers import array_median, ratio, total
 from grainkeeper.operators.counts import (
     Keys,
@@ -22,8 +23,8 @@ from grainkeeper.operators.counts import (
     key_list,
 )
 from grainkeeper.operators.diagnostics import DEFAULT_TOLERANCE, size_columns, verdict_columns
+from grainkeeper.plans.chain import ROWS
 from grainkeeper.plans.frames import aggregate_to_rows, union_all
-from grainkeeper.plans.skew import lookup
 
 BASELINE_DAYS = 28
 SPIKE_FACTOR = 1.05
@@ -124,29 +125,34 @@ def fanout_as_of(
 def repeat_delays(
     table: Table, keys: Sequence[str], time_column: str, horizon_hours: Sequence[int]
 ) -> DataFrame:
-    """One row per horizon, with how many repeats came within that time of their key's first row.
+    """One row per horizon, with the repeats that a deduplication of that memory catches and misses.
 
-    It shows what a deduplication that forgets keys after that time would let through. Rows with a
-    null in the key are left out.
+    It forgets a key once more than the horizon has passed without a sighting. So a repeat is caught
+    if the sighting before it, whether caught or not, is no older than that. Rows with a null in the
+    key or the time are left out.
+
+    Sightings are reduced to clock hours first. No gap within one exceeds an hour, so only the gaps
+    between them need a window, which the calendar bounds even for a hot key.
     """
-    keyed = as_frame(table).where(~any_null(keys))
-    sightings = keyed.select(*all_quoted(keys), as_column(time_column).alias("_time"))
-    firsts = (
-        sightings.groupBy(*all_quoted(keys))
-        .agg(F.min("_time").alias("_first"), F.count("*").alias("_count"))
-        .where("_count > 1")
+    frame = as_frame(table).where(~any_null([*keys, time_column]))
+    time = epoch_micros(frame.schema[time_column]).alias("_time")
+    hour = F.col("_time") - F.pmod("_time", F.lit(MICROS_PER_HOUR))
+    hours = key_counts(frame, [*keys, time]).groupBy(*all_quoted(keys), hour)
+    earlier = F.lag(F.max("_time")).over(Window.partitionBy(*all_quoted(keys)).orderBy(F.min("_time")))
+    gaps = hours.agg(
+        F.sum(F.col(ROWS) - 1).alias("_at_once"),
+        (F.count("*") - 1).alias("_in_hour"),
+        (F.min("_time") - earlier).alias("_gap"),
     )
-    repeated = lookup(sightings, firsts, keys, "inner")
-    delays = repeated.selectExpr("_time - _first AS delay", "1 AS n")
-    # Each key's first row is among those of no delay, but it is not a repeat.
-    repeats = delays.union(firsts.selectExpr("_first - _first", "-1"))
 
-    def outcome(hours: int) -> Column:
-        within = F.col("delay") <= F.lit(datetime.timedelta(hours=hours))
+    def outcome(horizon: int) -> Column:
+        repeats = total("_at_once") + total("_in_hour") + F.count("_gap")
+        caught = total("_at_once") + F.count_if(F.col("_gap") <= horizon * MICROS_PER_HOUR)
+        caught += total("_in_hour") if horizon else 0
         return F.struct(
-            F.lit(hours).alias("horizon_hours"),
-            total(F.when(within, F.col("n"))).alias("repeats_caught"),
-            total(F.when(~within, F.col("n"))).alias("repeats_missed"),
+            F.lit(horizon).alias("horizon_hours"),
+            caught.alias("repeats_caught"),
+            (repeats - caught).alias("repeats_missed"),
         )
 
-    return aggregate_to_rows(repeats, map(outcome, horizon_hours))
+    return aggregate_to_rows(gaps, map(outcome, horizon_hours))

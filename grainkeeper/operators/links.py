@@ -192,6 +192,7 @@ def sibling_explosion(
     """The parents with several rows in every child table, where a combined join multiplies them.
 
     Each table's count is reported under the name it is given, and ``joined_rows`` is their product.
+    Null matches nothing.
     """
     name, table = parent
     sides = {side: (rows, keys) for side, rows in {name: table, **children}.items()}
@@ -199,7 +200,9 @@ def sibling_explosion(
     for child in children:
         product = product * as_column(child)
     explodes = (as_column(name) > 0) & all_of(as_column(child) > 1 for child in children)
-    return key_counts_abreast(sides).where(explodes).withColumn("joined_rows", product)
+    counts = key_counts_abreast(sides)
+    joins = ~any_null(column for column in counts.columns if column not in sides)
+    return counts.where(joins & explodes).withColumn("joined_rows", product)
 
 
 def per_key_growth(table: Table, base: Table, keys: Keys) -> DataFrame:

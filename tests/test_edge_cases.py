@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from grainkeeper.functions.dates import strict_date
 from grainkeeper.functions.numbers import array_median, percent, ratio
 from grainkeeper.functions.text import unaccented
 from grainkeeper.operators import dedup
+from grainkeeper.operators.causes import reconcile_rollup
 from grainkeeper.operators.grain import minimal_keys
+from grainkeeper.operators.history import repeat_delays
+from grainkeeper.operators.links import sibling_explosion
 from grainkeeper.operators.rollups import nest_children, nest_children_in_pages
 from tests.support import assert_rows, frame
 
@@ -161,13 +166,65 @@ def test_a_join_beyond_a_bigint_can_be_forecast(spark):
     assert forecast.first().inner_rows == Decimal(10**20)
 
 
-def test_minimal_keys_sees_a_single_group_of_copies_that_the_screen_misses(spark):
+def test_minimal_keys_sees_a_single_group_of_copies_that_a_slice_of_keys_misses(spark):
     table = spark.range(100_000).selectExpr("greatest(id, 150) AS a", "id % 2 AS b", "id % 3 AS c")
     assert_rows(
         minimal_keys(table, ["a", "b", "c"], tolerance=1.001485).select("key_columns"), [("a/c",)]
     )
 
 
+@pytest.mark.parametrize("tolerance", [1.0, 1.001, 1.3])
+def test_minimal_keys_equal_brute_force_on_both_sides_of_the_border(spark, tolerance):
+    rng, names = random.Random(2), list("abcde")
+    rows = [
+        (max(i, 3), max(i, 4), i % 500 or None, rng.randrange(900), rng.randrange(9))
+        for i in range(3003)
+    ]
+    groups = {
+        subset: len({tuple(row[i] for i in subset) for row in rows})
+        for size in range(1, 6)
+        for subset in combinations(range(5), size)
+    }
+    passing = [subset for subset, count in groups.items() if len(rows) / count <= tolerance]
+    minimal = [s for s in passing if not any(set(other) < set(s) for other in passing)]
+    table = frame(spark, ", ".join(f"{name} int" for name in names), rows)
+    assert_rows(
+        minimal_keys(table, names, tolerance).select("key_columns", "distinct_groups"),
+        [("/".join(names[i] for i in subset), groups[subset]) for subset in minimal],
+    )
+
+
+def test_minimal_keys_takes_any_number_of_columns(spark):
+    bits = spark.range(2**12).selectExpr(*(f"getbit(id, {i}) AS b{i}" for i in range(12)))
+    assert minimal_keys(bits, bits.columns).collect() == [("/".join(bits.columns), 12, 2**12, 1.0)]
+
+
+def test_null_keys_match_nothing_among_siblings_or_in_a_reconciliation(spark):
+    parents = keys(spark, None, 1)
+    children = frame(spark, "k int, id int", [(None, 7), (None, 7), (1, 8), (1, 8)])
+    exploded = sibling_explosion(("p", parents), {"a": children, "b": children}, "k")
+    assert exploded.collect() == [(1, 1, 2, 2, 4)]
+    assert reconcile_rollup(parents, parents, children, ["k"], "id").collect() == [(1, 2, 1, 1)]
+
+
+def test_repeat_delays_equal_a_deduplicator_that_forgets_quiet_keys(spark):
+    rng, start, horizons = random.Random(4), datetime(1969, 12, 30), [0, 1, 2, 24]
+    minutes = [(rng.randrange(40), rng.choice([20, 60, 61]) * rng.randrange(200)) for _ in range(600)]
+    minutes += [(99, 0), (99, 30 * 1440), (99, 30 * 1440)]
+    rows = [(key, start + timedelta(minutes=minute)) for key, minute in minutes]
+
+    def simulated(hours):
+        last_seen, outcomes = {}, []
+        for key, time in sorted(rows, key=lambda row: row[1]):
+            if key in last_seen:
+                outcomes.append(time - last_seen[key] <= timedelta(hours=hours))
+            last_seen[key] = time
+        return hours, outcomes.count(True), outcomes.count(False)
+
+    table = frame(spark, "k int, t timestamp_ntz", [*rows, (None, start), (None, start), (1, None)])
+    assert_rows(repeat_delays(table, ["k"], "t", horizons), map(simulated, horizons))
+
+
 def evaluate(spark, column):
     return spark.range(1).select(column).first()[0]
 
