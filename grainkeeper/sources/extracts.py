@@ -8,7 +8,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from grainkeeper.sources.files import change_stamp
+from grainkeeper.sources.files import change_stamp, is_folder
+from grainkeeper.sources.footers import SchemaMismatch, guarded_stream, mismatch, mismatch_in_folder
 from grainkeeper.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this much input.
@@ -17,23 +18,6 @@ MAX_BYTES_PER_BATCH = 64 * 1024**3
 MAX_FILE_AGE = "36500d"
 
 
-class SchemaMismatch(ValueError):
-    """An extract lacks a declared column or stores it with another type."""
-
-
-def require_schema(name: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaMismatch``, naming every declared column that is missing or mistyped."""
-    types = {field.name: field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} should be {field.dataType.simpleString()} "
-        f"but is {types.get(field.name, 'missing')}"
-        for field in declared
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name} does not match its declared schema: {'; '.join(problems)}")
-
-
 @lru_cache(maxsize=256)
 def _schema_as_of(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
     return spark.read.parquet(path).schema
@@ -49,7 +33,7 @@ class Extracts:
     """The extracts in one folder, each a Parquet file or folder called ``<name>.parquet``.
 
     Spark reads a missing column as nulls, which an audit would report as one giant key. So every
-    extract is checked against its declared schema before it is read.
+    file is checked against its declared schema before it is read, and ``SchemaMismatch`` is raised.
     """
 
     def __init__(
@@ -63,8 +47,11 @@ class Extracts:
     def __getitem__(self, name: str) -> DataFrame:
         """An extract as a table."""
         if name not in self._tables:
-            reader = self.spark.read.schema(self._checked_schema(name))
-            self._tables[name] = reader.parquet(self._path(name))
+            path, declared = self._path(name), self._checked_schema(name)
+            if is_folder(self.spark, path):
+                if problem := mismatch_in_folder(self.spark, path, declared):
+                    raise SchemaMismatch(problem)
+            self._tables[name] = self.spark.read.schema(declared).parquet(path)
         return self._tables[name]
 
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
@@ -73,12 +60,15 @@ class Extracts:
         # A pattern matches a lone file as well as a folder; a plain path must be a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": MAX_FILE_AGE}
-        return reader.options(**limits).parquet(pattern)
+        stream = reader.options(**limits).parquet(pattern)
+        return guarded_stream(stream) if is_folder(self.spark, self._path(name)) else stream
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _checked_schema(self, name: str) -> StructType:
+        """The declared schema, provided that the one that Spark infers agrees with it."""
         declared = self.schemas[name]
-        require_schema(name, _stored_schema(self.spark, self._path(name)), declared)
+        if problem := mismatch(name, _stored_schema(self.spark, self._path(name)), declared):
+            raise SchemaMismatch(problem)
         return declared

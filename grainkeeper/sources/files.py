@@ -29,6 +29,12 @@ def change_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
     return stamp if any(stamp) else None
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, and not a single file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted; none if the folder is not there."""
     file_system, hadoop_path = _resolve(spark, folder)

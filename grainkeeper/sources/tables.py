@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,10 +76,12 @@ class StoredTable:
         self.schema = schema
         self.keys = list(keys)
         self._commit_lock = threading.Lock()
+        self._written: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        return [Commit.parse(marker) for marker in list_names(self.spark, f"{self.path}/_commits")]
+        """The finished writes, oldest first. The table's one writer need not look them up again."""
+        markers = f"{self.path}/_commits"
+        return self._written or [Commit.parse(marker) for marker in list_names(self.spark, markers)]
 
     def batches(self) -> set[int]:
         """The numbers of the batches that are stored."""
@@ -96,10 +98,10 @@ class StoredTable:
         upserts = [commit for commit in commits if commit.kind == UPSERT]
         return self._merged(rows, upserts) if upserts else rows
 
-    def read_matching(self, frame: DataFrame) -> DataFrame:
+    def read_matching(self, frame: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of a keyed table whose key occurs in ``frame``."""
         self._require_keys()
-        return self._by_key(self.read(), frame, "left_semi")
+        return self._by_key(self.read(before), frame, "left_semi")
 
     def stage(self, frame: DataFrame) -> Staged:
         """Write rows where the table's readers don't see them."""
@@ -109,9 +111,10 @@ class StoredTable:
     def commit(self, staged: Staged, kind: str = FULL, batch: int | None = None) -> None:
         """Make staged rows part of the table, in one step."""
         with self._commit_lock:
-            version = max((commit.version for commit in self.commits()), default=0) + 1
-            commit = Commit(version, batch, kind, staged.folder)
+            earlier, self._written = self.commits(), []
+            commit = Commit(earlier[-1].version + 1 if earlier else 1, batch, kind, staged.folder)
             create_marker(self.spark, f"{self.path}/_commits/{commit.marker}")
+            self._written = [*earlier, commit]
         self.schema = staged.rows.schema
 
     def replace(self, frame: DataFrame, batch: int | None = None) -> None:
@@ -126,13 +129,25 @@ class StoredTable:
         if batch not in self.batches():
             self.commit(self.stage(frame), APPEND, batch)
 
-    def upsert(self, frame: DataFrame, batch: int | None = None) -> None:
-        """Add or replace rows by key, writing only those rows. ``frame`` has one row per key."""
+    def upsert(
+        self,
+        frame: DataFrame,
+        batch: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add or replace rows by key, writing only those rows. ``frame`` has one row per key.
+
+        Args:
+            check: Is shown the table as it would become. If it raises, the table stays as it was.
+        """
         self._require_keys()
         if batch in self.batches():
             return
-        live = self._live_commits()
-        self.commit(self.stage(frame), UPSERT if live else FULL, batch)
+        live, staged = self._live_commits(), self.stage(frame)
+        if check:
+            unchanged = [self._by_key(self.read(), staged.rows, "left_anti")] if live else []
+            check(union_all([*unchanged, staged.rows]))
+        self.commit(staged, UPSERT if live else FULL, batch)
         if len(live) >= MAX_PENDING_UPSERTS:
             self.commit(self.stage(self.read()), FULL, batch)
 
@@ -179,3 +194,36 @@ class StoredTable:
     def _require_keys(self) -> None:
         if not self.keys:
             raise ValueError(f"Open {self.path} with its keys: it is kept current by upserts")
+
+
+class PartitionedTable:
+    """A table that is appended to, and read by the values of an integer column.
+
+    Rows lie in a folder per value and then per write, so a read lists and opens only the values that
+    it asks for, however many writes there have been.
+
+    Args:
+        log: A table with the schema, whose commits say which writes count.
+    """
+
+    def __init__(self, log: StoredTable, column: str) -> None:
+        self.log, self.column, self.path = log, column, f"{log.path}/_partitions"
+
+    def append(self, frame: DataFrame, batch: int) -> None:
+        """Add a batch of rows, unless it is stored already."""
+        if batch not in self.log.batches():
+            staged = Staged(uuid.uuid4().hex, frame)
+            rows = frame.hint("rebalance", self.column).withColumn("_write", F.lit(staged.folder))
+            rows.write.mode("append").partitionBy(self.column, "_write").parquet(self.path)
+            self.log.commit(staged, APPEND, batch)
+
+    def read(self, values: Collection[int], batches: range) -> DataFrame:
+        """The rows with some values that some batches wrote."""
+        spark, schema = self.log.spark, self.log.schema
+        writes = {f"_write={c.folder}" for c in self.log.commits() if c.batch in batches}
+        parts = (f"{self.path}/{self.column}={value}" for value in sorted(values))
+        folders = [f"{p}/{name}" for p in parts for name in list_names(spark, p) if name in writes]
+        if not folders:
+            return empty_frame(spark, schema)
+        reader = spark.read.schema(StructType(list(schema)).add("_write", "string"))
+        return reader.option("basePath", self.path).parquet(*folders).drop("_write")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from grainkeeper.functions.columns import quoted
-from grainkeeper.session import new_folder
+from grainkeeper.session import is_local, new_folder
 from grainkeeper.sources.tables import Staged, StoredTable
 
 WAREHOUSE_SETTING = "spark.grainkeeper.warehouse"
@@ -22,20 +22,30 @@ _entry_locks: dict[str, threading.Lock] = {}
 
 
 class Warehouse:
-    """A folder of stored tables, whose published models are also named in the session's catalog."""
+    """A folder of stored tables, whose published models are also named in the session's catalog.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Args:
+        trial: A name for the run, if the folder was made for this run alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, trial: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.trial = trial
 
     @classmethod
     def of(cls, spark: SparkSession) -> Warehouse:
         """The warehouse that the session names in ``spark.grainkeeper.warehouse``.
 
-        A job resumes from what it finds there. Without the setting, every run starts from
-        nothing, in a new folder under ``spark.checkpoint.dir``.
+        A job resumes from what it finds there. Only a local session may leave it unset. Every run
+        is then a trial that starts from nothing, in a new folder under ``spark.checkpoint.dir``.
         """
-        return cls(spark, spark.conf.get(WAREHOUSE_SETTING, None) or new_folder(spark, "runs"))
+        if root := spark.conf.get(WAREHOUSE_SETTING, None):
+            return cls(spark, root)
+        if not is_local(spark):
+            raise RuntimeError(f"Set {WAREHOUSE_SETTING} to the folder that jobs should resume from")
+        root = new_folder(spark, "runs")
+        return cls(spark, root, trial=root[-8:])
 
     def table(
         self, name: str, schema: StructType | None = None, keys: Sequence[str] = ()
@@ -63,6 +73,19 @@ class Warehouse:
             self._point(entry, f"{table.path}/{staged.folder}", staged.rows.schema, listed)
         return staged.rows
 
+    def published(self, name: str) -> DataFrame | None:
+        """What readers of a model see now, whichever run published it; None if none has."""
+        entry = self.catalog_name(name)
+        return self.spark.table(entry) if self.spark.catalog.tableExists(entry) else None
+
+    def show(self, name: str, rows: DataFrame) -> DataFrame:
+        """Let this session read a table that is kept in several writes as ``spark.table(name)``.
+
+        The name is a view of the given rows, so nothing is copied. Returns those rows.
+        """
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def _listed_schema(self, entry: str) -> StructType | None:
         """The schema of an earlier version in the catalog. Someone else's table is left alone."""
         catalog = self.spark.catalog

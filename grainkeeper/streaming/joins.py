@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column
@@ -15,12 +15,16 @@ from grainkeeper.functions.dates import epoch_seconds
 from grainkeeper.operators.counts import Table, as_frame, key_counts
 from grainkeeper.operators.history import sync_date
 from grainkeeper.plans.chain import ROWS, JoinChain
-from grainkeeper.plans.frames import empty_frame, measure, union_all
+from grainkeeper.plans.frames import empty_frame, materialize, union_all
+from grainkeeper.plans.sizes import has_fixed_order
 from grainkeeper.plans.skew import expand, lookup
-from grainkeeper.sources.tables import StoredTable
+from grainkeeper.sources.tables import PartitionedTable, StoredTable
 from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.streaming.runner import LiveTable, Sink
 
+# The stored rows of a join are laid out in folders of at least a day.
+MIN_ERA_SECONDS = 86_400
+
 
 def join_and_count(
     stream: DataFrame, table: Table, keys: Sequence[str], time_column: str, sink: Sink
@@ -28,10 +32,11 @@ def join_and_count(
     """Left-join a stream to a fixed table, and keep daily counts of the rows going in and out.
 
     The joined rows are appended to ``<name>_rows``. The counts show when a table that is not unique
-    on ``keys`` starts to multiply the stream.
+    on ``keys`` starts to multiply the stream. The table is counted and sampled once per run.
     """
     table = as_frame(table)
-    matches = key_counts(table, keys).withColumnRenamed(ROWS, "_matches")
+    table = table if has_fixed_order(table) else materialize(table)
+    matches = materialize(key_counts(table, keys).withColumnRenamed(ROWS, "_matches"))
 
     def daily_counts(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
         # A key has one row per date here, so even a hot one joins without salt.
@@ -62,7 +67,7 @@ def join_and_count(
         output.append(joined(rows), batch)
         days.replace(daily_counts(rows, days.read()), batch)
 
-    return LiveTable(sink.on_rows(stream, apply), days.read)
+    return sink.live(sink.on_rows(stream, apply), days.read)
 
 
 @dataclass(frozen=True)
@@ -74,9 +79,14 @@ class TimeBound:
     child_time: str
     gap: datetime.timedelta
 
+    @property
+    def reach(self) -> int:
+        """The gap in whole seconds, rounded up; at least one."""
+        return math.ceil(self.gap.total_seconds()) or 1
+
     def pairs(self, parents: DataFrame, children: DataFrame) -> DataFrame:
         """The inner join. Time is part of the join key, so a key's rows meet only when close."""
-        reach = math.ceil(self.gap.total_seconds()) or 1
+        reach = self.reach
         parent_at = epoch_seconds(parents.schema[self.parent_time])
         child_at = epoch_seconds(children.schema[self.child_time])
         first, last = (F.floor((parent_at + shift) / (2 * reach)) for shift in (-reach, reach))
@@ -95,13 +105,10 @@ class TimeBound:
         paired = pairs.select(*all_quoted(identity)).distinct()
         return lookup(parents, paired, identity, "left_anti")
 
-    def within_reach(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        """Narrow stored rows to the days that new rows can pair with, so that files are skipped."""
-        times = [as_column(self.parent_time), as_column(self.child_time)]
-        time, gap = F.coalesce(*times), F.lit(self.gap + datetime.timedelta(days=1))
-        days = measure(newer, start=F.to_date(F.min(time) - gap), end=F.to_date(F.max(time) + gap))
-        start, end = (F.lit(day).cast(older.schema[self.parent_time].dataType) for day in days)
-        return older.where(times[0].between(start, end) | times[1].between(start, end))
+    def era(self, rows: DataFrame, time_column: str) -> Column:
+        """The number of a span of time so long that a row pairs only in its own and the adjacent."""
+        length = max(self.reach, MIN_ERA_SECONDS)
+        return F.zeroifnull(F.floor(epoch_seconds(rows.schema[time_column]) / length))
 
 
 def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink: Sink) -> LiveTable:
@@ -109,18 +116,22 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
 
     Spark's own outer join of streams drops late rows, holds back unmatched ones until a watermark
     passes, and keeps all of a key's rows in one task. Here the rows so far are stored in
-    ``<name>_arrivals``, and each micro-batch appends just the pairs that it completes. A parent
-    without a child is shown padded at once, and hidden again if one turns up.
+    ``<name>_arrivals`` by era. A micro-batch reads only the eras within reach of its own rows,
+    however late those are, and appends just the pairs that it completes. A parent without a child
+    is shown padded at once, and hidden again if one turns up.
 
     Apart from the keys, the two streams' columns must have different names.
     """
     tagged = [
-        parents.withColumn("_is_parent", F.lit(True)),
-        children.where(~any_null(bound.keys)).withColumn("_is_parent", F.lit(False)),
+        rows.withColumns({"_is_parent": F.lit(rows is parents), "_era": bound.era(rows, time)})
+        for rows, time in (
+            (parents, bound.parent_time),
+            (children.where(~any_null(bound.keys)), bound.child_time),
+        )
     ]
     both = union_all(tagged, pad=True)
     columns = all_quoted([*parents.columns, *children.columns])
-    arrivals = sink.table(both, part="arrivals")
+    arrivals = PartitionedTable(sink.table(both, part="arrivals"), "_era")
     pairs = sink.table(both.select(*columns, F.lit(False).alias("_ends_padding")))
     padded = sink.table(parents, part="padded")
 
@@ -134,20 +145,21 @@ def join_within(parents: DataFrame, children: DataFrame, bound: TimeBound, sink:
         return bound.pairs(left, right).select(*columns, F.lit(ends_padding).alias("_ends_padding"))
 
     def apply(rows: DataFrame, batch: int) -> None:
+        eras = {era for (era,) in rows.select("_era").distinct().collect()}
         arrivals.append(rows, batch)
-        new = arrivals.read_batch(batch)
-        new_parents, new_children = sides(new)
+        new_parents, new_children = sides(arrivals.read(eras, range(batch, batch + 1)))
         if batch == 0:
             completed = paired(new_parents, new_children)
         else:
-            old_parents, old_children = sides(bound.within_reach(arrivals.read(before=batch), new))
+            in_reach = {era + step for era in eras for step in (-1, 0, 1)}
+            old_parents, old_children = sides(arrivals.read(in_reach, range(batch)))
             completed = paired(new_parents, new_children.unionByName(old_children)).unionByName(
                 paired(old_parents, new_children, ends_padding=True)
             )
         pairs.append(completed, batch)
         padded.append(bound.unpaired(new_parents, pairs.read_batch(batch)), batch)
 
-    return LiveTable(sink.on_rows(both, apply), lambda: _left_join(pairs, padded, bound))
+    return sink.live(sink.on_rows(both, apply), lambda: _left_join(pairs, padded, bound))
 
 
 def read_join_within(warehouse: Warehouse, name: str, bound: TimeBound) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from grainkeeper.functions.columns import all_quoted, as_column
 from grainkeeper.functions.numbers import percent
@@ -14,22 +15,16 @@ from grainkeeper.operators.diagnostics import DEFAULT_EXAMPLES, largest_first, v
 from grainkeeper.operators.history import sync_date
 from grainkeeper.operators.sketches import daily_key_sketches
 from grainkeeper.plans.frames import union_all
+from grainkeeper.streaming.firsts import first_sightings
 from grainkeeper.streaming.runner import LiveTable, Sink
 
 
-def _daily_counts(
-    stream: DataFrame, keys: Sequence[str], time_column: str, *extras: Column
-) -> DataFrame:
+def _daily_counts(stream: DataFrame, keys: Sequence[str], time_column: str) -> DataFrame:
     """Running ``_count`` per date and key, and in the rows marked ``_is_day`` per date alone."""
-    doubled = stream.select(
-        sync_date(time_column),
-        *all_quoted(keys),
-        F.current_timestamp().alias("_batch_time"),
-        F.explode(F.lit([False, True])).alias("_is_day"),
-    )
+    is_day = F.explode(F.lit([False, True])).alias("_is_day")
+    doubled = stream.select(sync_date(time_column), *all_quoted(keys), is_day)
     blanked = [F.when(~F.col("_is_day"), as_column(key)).alias(key) for key in keys]
-    groups = doubled.groupBy("sync_date", "_is_day", *blanked)
-    return groups.agg(F.count("*").alias("_count"), *extras)
+    return doubled.groupBy("sync_date", "_is_day", *blanked).agg(F.count("*").alias("_count"))
 
 
 def monitor_key_fanout(
@@ -41,29 +36,18 @@ def monitor_key_fanout(
 ) -> LiveTable:
     """Keep one row per date with its rows, its exact number of distinct keys and a verdict.
 
-    Streams have no distinct count. But the clock stands still within a micro-batch, so a key whose
-    first and last sighting have the same clock time is new, and the new keys add up.
+    Streams have no distinct count, so the first sightings of each date's keys are counted instead.
     """
-    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    changes = _daily_counts(stream, keys, time_column, is_new).selectExpr(
-        "sync_date",
-        "if(_is_day, _count, 0) AS total_rows",
-        "bigint(_is_new AND NOT _is_day) AS distinct_groups",
+    keyed = stream.select(sync_date(time_column), *all_quoted(keys))
+    sightings = [keyed.withColumn("_any", F.lit(1)), first_sightings(keyed).withColumn("_new", F.lit(1))]
+    sizes = (
+        union_all(sightings, pad=True)
+        .groupBy("sync_date")
+        .agg(F.count("_any").alias("total_rows"), F.count("_new").alias("distinct_groups"))
+        .select("*", *verdict_columns(max_ratio))
     )
-    days = sink.table(changes.select("*", *verdict_columns(max_ratio)))
-
-    def update_days(batch_changes: DataFrame, batch: int) -> None:
-        sizes = (
-            union_all([batch_changes, days.read()], pad=True)
-            .groupBy("sync_date")
-            .agg(
-                F.max("total_rows").alias("total_rows"),
-                F.sum("distinct_groups").alias("distinct_groups"),
-            )
-        )
-        days.replace(sizes.select("*", *verdict_columns(max_ratio)), batch)
-
-    return LiveTable(sink.on_changes(changes, days, update_days), days.read)
+    days = sink.table(sizes, ["sync_date"])
+    return sink.live(sink.on_changes(sizes, days, days.upsert), days.read)
 
 
 def monitor_heavy_groups(
@@ -100,7 +84,7 @@ def monitor_heavy_groups(
         )
         leaders.replace(top(contenders, k, *order).select("*", share), batch)
 
-    return LiveTable(sink.on_changes(changes, leaders, update_leaders), leaders.read)
+    return sink.live(sink.on_changes(changes, leaders, update_leaders), leaders.read)
 
 
 def collect_daily_sketches(
@@ -116,7 +100,7 @@ def collect_daily_sketches(
         table.append(daily_key_sketches(rows, keys, time_column), batch)
 
     needed = stream.select(*all_quoted([*keys, time_column]))
-    return LiveTable(sink.on_rows(needed, summarize), table.read)
+    return sink.live(sink.on_rows(needed, summarize), table.read)
 
 
 def alert_on_duplicates(
@@ -125,42 +109,21 @@ def alert_on_duplicates(
     """Keep one alert per key that has come more than once.
 
     ``duplicated_at`` is the time of its second row in order of time, which a late row can move
-    back. So ``<name>_sightings`` holds every key's count and its first, second and last time.
+    back. So the state holds every key's count, its last time and its two earliest, which each task
+    reduces before the shuffle. A micro-batch touches only the state of its own keys.
     """
-    time = as_column(time_column).alias("_time")
-    sighted = stream.select(F.struct(*all_quoted(keys)).alias("key"), time, F.expr("1L AS _count"))
-    summary = _summarize_sightings(sighted)
-    sightings = sink.table(summary, ["key"], part="sightings")
-    flat = ["key.*", *summary.columns[1:]]
-    alerts = sink.table(summary.select(*flat), list(keys))
-
-    def update_alerts(rows: DataFrame, batch: int) -> None:
-        earlier = _as_sightings(sightings.read_matching(rows))
-        sightings.upsert(_summarize_sightings(rows.unionByName(earlier)), batch)
-        alerts.upsert(sightings.read_batch(batch).where("occurrences > 1").select(*flat), batch)
-
-    return LiveTable(sink.on_rows(sighted, update_alerts), alerts.read)
-
-
-def _summarize_sightings(sighted: DataFrame) -> DataFrame:
-    """Reduce sightings to one row per key. Each task passes on at most two rows of a key."""
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("_time"))
-    seconds = sighted.withColumn("_rank", rank).where("_rank = 2")
-    totals = sighted.groupBy("key").agg(
-        F.sum("_count").alias("occurrences"),
-        F.min("_time").alias("first_seen_at"),
-        F.max("_time").alias("last_seen_at"),
+    time = as_column(time_column)
+    sightings = stream.groupBy(*all_quoted(keys)).agg(
+        F.count("*").alias("occurrences"),
+        InternalFunction.collect_top_k(time, 2, reverse=True).alias("_earliest"),
+        F.max(time).alias("last_seen_at"),
     )
-    return totals.join(seconds.selectExpr("key", "_time AS duplicated_at"), "key", "left").select(
-        "key", "occurrences", "first_seen_at", "duplicated_at", "last_seen_at"
+    repeated = sightings.where("occurrences > 1").select(
+        *all_quoted(keys),
+        "occurrences",
+        F.array_min("_earliest").alias("first_seen_at"),
+        F.array_max("_earliest").alias("duplicated_at"),
+        "last_seen_at",
     )
-
-
-def _as_sightings(summaries: DataFrame) -> DataFrame:
-    """Up to three weighted sightings per key that summarize to the same row again."""
-    stand_ins = """stack(3,
-        first_seen_at, 1L,
-        duplicated_at, least(occurrences - 1, 1),
-        last_seen_at, occurrences - 2
-    ) AS (_time, _count)"""
-    return summaries.selectExpr("key", stand_ins).where("_count > 0")
+    alerts = sink.table(repeated, list(keys))
+    return sink.live(sink.on_changes(repeated, alerts, alerts.upsert), alerts.read)

@@ -7,33 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, any_null, as_column, content_digest
+from grainkeeper.functions.columns import all_quoted, any_null, as_column
 from grainkeeper.operators.counts import Table, as_frame
 from grainkeeper.operators.dedup import keep_latest
+from grainkeeper.plans.frames import materialize
+from grainkeeper.streaming.firsts import first_sightings
 from grainkeeper.streaming.runner import LiveTable, Sink
 
 
 def drop_replays(stream: DataFrame, columns: Sequence[str], sink: Sink) -> LiveTable:
-    """Append each distinct combination of ``columns`` once, however much later it comes again.
-
-    The state holds a 32-byte digest per row and not the row. Spark's streaming deduplication has no
-    step before its shuffle, so each task first thins out its own copies; a replay storm then does
-    not land on one task.
-    """
-
-    # Nested and self-contained, so that it is shipped by value and workers need no install.
-    def thin_out(batches):
-        import numpy as np
-
-        for batch in batches:
-            codes = batch["_digest"].dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
+    """Append each distinct combination of ``columns`` once, however much later it comes again."""
     rows = stream.select(*all_quoted(columns))
-    digested = rows.withColumn("_digest", content_digest(rows.schema))
-    firsts = digested.mapInArrow(thin_out, digested.schema).dropDuplicates(["_digest"])
     table = sink.table(rows)
-    return LiveTable(sink.on_changes(firsts.drop("_digest"), table, table.append), table.read)
+    return sink.live(sink.on_changes(first_sightings(rows), table, table.append), table.read)
 
 
 def track_latest(
@@ -42,7 +28,7 @@ def track_latest(
     """Keep a table with each key's latest record, as ``keep_latest`` over all rows so far would."""
     latest = keep_latest(stream, keys, by)
     table = sink.table(latest, list(keys))
-    return LiveTable(sink.on_changes(latest, table, table.upsert), table.read)
+    return sink.live(sink.on_changes(latest, table, table.upsert), table.read)
 
 
 def track_rollup(
@@ -56,6 +42,7 @@ def track_rollup(
     """Keep a ``child_count`` and ``latest_value`` for every distinct key of a fixed parent table.
 
     The table starts with a row of no children per parent. Children of unknown parents are ignored.
+    The parents' keys are prepared once per run.
     """
     rolled = (
         children.where(~any_null(keys))
@@ -66,9 +53,9 @@ def track_rollup(
         )
     )
     table = sink.table(rolled, list(keys))
-    parents = as_frame(parent).select(*all_quoted(keys)).distinct()
+    parents = materialize(as_frame(parent).select(*all_quoted(keys)).distinct())
     if not table.commits():
         no_value = F.lit(None).cast(rolled.schema["latest_value"].dataType)
         table.replace(parents.withColumns({"child_count": F.expr("0L"), "latest_value": no_value}))
     known = rolled.join(parents, list(keys), "left_semi")
-    return LiveTable(sink.on_changes(known, table, table.upsert), table.read)
+    return sink.live(sink.on_changes(known, table, table.upsert), table.read)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from grainkeeper.sources.footers import SchemaMismatch
 from grainkeeper.sources.tables import StoredTable
 from grainkeeper.sources.warehouse import Warehouse
 
@@ -30,7 +33,8 @@ class LiveTable:
     """A running query and the table that it keeps current.
 
     Attributes:
-        read: Gives the table as of the last finished micro-batch.
+        read: Gives the table as of the last finished micro-batch, and lets ``spark.table`` read
+            that state under the job's name.
     """
 
     query: StreamingQuery
@@ -38,7 +42,12 @@ class LiveTable:
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and return the table."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        except StreamingQueryException as error:
+            if raised := re.search(rf"{SchemaMismatch.__name__}: (.+)", str(error)):
+                raise SchemaMismatch(raised[1]) from error
+            raise
         return self.read()
 
 
@@ -61,6 +70,10 @@ class Sink:
         name = f"{self.name}_{part}" if part else self.name
         return self.warehouse.table(name, like.schema, keys or ())
 
+    def live(self, query: StreamingQuery, read: Callable[[], DataFrame]) -> LiveTable:
+        """A running query with the way to read its result."""
+        return LiveTable(query, lambda: self.warehouse.show(self.name, read()))
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query. It takes a copy of the session's settings, which are then put back."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from grainkeeper.jobs import marts
+from grainkeeper.plans.frames import materialize, scratch
 from grainkeeper.session import run_concurrently, shared_folder
 from grainkeeper.sources import tables
 from grainkeeper.sources.extracts import Extracts, SchemaMismatch
 from grainkeeper.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
+from tests.untidy_desk import untidy_tables, write_tables
 
 
 def pairs(spark, *rows):
@@ -33,6 +38,24 @@ def test_an_extract_must_match_its_declared_schema(spark, tmp_path, declared, co
         extracts.stream("things")
 
 
+@pytest.mark.parametrize("damage", ["missing", "mistyped"])
+def test_nothing_is_loaded_if_any_one_file_departs_from_the_schema(spark, warehouse, tmp_path, damage):
+    whole, folder = write_tables(tmp_path / "whole", untidy_tables()), tmp_path / "in parts"
+    for file in whole.iterdir():
+        (folder / file.name).mkdir(parents=True)
+        for number, part in enumerate(pq.read_table(file).to_batches(40)):
+            pq.write_table(pa.table(part), folder / file.name / f"{number}.parquet")
+    assert all(Extracts(spark, folder)[file.stem].columns for file in whole.iterdir())
+
+    # One file is deliberately corrupted for this test.
+    file = folder / "crm_cases.parquet" / "1.parquet"
+    rows = pq.read_table(file).drop_columns("case_id")
+    pq.write_table(rows if damage == "missing" else rows.append_column("case_id", [[1] * 40]), file)
+    with pytest.raises(SchemaMismatch, match=r"1\.parquet .* case_id should be string"):
+        marts.load_base_models(spark, folder)
+    assert not Path(warehouse.root).exists()
+
+
 def test_an_extract_may_have_further_columns(spark, tmp_path):
     pairs(spark, (1, "a")).write.parquet(str(tmp_path / "things.parquet"))
     extracts = Extracts(spark, tmp_path, {"things": StructType.fromDDL("v string")})
@@ -111,6 +134,19 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_cluster_must_name_its_warehouse():
+    with pytest.raises(RuntimeError, match="spark.grainkeeper.warehouse"):
+        Warehouse.of(SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn")))
+
+
+def test_scratch_removes_its_own_copies_and_nothing_else(spark):
+    with scratch(spark) as store:
+        passing = store(spark.range(3))
+        lasting = materialize(passing)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
