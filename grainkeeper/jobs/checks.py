@@ -8,7 +8,8 @@ from grainkeeper.functions.text import trimmed_lower
 from grainkeeper.jobs.desk import BASE_MODELS, SupportDesk
 from grainkeeper.operators import checks
 from grainkeeper.plans.chain import JoinChain
-from grainkeeper.workflows.declared import run_bindings
+from grainkeeper.sources.warehouse import Warehouse
+from grainkeeper.workflows.declared import run_bindings, trace_bindings
 from grainkeeper.workflows.suites import analyze_join_growth
 
 
@@ -63,3 +64,18 @@ def run_check_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check declared in ``check_bindings`` on the sources, surviving bad declarations."""
     desk = SupportDesk(spark, data_dir)
     return run_bindings(desk["check_bindings"], {name: desk[name] for name in BASE_MODELS})
+
+
+def trace_checks_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store two marts and run their sources' checks on them, to tell inherited failures from new."""
+    desk, warehouse = SupportDesk(spark, data_dir), Warehouse.of(spark)
+    marts = {
+        "account_cases": desk.account_cases(),
+        "account_case_comments": desk.account_case_comments(),
+    }
+    account_cases = warehouse.store("account_cases", marts["account_cases"].rows())
+    warehouse.store("account_case_comments", desk.account_case_comments(account_cases).rows())
+    tables = {name: desk[name] for name in BASE_MODELS}
+    tables |= {name: warehouse.catalog_name(name) for name in marts}
+    sources = {name: [member.name for member in mart.members] for name, mart in marts.items()}
+    return trace_bindings(desk["check_bindings"], tables, sources)

@@ -81,15 +81,19 @@ class SupportDesk(Extracts):
         cases = self.cases.select("account_id", "case_id", *CASE_DETAILS, "created_date")
         return JoinChain.of(accounts, "crm_accounts").left_join(cases, "account_id", "crm_cases")
 
-    def account_case_comments(self) -> JoinChain:
-        """Accounts with their cases and every comment, which fans out on ``case_id``."""
+    def account_case_comments(self, account_cases: DataFrame | None = None) -> JoinChain:
+        """Accounts with their cases and every comment, which fans out on ``case_id``.
+
+        Args:
+            account_cases: That mart's stored rows, to build on in place of joining them again.
+        """
         written = F.col("created_date").alias("comment_created_date")
         comments = self.comments.select("case_id", "comment_id", "comment_body", written)
-        return self._dated_cases().left_join(comments, "case_id", "crm_case_comments")
+        return self._dated_cases(account_cases).left_join(comments, "case_id", "crm_case_comments")
 
-    def account_cases_with_fix(self) -> DataFrame:
+    def account_cases_with_fix(self, account_cases: DataFrame | None = None) -> DataFrame:
         """Accounts with their cases, and the comments folded into a count and a latest date."""
-        cases = self._dated_cases()
+        cases = self._dated_cases(account_cases)
         folded = rollup_children(
             cases, self.comments, "case_id", cases.columns, "comment_id", "created_date"
         )
@@ -102,7 +106,7 @@ class SupportDesk(Extracts):
             chain = chain.with_table(position, member.table.distinct(), like=member.table)
         return chain
 
-    def _dated_cases(self) -> JoinChain:
-        chain = self.account_cases()
-        cases = chain.members[1].table
-        return chain.with_table(1, cases.withColumnRenamed("created_date", "case_created_date"))
+    def _dated_cases(self, stored: DataFrame | None) -> JoinChain:
+        chain = self.account_cases() if stored is None else JoinChain.of(stored, "account_cases")
+        cases = chain.members[-1].table
+        return chain.with_table(-1, cases.withColumnRenamed("created_date", "case_created_date"))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grainkeeper.jobs.desk import SupportDesk
+from grainkeeper.jobs.desk import SYNCED_AT, SupportDesk
 from grainkeeper.operators import links
 from grainkeeper.operators.causes import chain_attribution
 from grainkeeper.operators.links import Link, for_each_link
+from grainkeeper.operators.proximity import time_bound_sizes
 from grainkeeper.plans.chain import JoinChain
 
 EXPLOSION_KEYS_LISTED = 20
+# An hour, a day, a week and thirty days.
+TIME_BOUND_HOURS = (1, 24, 168, 720)
 
 
 def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +29,16 @@ def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_link(links.forecast_join_size, planned)
 
 
+def time_bound_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows each time bound of a join on the case id returns and leaves unmatched."""
+    desk = SupportDesk(spark, data_dir)
+    planned = {
+        "cases_comments": Link(desk.cases, desk.comments, "case_id"),
+        "comments_comments": Link(desk.comments, desk.comments, "case_id"),
+    }
+    return for_each_link(lambda link: time_bound_sizes(link, SYNCED_AT, TIME_BOUND_HOURS), planned)
+
+
 def join_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out whether each link is really one-to-one, one-to-many, many-to-one or many-to-many."""
     desk = SupportDesk(spark, data_dir)

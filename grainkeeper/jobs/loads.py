@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grainkeeper.jobs.desk import (
     ACCOUNT_DETAILS,
+    CASE_DETAILS,
     COMMENT_ROLLUP,
     LOAD_STARTS,
     RECORD_IDS,
@@ -27,13 +28,17 @@ from grainkeeper.workflows.incremental import (
     upsert_latest,
 )
 from grainkeeper.workflows.publishing import load_with_quarantine, publish_passing
+from grainkeeper.workflows.refresh import Feed, refresh_mart
 from grainkeeper.workflows.suites import ModelSpec
 
 AUDIT_YEAR = 2025
 
 
 def publish_if_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage three tables, and publish as ``published_<name>`` those within 1.05 rows per key."""
+    """Stage three tables, and publish as ``published_<name>`` those within 1.05 rows per key.
+
+    A trial run, which has no warehouse setting, publishes as ``trial_<run>_<name>`` instead.
+    """
     desk = SupportDesk(spark, data_dir)
     details = desk.accounts.select("account_id", *ACCOUNT_DETAILS)
     contact_accounts = JoinChain.of(desk.contacts).left_join(details, "account_id")
@@ -42,7 +47,9 @@ def publish_if_no_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         ModelSpec("contact_accounts", contact_accounts, keys="contact_id"),
         ModelSpec("account_cases", desk.account_cases(), keys="case_id"),
     ]
-    return publish_passing(Warehouse.of(spark), candidates, prefix="published_")
+    warehouse = Warehouse.of(spark)
+    prefix = f"trial_{warehouse.trial}_" if warehouse.trial else "published_"
+    return publish_passing(warehouse, candidates, prefix=prefix)
 
 
 def quarantine_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +85,27 @@ def incremental_case_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.withColumnsRenamed(COMMENT_ROLLUP)
 
 
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply three loads in turn to ``current_comment_mart``, and return every change they made."""
+    desk = SupportDesk(spark, data_dir)
+    accounts, cases, comments = (
+        split_into_loads(table, SYNCED_AT, LOAD_STARTS)
+        for table in (
+            desk.accounts,
+            desk.cases.withColumnRenamed("created_date", "case_created_date"),
+            desk.comments.withColumnRenamed("created_date", "comment_created_date"),
+        )
+    )
+    of_case = ["account_id", "case_id", *CASE_DETAILS, "case_created_date"]
+    of_comment = ["case_id", "comment_id", "comment_body", "comment_created_date"]
+    feeds = [
+        Feed("accounts", accounts, ["account_id", *ACCOUNT_DETAILS], [], ("account_id", SYNCED_AT)),
+        Feed("cases", cases, of_case, ["account_id"], ("case_id", SYNCED_AT)),
+        Feed("comments", comments, of_comment, ["case_id"]),
+    ]
+    return refresh_mart(Warehouse.of(spark), "current_comment_mart", feeds)
+
+
 def backfill_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete ``audit_history`` with a uniqueness audit of each source at each month's end."""
     desk = SupportDesk(spark, data_dir)

@@ -51,14 +51,12 @@ def build_and_test_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     desk = SupportDesk(spark, data_dir)
     warehouse = Warehouse.of(spark)
-    marts = store_all(
-        warehouse,
-        {
-            "account_cases": desk.account_cases(),
-            "account_case_comments": desk.account_case_comments(),
-            "account_cases_with_fix": desk.account_cases_with_fix(),
-        },
-    )
+    account_cases = warehouse.store("account_cases", desk.account_cases().rows())
+    built_on_it = {
+        "account_case_comments": desk.account_case_comments(account_cases),
+        "account_cases_with_fix": desk.account_cases_with_fix(account_cases),
+    }
+    marts = {"account_cases": account_cases} | store_all(warehouse, built_on_it)
     strictly_unique = {"keys": ["case_id"], "max_ratio": 1.0}
     declared = [
         ("account_cases", KEY_FANOUT, check_key_fanout, strictly_unique),

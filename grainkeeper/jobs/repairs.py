@@ -10,6 +10,7 @@ from grainkeeper.jobs.desk import (
     ACCOUNT_DETAILS,
     CASE_DETAILS,
     COMMENT_ROLLUP,
+    RECORD_IDS,
     SYNCED_AT,
     USER_RECENCY,
     SupportDesk,
@@ -21,6 +22,7 @@ from grainkeeper.plans.skew import lookup
 from grainkeeper.sources.extracts import Extracts
 from grainkeeper.sources.warehouse import Warehouse
 from grainkeeper.workflows.publishing import lookup_with_quarantine, store_unique
+from grainkeeper.workflows.relinking import ChildTable, repair_links
 
 CONTACT_ENTRY = ["contact_id", "contact_name", "email"]
 CONTACTS_PER_PAGE = 500
@@ -173,3 +175,24 @@ def allocate_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         {"allocated_price": "o_totalprice"},
     )
     return allocated.drop("o_totalprice", "l_orderkey")
+
+
+def repair_broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the child tables as ``repaired_<name>``, mending ids that fit exactly one parent.
+
+    Returns every broken link. Those that cannot be mended are also in ``broken_links_quarantine``.
+    """
+    desk = SupportDesk(spark, data_dir)
+    account, contact = (desk.accounts, "account_id"), (desk.contacts, "contact_id")
+    parents = {
+        "crm_contacts": {"contacts_accounts": account},
+        "crm_cases": {"cases_accounts": account, "cases_contacts": contact},
+        "crm_case_comments": {"comments_cases": (desk.cases, "case_id")},
+    }
+    children = {
+        f"repaired_{name}": ChildTable(
+            desk[name], links, [F.col(RECORD_IDS[name]).alias("child_id"), SYNCED_AT]
+        )
+        for name, links in parents.items()
+    }
+    return repair_links(Warehouse.of(spark), "broken_links", children)

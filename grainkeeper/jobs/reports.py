@@ -14,6 +14,7 @@ from grainkeeper.workflows.suites import (
     analyze_models,
     growth_suite,
     growth_suite_details,
+    growth_suite_worklist,
 )
 
 
@@ -51,6 +52,11 @@ def fanout_suite_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_suite_details(_suite(desk, users))
 
 
+def fanout_repair_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each grown model's repeated keys, and mark the fewest to repair for it to pass."""
+    return growth_suite_worklist(_suite(SupportDesk(spark, data_dir)))
+
+
 def id_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether the users' customer id is unique, and log the worst ids if it is not."""
     return analyze_ids("crm_users", SupportDesk(spark, data_dir).users, "customer_id")

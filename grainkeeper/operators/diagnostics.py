@@ -12,7 +12,8 @@ from grainkeeper.functions.numbers import percent, ratio, total
 from grainkeeper.operators.counts import Keys, Table, key_counts, key_list, key_names, row_count
 from grainkeeper.operators.rollups import rollup_children
 from grainkeeper.plans.chain import ROWS, On
-from grainkeeper.plans.frames import labelled, union_or_empty
+from grainkeeper.plans.frames import labelled, materialize, measure, union_or_empty
+from grainkeeper.plans.ranges import Ranges, totals_before
 
 # Rows per key up to which a report does not call it fanout.
 DEFAULT_TOLERANCE = 1.001
@@ -107,6 +108,31 @@ def heavy_groups(table: Table, keys: Keys, count_threshold: int = 1) -> DataFram
     )
 
 
+def repair_worklist(table: Table, keys: Keys, max_ratio: float) -> DataFrame:
+    """Rank every repeated key, worst first, and mark the fewest whose repair meets ``max_ratio``.
+
+    ``running_surplus`` sums the surplus rows down to a rank, and ``ratio_after`` is the table's ratio
+    without them. The ranking is cut into ranges, so no task gets all the keys.
+    """
+    counts = materialize(key_counts(table, keys))
+    names, size = key_names(counts), F.col(ROWS)
+    rows, groups = measure(counts, rows=total(ROWS), groups=F.greatest(F.count("*"), F.lit(1)))
+    tie_breaks = [part for name in names for part in (as_column(name).isNull(), as_column(name))]
+    place = F.struct(*(part.alias(f"_{i}") for i, part in enumerate([-size, *tie_breaks])))
+    repeated = counts.where(size > 1)
+    ranges = Ranges.of(repeated, place).index(place)
+    ranked = totals_before(repeated, [], ranges, [place], _keys=F.lit(1), _surplus=size - 1)
+    surplus = F.col("_surplus") + size - 1
+    return ranked.select(
+        (F.col("_keys") + 1).alias("offender_rank"),
+        *all_quoted(names),
+        size.alias("group_row_count"),
+        surplus.alias("running_surplus"),
+        ((rows - surplus) / groups).alias("ratio_after"),
+        ((rows - F.col("_surplus")) / groups > max_ratio).alias("must_fix"),
+    )
+
+
 def _histogram_with_shares(buckets: DataFrame, amount: str, share: str) -> DataFrame:
     """Sort a histogram of group sizes and add each bucket's share, reading it only once.
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import any_null, key_json
-from grainkeeper.functions.numbers import ratio, total
-from grainkeeper.operators.checks import DEFAULT_MAX_RATIO
-from grainkeeper.operators.counts import Table, as_frame, key_counts, key_list, row_count
-from grainkeeper.plans.chain import ROWS
-from grainkeeper.plans.frames import aggregate_to_rows, labelled, union_or_empty
+from grainkeeper.functions.numbers import ratio
+from grainkeeper.operators.checks import DEFAULT_MAX_RATIO, check_not_null
+from grainkeeper.operators.counts import Table, as_chain, as_frame, key_counts, key_list, row_count
+from grainkeeper.plans.chain import ROWS, JoinChain
+from grainkeeper.plans.frames import aggregate_to_rows, local_frame, union_all, union_or_empty
 from grainkeeper.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,6 +26,8 @@ log = logging.getLogger(__name__)
 KEY_FANOUT, ROW_GROWTH, NOT_NULL = "detect_fanout", "no_fanout", "not_null"
 
 _CHECK_LABELS = "check_number int, model_name string, check_name string, target string"
+# What is raised for a check that names an unknown table, column or argument.
+_BAD_DECLARATION = (AnalysisException, TypeError, ValueError)
 
 
 @dataclass(frozen=True)
@@ -47,44 +51,65 @@ class CheckSpec:
         columns = self.args.get("keys", self.args.get("columns"))
         if columns is None:
             return None
-        names = (
-            column if isinstance(column, str) else as_frame(self.table).select(column).columns[0]
-            for column in key_list(columns)
-        )
+        try:
+            names = [
+                c if isinstance(c, str) else as_frame(self.table).select(c).columns[0]
+                for c in key_list(columns)
+            ]
+        except _BAD_DECLARATION:
+            return None
         return "/".join(names)
 
-    def tagged(self, frame: DataFrame, number: int) -> DataFrame:
-        """A frame with the columns that say which check it belongs to."""
+    def labels(self, number: int) -> list[Column]:
+        """The columns that say which check a row belongs to."""
         check_name = self.label or self.check.__name__
-        named = labelled(frame, model_name=self.name, check_name=check_name, target=self.target)
-        return named.select(F.lit(number).alias("check_number"), "*")
+        texts = {"model_name": self.name, "check_name": check_name, "target": self.target}
+        named = (F.lit(text).cast("string").alias(name) for name, text in texts.items())
+        return [F.lit(number).alias("check_number"), *named]
 
 
 def failing_rows(specs: Sequence[CheckSpec]) -> DataFrame:
-    """Every failing row of every check, as JSON in ``failing_row``."""
+    """Every failing row of every check, as JSON in ``failing_row``.
+
+    A check that cannot be run as declared fails with one row, which holds the ``error``.
+    """
 
     def failures(number: int, spec: CheckSpec) -> DataFrame:
-        rows = spec.check(spec.table, **spec.args)
-        return spec.tagged(rows.select(key_json(rows.columns).alias("failing_row")), number)
+        try:
+            rows = spec.check(spec.table, **spec.args)
+        except _BAD_DECLARATION as error:
+            reason = [{"failing_row": json.dumps({"error": str(error).partition("\n")[0]})}]
+            rows = local_frame(SparkSession.active(), reason, "failing_row string")
+            return rows.select(*spec.labels(number), "failing_row")
+        return rows.select(*spec.labels(number), key_json(rows.columns).alias("failing_row"))
 
     parts = (failures(number, spec) for number, spec in enumerate(specs, 1))
     return union_or_empty(parts, f"{_CHECK_LABELS}, failing_row string")
 
 
 def run_checks(specs: Sequence[CheckSpec], failures: DataFrame | None = None) -> DataFrame:
-    """One outcome per check. A failed check does not stop the others.
+    """One outcome per check. Neither a failed check nor a badly declared one stops the others.
 
     Args:
         failures: The result of ``failing_rows``, if it is at hand.
     """
     failures = failing_rows(specs) if failures is None else failures
-    sizes = (spec.tagged(row_count(spec.table), number) for number, spec in enumerate(specs, 1))
-    failed = failures.drop("failing_row").withColumn("failed", F.lit(1))
+    tables = {id(spec.table): spec.table for spec in specs}
+
+    def sizes(table: Table) -> DataFrame:
+        """One count of a table, on a row for each of its checks; null if there is no such table."""
+        checks = [F.struct(*s.labels(n)) for n, s in enumerate(specs, 1) if s.table is table]
+        try:
+            size = row_count(table)
+        except AnalysisException:
+            size = local_frame(failures.sparkSession, [{}], "row_count bigint")
+        return size.select(F.inline(F.array(*checks)), "row_count")
+
     return (
-        union_or_empty(sizes, f"{_CHECK_LABELS}, row_count bigint")
-        .unionByName(failed, allowMissingColumns=True)
+        union_or_empty(map(sizes, tables.values()), f"{_CHECK_LABELS}, row_count bigint")
+        .unionByName(failures.withColumn("failing_row", F.lit(1)), allowMissingColumns=True)
         .groupBy("check_number", "model_name", "check_name", "target")
-        .agg(total("row_count").alias("model_rows"), F.count("failed").alias("failures"))
+        .agg(F.max("row_count").alias("model_rows"), F.count("failing_row").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
         .drop("check_number")
     )
@@ -103,7 +128,7 @@ def run_and_record_checks(warehouse: Warehouse, specs: Sequence[CheckSpec]) -> D
     return outcomes
 
 
-def run_bindings(bindings: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def run_bindings(bindings: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
     """Run the checks that a table declares, and report ``pass``, ``fail`` or ``invalid`` for each.
 
     ``detect_fanout`` observes the rows per distinct ``key_columns`` and allows ``max_ratio``.
@@ -113,6 +138,9 @@ def run_bindings(bindings: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
 
     Only the distinct valid measurements are fetched to build the query, and each is taken once
     however often it is declared.
+
+    Args:
+        tables: The models that a declaration may name: frames, catalog tables or unrun chains.
     """
     declared = bindings.withColumn("_measure", _measure(tables))
     wanted = declared.where("_measure IS NOT NULL").select("_measure.*", F.to_json("_measure"))
@@ -135,10 +163,41 @@ def run_bindings(bindings: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def _measure(tables: Mapping[str, DataFrame]) -> Column:
+def trace_bindings(
+    bindings: DataFrame, tables: Mapping[str, Table], sources: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Run each table's declared checks on it, and again on every mart that is built from it.
+
+    One row per declaration and ``mart_name``. A failure there that the ``source_outcome`` lacks was
+    brought in by the mart's joins.
+
+    Args:
+        tables: The marts and their sources, as for ``run_bindings``.
+        sources: For each mart, the names of the tables that it is built from.
+    """
+    model = F.col("model_name")
+    fed = F.array(*(F.when(model.isin(*names), mart) for mart, names in sources.items()))
+    traced = bindings.withColumn("mart_name", F.explode(F.array_compact(fed)))
+    both = union_all([traced, traced.withColumn("model_name", F.col("mart_name"))])
+    outcomes = run_bindings(both.withColumn("binding_id", F.struct("binding_id", "mart_name")), tables)
+    on_mart = model == F.col("mart_name")
+    return (
+        outcomes.select("binding_id.*", *outcomes.columns[1:])
+        .groupBy("binding_id", "mart_name")
+        .agg(
+            F.max(F.when(~on_mart, model)).alias("model_name"),
+            F.max("check_name").alias("check_name"),
+            *(F.max(F.when(on_mart, F.col(name))).alias(name) for name in ("observed", "outcome")),
+            F.max(F.when(~on_mart, F.col("outcome"))).alias("source_outcome"),
+        )
+    )
+
+
+def _measure(tables: Mapping[str, Table]) -> Column:
     """What a declaration asks to be measured, in a normal form; null if it is invalid."""
     check, columns = F.col("check_name"), F.sort_array(F.array_distinct("key_columns"))
-    schemas = F.create_map(*(F.lit(part) for n, t in tables.items() for part in (n, t.columns)))
+    entries = ((name, as_chain(table).columns) for name, table in tables.items())
+    schemas = F.create_map(*(F.lit(part) for entry in entries for part in entry))
     known = F.try_element_at(schemas, "model_name")
     has_columns = (F.size(columns) > 0) & (F.size(F.array_except(columns, known)) == 0)
     has_base = known.isNotNull() & F.col("base_model").isin(*tables)
@@ -149,22 +208,27 @@ def _measure(tables: Mapping[str, DataFrame]) -> Column:
     return F.when(operands.isNotNull(), measure)
 
 
-def _observe(name: str, table: DataFrame, measures: Sequence[Row]) -> list[DataFrame]:
-    """One table's share of each measurement. All its row and null counts come from one scan."""
+def _observe(name: str, table: Table, measures: Sequence[Row]) -> list[DataFrame]:
+    """One table's share of each measurement. A frame's row and null counts come from one scan."""
     parts, counts = [], []
     for measure in measures:
         if measure.check == ROW_GROWTH and measure.operands == [name]:
-            counts.append((measure.id, -F.count("*")))
+            counts.append((measure.id, -1.0, None))
         if measure.model != name:
             continue
-        if measure.check == ROW_GROWTH:
-            counts.append((measure.id, F.count("*")))
-        elif measure.check == NOT_NULL:
-            counts.append((measure.id, F.count_if(any_null(measure.operands))))
-        else:
+        if measure.check == KEY_FANOUT:
             keys = key_counts(table, measure.operands)
             parts.append(keys.agg(F.lit(measure.id), ratio(F.sum(ROWS), F.count("*"))))
-    if counts:
-        entries = [F.struct(F.lit(measure_id), n.cast("double")) for measure_id, n in counts]
-        parts.append(aggregate_to_rows(table, entries))
+        else:
+            counts.append((measure.id, 1.0, measure.operands if measure.check == NOT_NULL else None))
+    if isinstance(table, JoinChain):
+        for measure_id, sign, null_in in counts:
+            size = row_count(check_not_null(table, null_in) if null_in else table)
+            parts.append(size.select(F.lit(measure_id), sign * F.col("row_count")))
+    elif counts:
+        entries = [
+            F.struct(F.lit(i), sign * (F.count_if(any_null(null_in)) if null_in else F.count("*")))
+            for i, sign, null_in in counts
+        ]
+        parts.append(aggregate_to_rows(as_frame(table), entries))
     return [part.toDF("_id", "observed") for part in parts]

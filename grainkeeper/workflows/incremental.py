@@ -10,6 +10,7 @@ import datetime
 import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ def upsert_latest(
     """Keep each key's latest record, as ``keep_latest`` over all the loads so far would.
 
     An old record that comes late does not replace a newer one. ``inserted_load`` is the first load
-    that held the key and ``updated_load`` the first that held its current record. The stored table
-    is checked for uniqueness after every load.
+    that held the key and ``updated_load`` the first that held its current record. A load is
+    committed only after the table that it would leave has been checked for uniqueness.
     """
     if not loads:
         raise ValueError("There is no load to apply")
@@ -69,9 +70,9 @@ def upsert_latest(
             .withColumns({column: best[column] for column in [*values, "updated_load"]})
         )
         changed = merged.where(f"{number} IN (inserted_load, updated_load)")
-        table.upsert(changed.select(*all_quoted(arrived.columns)), number)
-        require_unique(name, table.read(), keys)
-    return table.read()
+        is_unique = partial(require_unique, name, keys=keys)
+        table.upsert(changed.select(*all_quoted(arrived.columns)), number, is_unique)
+    return warehouse.show(name, table.read())
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ def merge_rollup(
 
     shown = [F.col("parent")[column].alias(column) for column in spec.parent_columns]
     arrived = rollup.read().where("parent IS NOT NULL")
-    return arrived.select(*keys, *shown, "child_count", "latest_value")
+    return warehouse.show(name, arrived.select(*keys, *shown, "child_count", "latest_value"))
 
 
 def backfill_audits(
@@ -168,4 +169,4 @@ def backfill_audits(
             history.append(audits(spec, missing))
 
     run_concurrently(warehouse.spark, complete, specs)
-    return history.read()
+    return warehouse.show(name, history.read())

@@ -100,16 +100,15 @@ def publish_passing(
     """
 
     def stage_audit_publish(spec: ModelSpec) -> DataFrame:
-        rows = as_frame(spec.table)
-        table = warehouse.table(prefix + spec.name, rows.schema)
-        staged = table.stage(rows)
+        staged = warehouse.table(prefix + spec.name).stage(as_frame(spec.table))
         (audit,) = key_fanout(staged.rows, spec.keys).collect()
         passed = audit.fanout_ratio <= max_ratio
         if passed:
             warehouse.publish(prefix + spec.name, staged)
         else:
             log.warning("%s is held back: %.4f rows per key", spec.name, audit.fanout_ratio)
-        return table.read().agg(
+        live = warehouse.published(prefix + spec.name)
+        return (staged.rows.limit(0) if live is None else live).agg(
             F.lit(spec.name).alias("model_name"),
             F.lit(audit.total_rows).cast("long").alias("staged_rows"),
             F.lit(audit.fanout_ratio).alias("fanout_ratio"),

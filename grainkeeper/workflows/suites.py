@@ -17,7 +17,9 @@ from grainkeeper.operators.checks import DEFAULT_MAX_RATIO, check_join_growth, r
 from grainkeeper.operators.counts import Keys, Table, key_counts, key_names
 from grainkeeper.operators.diagnostics import (
     key_fanout,
+    largest_first,
     most_repeated,
+    repair_worklist,
     summarize_ids,
     summarize_keys,
 )
@@ -36,6 +38,10 @@ _DETAIL_REPORT = (
     "model_name string, key_column string, key_value string, group_row_count bigint,"
     " percent_of_total double"
 )
+_WORKLIST = (
+    "model_name string, offender_rank bigint, key_value string, group_row_count bigint,"
+    " running_surplus bigint, ratio_after double, must_fix boolean"
+)
 _SCREEN_REPORT = "model_name string, total_rows bigint, approx_ratio double, verdict string"
 _KEY_REPORT = (
     "model_name string, key_columns string, total_rows bigint, distinct_groups bigint,"
@@ -77,26 +83,52 @@ def growth_suite(specs: Sequence[ModelSpec]) -> DataFrame:
     return union_or_empty(reports, _GROWTH_REPORT)
 
 
-def growth_suite_details(specs: Sequence[ModelSpec]) -> DataFrame:
+def _grown(specs: Sequence[ModelSpec]) -> list[tuple[ModelSpec, int]]:
+    """The models that have keys and outgrew their base, each with its number of rows."""
+    keyed = [spec for spec in specs if spec.has_keys]
+    grown = {row.model_name: row for row in growth_suite(keyed).where("has_fanout").collect()}
+    for name, growth in grown.items():
+        log.warning("%s has %d rows more than its base", name, growth.row_increase)
+    return [(spec, grown[spec.name].model_count) for spec in keyed if spec.name in grown]
+
+
+def growth_suite_details(specs: Sequence[ModelSpec], worst_first: bool = False) -> DataFrame:
     """Every repeated key of the models that have keys and outgrew their base.
 
     The row counts are compared first, so that only the models that grew pay for a count per key.
+
+    Args:
+        worst_first: Sort by model and then by size, largest first, which costs another shuffle.
     """
-    keyed = [spec for spec in specs if spec.has_keys]
-    grown = {row.model_name: row for row in growth_suite(keyed).where("has_fanout").collect()}
 
-    def details(spec: ModelSpec) -> DataFrame:
-        growth, counts = grown[spec.name], spec.key_counts()
-        log.warning("%s has %d rows more than its base", spec.name, growth.row_increase)
+    def details(spec: ModelSpec, rows: int) -> DataFrame:
+        counts = spec.key_counts()
         names = key_names(counts)
         values = counts.where(F.col(ROWS) > 1).select(
             key_text(names).alias("key_value"),
             F.col(ROWS).alias("group_row_count"),
-            percent(ROWS, F.lit(growth.model_count)).alias("percent_of_total"),
+            percent(ROWS, F.lit(rows)).alias("percent_of_total"),
         )
         return labelled(values, model_name=spec.name, key_column="/".join(names))
 
-    return union_or_empty((details(spec) for spec in keyed if spec.name in grown), _DETAIL_REPORT)
+    report = union_or_empty((details(*model) for model in _grown(specs)), _DETAIL_REPORT)
+    order = largest_first(["key_value"], "group_row_count")
+    return report.orderBy("model_name", *order) if worst_first else report
+
+
+def growth_suite_worklist(
+    specs: Sequence[ModelSpec], max_ratio: float = DEFAULT_MAX_RATIO
+) -> DataFrame:
+    """The ``repair_worklist`` of each model that has keys and outgrew its base, worst keys first."""
+
+    def worklist(spec: ModelSpec) -> DataFrame:
+        ranked = repair_worklist(spec.table, spec.keys, max_ratio)
+        rank, *names = ranked.columns[:-4]
+        keyed = ranked.select(rank, key_text(names).alias("key_value"), *ranked.columns[-4:])
+        return labelled(keyed, model_name=spec.name)
+
+    lists = run_concurrently(SparkSession.active(), worklist, [spec for spec, _ in _grown(specs)])
+    return union_or_empty(lists, _WORKLIST).orderBy("model_name", "offender_rank")
 
 
 def _key_report(name: str, counts: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import itertools
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,10 +15,11 @@ from grainkeeper.jobs import all_jobs, plain_sql
 from grainkeeper.jobs.desk import SupportDesk
 from grainkeeper.jobs.streams import CASE_COMMENT_BOUND
 from grainkeeper.sources import tables
+from grainkeeper.sources.extracts import SchemaMismatch
 from grainkeeper.streaming.joins import read_join_within
 from grainkeeper.streaming.monitors import monitor_key_fanout
 from grainkeeper.streaming.runner import STATE_SETTINGS, Sink
-from tests.support import assert_matches_sql, assert_rows, write_extract
+from tests.support import assert_matches_sql, assert_rows, rows_read, write_extract
 from tests.untidy_desk import untidy_tables
 
 JOBS = all_jobs()
@@ -103,6 +106,25 @@ def test_a_load_survives_a_stop_at_every_commit(spark, warehouse, untidy, stops,
     assert len(stops) >= 6
 
 
+@pytest.mark.parametrize("commits", [12, 17])
+def test_a_mart_refresh_resumes_and_leaves_the_mart_that_its_changes_add_up_to(
+    spark, warehouse, untidy, monkeypatch, commits
+):
+    create_marker, counter = tables.create_marker, itertools.count()
+
+    def stopping(spark, path):
+        if next(counter) == commits:
+            raise Stopped
+        create_marker(spark, path)
+
+    monkeypatch.setattr(tables, "create_marker", stopping)
+    run_until_done(spark, "incremental_mart_refresh", untidy)
+    changes = JOBS["incremental_mart_refresh"](spark, str(untidy))
+    assert_matches_sql(changes, plain_sql("incremental_mart_refresh"), untidy)
+    totals = changes.groupBy(changes.columns[1:-1]).sum("row_change").collect()
+    assert_rows(spark.table("current_comment_mart"), [row for row in totals if row[-1]])
+
+
 @pytest.mark.parametrize(
     "name", ["build_and_test_marts", "quarantine_duplicate_cases", "publish_if_no_fanout"]
 )
@@ -114,6 +136,51 @@ def test_a_rebuild_finishes_after_a_stop(spark, warehouse, sample, stops, monkey
     assert_matches_sql(JOBS[name](spark, str(sample)), plain_sql(name), sample)
 
 
+def test_a_late_file_with_a_missing_column_stops_a_stream_before_it_counts(spark, warehouse, tmp_path):
+    folder = tmp_path / "extracts"
+    list(deliveries(folder, ["crm_cases"], count=2))
+    before = JOBS["stream_duplicate_alerts"](spark, str(folder)).collect()
+    # The late file is deliberately corrupted for this test.
+    cases = folder / "crm_cases.parquet"
+    pq.write_table(pq.read_table(cases / "1.parquet").drop_columns("case_id"), cases / "2.parquet")
+    with pytest.raises(SchemaMismatch, match="case_id should be string but is missing"):
+        JOBS["stream_duplicate_alerts"](spark, str(folder))
+    assert_rows(warehouse.table("duplicate_case_alerts", keys=["case_id"]).read(), before)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_duplicate_alerts", "duplicate_case_alerts"),
+        ("stream_case_rollup", "live_case_rollup"),
+        ("stream_join_growth", "case_account_growth"),
+        ("stream_case_comment_join", "live_case_comments"),
+    ],
+)
+def test_what_a_batch_reads_does_not_grow_with_history(spark, warehouse, tmp_path, name, table):
+    """A delivery costs no more after twenty others than after one, though it has a late row."""
+    folder, start = tmp_path / "extracts", datetime.datetime(2020, 1, 1)
+    next(deliveries(folder, [], count=1))
+
+    def cost_of(turns):
+        for turn in turns:
+            times = [start + datetime.timedelta(days=35 * turn)] * 300 + [start]
+            rows = {
+                "crm_cases": [(f"{turn}-{i // 2}", "A1", *[None] * 5, t) for i, t in enumerate(times)],
+                "crm_case_comments": [("M", f"{turn}-{i}", "", None, t) for i, t in enumerate(times)],
+            }
+            for source in STREAMED[name]:
+                write_extract(folder / f"{source}.parquet" / f"{turn}.parquet", source, rows[source])
+        with rows_read(spark) as read:
+            result = JOBS[name](spark, str(folder))
+        return read(), result
+
+    _, (early, _), _, (late, result) = map(cost_of, ([1], [2], range(3, 23), [23]))
+    assert late < early + 150
+    assert_matches_sql(result, plain_sql(name), folder)
+    assert spark.table(table).count() == result.count()
+
+
 def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, warehouse, tmp_path):
     folder = tmp_path / "extracts"
     for turn in deliveries(folder, ["crm_users"], count=2):

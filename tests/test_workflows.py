@@ -10,8 +10,10 @@ import pytest
 
 import grainkeeper as gk
 from grainkeeper.jobs import checks, loads, marts, repairs, reports
-from grainkeeper.workflows import incremental, publishing
-from tests.support import assert_rows, duck, frame
+from grainkeeper.jobs.desk import SupportDesk
+from grainkeeper.plans.frames import materialize
+from grainkeeper.workflows import declared, incremental, publishing, relinking
+from tests.support import assert_rows, duck, frame, physical_plan
 
 
 def keys(spark, *values):
@@ -84,6 +86,74 @@ def test_a_failing_candidate_leaves_the_published_version(spark, warehouse):
     assert_rows(spark.table("gated"), [(1,), (2,)])
 
 
+def test_live_rows_are_what_readers_see_even_if_another_run_published_them(spark):
+    def publish(*values):
+        candidate = gk.ModelSpec("gated_across_runs", keys(spark, *values), keys="k")
+        return gk.publish_passing(gk.Warehouse.of(spark), [candidate]).first()
+
+    assert publish(1, 2).published
+    assert publish(3, 3, 3).live_rows == spark.table("gated_across_runs").count() == 2
+
+
+def test_a_load_is_not_committed_until_its_check_has_passed(spark, warehouse, monkeypatch):
+    loads, checked = {n: frame(spark, "k int, t int", [(1, n), (n, n)]) for n in (1, 2)}, []
+
+    def stop_at_second_check(name, table, keys):
+        checked.append(table.count())
+        if len(checked) == 2:
+            raise publishing.GrainViolation
+
+    monkeypatch.setattr(incremental, "require_unique", stop_at_second_check)
+    with pytest.raises(publishing.GrainViolation):
+        incremental.upsert_latest(warehouse, "checked_loads", loads, ["k"], ["t"])
+    assert warehouse.table("checked_loads").batches() == {1}
+    incremental.upsert_latest(warehouse, "checked_loads", loads, ["k"], ["t"])
+    assert checked == [1, 2, 2] and spark.table("checked_loads").count() == 2
+
+
+def test_a_badly_declared_check_fails_alone_and_each_model_is_counted_once(spark):
+    model = materialize(keys(spark, 1, 2, 3))
+    specs = [
+        gk.CheckSpec("m", model, gk.check_not_null, {"columns": "k"}, "sound"),
+        gk.CheckSpec("m", model, gk.check_not_null, {"columns": "gone"}, "no column"),
+        gk.CheckSpec("m", model, gk.check_key_fanout, {"keys": []}, "no key"),
+        gk.CheckSpec("n", "no_such_table", gk.check_key_fanout, {"keys": "k"}, "no table"),
+    ]
+    outcomes = gk.run_checks(specs).select("check_name", "model_rows", "passed")
+    failed = [("no column", 3, False), ("no key", 3, False), ("no table", None, False)]
+    assert_rows(outcomes, [("sound", 3, True), *failed])
+    assert physical_plan(outcomes).count("ReadSchema: struct<>") == 1
+
+
+def test_bindings_take_frames_catalog_names_and_chains_alike(spark):
+    children = frame(spark, "k int, v int", [(1, 5), (1, None), (1, 5)])
+    chain = gk.JoinChain.of(keys(spark, 1, 2)).left_join(children, "k")
+    chain.rows().createOrReplaceTempView("bound_model")
+    rows = [(1, "detect_fanout", ["v"], None), (2, "not_null", ["v"], None), (3, "no_fanout", [], "b")]
+    schema = "binding_id long, check_name string, key_columns array<string>, base_model string"
+    bindings = frame(spark, schema, rows).selectExpr("*", "'m' AS model_name", "2D AS max_ratio")
+    for model in (chain.rows(), "bound_model", chain):
+        outcomes = declared.run_bindings(bindings, {"m": model, "b": children})
+        expected = [(1, 2, "pass"), (2, 2, "fail"), (3, 1, "fail")]
+        assert_rows(outcomes.select("binding_id", "observed", "outcome"), expected)
+
+
+def test_a_drill_down_can_list_the_worst_keys_first(spark):
+    spec = gk.ModelSpec("m", keys(spark, *[1, None, 2, 3] * 2, 2), keys(spark), "k")
+    details = gk.growth_suite_details([spec], worst_first=True)
+    assert [row.key_value for row in details.collect()] == ["2", "1", "3", None]
+
+
+def test_mended_tables_differ_only_in_repaired_keys_and_need_no_second_pass(spark, untidy):
+    links = repairs.repair_broken_links(spark, untidy)
+    desk, mended = SupportDesk(spark, untidy), spark.table("repaired_crm_case_comments")
+    repaired = links.where("link = 'comments_cases' AND outcome = 'repaired'").count()
+    assert mended.exceptAll(desk.comments).count() == repaired > 0
+    assert_rows(mended.drop("case_id"), desk.comments.drop("case_id").collect())
+    assert relinking.key_repairs(desk.cases, mended, "case_id").dropna().isEmpty()
+    assert_rows(spark.table("broken_links_quarantine"), links.where("new_key IS NULL").collect())
+
+
 def test_a_broken_guarantee_raises_before_anything_is_published(spark, warehouse):
     with pytest.raises(publishing.GrainViolation, match="2 rows for 1 values"):
         publishing.store_unique(warehouse, "not_unique", keys(spark, 1, 1), "k")
