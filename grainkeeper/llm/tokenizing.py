@@ -30,6 +30,8 @@ BYTES_PER_CALL = 32 * 1024
 _ALPHANUMERIC = byte_class((string.ascii_letters + string.digits).encode())
 # Has every kind of cut, beside the things that a tokenizer might join across one.
 _PROBE = "It's 3.5, or 1,000...\nSo  they said,\n\n'it is'. \n  Café é x,y\nz . a"
+# Put between words that are encoded in one call, which is much cheaper than a call for each.
+_DIVIDER = " ~"
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,8 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[stops[_ALPHANUMERIC[data[stops]]] + 1] = True
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    fragments = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+    buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+    fragments = pa.Array.from_buffers(pa.string(), len(starts) - 1, buffers)
     return fragments, np.searchsorted(starts, offsets)
 
 
@@ -87,11 +89,14 @@ class _Encoder:
     """A tokenizer with a bounded memory of the fragments that it met most recently."""
 
     def __init__(self, definition: str, specials_as_text: bool) -> None:
+        # A task has one core, and Spark keeps the others busy.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._known = self._look_up(pa.array([], pa.large_string()))
+        self._divider_ids = self._whole(pa.array([_DIVIDER]))[0]
+        self._known = self._one_by_one(pa.array([], pa.string()))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, *(f"a {token} b\n{token}\nc" for token in added)])
         self._splits_at_cuts = np.array_equal(self._by_fragment(probes)[0], self._whole(probes)[0])
@@ -109,27 +114,49 @@ class _Encoder:
             counts.extend(map(len, encodings))
         return np.concatenate(ids), offsets_of(np.array(counts, np.int64))
 
-    def _look_up(self, fragments: pa.Array) -> pa.RecordBatch:
-        ids, offsets = self._whole(fragments)
-        lists = pa.LargeListArray.from_arrays(offsets, ids)
-        return pa.record_batch({"fragment": fragments, "ids": lists})
+    def _one_by_one(self, fragments: pa.Array) -> pa.RecordBatch:
+        return _entries(fragments, *self._whole(fragments))
+
+    def _together(self, words: pa.Array) -> pa.RecordBatch:
+        """Encode fragments that begin with a space as long texts, and part the ids at dividers."""
+        if len(self._divider_ids) != 1:
+            return self._one_by_one(words)
+        divided = pc.binary_join_element_wise(words, _DIVIDER, "")
+        firsts = [rows.start for rows in slices(byte_lengths(divided), BYTES_PER_CALL)]
+        ids, _ = self._whole(pc.binary_join(pa.ListArray.from_arrays([*firsts, len(words)], divided), ""))
+        ends = np.flatnonzero(ids == self._divider_ids[0])
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return _entries(words, np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _by_fragment(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         fragments, bounds = _fragments(texts)
-        known = self._known
-        # The known fragments are distinct and come first, so their codes are their row numbers.
-        coded = pc.dictionary_encode(pa.concat_arrays([known["fragment"], fragments]))
-        known = pa.concat_batches([known, self._look_up(coded.dictionary[len(known) :])])
-        codes = coded.indices[len(self._known) :]
-        ids = known["ids"].take(codes)
-        self._known = known if known.nbytes <= REMEMBERED_BYTES else self._thinned(known, codes)
+        coded, known = fragments.dictionary_encode(), self._known
+        distinct = coded.dictionary
+        places = pc.index_in(known["fragment"], distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        is_word = pc.and_not(pc.starts_with(distinct, " "), pc.match_substring(distinct, _DIVIDER[1:]))
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        words, others = (np.flatnonzero((rows < 0) & chosen) for chosen in (is_word, ~is_word))
+        rows[np.append(words, others)] = len(known) + np.arange(len(words) + len(others))
+        new = [self._together(distinct.take(words)), self._one_by_one(distinct.take(others))]
+        known, used = pa.concat_batches([known, *new]), rows[coded.indices.to_numpy()]
+        ids = known["ids"].take(used)
+        self._known = known if known.nbytes <= REMEMBERED_BYTES else self._thinned(known, used)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]
 
     @staticmethod
-    def _thinned(known: pa.RecordBatch, used: pa.Array) -> pa.RecordBatch:
+    def _thinned(known: pa.RecordBatch, used: np.ndarray) -> pa.RecordBatch:
         """The most used fragments, as many as fill three quarters of the memory."""
-        order = np.argsort(-np.bincount(used.to_numpy(), minlength=len(known)), kind="stable")
+        order = np.argsort(-np.bincount(used, minlength=len(known)), kind="stable")
         return known.take(order[: len(known) * REMEMBERED_BYTES * 3 // (4 * known.nbytes)])
 
 
+def _entries(fragments: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+    return pa.record_batch({"fragment": fragments, "ids": lists})
+
+
 _encoder = lru_cache(maxsize=1)(_Encoder)
