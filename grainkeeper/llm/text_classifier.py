@@ -17,13 +17,17 @@ from grainkeeper.plans.frames import Store, measure, scratch
 from grainkeeper.plans.sizes import spread
 
 MAX_TRAINING_ROWS = 20_000
-MAX_TELLTALE_WORDS = 256
-# The G-statistic that a word unrelated to the labels exceeds about once in 10,000 times.
-MIN_WORD_EVIDENCE = 15.0
+MAX_TELLTALE_WORDS = 384
+# The G-statistic that a word unrelated to the labels exceeds about once in 1000 times.
+MIN_WORD_EVIDENCE = 10.8
+# A word's beginning counts as a word too, so that rare forms of one stem are learned together.
+STEM_BYTES = 6
+# A word counts in full from this share of a text on. A stray mention in a long text counts little.
+FULL_WORD_RATE = 1 / 200
 # Junk lies in the tails of a measure, so each one also gets steps at these quantiles.
 STEP_QUANTILES = (0.01, 0.02, 0.05, 0.1, 0.9, 0.95, 0.98, 0.99)
 # The precisions of the normal priors on the weights. Words have already passed a test.
-SHAPE_PENALTY, WORD_PENALTY = 1.0, 0.05
+SHAPE_PENALTY, WORD_PENALTY = 3.0, 0.02
 
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
 _SYMBOLS = byte_class(bytes(set(string.punctuation.encode()) - set(b".,;:'\"()-?")))
@@ -60,7 +64,7 @@ class TextClassifier:
             labels: ``doc_id`` and a boolean ``good``.
             max_rows: The most labelled documents to learn from. Only their features, a few hundred
                 numbers each, are fetched for the fit.
-            max_words: The most words to use, chosen by how surely they go with one label.
+            max_words: The most words to use, chosen by how surely they go with bad texts.
         """
         spark = documents.sparkSession
         with scratch(spark) as store:
@@ -137,20 +141,21 @@ def _labelled_sample(
 
 
 def _telltale_words(sample: DataFrame, good: int, bad: int, max_words: int) -> np.ndarray:
-    """The sorted hashes of the words whose presence says most about the label, by the G-test."""
+    """The sorted hashes of the words that most surely go with bad texts, by the G-test."""
 
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        hashes, offsets = _words(texts).gram_sets(1)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), hashes.view(np.int64))
+    def terms_of(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        return pa.ListArray.from_arrays(2 * words.bounds.astype(np.int32), _terms(words).view(np.int64))
 
     def fit_of(one: Column, other: Column) -> Column:
         terms = [F.zeroifnull(n * F.ln(F.try_divide(n, one + other))) for n in (one, other)]
         return terms[0] + terms[1]
 
-    words = text_udf(sample.sparkSession, distinct_words, "array<long>")("text")
+    words = F.array_distinct(text_udf(sample.sparkSession, terms_of, "array<long>")("text"))
     in_good, in_bad = F.count_if("good"), F.count_if(~F.col("good"))
     gain = fit_of(in_good, in_bad) + fit_of(good - in_good, bad - in_bad)
-    evidence = (2 * (gain - fit_of(F.lit(good), F.lit(bad)))).alias("evidence")
+    statistic = 2 * (gain - fit_of(F.lit(good), F.lit(bad)))
+    evidence = F.when(in_bad * good > in_good * bad, statistic).alias("evidence")
     tested = sample.select("good", F.explode(words).alias("word")).groupBy("word").agg(evidence)
     telling = tested.where(F.col("evidence") > MIN_WORD_EVIDENCE)
     best = telling.orderBy(F.desc("evidence"), "word").limit(max_words).collect()
@@ -161,31 +166,35 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, fold_case=True, separators=_SEPARATORS)
 
 
+def _terms(words: Words) -> np.ndarray:
+    """Two hashes for each word in turn: its own and its stem's."""
+    return np.column_stack([words.hashes, ~words.stem_hashes(STEM_BYTES)]).ravel()
+
+
 def _features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
-    """A row for each text: its shape measures, length first, then which telltale words it has."""
+    """A row for each text: its shape measures, length first, then its use of each telltale word."""
     words = _words(texts)
     data, count = words.data, np.maximum(words.counts, 1)
     size = np.maximum(np.diff(words.offsets), 1)
-    distinct, offsets = words.gram_sets(1)
     marked = [data - ord("A") < 26, data - ord("0") < 10, _SYMBOLS.take(data)]
     shapes = [
         np.log1p(words.counts),
         np.log1p(words.total(words.lengths) / count),
         words.total(words.lengths <= 3) / count,
-        np.diff(offsets) / count,
+        np.diff(words.gram_sets(1)[1]) / count,
         np.diff(words.gram_sets(3)[1]) / np.maximum(words.counts - 2, 1),
         *(np.sqrt(words.count_bytes(chosen) / size) for chosen in marked),
         *(np.sqrt(words.count_bytes(data == byte) / size) for byte in b".,\n"),
     ]
-    present = np.zeros((len(texts), len(telltales)), np.float32)
     # Most words are ruled out by their leading bits, which is far cheaper than a search.
-    leading = np.zeros(1 << 16, bool)
+    terms, leading = _terms(words), np.zeros(1 << 16, bool)
     leading[telltales >> 48] = True
-    suspects = np.flatnonzero(leading.take((distinct >> 48).view(np.int64)))
-    hits = suspects[np.isin(distinct[suspects], telltales)]
-    texts_hit = np.searchsorted(offsets, hits, side="right") - 1
-    present[texts_hit, np.searchsorted(telltales, distinct[hits])] = 1
-    return np.hstack([np.column_stack(shapes), present], dtype=np.float32)
+    suspects = np.flatnonzero(leading.take((terms >> 48).view(np.int64)))
+    hits = suspects[np.isin(terms[suspects], telltales)]
+    uses = np.zeros((len(texts), len(telltales)))
+    np.add.at(uses, (words.owners[hits // 2], np.searchsorted(telltales, terms[hits])), 1)
+    rates = np.minimum(np.sqrt(uses / count[:, None] / FULL_WORD_RATE), 1)
+    return np.hstack([np.column_stack(shapes), rates], dtype=np.float32)
 
 
 def _packed_features(texts: pa.Array, telltales: np.ndarray) -> pa.Array:

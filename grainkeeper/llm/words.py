@@ -116,6 +116,13 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every batch and process."""
+        return self._hashes(self.lengths)
+
+    def stem_hashes(self, size: int) -> np.ndarray:
+        """A hash of each word's first ``size`` bytes."""
+        return self._hashes(np.minimum(self.lengths, size))
+
+    def _hashes(self, lengths: np.ndarray) -> np.ndarray:
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 
@@ -123,12 +130,12 @@ class Words:
             content = eight_bytes[starts] & _FIRST_BYTES[np.minimum(left, 8)]
             return scramble(content + left.view(np.uint64) * _GOLDEN_RATIO)
 
-        hashes = block_hashes(self.starts, self.lengths)
-        long = np.flatnonzero(self.lengths > 8)
-        blocks = (self.lengths[long] - 1) >> 3
+        hashes = block_hashes(self.starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        blocks = (lengths[long] - 1) >> 3
         word, firsts = np.repeat(long, blocks), offsets_of(blocks)[:-1]
         passed = 8 * (np.arange(len(word)) - np.repeat(firsts, blocks) + 1)
-        further = block_hashes(self.starts[word] + passed, self.lengths[word] - passed)
+        further = block_hashes(self.starts[word] + passed, lengths[word] - passed)
         hashes[long] += np.add.reduceat(further, firsts)
         return hashes
 
