@@ -4,36 +4,31 @@ Documents with equal shingle sets are folded into one. Sets that agree on a band
 share a bucket and are candidates. A candidate pair has its signatures compared in batches until the
 posterior rules it out, and a pair that survives is checked on its whole sets.
 
-A bucket is never expanded into all its pairs, and never cut short either. It is worked off in passes:
-
-- A few pivots are compared with the members of other groups, and then leave the bucket.
-- Members that links have joined into one group need no comparing, so a bucket of near copies
-  closes after a pass or two, with work linear in its size.
-- A bucket can also fill up with unrelated texts that quote the same passage. These are dismissed by
-  an exact bound: a text can have no more in common with another group than the shingles that occur
-  outside its own group at all.
-- The number of pivots grows with each pass, until every bucket is closed.
+A bucket is never expanded into all its pairs, and never cut short either:
+
+1. Its most typical member is compared with each of the others. Members that this joins into one
+   group need no more comparing, so a bucket of near copies is settled in linear work.
+2. Members that are left outside, such as heavily edited copies or unrelated texts that quote one
+   passage, are paired only where an exact bound allows a link. Two similar sets must share one of
+   either's rarest shingles, early enough for the rest to reach the threshold (Xiao, Wang, Lin and
+   Yu, WWW 2008).
+
+Hot buckets, pivots and shingles meet only in partial aggregates, and in joins that read both sides
+from a shuffle of their own, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainkeeper.llm.minhash import SKETCH_TYPE, MinHash
 from grainkeeper.llm.rows import Carried, row_key
 from grainkeeper.llm.words import text_udf
 from grainkeeper.operators.clusters import connected_components
-from grainkeeper.plans.frames import Store, empty_frame, materialize, scratch
+from grainkeeper.plans.frames import Store, materialize, scratch
 from grainkeeper.plans.sizes import spread
-from grainkeeper.plans.skew import expand, lookup
 
-# In the first pass, a bucket is finished if at most this many members are outside its main group.
-FIRST_PASS_OUTSIDERS = 4
-GROWTH_PER_PASS = 16
 LINKS_PER_CHUNK = 500_000
 
 
@@ -52,25 +47,18 @@ def find_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     texts = documents.select(row_key().alias("row_key"), "text")
     sketch = text_udf(spark, method.sketch, SKETCH_TYPE)("text").alias("sketch")
     node = F.monotonically_increasing_id().alias("node")
+    rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
     with scratch(spark) as store:
-        sketches = store(spread(texts).select("row_key", sketch).select(node, "row_key", "sketch.*"))
-        rank = F.struct(F.col("row_key.doc_id").isNull().alias("unnamed"), "row_key")
+        sketched = spread(texts).select("row_key", sketch)
+        sketches = store(sketched.select(node, "row_key", "sketch.*"))
         copies = sketches.dropna(subset="digest").groupBy("digest")
         sets = store(copies.agg(F.min("node").alias("node"), F.min(rank).alias("first")))
+        groups = _linked_groups(sketches.join(sets, "node", "left_semi"), texts, method, store)
 
-        members = store(_bucket_members(sketches, sets, store))
-        candidates = sketches.join(members.select("node").distinct(), "node", "left_semi")
-        candidates = store(candidates.select("node", "row_key", "size", "signature"))
-        with_text = texts.join(candidates.select("node", "row_key"), "row_key")
-        candidate_texts = store(with_text.dropDuplicates(["row_key"]).select("node", "text"))
-        groups = _Linker(method, candidates, candidate_texts, store).groups(members)
-
-        linked = store(sets.join(groups, "node"))
-        winners = linked.groupBy("leader").agg(F.min("first").alias("winner"))
-        decided = lookup(linked, winners, ["leader"]).select("digest", "winner")
-        by_digest = sets.drop("node").join(decided, "digest", "left")
+        winners = sets.join(groups, "node").groupBy("leader").agg(F.min("first").alias("winner"))
+        decided = sets.join(groups.join(store(winners), "leader"), "node", "left").drop("node")
         winner = F.coalesce("winner.row_key", "first.row_key", "row_key")
-        verdicts = lookup(sketches.select("row_key", "size", "digest"), by_digest, ["digest"]).select(
+        verdicts = sketches.join(decided, "digest", "left").select(
             "row_key",
             "row_key.doc_id",
             F.col("size").alias("n_shingles"),
@@ -90,107 +78,84 @@ def drop_near_duplicates(documents: DataFrame, method: MinHash = MinHash()) -> D
     return carried.restore(carried.rows.dropDuplicates(["row_key"]).join(kept, "row_key"))
 
 
-def _bucket_members(sketches: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """``bucket`` and ``node`` for all buckets that hold more than one distinct set."""
-    distinct = store(sketches.select("node", "buckets").join(sets, "node", "left_semi"))
-    entries = distinct.select(F.explode("buckets").alias("bucket"), "node")
-    shared = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return lookup(entries, shared, ["bucket"], "left_semi")
-
-
-@dataclass(frozen=True)
-class _Linker:
-    """Works off the buckets, given the ``size`` and ``signature`` and the ``text`` of each node."""
-
-    method: MinHash
-    sketches: DataFrame
-    texts: DataFrame
-    store: Store
-
-    def groups(self, members: DataFrame) -> DataFrame:
-        """Each linked ``node`` with a ``leader`` that its group shares."""
-        spark = members.sparkSession
-        links = empty_frame(spark, "a long, b long")
-        # A node's ``shared`` bounds how many shingles it has in common with any of another group.
-        nodes = self.sketches.selectExpr("node", "node AS leader", "size", "size AS shared")
-        for number in count():
-            members = self._with_pivots(self.store(members.join(nodes, "node")), number)
-            found = self.store(self._verified(self.store(self._pairs(members))))
-            if number == 0 or not found.isEmpty():
-                links = links.union(found)
-                groups = connected_components(links, LINKS_PER_CHUNK)
-            members = members.where("NOT finished AND NOT pivot").select("bucket", "node")
-            if members.isEmpty():
-                return groups
-            left = nodes.drop("leader").join(members.select("node").distinct(), "node", "left_semi")
-            left = left.join(groups, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-            nodes = self.store(self._with_shared_counts(self.store(left)))
-
-    def _within_reach(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether sets of these sizes are similar if they have so many shingles in common."""
-        return 100 * common >= self.method.threshold_percent * (size + other_size - common)
-
-    def _with_shared_counts(self, nodes: DataFrame) -> DataFrame:
-        """Count each node's shingles that another group has too, and drop those with too few."""
-        shingles_of = text_udf(nodes.sparkSession, self.method.shingles, "array<long>")
-        sets = self.texts.join(nodes, "node").withColumn("shingles", shingles_of("text"))
-        sets = self.store(sets.select("node", "leader", "size", "shingles"))
-        shingles = sets.select("node", "leader", "size", F.explode("shingles").alias("shingle"))
-        groups = shingles.groupBy("shingle").agg((F.min("leader") < F.max("leader")).alias("several"))
-        crossing = self.store(groups.where("several").select("shingle"))
-        counts = lookup(shingles, crossing, ["shingle"], "left_semi").groupBy("node", "leader", "size")
-        shared = F.col("shared")
-        counted = counts.agg(F.count("*").alias("shared"))
-        return counted.where(self._within_reach(shared, F.col("size"), shared))
-
-    def _with_pivots(self, members: DataFrame, pass_number: int) -> DataFrame:
-        """The members that may yet be linked within their bucket, marked if they are a ``pivot``.
-
-        A bucket is ``finished`` by this pass if all members outside its main group are pivots. A
-        fuller one gets some of them, and its most central member: that with least of its own.
-        """
-        own_share = (1 - F.col("shared") / F.col("size")).alias("own_share")
-        groups = members.groupBy("bucket", "leader").agg(
-            F.count("*").alias("members"),
-            F.min("size").alias("smallest"),
-            F.min(F.struct(own_share, "size", "node")).alias("central"),
-        )
-        buckets = groups.groupBy("bucket").agg(
-            F.max(F.struct("members", "leader"))["leader"].alias("main"),
-            (F.sum("members") - F.max("members")).alias("outsiders"),
-            F.min("smallest").alias("smallest"),
-            F.min("central")["node"].alias("central"),
-        )
-        quota = FIRST_PASS_OUTSIDERS * GROWTH_PER_PASS**pass_number
-        finished, outsider = F.col("outsiders") <= quota, F.col("leader") != F.col("main")
-        drawn = F.pmod(F.xxhash64("node", F.lit(pass_number)), "outsiders") < quota // GROWTH_PER_PASS
-        chosen = (F.col("node") == F.col("central")) | (outsider & drawn)
-        still_open = lookup(members, self.store(buckets.where("outsiders > 0")), ["bucket"], "inner")
-        hopeful = self._within_reach(F.col("shared"), F.col("size"), F.col("smallest"))
-        pivot = F.when(finished, outsider).otherwise(chosen)
-        marked = still_open.where(hopeful).withColumns({"finished": finished, "pivot": pivot})
-        return self.store(marked.select(*members.columns, "finished", "pivot"))
-
-    def _pairs(self, members: DataFrame) -> DataFrame:
-        """Each pivot with the members of other groups in its bucket, unless sizes rule them out."""
-        details = F.struct("node", "leader", "size", "shared")
-        pivots = members.where("pivot").select("bucket", details.alias("p"))
-        met = expand(pivots, members.drop("finished", "pivot"), ["bucket"], "inner")
-        reachable = self._within_reach(F.least("shared", "p.shared"), F.col("size"), F.col("p.size"))
-        pairs = met.where((F.col("leader") != F.col("p.leader")) & reachable)
-        return pairs.selectExpr("least(node, p.node) AS a", "greatest(node, p.node) AS b").distinct()
-
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that survive the comparison of signatures, and then that of their whole sets."""
-        spark = pairs.sparkSession
-        may_be_similar = text_udf(spark, self.method.may_be_similar, "boolean")
-        are_similar = text_udf(spark, self.method.are_similar, "boolean")
-        signed = _with_both(pairs, self.sketches.select("node", "signature"))
-        survivors = self.store(signed.where(may_be_similar("of_a", "of_b")).select("a", "b"))
-        return _with_both(survivors, self.texts).where(are_similar("of_a", "of_b")).select("a", "b")
-
-
-def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to each pair the values ``of_a`` and ``of_b`` that its nodes have."""
-    first = lookup(pairs, values.toDF("a", "of_a"), ["a"], "inner")
-    return lookup(first, values.toDF("b", "of_b"), ["b"], "inner", rows_like=pairs)
+def _linked_groups(
+    sketches: DataFrame, texts: DataFrame, method: MinHash, store: Store
+) -> DataFrame:
+    """Each ``node`` of a distinct set that has a link, with a ``leader`` that its group shares."""
+    entries = sketches.select(F.explode("buckets").alias("bucket"), "node")
+    shared = store(entries.groupBy("bucket").count().where("count > 1"))
+    members = store(entries.join(shared, "bucket"))
+
+    # The closer a copy is to the original, the more of the crowded buckets it falls in.
+    typical = members.groupBy("node").agg(F.sum("count").alias("company"))
+    candidates = texts.join(sketches.join(typical, "node"), "row_key").dropDuplicates(["row_key"])
+    candidates = store(candidates.select("node", "company", "size", "signature", "text"))
+
+    ranked = members.join(candidates.select("node", "company"), "node").groupBy("bucket")
+    pivots = store(ranked.agg(F.max(F.struct("company", "node"))["node"].alias("pivot")))
+    others = members.join(pivots, "bucket").where("node != pivot")
+    links = store(_verified(others.selectExpr("pivot AS a", "node AS b"), candidates, method))
+    groups = connected_components(links, LINKS_PER_CHUNK)
+
+    unsettled = _unsettled(others.where("count > 2"), groups, store).join(candidates, "node")
+    further = _verified(_pairs_by_rare_shingles(unsettled, method, store), candidates, method)
+    return connected_components(store(further.union(groups)), LINKS_PER_CHUNK)
+
+
+def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+    """Each ``node`` in a bucket of several groups, with its ``leader``.
+
+    It is an ``outsider`` if in some bucket it is not of the largest group. So of any two members
+    that may still have to be linked, at least one is.
+    """
+    placed = members.join(groups, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    largest = F.max(F.struct("count", "leader"))["leader"].alias("largest")
+    buckets = placed.groupBy("bucket", "leader").count().groupBy("bucket")
+    divided = store(buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
+    outsider = F.bool_or(F.col("leader") != F.col("largest")).alias("outsider")
+    return placed.join(divided, "bucket").groupBy("node").agg(F.min("leader").alias("leader"), outsider)
+
+
+def _pairs_by_rare_shingles(nodes: DataFrame, method: MinHash, store: Store) -> DataFrame:
+    """Pairs of an outsider and a node of another group, among which are all that are similar.
+
+    Take an outsider's shingles from the rarest on. If one is the first that it shares with another
+    set, the two have at most that shingle and the ``remaining`` ones in common.
+    """
+
+    def could_link(other_size: Column) -> Column:
+        common = F.least("remaining", other_size)
+        either = F.col("size") + other_size - common
+        return 100 * common >= method.threshold_percent * either
+
+    shingles_of = text_udf(nodes.sparkSession, method.shingles, "array<long>")
+    details = ["node", "leader", "size", "outsider"]
+    sets = store(nodes.select(*details, shingles_of("text").alias("shingles")))
+    shingles = sets.select(*details, F.explode("shingles").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        (F.min("leader") < F.max("leader")).alias("crosses_groups"),
+    )
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
+    probes = (
+        shingles.where("outsider")
+        .join(store(uses.where("crosses_groups")), "shingle")
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .where(could_link(F.greatest("smallest", "remaining")))
+    )
+    met = probes.join(shingles.select("shingle", F.struct(*details).alias("other")), "shingle")
+    once = met.where("leader != other.leader AND (NOT other.outsider OR node < other.node)")
+    return once.where(could_link(F.col("other.size"))).selectExpr("node AS a", "other.node AS b")
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """The pairs that survive the comparison of signatures, and then that of their whole sets."""
+    pairs = pairs.distinct()
+    for column, test in {"signature": method.may_be_similar, "text": method.are_similar}.items():
+        # The end that may be hot comes last, when the size of its rows shows the work in them.
+        for end in ("b", "a"):
+            pairs = pairs.join(candidates.select("node", column).toDF(end, f"of_{end}"), end)
+        passes = text_udf(pairs.sparkSession, test, "boolean")
+        pairs = pairs.where(passes("of_a", "of_b")).select("a", "b")
+    return pairs
