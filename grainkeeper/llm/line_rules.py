@@ -1,9 +1,9 @@
 """Quality rules: boilerplate found by how many of a host's documents have the same line.
 
 Menus, notices and footers give themselves away by repeating across a site. Each line is reduced to
-a normal form and hashed, the distinct documents with that hash are counted per host, and lines above
-the host's limit are removed. A document that was mostly such lines is rejected, as is one that is
-too short or repeats itself.
+a normal form and hashed, the distinct documents with that hash are counted per host, and lines
+above the host's limit are removed. A document that was mostly such lines is rejected, as is one
+that is too short or repeats itself.
 
 The texts are read once for the verdicts, and only hashes and counts are shuffled for them.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import key_hash, let
 from grainkeeper.llm.rows import Carried, row_key
-from grainkeeper.llm.words import Words, byte_class, offsets_of, text_udf
+from grainkeeper.llm.words import Words, byte_class, lists_of, offsets_of, text_udf
 from grainkeeper.plans.frames import materialize, scratch
 from grainkeeper.plans.sizes import spread
 from grainkeeper.plans.skew import lookup
@@ -68,15 +68,16 @@ def judge_lines(
 
     Returns a row for each input row, with its ``row_key``, its ``doc_id`` and:
 
-    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one) and
-      ``n_repeat_words`` (words in runs of three that come twice), all of the text as it came;
+    - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier one)
+      and ``n_repeat_words`` (words in runs of three that come twice), all of the text as it came;
     - ``base_failed``, if it is too short or repeats itself;
     - ``removed_lines`` (numbered from 0), their ``removed_share`` of the text, and ``depleted``.
 
     Lines are compared without case, spaces and punctuation, and with all digits alike. Copies of a
     text and repeated rows count as one document, since they are no evidence of boilerplate, and all
     get the same verdict. A count equal to its limit passes. A null text is empty and fails, null is
-    a host like any other, and a null id is allowed. Other columns are ignored; no rows give no rows.
+    a host like any other, and a null id is allowed. Other columns are ignored; no rows give no
+    rows.
     """
     spark = documents.sparkSession
     profile = text_udf(spark, _profile, _PROFILE)("text").alias("profile")
@@ -192,5 +193,5 @@ def _hashed_lines(texts: list[list[bytes]]) -> pa.ListArray:
         "hash": np.fromiter(map(xxhash.xxh3_64_intdigest, lines), np.uint64).view(np.int64),
     }
     counted = np.flatnonzero(sizes >= MIN_LINE_BYTES)
-    offsets = np.searchsorted(counted, bounds).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(columns).take(counted).to_struct_array())
+    entries = pa.record_batch(columns).take(counted).to_struct_array()
+    return lists_of(np.searchsorted(counted, bounds), entries)

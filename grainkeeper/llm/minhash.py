@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from grainkeeper.llm.words import Words, scramble
+from grainkeeper.llm.words import Words, lists_of, scramble
 
 SKETCH_TYPE = "struct<size: long, digest: binary, signature: binary, buckets: array<long>>"
 
@@ -74,7 +74,8 @@ class MinHash:
         # The shingle hashes are random already, so odd multipliers are enough to reorder them.
         seeds = scramble(np.arange(1, length + 1, dtype=np.uint64))
         odd, minima = shingles.astype(np.uint32) | 1, np.zeros((length, len(texts)), np.uint64)
-        minima[:, sizes > 0] = [np.minimum.reduceat(odd * m, starts) for m in seeds.astype("u4") | 1]
+        multipliers = seeds.astype(np.uint32) | 1
+        minima[:, sizes > 0] = [np.minimum.reduceat(odd * factor, starts) for factor in multipliers]
         values = scramble(minima.T + seeds)
         buckets = values.reshape(len(texts), self.bands, self.rows).sum(axis=2).view(np.int64)
         digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
@@ -83,17 +84,17 @@ class MinHash:
             "digest": pa.array(digests, pa.binary(), mask=sizes == 0),
             # One byte of each value is kept. Chance matches can only keep a pair alive for longer.
             "signature": pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary()),
-            "buckets": _lists(np.arange(len(texts) + 1) * self.bands, buckets.ravel()),
+            "buckets": lists_of(np.arange(len(texts) + 1) * self.bands, buckets.ravel()),
         }
         return pa.record_batch(columns).to_struct_array()
 
     def shingles(self, texts: pa.Array) -> pa.Array:
         """Each text's whole set."""
         shingles, offsets = self._sets(texts)
-        return _lists(offsets, shingles.view(np.int64))
+        return lists_of(offsets, shingles.view(np.int64))
 
     def may_be_similar(self, signatures: pa.Array, others: pa.Array) -> pa.Array:
-        """Compare pairs of signatures batch by batch, and give each up as soon as it is hopeless."""
+        """Compare pairs of signatures batch by batch, and give each up once it is hopeless."""
         shape = len(signatures), self.bands * self.rows
         left, right = (
             np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(shape)
@@ -115,7 +116,3 @@ class MinHash:
 
     def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return Words(texts, fold_case=True).gram_sets(self.shingle_words)
-
-
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)

@@ -7,8 +7,9 @@
 4. A seeded permutation of each source's blocks says which ones fill a shard's slots.
 5. Each shard is shuffled on its own.
 
-The plan is made from ids and sizes alone, with built-in functions only. Every choice is a hash of the
-seed and the data, so reruns agree however the input is partitioned.
+The plan is made from ids and sizes alone, with built-in functions only. Every choice is a hash of
+the seed and the data, so reruns agree however the input is partitioned. Only the list of sources is
+ever in one task; a source's documents and blocks are lined up in ranges, however many it has.
 """
 
 from __future__ import annotations
@@ -103,9 +104,9 @@ class Mixture:
             return cls(documents, sizes, sources, materialize(uses))
 
     def report(self) -> DataFrame:
-        """For each input row: its ``size`` in words, its source's figures, and what is ``taken``."""
-        uses = self.placements.groupBy("row").agg(F.sort_array(F.collect_list("shard")).alias("used"))
-        shards = F.coalesce("used", F.array())
+        """For each input row: its ``size``, its source's figures, and the words ``taken``."""
+        uses = self.placements.groupBy("row").agg(F.collect_list("shard").alias("used"))
+        shards = F.sort_array(F.coalesce("used", F.array()))
         described = lookup(self.sizes, self.sources, ["origin"]).join(uses, "row", "left")
         return described.select(
             "row_key.doc_id",
@@ -148,7 +149,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     in_order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "origin")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words = F.sum("source_size").over(every) * recipe.budget - F.zeroifnull(F.sum(limit).over(earlier))
+    budget = F.sum("source_size").over(every) * recipe.budget
+    words = budget - F.zeroifnull(F.sum(limit).over(earlier))
     shared_by = F.sum(weight).over(every) - F.zeroifnull(F.sum(weight).over(earlier))
     levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words, shared_by)))
     target = F.least(limit, weight * F.zeroifnull(F.max("level").over(every)))
@@ -171,7 +173,7 @@ def _uses(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     drawn = drawn.withColumn("ticket", F.xxhash64(F.lit(recipe.seed), "row_key"))
     ranges = hash_range(drawn, F.col("ticket"))
     lined_up = totals_before(drawn, ["source_id"], ranges, ["ticket", "row"], start=F.col("size"))
-    laps = lined_up.withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_repeats - 1))))
+    laps = lined_up.withColumn("lap", F.explode(F.lit(list(range(recipe.max_repeats)))))
     middle = F.col("lap") * F.col("source_size") + F.col("start") + F.col("size") / 2
     return laps.where(middle < F.col("target")).select(
         "row",

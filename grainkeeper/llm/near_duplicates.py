@@ -113,7 +113,8 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame
     buckets = placed.groupBy("bucket", "leader").count().groupBy("bucket")
     divided = store(buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1"))
     outsider = F.bool_or(F.col("leader") != F.col("largest")).alias("outsider")
-    return placed.join(divided, "bucket").groupBy("node").agg(F.min("leader").alias("leader"), outsider)
+    nodes = placed.join(divided, "bucket").groupBy("node")
+    return nodes.agg(F.min("leader").alias("leader"), outsider)
 
 
 def _pairs_by_rare_shingles(nodes: DataFrame, method: MinHash, store: Store) -> DataFrame:

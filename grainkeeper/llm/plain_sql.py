@@ -27,14 +27,16 @@ WITH RECURSIVE texts AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+    ]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (doc_id)
+    GROUP BY doc_id
 ),
 shared AS (
     SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS common

@@ -1,8 +1,8 @@
 """Preference pairs as one shared prompt and two masked completions.
 
 Preference data comes as two whole conversations, a chosen and a rejected one. Their longest common
-run of opening turns is rendered once, as the prompt. What follows on each side is its completion, in
-which only the words of the trained roles count towards the loss.
+run of opening turns is rendered once, as the prompt. What follows on each side is its completion,
+in which only the words of the trained roles count towards the loss.
 
 A pair is one training example and one row, so formatting shuffles nothing.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from grainkeeper.functions.columns import any_of, as_column
 from grainkeeper.llm.rows import Carried
 from grainkeeper.llm.tokenizing import Vocabulary
-from grainkeeper.llm.words import offsets_of
+from grainkeeper.llm.words import lists_of, offsets_of
 from grainkeeper.plans.shipping import ship_package
 
 _SIDES = ("chosen", "rejected")
@@ -143,7 +143,7 @@ def tokenize_preferences(formatted: DataFrame, vocabulary: Vocabulary) -> DataFr
         lengths = lists.value_lengths().to_numpy()
         offsets = offsets_of(lengths)[offsets_of(rendered.value_lengths().to_numpy())]
         values = [lists.flatten(), np.repeat(trained.to_numpy(zero_copy_only=False), lengths)]
-        columns = [pa.ListArray.from_arrays(offsets.astype(np.int32), value) for value in values]
+        columns = [lists_of(offsets, value) for value in values]
         return pa.StructArray.from_arrays(columns, ["ids", "mask"])
 
     ship_package(formatted.sparkSession)

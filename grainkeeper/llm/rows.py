@@ -41,8 +41,3 @@ class Carried:
         ]
         added = [value.alias(name) for name, value in results.items() if name not in replaced]
         return rows.select(*own, *added)
-
-
-def without_rejected(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` has no verdict with ``kept`` false."""
-    return rows.join(verdicts.where("NOT kept").select("row_key").distinct(), "row_key", "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import key_hash
-from grainkeeper.llm.rows import Carried, row_key, without_rejected
+from grainkeeper.llm.rows import Carried, row_key
 from grainkeeper.llm.text_classifier import TextClassifier, log_odds
 from grainkeeper.plans.frames import materialize, measure, scratch
 from grainkeeper.plans.sizes import spread
@@ -63,7 +63,8 @@ class Priors:
                 return MAX_STRENGTH
             return min(max(noise * effective_count / excess, MIN_STRENGTH), MAX_STRENGTH)
 
-        between_hosts, between_paths = sums.host_fit - rate * sums.good, sums.path_fit - sums.host_fit
+        between_hosts = sums.host_fit - rate * sums.good
+        between_paths = sums.path_fit - sums.host_fit
         return cls(
             rate,
             strength(between_hosts, sums.hosts - 1, count - sums.host_squares / count),
@@ -139,8 +140,9 @@ def keep_good_documents(
 ) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with their columns unchanged."""
     verdicts = judge_quality(documents, classifier, host, path, threshold)
+    rejected = verdicts.where("NOT kept").select("row_key").distinct()
     carried = Carried(documents, row_key=row_key(host, path))
-    return carried.restore(without_rejected(carried.rows, verdicts))
+    return carried.restore(carried.rows.join(rejected, "row_key", "left_anti"))
 
 
 def _chance(odds: Column) -> Column:

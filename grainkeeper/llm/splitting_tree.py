@@ -1,9 +1,10 @@
 """Dealing exact quotas of blocks among shards, as a perfect shuffle of all the blocks would.
 
-Shuffling all blocks and cutting the result in two gives the first half a multivariate hypergeometric
-number of each source's blocks. So the quotas are split that way between two halves of the shards,
-and again within each half. Every source keeps its exact quota, shards differ by at most one block,
-and only counts are ever handled. The nodes of a level are rows, split independently of each other.
+Shuffling all blocks and cutting the result in two gives the first half a multivariate
+hypergeometric number of each source's blocks. So the quotas are split that way between two halves
+of the shards, and again within each half. Every source keeps its exact quota, shards differ by at
+most one block, and only counts are ever handled. The nodes of a level are rows, split independently
+of each other.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ REACH_IN_ROOTS = 5
 def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each ``source_id``'s number of ``blocks`` among the shards.
 
-    Returns ``shard``, ``source_id``, ``blocks`` and ``first``: the shard gets the source's slots from
-    ``first`` on. A source's slots are numbered from 0, and each goes to exactly one shard.
+    Returns ``shard``, ``source_id``, ``blocks`` and ``first``: the shard gets the source's slots
+    from ``first`` on. A source's slots are numbered from 0, and each goes to exactly one shard.
     """
     share = F.struct("source_id", F.lit(0).cast("long").alias("first"), "blocks")
     nodes = quotas.where("blocks > 0").agg(F.sort_array(F.collect_list(share)).alias("shares"))
@@ -41,8 +42,8 @@ def hypergeometric(pool: Column, marked: Column, draws: Column, seed: Column) ->
     """How many of ``marked`` items are among ``draws`` taken from ``pool`` without replacement.
 
     One pass over the possible outcomes updates their log probability by its recurrence, and keeps
-    the outcome that is largest after adding Gumbel noise. That samples exactly, with no need for the
-    normalizing constant.
+    the outcome that is largest after adding Gumbel noise. That samples exactly, with no need for
+    the normalizing constant.
     """
     mean = F.floor(marked * (draws / F.greatest(pool, F.lit(1))))
     reach = F.ceil(REACH_IN_ROOTS * F.sqrt(F.least(marked, draws))) + 1
@@ -55,7 +56,8 @@ def hypergeometric(pool: Column, marked: Column, draws: Column, seed: Column) ->
 
     def consider(so_far: Column, k: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(seed, k), 12) + 0.5) / 2.0**52
-        gain = F.ln(marked - k) + F.ln(draws - k) - F.ln(k + 1) - F.ln(pool - marked - draws + k + 1)
+        unmarked_left = pool - marked - (draws - k)
+        gain = F.ln(marked - k) + F.ln(draws - k) - F.ln(k + 1) - F.ln(unmarked_left + 1)
         now = state(so_far["log_chance"] + gain, so_far["log_chance"] - F.ln(-F.ln(uniform)), k)
         return now.withField("best", F.greatest(so_far["best"], now["best"]))
 
@@ -96,7 +98,6 @@ def _halves(counts: Column) -> Column:
 
     shard, shards, half = F.col("shard"), F.col("shards"), F.shiftright("shards", 1)
     first = F.zip_with("shares", counts, lambda share, count: share.withField("blocks", count))
-    children = F.array(
-        node(shard, half, first), node(shard + half, shards - half, F.zip_with("shares", counts, rest))
-    )
+    second = F.zip_with("shares", counts, rest)
+    children = F.array(node(shard, half, first), node(shard + half, shards - half, second))
     return F.filter(children, lambda child: child["shards"] > 0)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainkeeper.llm.words import Words, byte_class, text_udf
+from grainkeeper.llm.words import Words, byte_class, lists_of, text_udf
 from grainkeeper.plans.frames import Store, measure, scratch
 from grainkeeper.plans.sizes import spread
 
@@ -111,7 +111,9 @@ class _Scaling:
     @classmethod
     def of(cls, features: np.ndarray) -> _Scaling:
         shapes = features[:, :_SHAPE_MEASURES] if len(features) else np.zeros((1, _SHAPE_MEASURES))
-        return cls(shapes.mean(0), shapes.std(0) + 0.01, np.quantile(shapes, STEP_QUANTILES, axis=0))
+        return cls(
+            shapes.mean(0), shapes.std(0) + 0.01, np.quantile(shapes, STEP_QUANTILES, axis=0)
+        )
 
     def design(self, features: np.ndarray) -> np.ndarray:
         """The model's inputs: the words, the scaled measures, their tails and a constant."""
@@ -145,7 +147,7 @@ def _telltale_words(sample: DataFrame, good: int, bad: int, max_words: int) -> n
 
     def terms_of(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        return pa.ListArray.from_arrays(2 * words.bounds.astype(np.int32), _terms(words).view(np.int64))
+        return lists_of(2 * words.bounds, _terms(words).view(np.int64))
 
     def fit_of(one: Column, other: Column) -> Column:
         terms = [F.zeroifnull(n * F.ln(F.try_divide(n, one + other))) for n in (one, other)]
@@ -201,8 +203,10 @@ def _packed_features(texts: pa.Array, telltales: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in _features(texts, telltales)], pa.binary())
 
 
-def _newton(design: np.ndarray, good: np.ndarray, offset: float, penalties: np.ndarray) -> np.ndarray:
-    """The weights of a penalized logistic regression, by Newton steps that are halved if too long."""
+def _newton(
+    design: np.ndarray, good: np.ndarray, offset: float, penalties: np.ndarray
+) -> np.ndarray:
+    """The weights of a penalized logistic regression, by Newton steps, halved if too long."""
     signs = np.where(good, 1.0, -1.0)
 
     def margins(weights: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Token ids from a ``tokenizers`` file, encoding each distinct word only once.
 
 Most tokenizers split a text into words before they look anything up, so the ids of a text are those
-of its words in a row. Texts are cut at places where such tokenizers always split, and the ids of the
-fragments are remembered. A tokenizer that does not split there is given whole texts.
+of its words in a row. Texts are cut at places where such tokenizers always split, and the ids of
+the fragments are remembered. A tokenizer that does not split there is given whole texts.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from grainkeeper.llm.words import byte_class, byte_lengths, offsets_of, slices, utf8
+from grainkeeper.llm.words import byte_class, byte_lengths, lists_of, offsets_of, slices, utf8
 
 # Together these bound what a Python worker holds, to about 100 MB.
 BYTES_PER_STEP = 4 * 1024**2
@@ -48,7 +48,9 @@ class Vocabulary:
     specials_as_text: bool = False
 
     @classmethod
-    def load(cls, file: str, end_id: int | None = None, specials_as_text: bool = False) -> Vocabulary:
+    def load(
+        cls, file: str, end_id: int | None = None, specials_as_text: bool = False
+    ) -> Vocabulary:
         """Read a tokenizer file on this machine. A relative path starts from ``TOKENIZER_DIR``."""
         path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
         return cls(path.read_text(encoding="utf-8"), end_id, specials_as_text)
@@ -61,7 +63,7 @@ class Vocabulary:
             if self.end_id is not None:
                 ids = np.insert(ids, offsets[1:], self.end_id)
                 offsets = offsets + np.arange(len(offsets))
-            yield rows, pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+            yield rows, lists_of(offsets, ids)
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -123,7 +125,7 @@ class _Encoder:
             return self._one_by_one(words)
         divided = pc.binary_join_element_wise(words, _DIVIDER, "")
         firsts = [rows.start for rows in slices(byte_lengths(divided), BYTES_PER_CALL)]
-        ids, _ = self._whole(pc.binary_join(pa.ListArray.from_arrays([*firsts, len(words)], divided), ""))
+        ids, _ = self._whole(pc.binary_join(lists_of([*firsts, len(words)], divided), ""))
         ends = np.flatnonzero(ids == self._divider_ids[0])
         if len(ends) != len(words):
             return self._one_by_one(words)
@@ -137,8 +139,8 @@ class _Encoder:
         rows = np.full(len(distinct), -1)
         rows[places[places >= 0]] = np.flatnonzero(places >= 0)
 
-        is_word = pc.and_not(pc.starts_with(distinct, " "), pc.match_substring(distinct, _DIVIDER[1:]))
-        is_word = is_word.to_numpy(zero_copy_only=False)
+        has_divider = pc.match_substring(distinct, _DIVIDER.strip())
+        is_word = np.asarray(pc.and_not(pc.starts_with(distinct, " "), has_divider))
         words, others = (np.flatnonzero((rows < 0) & chosen) for chosen in (is_word, ~is_word))
         rows[np.append(words, others)] = len(known) + np.arange(len(words) + len(others))
         new = [self._together(distinct.take(words)), self._one_by_one(distinct.take(others))]
@@ -155,8 +157,7 @@ class _Encoder:
 
 
 def _entries(fragments: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-    return pa.record_batch({"fragment": fragments, "ids": lists})
+    return pa.record_batch({"fragment": fragments, "ids": lists_of(offsets, ids)})
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

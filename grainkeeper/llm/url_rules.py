@@ -5,8 +5,8 @@ With its labels reversed, a host is a prefix of all its subdomains: ``com.exampl
 lie apart. So one sweep over URLs and rules in key order, with a stack of the intervals that are
 open, finds every rule host above a URL. A second sweep does the same for those hosts' paths.
 
-Neither side is broadcast, so a block list can be of any size, and both sweeps are cut into ranges of
-distinct keys, so a host with a large share of the URLs or of the rules spreads over many tasks.
+Neither side is broadcast, so a block list can be of any size, and both sweeps are cut into ranges
+of distinct keys, so a host with a large share of the URLs or of the rules spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame, store: Store) -> Dat
     slash, question_mark = F.lit("/"), F.lit("?")
     by_host = addresses.withColumn("key", F.concat(_host_key("host"), slash, "path"))
     hosts = rules.selectExpr("host_key AS prefix", "host_key AS value").distinct()
-    covered = _sweep(by_host, hosts, store).select("host", "path", F.explode("stack").alias("above"))
+    covered = _sweep(by_host, hosts, store).selectExpr("host", "path", "explode(stack) AS above")
 
     # The host at the end keeps keys distinct where many subdomains have the same path.
     key = F.concat("above", slash, "path", question_mark, "host")
@@ -131,7 +131,7 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame, store: Store) -> Dat
 
 
 def _sweep(probes: DataFrame, prefixes: DataFrame, store: Store) -> DataFrame:
-    """Give each probe the ``stack`` of the values of all prefixes of its ``key``, shortest first."""
+    """Give each probe a ``stack``: the values of the prefixes of its ``key``, shortest first."""
     position, start = F.col("key").cast("binary"), F.col("prefix").cast("binary")
     end = F.concat(start, F.lit(_AFTER_ALL_TEXT))
     keys = probes.select("key").union(prefixes.select("prefix"))

@@ -5,8 +5,9 @@ digest. A reader selects from the index with ordinary filters and joins, and onl
 archive: the chosen byte ranges are sorted, and neighbours are merged into few large reads. A file
 is thereby split among any number of tasks, which gzip alone does not allow.
 
-The index is also what commits the archive. Every task attempt writes files of its own name, and only
-those of the attempts that Spark accepts are in the index, so a lost executor leaves no trace in it.
+The index is also what commits the archive. Every task attempt writes files of its own name, and
+only those of the attempts that Spark accepts are in the index, so a lost executor leaves no trace
+in it.
 """
 
 from __future__ import annotations
@@ -139,7 +140,8 @@ class Archive:
         needed = responses.join(chosen.select("response_id").distinct(), "response_id", "left_semi")
         payloads = self.records(needed.dropDuplicates(["response_id"]))
         bodies = payloads.select("response_id", F.col("payload").cast("string").alias("html"))
-        return lookup(chosen, bodies.hint("merge"), ["response_id"]).select("page_id", "url", "html")
+        # Spark takes the pages to be as small as their index rows, and must not broadcast them.
+        return chosen.join(bodies.hint("merge"), "response_id").select("page_id", "url", "html")
 
     def _records_uri(self) -> str:
         return full_uri(self.spark, f"{self.folder}/records")

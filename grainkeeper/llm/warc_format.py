@@ -1,4 +1,4 @@
-"""Single records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
+"""Single records of the WARC 1.1 format (ISO 28500), each a gzip member of its own."""
 
 from __future__ import annotations
 
@@ -29,8 +29,11 @@ class Record(NamedTuple):
 
     def encode(self) -> bytes:
         """The record as one gzip member. Fields without a value are left out."""
-        measured = {"WARC-Block-Digest": labelled_digest(self.block), "Content-Length": len(self.block)}
-        fields = {**self.fields, **measured}
+        fields = {
+            **self.fields,
+            "WARC-Block-Digest": labelled_digest(self.block),
+            "Content-Length": len(self.block),
+        }
         lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
         head = _LINE_END.join([_VERSION, *lines]).encode()
         return gzip.compress(_BLANK_LINE.join([head, self.block, b""]), COMPRESSION_LEVEL, mtime=0)

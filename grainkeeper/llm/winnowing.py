@@ -116,7 +116,7 @@ def fingerprint_documents(
 
 
 def resemblance(marks: Column, other: Column) -> Column:
-    """The share of their distinct hashes that two fingerprints have in common; 1 if neither has any."""
+    """The share of their distinct hashes that two fingerprints both have; 1 if neither has any."""
     common = F.size(F.array_intersect(marks["hash"], other["hash"]))
     either = F.size(F.array_union(marks["hash"], other["hash"]))
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))

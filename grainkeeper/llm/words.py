@@ -54,6 +54,11 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def lists_of(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """The runs of values between consecutive offsets, as an array column."""
+    return pa.ListArray.from_arrays(np.asarray(offsets, np.int32), values)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes in a row, and the offsets of the texts in them. Null is empty."""
     binary = texts.fill_null("").cast(pa.large_binary())

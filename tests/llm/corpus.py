@@ -26,7 +26,9 @@ CLASHING_NAMES = (
 def prose(seed: int | str, words: int = 80) -> str:
     """One line of random words, which shares no phrase with that of another seed."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices("aeioubdklmnrst", k=rng.randint(2, 11))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices("aeioubdklmnrst", k=rng.randint(2, 11))) for _ in range(words)
+    )
 
 
 def split_words(text: str | None) -> list[str]:

@@ -49,7 +49,9 @@ def test_lines_go_only_above_their_own_hosts_limit(spark, no_broadcasts):
     cut = site(None, range(5), footer, "", "Yes.") + respelled + site("large", range(11), menu)
     depleted = [(i, f"{notice}\n{prose(i, 30)}", "forms") for i in range(6)]
     untouched = site("small", range(5), footer) + site("large", range(11, 21), footer)
-    untouched += site("large", range(21, 100)) + [(i % 7, prose("copied"), "small") for i in range(9)]
+    untouched += site("large", range(21, 100)) + [
+        (i % 7, prose("copied"), "small") for i in range(9)
+    ]
     odd = odd_rows()
     table = documents(spark, cut + depleted + untouched + odd)
     assert own_rows(apply_line_rules(table, rules=LineRules(host_share=0.1))) == Counter(

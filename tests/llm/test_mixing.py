@@ -17,7 +17,7 @@ from tests.support import frame
 
 
 def plain_targets(rows, cycle=(5, 2, 1)):
-    """Share the words out by weight, and reshare any excess over three times a source until none."""
+    """Share the words out by weight, and reshare any excess over three times a source's size."""
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += len(split_words(text))
@@ -25,7 +25,9 @@ def plain_targets(rows, cycle=(5, 2, 1)):
     weights, full = {source: cycle[i % len(cycle)] for i, source in enumerate(order)}, {}
     while True:
         left = sizes.total() - sum(full.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         if not (over := [source for source, share in shares.items() if share > 3 * sizes[source]]):
             return sizes, full | shares
         full |= {source: 3 * sizes[source] for source in over}
@@ -39,7 +41,9 @@ def assert_meets_targets(report, rows):
     )
     for source, target in targets.items():
         own = [row for row in report if row.source == source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all(
+            r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own
+        )
         assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own) / 2
         uses = {row.taken / row.size for row in own if row.size} or {0}
         assert uses <= {0, 1, 2, 3} and max(uses) - min(uses) <= 1
@@ -70,7 +74,9 @@ def test_a_source_without_a_positive_weight_is_left_out(spark):
     table = documents(spark, [(i, prose(i, 10), "abcd"[i % 4]) for i in range(40)])
     weights = frame(spark, "source string, weight int", [("a", 1), ("b", 0), ("c", None), ("x", 9)])
     report = Mixture.plan(table, weights, Recipe(budget=0.5)).report()
-    assert dict(report.groupBy("source").sum("taken").collect()) == {"a": 200, "b": 0, "c": 0, "d": 0}
+    assert dict(
+        report.groupBy("source").sum("taken").collect()
+    ) == {"a": 200, "b": 0, "c": 0, "d": 0}
 
 
 def test_no_documents_give_an_empty_mixture(spark):
@@ -87,7 +93,9 @@ def test_draws_follow_the_hypergeometric_law(spark):
 
 def test_the_tree_deals_every_slot_once_into_even_shards_with_the_right_spread(spark):
     quotas, shards = {1: 60_000, 2: 30_001, 3: 7, 4: 0}, 300
-    shares = deal_quotas(frame(spark, "source_id int, blocks long", quotas.items()), shards, 0).collect()
+    shares = deal_quotas(
+        frame(spark, "source_id int, blocks long", quotas.items()), shards, 0
+    ).collect()
     slots, sizes = defaultdict(list), Counter()
     for share in shares:
         slots[share.source_id] += range(share.first, share.first + share.blocks)

@@ -65,7 +65,7 @@ def test_chains_borderline_pairs_and_loose_clusters_equal_brute_force(spark):
     assert_rows(grouped(spark, texts), plain_groups(texts))
 
 
-def test_large_groups_and_shared_passages_are_exact_without_all_pairs(spark, no_broadcasts, compared):
+def test_large_groups_and_shared_passages_need_few_comparisons(spark, no_broadcasts, compared):
     hub, passage = prose("hub", 150), prose("passage", 100)
     texts = [edited(hub, seed, 3) for seed in range(300)] + [hub]
     texts += [edited(prose("tight", 150), seed, 1) for seed in range(200)]
@@ -88,7 +88,9 @@ def test_a_pair_is_given_up_just_where_its_posterior_falls_below_the_miss_probab
     method, similarity = MinHash(), np.linspace(0, 1, 200_001)
     allowed = method.miss_probability / len(method.required_matches)
     for seen, required in method.required_matches.items():
-        densities = [similarity**m * (1 - similarity) ** (seen - m) for m in (required - 1, required)]
+        densities = [
+            similarity**m * (1 - similarity) ** (seen - m) for m in (required - 1, required)
+        ]
         below, at = (density[similarity >= 0.8].sum() / density.sum() for density in densities)
         assert below < allowed <= at
 

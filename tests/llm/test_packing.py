@@ -86,7 +86,9 @@ def test_the_job_packs_tightly_without_a_shuffle(spark, sample):
     in_document, in_sequence = defaultdict(list), defaultdict(list)
     for p in result.collect():
         ids = np.array(expected[p.doc_id], "<u4")
-        assert (p.doc_tokens, p.ids_crc32) == (len(ids), zlib.crc32(ids[p.start : p.start + p.length]))
+        assert (p.doc_tokens, p.ids_crc32) == (
+            len(ids), zlib.crc32(ids[p.start : p.start + p.length])
+        )
         in_document[p.doc_id].append((p.start, p.length))
         in_sequence[p.sequence_id].append((p.offset, p.length))
 

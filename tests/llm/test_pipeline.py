@@ -21,9 +21,13 @@ def corpus_folder(sample, folder, change):
 
 
 def test_every_stages_decisions_take_effect(spark, sample, tmp_path):
-    labels = {row[0]: row[1:] for row in stored_rows(sample, "labels", "doc_id", "quality", "toxic")}
+    labels = {
+        row[0]: row[1:] for row in stored_rows(sample, "labels", "doc_id", "quality", "toxic")
+    }
     texts = dict(stored_rows(sample, "documents", "doc_id", "text"))
-    clean = [i for i, label in labels.items() if label == (1, 0) and len(split_words(texts[i])) > 99]
+    clean = [
+        i for i, label in labels.items() if label == (1, 0) and len(split_words(texts[i])) > 99
+    ]
     planted = [(i and 5000 + i, text, source) for i, text, source in odd_rows()]
     planted += [(6000 + i, f"{texts[i]}\nFollow us for more", "mirror") for i in clean[:8]]
     records = [dict(zip(["doc_id", "text", "source"], row)) for row in planted]
@@ -37,7 +41,9 @@ def test_every_stages_decisions_take_effect(spark, sample, tmp_path):
         assert docs.dtypes == start.dtypes
         docs = materialize(stage(spark, docs, folder))
         outputs.append(docs.collect())
-    ruled, classified, distinct, mixed = (Counter(row.doc_id for row in rows) for rows in outputs[:4])
+    ruled, classified, distinct, mixed = (
+        Counter(row.doc_id for row in rows) for rows in outputs[:4]
+    )
 
     assert all(row.n_chars == len(row.text) and "Follow us" not in row.text for row in outputs[0])
     assert sum(i in classified for i in clean) >= 0.98 * len(clean)

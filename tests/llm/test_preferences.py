@@ -22,7 +22,9 @@ RED, BLUE, BYE = (("assistant", text) for text in ("Red", "Blü", "Bye"))
 
 
 def pairs(spark, *rows):
-    table = frame(spark, f"chosen {TURNS}, rejected {TURNS}, prompt int", [(*row, 0) for row in rows])
+    table = frame(
+        spark, f"chosen {TURNS}, rejected {TURNS}, prompt int", [(*row, 0) for row in rows]
+    )
     return with_clashing_columns(table)
 
 
@@ -68,7 +70,9 @@ def test_odd_pairs_get_a_status_and_lose_no_text_or_token(spark):
     for row in rows:
         assert decode(row.prompt_ids) == row.prompt
         for side in ("chosen", "rejected"):
-            completion, ids, mask = (row[f"{side}_{part}"] for part in ("completion", "ids", "mask"))
+            completion, ids, mask = (
+                row[f"{side}_{part}"] for part in ("completion", "ids", "mask")
+            )
             assert row.prompt + joined(completion) == rendered(row[side])
             assert decode(ids) == joined(completion)
             trained = [token for token, counts in zip(ids, mask, strict=True) if counts]
@@ -83,6 +87,8 @@ def test_no_pairs_give_no_rows_and_an_end_id_is_refused(spark):
 
 
 def test_turns_are_gathered_in_one_order_whatever_repeats_or_is_missing(spark):
-    rows = [(1, None, *BYE), (1, 1, *RED), (1, 1, *BLUE), (1, 0, *ASK), (1, 0, *ASK), (None, 0, *ASK)]
+    rows = [
+        (1, None, *BYE), (1, 1, *RED), (1, 1, *BLUE), (1, 0, *ASK), (1, 0, *ASK), (None, 0, *ASK)
+    ]
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
     assert gather_turns(with_clashing_columns(turns)).collect() == [(1, [ASK, BLUE, RED, BYE])]

@@ -1,4 +1,4 @@
-"""The quality model on held-out labels, and its shrinkage on sites that are made up for the tests."""
+"""The quality model on held-out labels, and its shrinkage on sites made up for the tests."""
 
 from __future__ import annotations
 
@@ -32,7 +32,9 @@ def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_root, s
     corpus, labels = (jobs.read_table(spark, data_root / scale, n) for n in ("documents", "labels"))
     classifier = jobs.quality_classifier(corpus, labels.where("doc_id % 4 > 0"))
     verdicts = judge_quality(corpus, classifier, **jobs.SITE_COLUMNS)
-    held_out = verdicts.join(labels.where("doc_id % 4 = 0").toDF("doc_id", "fine", "toxic"), "doc_id")
+    held_out = verdicts.join(
+        labels.where("doc_id % 4 = 0").toDF("doc_id", "fine", "toxic"), "doc_id"
+    )
     rows = held_out.select("kept", "fine", "toxic").toPandas()
     assert rows.kept[(rows.fine == 1) & (rows.toxic == 0)].mean() >= 0.98
     assert (~rows.kept[rows.fine == 0]).mean() >= 0.97

@@ -51,7 +51,9 @@ def test_every_row_comes_back_in_id_order_without_gaps(store, vocabulary):
 
 def test_any_range_of_positions_can_be_read(store):
     stream = [token for row in store.read().orderBy("start").collect() for token in row.ids]
-    for start, end in [(0, 1), (777, 780), (5_000, len(stream) - 9), (9, 9), (len(stream) - 3, 10**9)]:
+    for start, end in [
+        (0, 1), (777, 780), (5_000, len(stream) - 9), (9, 9), (len(stream) - 3, 10**9)
+    ]:
         parts = store.read_range(start, end).orderBy("start").collect()
         assert [token for part in parts for token in part.ids] == stream[start:end]
 
@@ -82,4 +84,6 @@ def test_the_job_reports_the_plain_tokenizers_ids(spark, sample, vocabulary):
     lists = plain_ids(vocabulary, texts)
     starts = accumulate(map(len, lists), initial=0)
     checksums = (zlib.crc32(np.array(ids, "<u4")) for ids in lists)
-    assert_rows(jobs.store_token_ids(spark, sample), zip(doc_ids, starts, map(len, lists), checksums))
+    assert_rows(
+        jobs.store_token_ids(spark, sample), zip(doc_ids, starts, map(len, lists), checksums)
+    )

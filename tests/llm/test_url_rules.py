@@ -37,7 +37,9 @@ def test_the_longest_of_many_nested_rules_wins(spark, no_broadcasts):
     rules += [(BLOCK, "a.ab", ""), (ALLOW, "a.ab", "")]
     urls = [f"http://{host(4)}/{path(5)}{rng.choice(['', '?q=/', '#/'])}" for _ in range(1500)]
     urls += [f"http://a.a/x{i % 400}" for i in range(800)]
-    urls += [None, "", "a.ab/x", "://", "x://A.AB", "x://É/x", "x://a.ab:80/", "x://a.ab./", "x://a.ab?/"]
+    urls += [
+        None, "", "a.ab/x", "://", "x://A.AB", "x://É/x", "x://a.ab:80/", "x://a.ab./", "x://a.ab?/"
+    ]
     urls += ["x://a/" + "y" * 100_000, "x://b://a.ab/\n"]
     pages = with_clashing_columns(frame(spark, "url string", [(url,) for url in urls]))
     judged = judge_urls(pages, rule_table(spark, rules), default=BLOCK)
@@ -51,7 +53,9 @@ def test_the_longest_of_many_nested_rules_wins(spark, no_broadcasts):
 def test_unusable_rules_are_ignored_and_allowed_pages_come_unchanged(spark):
     rules = [(BLOCK, None, "/"), (None, "a.test", "/"), ("maybe", "a.test", "/"), (BLOCK, "", "")]
     rules += [(BLOCK, "a.test", "/?"), (BLOCK, "B.test", None)]
-    pages = frame(spark, "link string, verdict int", [("x://a.test/?", 1), ("x://b.test", 2), (None, 3)])
+    pages = frame(
+        spark, "link string, verdict int", [("x://a.test/?", 1), ("x://b.test", 2), (None, 3)]
+    )
     kept = allowed_pages(pages, rule_table(spark, rules), url="link")
     assert_rows(kept, [("x://a.test/?", 1), (None, 3)])
 
@@ -63,4 +67,6 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_job_equals_its_plain_sql(spark, large_sample):
-    assert_matches_sql(jobs.filter_page_urls(spark, large_sample), plain_sql.URL_VERDICTS, large_sample)
+    assert_matches_sql(
+        jobs.filter_page_urls(spark, large_sample), plain_sql.URL_VERDICTS, large_sample
+    )

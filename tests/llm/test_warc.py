@@ -26,7 +26,9 @@ PAGES = [
     (4, "http://a.test/long", prose(4, 150_000)),
     *((i, f"http://a.test/{i}", f"<p>{i}</p>" if i % 3 else "<p>same</p>") for i in range(10, 70)),
 ]
-ODD_PAGES = [*PAGES, PAGES[0], PAGES[-1], (None, "http://a.test/", "<p>same</p>"), (None, None, "?")]
+ODD_PAGES = [
+    *PAGES, PAGES[0], PAGES[-1], (None, "http://a.test/", "<p>same</p>"), (None, None, "?")
+]
 
 
 def pages(spark, rows):
@@ -52,7 +54,9 @@ def read_in_sequence(file):
 def test_all_pages_and_any_selection_come_back(archive):
     expected = [(page_id, url, html or "") for page_id, url, html in ODD_PAGES]
     assert_rows(archive.pages(), expected)
-    assert_rows(archive.pages("page_id IN (11, 12)"), [row for row in expected if row[0] in (11, 12)])
+    assert_rows(
+        archive.pages("page_id IN (11, 12)"), [row for row in expected if row[0] in (11, 12)]
+    )
 
 
 def test_the_files_are_plain_archives_whose_revisits_refer_to_responses(archive):

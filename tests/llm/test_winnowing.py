@@ -44,11 +44,13 @@ def test_a_passage_of_the_guaranteed_length_is_always_found_where_it_stands(spar
     method = Winnowing()
     passages = [prose(f"passage {i}", method.guarantee) for i in range(60)]
     rows = [
-        (i, f"{prose(i, i)} {passage} {prose(-i, 30)}", f"{prose(f'{i}a')} {passage} {prose(f'{i}b')}")
+        (i, f"{prose(i, i)} {passage} {prose(99 + i)}", f"{prose(f'a{i}')} {passage} the end")
         for i, passage in enumerate(passages)
     ]
     places = winnowing.matching_positions(method.marks("one"), method.marks("other"))
-    for start, found in frame(spark, "i int, one string, other string", rows).select("i", places).collect():
+    for start, found in frame(
+        spark, "i int, one string, other string", rows
+    ).select("i", places).collect():
         assert found and all(start <= place < start + method.window for place in found)
 
 

@@ -83,4 +83,6 @@ def test_a_tokenizer_that_does_not_split_at_the_cuts_gets_whole_texts():
     definition = json.loads(Vocabulary.load("byte_bpe_50k.json").definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
     vocabulary, text = Vocabulary(json.dumps(definition)), "First, a line.\nThen another."
-    assert encoded(vocabulary, [text]) == [Tokenizer.from_str(vocabulary.definition).encode(text).ids]
+    assert encoded(vocabulary, [text]) == [
+        Tokenizer.from_str(vocabulary.definition).encode(text).ids
+    ]
