@@ -2,11 +2,15 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus
 tables. Its result is stored in the shared folder before the next one starts, so a lost executor
-never sends the work back to an earlier stage.
+never sends the work back to an earlier stage::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from grainkeeper.llm.line_rules import apply_line_rules
 from grainkeeper.llm.near_duplicates import drop_near_duplicates
 from grainkeeper.llm.packing import pack_sequences
 from grainkeeper.llm.site_quality import keep_good_documents
-from grainkeeper.plans.frames import materialize
+from grainkeeper.plans.frames import materialize, scratch
+from grainkeeper.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +63,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder, and return the packed sequences."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch(spark) as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
