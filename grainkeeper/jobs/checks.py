@@ -67,7 +67,7 @@ def run_check_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_checks_downstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store two marts and run their sources' checks on them, to tell inherited failures from new."""
+    """Store two marts and run their sources' checks on them, to see which failures are new."""
     desk, warehouse = SupportDesk(spark, data_dir), Warehouse.of(spark)
     marts = {
         "account_cases": desk.account_cases(),

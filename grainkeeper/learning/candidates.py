@@ -1,8 +1,8 @@
 """The pairs of contacts that are worth scoring, found without pairing all contacts of a block.
 
-A block is the contacts of one account, one mail domain or one mailbox. It is reduced to its distinct
-names, and those meet only under keys that a typo or a short form leaves intact. So every name in a
-block of any size is considered, and the pairs grow with the likenesses that exist.
+A block is the contacts of one account, one mail domain or one mailbox. It is reduced to its
+distinct names, and those meet only under keys that a typo or a short form leaves intact. So every
+name in a block of any size is considered, and the pairs grow with the likenesses that exist.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def candidate_pairs(profiles: DataFrame, store: Store) -> DataFrame:
         _nameless(profiles),
     ]
     both = union_all(found.toDF("a", "b") for found in pairs).where("a != b")
-    return both.selectExpr("least(a, b) AS contact_id_a", "greatest(a, b) AS contact_id_b").distinct()
+    ordered = both.selectExpr("least(a, b) AS contact_id_a", "greatest(a, b) AS contact_id_b")
+    return ordered.distinct()
 
 
 def _typos(names: DataFrame, part: str, same: str) -> DataFrame:

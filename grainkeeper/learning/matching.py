@@ -84,6 +84,7 @@ def resolve_people(
     model = FeatureModel.fit(reviewed, _agreements(), F.col("same_person"))
     with scratch(contacts.sparkSession) as store:
         candidates = with_profiles(store(candidate_pairs(profiles, store)), profiles)
-        links = candidates.where(sigmoid(model.log_odds(_agreements())) >= min_score)
-        people = clusters(profiles, "contact_id", links.selectExpr("contact_id_a a", "contact_id_b b"))
+        likely = candidates.where(sigmoid(model.log_odds(_agreements())) >= min_score)
+        links = likely.selectExpr("contact_id_a AS a", "contact_id_b AS b")
+        people = clusters(profiles, "contact_id", links)
     return people.toDF("contact_id", "person_id", "group_size")

@@ -111,8 +111,8 @@ def heavy_groups(table: Table, keys: Keys, count_threshold: int = 1) -> DataFram
 def repair_worklist(table: Table, keys: Keys, max_ratio: float) -> DataFrame:
     """Rank every repeated key, worst first, and mark the fewest whose repair meets ``max_ratio``.
 
-    ``running_surplus`` sums the surplus rows down to a rank, and ``ratio_after`` is the table's ratio
-    without them. The ranking is cut into ranges, so no task gets all the keys.
+    ``running_surplus`` sums the surplus rows down to a rank, and ``ratio_after`` is the table's
+    ratio without them. The ranking is cut into ranges, so no task gets all the keys.
     """
     counts = materialize(key_counts(table, keys))
     names, size = key_names(counts), F.col(ROWS)

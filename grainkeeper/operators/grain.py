@@ -100,7 +100,8 @@ class _Search:
             return self._values.setdefault(columns[0], self._groups_given(self._frame, columns))
         if not self._is_enough(most := math.prod(self._values[column] for column in columns)):
             return most
-        if known := [rest for subset, rest in self._remainders.copy().items() if subset < candidate]:
+        known = [rest for subset, rest in self._remainders.copy().items() if subset < candidate]
+        if known:
             return self._groups_given(min(known, key=lambda rest: rest.size).rows, columns)
         one_slice = self._frame.where(F.pmod(key_hash(columns), F.lit(KEY_SLICES)) == 0)
         if not self._is_enough(most := self._groups_given(one_slice, columns)):
@@ -109,7 +110,8 @@ class _Search:
 
     def _groups_given(self, rows: DataFrame, columns: Sequence[str]) -> int:
         """The table's number of groups, if all its surplus rows are among the given ones."""
-        return self.rows - measure(key_counts(rows, columns), surplus=total(F.col(ROWS) - 1)).surplus
+        (surplus,) = measure(key_counts(rows, columns), surplus=total(F.col(ROWS) - 1))
+        return self.rows - surplus
 
     def _count_and_keep_remainder(self, candidate: ColumnSet) -> int:
         columns = sorted(candidate)

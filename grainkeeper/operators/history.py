@@ -138,7 +138,8 @@ def repeat_delays(
     time = epoch_micros(frame.schema[time_column]).alias("_time")
     hour = F.col("_time") - F.pmod("_time", F.lit(MICROS_PER_HOUR))
     hours = key_counts(frame, [*keys, time]).groupBy(*all_quoted(keys), hour)
-    earlier = F.lag(F.max("_time")).over(Window.partitionBy(*all_quoted(keys)).orderBy(F.min("_time")))
+    in_turn = Window.partitionBy(*all_quoted(keys)).orderBy(F.min("_time"))
+    earlier = F.lag(F.max("_time")).over(in_turn)
     gaps = hours.agg(
         F.sum(F.col(ROWS) - 1).alias("_at_once"),
         (F.count("*") - 1).alias("_in_hour"),

@@ -22,8 +22,8 @@ _SIDES = ("left", "right")
 def time_bound_sizes(link: Link, time_column: str, bound_hours: Sequence[int]) -> DataFrame:
     """One row per bound, for the join of rows with equal keys that are at most so far apart.
 
-    Gives the exact ``joined_rows``, each side's rows without a match, and ``max_matches`` of any one
-    left row. A null key or time matches nothing.
+    Gives the exact ``joined_rows``, each side's rows without a match, and ``max_matches`` of any
+    one left row. A null key or time matches nothing.
 
     In the order of key and time, the rows within reach of a moment are a run, whose length is the
     difference of two running counts. That order is cut into even ranges, so a hot key is shared out

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_of, all_quoted, as_column
-from grainkeeper.plans.frames import local_frame, union_all
+from grainkeeper.plans.frames import local_frame
 from grainkeeper.plans.sizes import input_bytes, read_identity
 from grainkeeper.session import shuffle_partitions
 
@@ -27,8 +27,8 @@ class HotKeys:
     """The hot values of some columns.
 
     Attributes:
-        listed: Each value as the struct ``_hot``, with its estimated ``_rows`` and the ``_parts`` it
-            needs; None if there is none. It has fewer rows than there are parts in all, however
+        listed: Each value as the struct ``_hot``, with its estimated ``_rows`` and the ``_parts``
+            it needs; None if there is none. It has fewer rows than there are parts in all, however
             large the table is, and is frozen, so that any retried task sees the same list.
     """
 
@@ -44,7 +44,7 @@ class HotKeys:
         schema = _keys_of(like, self.columns).selectExpr("*", "0D AS _rows", "0 AS _parts").schema
         entry = {"_hot": dict.fromkeys(self.columns), "_rows": 1.0, "_parts": _slots(like)}
         null = local_frame(like.sparkSession, [entry], schema.toNullable())
-        return HotKeys(self.columns, null if self.listed is None else union_all([self.listed, null]))
+        return HotKeys(self.columns, null if self.listed is None else self.listed.union(null))
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], repeated: Sequence[HotKeys] = ()) -> HotKeys:
@@ -101,4 +101,5 @@ def _sample(frame: DataFrame, keys: Sequence[str], multipliers: Sequence[HotKeys
     frequent = counts.where(F.col("_rows") * fraction > MIN_SAMPLED_ROWS - 0.5)
     hot = frequent.withColumn("_parts", parts.cast("int")).where("_parts > 1")
     fetched = hot.toArrow()
-    return HotKeys(tuple(keys), spark.createDataFrame(fetched, hot.schema) if len(fetched) else None)
+    listed = spark.createDataFrame(fetched, hot.schema) if len(fetched) else None
+    return HotKeys(tuple(keys), listed)

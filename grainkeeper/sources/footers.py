@@ -48,7 +48,7 @@ def mismatch_in_folder(spark: SparkSession, folder: str, declared: StructType) -
 
 
 def guarded_stream(stream: DataFrame) -> DataFrame:
-    """A stream of files, whose micro-batch fails before it is committed if a file has a mismatch."""
+    """A stream of files, whose micro-batch fails before its commit if a file has a mismatch."""
     declared = stream.schema
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -199,8 +199,8 @@ class StoredTable:
 class PartitionedTable:
     """A table that is appended to, and read by the values of an integer column.
 
-    Rows lie in a folder per value and then per write, so a read lists and opens only the values that
-    it asks for, however many writes there have been.
+    Rows lie in a folder per value and then per write, so a read lists and opens only the values
+    that it asks for, however many writes there have been.
 
     Args:
         log: A table with the schema, whose commits say which writes count.

@@ -43,7 +43,7 @@ class Warehouse:
         if root := spark.conf.get(WAREHOUSE_SETTING, None):
             return cls(spark, root)
         if not is_local(spark):
-            raise RuntimeError(f"Set {WAREHOUSE_SETTING} to the folder that jobs should resume from")
+            raise RuntimeError(f"Set {WAREHOUSE_SETTING} to the folder that jobs resume from")
         root = new_folder(spark, "runs")
         return cls(spark, root, trial=root[-8:])
 

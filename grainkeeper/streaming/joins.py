@@ -106,7 +106,7 @@ class TimeBound:
         return lookup(parents, paired, identity, "left_anti")
 
     def era(self, rows: DataFrame, time_column: str) -> Column:
-        """The number of a span of time so long that a row pairs only in its own and the adjacent."""
+        """The number of a row's span of time. It pairs only within that and the adjacent ones."""
         length = max(self.reach, MIN_ERA_SECONDS)
         return F.zeroifnull(F.floor(epoch_seconds(rows.schema[time_column]) / length))
 

@@ -39,9 +39,9 @@ def monitor_key_fanout(
     Streams have no distinct count, so the first sightings of each date's keys are counted instead.
     """
     keyed = stream.select(sync_date(time_column), *all_quoted(keys))
-    sightings = [keyed.withColumn("_any", F.lit(1)), first_sightings(keyed).withColumn("_new", F.lit(1))]
+    firsts = first_sightings(keyed).selectExpr("sync_date", "1 AS _new")
     sizes = (
-        union_all(sightings, pad=True)
+        union_all([keyed.selectExpr("sync_date", "1 AS _any"), firsts], pad=True)
         .groupBy("sync_date")
         .agg(F.count("_any").alias("total_rows"), F.count("_new").alias("distinct_groups"))
         .select("*", *verdict_columns(max_ratio))

@@ -179,7 +179,8 @@ def trace_bindings(
     fed = F.array(*(F.when(model.isin(*names), mart) for mart, names in sources.items()))
     traced = bindings.withColumn("mart_name", F.explode(F.array_compact(fed)))
     both = union_all([traced, traced.withColumn("model_name", F.col("mart_name"))])
-    outcomes = run_bindings(both.withColumn("binding_id", F.struct("binding_id", "mart_name")), tables)
+    identified = both.withColumn("binding_id", F.struct("binding_id", "mart_name"))
+    outcomes = run_bindings(identified, tables)
     on_mart = model == F.col("mart_name")
     return (
         outcomes.select("binding_id.*", *outcomes.columns[1:])
@@ -220,7 +221,8 @@ def _observe(name: str, table: Table, measures: Sequence[Row]) -> list[DataFrame
             keys = key_counts(table, measure.operands)
             parts.append(keys.agg(F.lit(measure.id), ratio(F.sum(ROWS), F.count("*"))))
         else:
-            counts.append((measure.id, 1.0, measure.operands if measure.check == NOT_NULL else None))
+            null_in = measure.operands if measure.check == NOT_NULL else None
+            counts.append((measure.id, 1.0, null_in))
     if isinstance(table, JoinChain):
         for measure_id, sign, null_in in counts:
             size = row_count(check_not_null(table, null_in) if null_in else table)

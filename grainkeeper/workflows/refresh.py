@@ -1,7 +1,7 @@
 """Keeping a mart of left joins current load by load, without rebuilding it.
 
-Appending the join of each load would leave outdated and padded rows behind as fanout. So rows carry a
-signed count here. A join distributes over such counts, and the change of a left join is
+Appending the join of each load would leave outdated and padded rows behind as fanout. So rows carry
+a signed count here. A join distributes over such counts, and the change of a left join is
 
     changed parents LEFT JOIN earlier children  +  present parents JOIN changed children,
 

@@ -65,7 +65,7 @@ def key_repairs(
 
 
 def repair_links(warehouse: Warehouse, name: str, children: Mapping[str, ChildTable]) -> DataFrame:
-    """Store each child table whole, under the name it is listed by, with its repairable keys mended.
+    """Store each child table whole, under its listed name, with its repairable keys mended.
 
     Returns a row for every broken link of every child row, and stores those as ``name``. The ones
     that stay broken go to ``<name>_quarantine`` too. Nothing is published unless every mended table

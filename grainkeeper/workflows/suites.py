@@ -119,7 +119,7 @@ def growth_suite_details(specs: Sequence[ModelSpec], worst_first: bool = False)
 def growth_suite_worklist(
     specs: Sequence[ModelSpec], max_ratio: float = DEFAULT_MAX_RATIO
 ) -> DataFrame:
-    """The ``repair_worklist`` of each model that has keys and outgrew its base, worst keys first."""
+    """The ``repair_worklist`` of each model that has keys and outgrew its base, in rank order."""
 
     def worklist(spec: ModelSpec) -> DataFrame:
         ranked = repair_worklist(spec.table, spec.keys, max_ratio)

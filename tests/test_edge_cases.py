@@ -209,7 +209,9 @@ def test_null_keys_match_nothing_among_siblings_or_in_a_reconciliation(spark):
 
 def test_repeat_delays_equal_a_deduplicator_that_forgets_quiet_keys(spark):
     rng, start, horizons = random.Random(4), datetime(1969, 12, 30), [0, 1, 2, 24]
-    minutes = [(rng.randrange(40), rng.choice([20, 60, 61]) * rng.randrange(200)) for _ in range(600)]
+    minutes = [
+        (rng.randrange(40), rng.choice([20, 60, 61]) * rng.randrange(200)) for _ in range(600)
+    ]
     minutes += [(99, 0), (99, 30 * 1440), (99, 30 * 1440)]
     rows = [(key, start + timedelta(minutes=minute)) for key, minute in minutes]
 

@@ -154,11 +154,17 @@ def test_crowded_blocks_neither_merge_strangers_nor_split_a_person(spark, sample
         return [(account, name, None) for name in names]
 
     def firm(accounts):
-        staff = [(f"F{accounts}-{i}", None, f"desk{i}@firm{accounts}.test") for i in range(accounts)]
-        return staff, [(staff[i][0], "Odile Brandvold", f"o{accounts}{i}@firm{accounts}.test") for i in (0, 1)]
+        staff = [
+            (f"F{accounts}-{i}", None, f"desk{i}@firm{accounts}.test") for i in range(accounts)
+        ]
+        return staff, [
+            (staff[i][0], "Odile Brandvold", f"o{accounts}{i}@firm{accounts}.test") for i in (0, 1)
+        ]
 
     strangers = at("X1", "Wei Li", "Wei Lindqvist", "Wei Lopez", "Wei Wu", "Wen Li", "W. Li")
-    pair, colleagues = at("X2", "Quentin Harrowgate", "Quentin Harowgate"), at("X2", "Quentin Abbot")
+    pair, colleagues = at(
+        "X2", "Quentin Harrowgate", "Quentin Harowgate"
+    ), at("X2", "Quentin Abbot")
     (staff_20, movers_20), (staff_21, movers_21) = firm(20), firm(21)
     added = [*strangers, *pair, *colleagues, *staff_20, *movers_20, *staff_21, *movers_21]
     desk = SupportDesk(spark, sample)
@@ -184,7 +190,8 @@ def test_the_jobs_find_the_replayed_days_and_the_reply_loop(spark, large_sample)
 
     loop = "SELECT count(*) AS n FROM crm_case_comments GROUP BY case_id ORDER BY n DESC"
     first = learned.explain_fanout_slices(spark, large_sample).where("rule_number = 1").first()
-    assert first.key_count == 1 and first.surplus_rows >= duck(large_sample).sql(loop).fetchone()[0] - 1
+    assert first.key_count == 1
+    assert first.surplus_rows >= duck(large_sample).sql(loop).fetchone()[0] - 1
 
 
 def test_limits_follow_weekday_and_trend_and_catch_planted_days(spark):

@@ -45,7 +45,9 @@ def test_heavy_groups_and_their_total_come_from_one_scan(comments):
     ],
 )
 def test_sketches_are_merged_by_group_before_the_last_merge(comments, estimate):
-    assert re.search(r"Exchange .*Exchange hashpartitioning\(_group", physical_plan(estimate(comments)), re.S)
+    assert re.search(
+        r"Exchange .*Exchange hashpartitioning\(_group", physical_plan(estimate(comments)), re.S
+    )
 
 
 def test_sketches_of_many_partitions_keep_their_error_bounds(spark):

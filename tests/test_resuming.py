@@ -136,7 +136,7 @@ def test_a_rebuild_finishes_after_a_stop(spark, warehouse, sample, stops, monkey
     assert_matches_sql(JOBS[name](spark, str(sample)), plain_sql(name), sample)
 
 
-def test_a_late_file_with_a_missing_column_stops_a_stream_before_it_counts(spark, warehouse, tmp_path):
+def test_a_late_file_with_a_missing_column_stops_a_stream(spark, warehouse, tmp_path):
     folder = tmp_path / "extracts"
     list(deliveries(folder, ["crm_cases"], count=2))
     before = JOBS["stream_duplicate_alerts"](spark, str(folder)).collect()
@@ -166,11 +166,17 @@ def test_what_a_batch_reads_does_not_grow_with_history(spark, warehouse, tmp_pat
         for turn in turns:
             times = [start + datetime.timedelta(days=35 * turn)] * 300 + [start]
             rows = {
-                "crm_cases": [(f"{turn}-{i // 2}", "A1", *[None] * 5, t) for i, t in enumerate(times)],
-                "crm_case_comments": [("M", f"{turn}-{i}", "", None, t) for i, t in enumerate(times)],
+                "crm_cases": [
+                    (f"{turn}-{i // 2}", "A1", *[None] * 5, t) for i, t in enumerate(times)
+                ],
+                "crm_case_comments": [
+                    ("M", f"{turn}-{i}", "", None, t) for i, t in enumerate(times)
+                ],
             }
             for source in STREAMED[name]:
-                write_extract(folder / f"{source}.parquet" / f"{turn}.parquet", source, rows[source])
+                write_extract(
+                    folder / f"{source}.parquet" / f"{turn}.parquet", source, rows[source]
+                )
         with rows_read(spark) as read:
             result = JOBS[name](spark, str(folder))
         return read(), result

@@ -39,7 +39,7 @@ def test_an_extract_must_match_its_declared_schema(spark, tmp_path, declared, co
 
 
 @pytest.mark.parametrize("damage", ["missing", "mistyped"])
-def test_nothing_is_loaded_if_any_one_file_departs_from_the_schema(spark, warehouse, tmp_path, damage):
+def test_nothing_is_loaded_if_any_one_file_has_another_schema(spark, warehouse, tmp_path, damage):
     whole, folder = write_tables(tmp_path / "whole", untidy_tables()), tmp_path / "in parts"
     for file in whole.iterdir():
         (folder / file.name).mkdir(parents=True)

@@ -129,7 +129,9 @@ def test_bindings_take_frames_catalog_names_and_chains_alike(spark):
     children = frame(spark, "k int, v int", [(1, 5), (1, None), (1, 5)])
     chain = gk.JoinChain.of(keys(spark, 1, 2)).left_join(children, "k")
     chain.rows().createOrReplaceTempView("bound_model")
-    rows = [(1, "detect_fanout", ["v"], None), (2, "not_null", ["v"], None), (3, "no_fanout", [], "b")]
+    rows = [
+        (1, "detect_fanout", ["v"], None), (2, "not_null", ["v"], None), (3, "no_fanout", [], "b")
+    ]
     schema = "binding_id long, check_name string, key_columns array<string>, base_model string"
     bindings = frame(spark, schema, rows).selectExpr("*", "'m' AS model_name", "2D AS max_ratio")
     for model in (chain.rows(), "bound_model", chain):
