@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from grainkeeper.llm.words import byte_class, byte_lengths, lists_of, offsets_of, slices, utf8
 
 # Together these bound what a Python worker holds, to about 100 MB.
-BYTES_PER_STEP = 4 * 1024**2
+BYTES_PER_STEP = 3 * 1024**2
 REMEMBERED_BYTES = 24 * 1024**2
 BYTES_PER_CALL = 32 * 1024
 
@@ -60,6 +60,7 @@ class Vocabulary:
         encoder = _encoder(self.definition, self.specials_as_text)
         for rows in slices(byte_lengths(texts), BYTES_PER_STEP):
             ids, offsets = encoder.encode(texts[rows])
+            pa.default_memory_pool().release_unused()
             if self.end_id is not None:
                 ids = np.insert(ids, offsets[1:], self.end_id)
                 offsets = offsets + np.arange(len(offsets))
