@@ -41,8 +41,9 @@ def _agreements() -> Column:
         "name": same_name,
         "account_name": same_name & (a.account == b.account),
     }
+    accounts = F.least(a.domain_accounts, b.domain_accounts)
     for reach in DOMAIN_REACH_STEPS:
-        rare_domain = (a.domain == b.domain) & (a.domain_accounts <= reach)
+        rare_domain = (a.domain == b.domain) & (accounts <= reach)
         tests[f"domain_name_{reach}"] = same_name & rare_domain
     outcomes = [F.concat(F.lit(f"{name}="), test.cast("string")) for name, test in tests.items()]
     return F.array_compact(F.array(*outcomes))

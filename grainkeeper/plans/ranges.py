@@ -88,4 +88,5 @@ def totals_before(
         name: F.col("_base")[name] + F.zeroifnull(F.sum(value).over(within))
         for name, value in values.items()
     }
-    return ranged.join(bases, keys).withColumns(sums).drop("_range", "_base")
+    # Every row finds its range. As a left join, this can never broadcast the rows.
+    return ranged.join(bases, keys, "left").withColumns(sums).drop("_range", "_base")

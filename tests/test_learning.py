@@ -191,7 +191,7 @@ def test_the_jobs_find_the_replayed_days_and_the_reply_loop(spark, large_sample)
     loop = "SELECT count(*) AS n FROM crm_case_comments GROUP BY case_id ORDER BY n DESC"
     first = learned.explain_fanout_slices(spark, large_sample).where("rule_number = 1").first()
     assert first.key_count == 1
-    assert first.surplus_rows >= duck(large_sample).sql(loop).fetchone()[0] - 1
+    assert first.surplus_rows >= duck(large_sample).sql(loop).fetchall()[0][0] - 1
 
 
 def test_limits_follow_weekday_and_trend_and_catch_planted_days(spark):
