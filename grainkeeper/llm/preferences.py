@@ -71,7 +71,8 @@ def gather_turns(turns: DataFrame) -> DataFrame:
 
     A repeated row counts once, and is dropped before conversations are gathered. Turns with the
     same number are ordered by role and text, and those without a number come last. Rows without a
-    ``conv_id`` belong to no conversation and are left out.
+    ``conv_id`` belong to no conversation and are left out. A conversation is one example, and like
+    a document it must fit in a row.
     """
     rows = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").distinct()
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")

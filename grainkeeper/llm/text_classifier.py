@@ -20,8 +20,8 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TELLTALE_WORDS = 384
 # The G-statistic that a word unrelated to the labels exceeds about once in 1000 times.
 MIN_WORD_EVIDENCE = 10.8
-# A word's beginning counts as a word too, so that rare forms of one stem are learned together.
-STEM_BYTES = 6
+# A word's beginnings count as words too, so that rare forms of one stem are learned together.
+STEM_BYTES = (4, 6)
 # A word counts in full from this share of a text on. A stray mention in a long text counts little.
 FULL_WORD_RATE = 1 / 200
 # Junk lies in the tails of a measure, so each one also gets steps at these quantiles.
@@ -32,6 +32,7 @@ SHAPE_PENALTY, WORD_PENALTY = 3.0, 0.02
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
 _SYMBOLS = byte_class(bytes(set(string.punctuation.encode()) - set(b".,;:'\"()-?")))
 _SHAPE_MEASURES = 11
+_TERMS_PER_WORD = 1 + len(STEM_BYTES)
 
 
 @dataclass(frozen=True)
@@ -147,7 +148,7 @@ def _telltale_words(sample: DataFrame, good: int, bad: int, max_words: int) -> n
 
     def terms_of(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        return lists_of(2 * words.bounds, _terms(words).view(np.int64))
+        return lists_of(_TERMS_PER_WORD * words.bounds, _terms(words).view(np.int64))
 
     def fit_of(one: Column, other: Column) -> Column:
         terms = [F.zeroifnull(n * F.ln(F.try_divide(n, one + other))) for n in (one, other)]
@@ -169,8 +170,9 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _terms(words: Words) -> np.ndarray:
-    """Two hashes for each word in turn: its own and its stem's."""
-    return np.column_stack([words.hashes, ~words.stem_hashes(STEM_BYTES)]).ravel()
+    """For each word in turn, its own hash and those of its stems."""
+    stems = [~words.stem_hashes(size) for size in STEM_BYTES]
+    return np.column_stack([words.hashes, *stems]).ravel()
 
 
 def _features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
@@ -194,7 +196,8 @@ def _features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
     suspects = np.flatnonzero(leading.take((terms >> 48).view(np.int64)))
     hits = suspects[np.isin(terms[suspects], telltales)]
     uses = np.zeros((len(texts), len(telltales)))
-    np.add.at(uses, (words.owners[hits // 2], np.searchsorted(telltales, terms[hits])), 1)
+    owners = words.owners[hits // _TERMS_PER_WORD]
+    np.add.at(uses, (owners, np.searchsorted(telltales, terms[hits])), 1)
     rates = np.minimum(np.sqrt(uses / count[:, None] / FULL_WORD_RATE), 1)
     return np.hstack([np.column_stack(shapes), rates], dtype=np.float32)
 

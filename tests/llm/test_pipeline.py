@@ -47,7 +47,8 @@ def test_every_stages_decisions_take_effect(spark, sample, tmp_path):
 
     assert all(row.n_chars == len(row.text) and "Follow us" not in row.text for row in outputs[0])
     assert sum(i in classified for i in clean) >= 0.98 * len(clean)
-    assert sum(labels.get(i, (1, 0)) != (1, 0) for i in classified) <= 0.01 * len(labels)
+    before, after = (Counter(labels[i] for i in ids if i in labels) for ids in (ruled, classified))
+    assert before[0, 0] > after[0, 0] + after[0, 1] == 0 and after[1, 1] <= 0.25 * before[1, 1]
     assert distinct <= classified <= ruled
     assert all(6000 + i in classified and 6000 + i not in distinct for i in clean[:8])
     assert len({row.text for row in outputs[2]}) == len(outputs[2])
