@@ -1,4 +1,4 @@
-"""What Spark knows about a frame's input before running it. No job runs to find out."""
+"""What Spark knows about a frame's input before running it. No rows are read to find out."""
 
 from __future__ import annotations
 
@@ -40,6 +40,13 @@ def will_broadcast(frame: DataFrame) -> bool:
     return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def sized_by_rows(stored: DataFrame) -> DataFrame:
+    """Keep a stored table from being broadcast if only its compression puts it under the limit."""
+    unpacked = stored.count() * stored._jdf.schema().defaultSize()
+    fits = unpacked <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored if fits else stored.hint("merge")
+
+
 def has_fixed_order(frame: DataFrame) -> bool:
     """Whether a frame only filters and projects files, so that a retried task repeats its rows."""
     plan = frame._jdf.queryExecution().analyzed()

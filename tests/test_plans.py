@@ -14,7 +14,7 @@ from grainkeeper.operators import sketches
 from grainkeeper.plans import hot_keys
 from grainkeeper.plans.frames import materialize
 from grainkeeper.plans.ranges import Ranges, totals_before
-from grainkeeper.plans.sizes import is_small
+from grainkeeper.plans.sizes import is_small, sized_by_rows
 from grainkeeper.plans.skew import expand, lookup
 from tests.support import assert_rows, frame, physical_plan, rows_read, settings
 
@@ -166,6 +166,14 @@ def test_a_small_input_that_was_exploded_counts_as_large(spark):
     assert not is_small(spark.range(3).selectExpr("explode(sequence(0, id))"))
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    large = spark.range(100_000).toDF("k")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        for rows, join in ((10, "BroadcastHashJoin"), (50_000, "SortMergeJoin")):
+            stored = materialize(spark.range(rows).selectExpr("-1L AS k"))
+            assert join in physical_plan(large.join(sized_by_rows(stored), "k"))
+
+
 def test_running_totals_cross_ranges_and_no_range_is_large(spark, many_tasks):
     numbers = spark.range(20_000).selectExpr("id", "format_string('%05d', id) AS key")
     ranges = Ranges.of(numbers, F.col("key")).index(F.col("key"))
