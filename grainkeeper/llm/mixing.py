@@ -100,7 +100,8 @@ class Mixture:
         shards = max(math.ceil(words / recipe.shard_words), recipe.min_shards)
         with scratch(documents.sparkSession) as store:
             blocks = _drawn_blocks(store(deal_quotas(sources, shards, recipe.seed)), recipe.seed)
-            uses = _uses(sizes, sources, recipe).join(blocks, ["source_id", "block"])
+            # Spark takes the blocks to be as few as the shares, and must not broadcast them.
+            uses = _uses(sizes, sources, recipe).join(blocks.hint("merge"), ["source_id", "block"])
             return cls(documents, sizes, sources, materialize(uses))
 
     def report(self) -> DataFrame:
