@@ -32,12 +32,9 @@ class Carried:
 
     def restore(self, rows: DataFrame, /, **results: Column) -> DataFrame:
         """The caller's columns, then the results. A result replaces a column of the same name."""
-        replaced = {name.lower() for name in self._names.values()} & results.keys()
+        added = {name.lower(): value.alias(name) for name, value in results.items()}
         own = [
-            results[name.lower()].alias(name.lower())
-            if name.lower() in replaced
-            else F.col(private).alias(name)
+            added.pop(name.lower(), F.col(private).alias(name))
             for private, name in self._names.items()
         ]
-        added = [value.alias(name) for name, value in results.items() if name not in replaced]
-        return rows.select(*own, *added)
+        return rows.select(*own, *added.values())

@@ -112,9 +112,8 @@ class _Scaling:
     @classmethod
     def of(cls, features: np.ndarray) -> _Scaling:
         shapes = features[:, :_SHAPE_MEASURES] if len(features) else np.zeros((1, _SHAPE_MEASURES))
-        return cls(
-            shapes.mean(0), shapes.std(0) + 0.01, np.quantile(shapes, STEP_QUANTILES, axis=0)
-        )
+        steps = np.quantile(shapes, STEP_QUANTILES, axis=0)
+        return cls(shapes.mean(0), shapes.std(0) + 0.01, steps)
 
     def design(self, features: np.ndarray) -> np.ndarray:
         """The model's inputs: the words, the scaled measures, their tails and a constant."""
