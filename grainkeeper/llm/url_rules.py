@@ -21,6 +21,7 @@ from grainkeeper.functions.columns import as_column
 from grainkeeper.llm.rows import Carried
 from grainkeeper.plans.frames import Store, local_frame, materialize, measure, scratch, union_all
 from grainkeeper.plans.ranges import Ranges
+from grainkeeper.plans.sizes import sized_by_rows
 from grainkeeper.plans.skew import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -69,7 +70,7 @@ def judge_urls(
         addresses = store(carried.rows.select("host", "path").distinct())
         decided = materialize(_deciding_rules(addresses, store(_usable(rules)), store))
     return carried.restore(
-        lookup(carried.rows, decided, ["host", "path"]),
+        lookup(carried.rows, sized_by_rows(decided), ["host", "path"]),
         host=F.col("host"),
         path=F.col("path"),
         rule=F.col("rule.name"),
