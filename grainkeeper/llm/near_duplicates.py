@@ -10,11 +10,11 @@ A bucket is never expanded into all its pairs, and never cut short either:
    group need no more comparing, so a bucket of near copies is settled in linear work.
 2. Members that are left outside, such as heavily edited copies or unrelated texts that quote one
    passage, are paired only where an exact bound allows a link. Two similar sets must share one of
-   either's rarest shingles, early enough for the rest to reach the threshold (Xiao, Wang, Lin and
-   Yu, WWW 2008).
+   the rarest shingles of both, early enough for the rest to reach the threshold (Xiao, Wang, Lin
+   and Yu, WWW 2008).
 
-Hot buckets, pivots and shingles meet only in partial aggregates, and in joins that read both sides
-from a shuffle of their own, which adaptive execution splits.
+Hot buckets, pivots and shingles meet in partial aggregates, and in joins that adaptive execution
+splits. The exception is the search for divided buckets, where one task may get a bucket's node ids.
 """
 
 from __future__ import annotations
@@ -120,14 +120,13 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame
 def _pairs_by_rare_shingles(nodes: DataFrame, method: MinHash, store: Store) -> DataFrame:
     """Pairs of an outsider and a node of another group, among which are all that are similar.
 
-    Take an outsider's shingles from the rarest on. If one is the first that it shares with another
-    set, the two have at most that shingle and the ``remaining`` ones in common.
+    Take a set's shingles from the rarest on. If one is the first that two sets share, they have at
+    most as many in common as either has ``remaining`` from there. Shingles that the very same sets
+    have, such as those of one passage, are one ``phrase`` and are looked up once.
     """
 
-    def could_link(other_size: Column) -> Column:
-        common = F.least("remaining", other_size)
-        either = F.col("size") + other_size - common
-        return 100 * common >= method.threshold_percent * either
+    def could_link(common: Column, other_size: Column) -> Column:
+        return 100 * common >= method.threshold_percent * (F.col("size") + other_size - common)
 
     shingles_of = text_udf(nodes.sparkSession, method.shingles, "array<long>")
     details = ["node", "leader", "size", "outsider"]
@@ -135,19 +134,23 @@ def _pairs_by_rare_shingles(nodes: DataFrame, method: MinHash, store: Store) ->
     shingles = sets.select(*details, F.explode("shingles").alias("shingle"))
     uses = shingles.groupBy("shingle").agg(
         F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("phrase"),
         F.min("size").alias("smallest"),
         (F.min("leader") < F.max("leader")).alias("crosses_groups"),
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    probes = (
-        shingles.where("outsider")
-        .join(store(uses.where("crosses_groups")), "shingle")
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(could_link(F.greatest("smallest", "remaining")))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "phrase")
+    counted = shingles.join(store(uses.where("crosses_groups")), "shingle").select(
+        "*",
+        F.row_number().over(commonest_first).alias("remaining"),
+        F.lead("phrase").over(commonest_first).eqNullSafe(F.col("phrase")).alias("goes_on"),
     )
-    met = probes.join(shingles.select("shingle", F.struct(*details).alias("other")), "shingle")
+    early_enough = could_link(F.col("remaining"), F.greatest("smallest", "remaining"))
+    rare = counted.where(~F.col("goes_on") & early_enough).select("phrase", "remaining", *details)
+    rare = store(rare)
+    met = rare.where("outsider").join(rare.select("phrase", F.struct("*").alias("other")), "phrase")
     once = met.where("leader != other.leader AND (NOT other.outsider OR node < other.node)")
-    return once.where(could_link(F.col("other.size"))).selectExpr("node AS a", "other.node AS b")
+    within_reach = could_link(F.least("remaining", "other.remaining"), F.col("other.size"))
+    return once.where(within_reach).selectExpr("node AS a", "other.node AS b")
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
