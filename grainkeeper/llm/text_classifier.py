@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,18 +71,14 @@ class TextClassifier:
             sample = spread(store(_labelled_sample(documents, labels, max_rows, store)))
             rows, good = measure(sample, rows=F.count("*"), good=F.count_if("good"))
             telltales = _telltale_words(sample, good, rows - good, max_words)
-            features = text_udf(spark, partial(_packed_features, telltales=telltales), "binary")
-            fetched = sample.select("content", "good", features("text").alias("features")).toArrow()
-        fetched = fetched.sort_by("content")
-        packed = np.frombuffer(b"".join(fetched["features"].to_pylist()), np.float32)
-        matrix = packed.reshape(rows, _SHAPE_MEASURES + len(telltales))
+            matrix, is_good = _fetched_features(sample, telltales)
         scaling = _Scaling.of(matrix)
         design = scaling.design(matrix)
         penalties = np.full(design.shape[1], SHAPE_PENALTY)
         penalties[: len(telltales)] = WORD_PENALTY
         # Smoothed towards good, so that knowing nothing rejects nothing.
         base_rate = (good + 2) / (rows + 3)
-        weights = _newton(design, fetched["good"].to_numpy(), log_odds(base_rate), penalties)
+        weights = _newton(design, is_good, log_odds(base_rate), penalties)
         return cls(base_rate, telltales, scaling, weights)
 
     def evidence(self, spark: SparkSession, text: str | Column) -> Column:
@@ -201,8 +196,19 @@ def _features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
     return np.hstack([np.column_stack(shapes), rates], dtype=np.float32)
 
 
-def _packed_features(texts: pa.Array, telltales: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in _features(texts, telltales)], pa.binary())
+def _fetched_features(sample: DataFrame, telltales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's features and labels, in an order that reruns agree on."""
+
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in _features(texts, telltales)], pa.binary())
+
+    features = text_udf(sample.sparkSession, packed, "binary")("text").alias("features")
+    fetched = sample.select("content", "good", features).toArrow()
+    order = np.argsort(fetched["content"].to_numpy())
+    matrix = np.empty((len(order), _SHAPE_MEASURES + len(telltales)), np.float32)
+    for place, row in zip(np.argsort(order), fetched["features"]):
+        matrix[place] = np.frombuffer(row.as_buffer(), np.float32)
+    return matrix, fetched["good"].to_numpy()[order]
 
 
 def _newton(
