@@ -51,8 +51,8 @@ def training_vocabulary() -> Vocabulary:
 
 def quality_classifier(documents: DataFrame, labels: DataFrame) -> TextClassifier:
     """Learn what is good to train on: a document labelled as of high quality and not as toxic."""
-    good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    return TextClassifier.fit(documents, labels.select("doc_id", good.alias("good")))
+    merits = labels.selectExpr("doc_id", "quality = 1 AS well_written", "toxic != 1 AS civil")
+    return TextClassifier.fit(documents, merits)
 
 
 def training_mixture(documents: DataFrame) -> Mixture:

@@ -1,16 +1,22 @@
-"""A logistic model of whether a text is fit to train on, from its shape and its telltale words."""
+"""Whether a text is fit to train on, judged by its shape and its telltale words.
+
+A good text has several merits, such as being well written and being civil. Junk and abuse have
+little in common, so each merit gets a logistic model of its own, and their chances are multiplied.
+"""
 
 from __future__ import annotations
 
 import math
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainkeeper.functions.columns import all_quoted
 from grainkeeper.llm.words import Words, byte_class, lists_of, text_udf
 from grainkeeper.plans.frames import Store, measure, scratch
 from grainkeeper.plans.sizes import spread
@@ -25,8 +31,9 @@ STEM_BYTES = (4, 6)
 FULL_WORD_RATE = 1 / 200
 # Junk lies in the tails of a measure, so each one also gets steps at these quantiles.
 STEP_QUANTILES = (0.01, 0.02, 0.05, 0.1, 0.9, 0.95, 0.98, 0.99)
-# The precisions of the normal priors on the weights. Words have already passed a test.
-SHAPE_PENALTY, WORD_PENALTY = 3.0, 0.02
+# The precisions of the normal priors on the weights. Words have already passed a test, and what
+# they say together is held back least, so that a rare one borrows strength from the others.
+SHAPE_PENALTY, WORD_PENALTY, POOLED_PENALTY = 3.0, 0.1, 0.02
 
 _SEPARATORS = byte_class((string.whitespace + string.punctuation).encode())
 _SYMBOLS = byte_class(bytes(set(string.punctuation.encode()) - set(b".,;:'\"()-?")))
@@ -39,13 +46,11 @@ class TextClassifier:
     """A fitted model. Its size does not depend on the corpus.
 
     Attributes:
-        base_rate: The share of good texts that it was trained on.
+        base_rate: The chance that a text is good before it is read, going by the labels.
     """
 
     base_rate: float
-    telltales: np.ndarray
-    scaling: _Scaling
-    weights: np.ndarray
+    merits: tuple[_Merit, ...]
 
     @classmethod
     def fit(
@@ -61,32 +66,31 @@ class TextClassifier:
         wins. Without any labelled document the model has no evidence on any text.
 
         Args:
-            labels: ``doc_id`` and a boolean ``good``.
+            labels: ``doc_id``, and a boolean column for each merit that a good text must have.
             max_rows: The most labelled documents to learn from. Only their features, a few hundred
-                numbers each, are fetched for the fit.
-            max_words: The most words to use, chosen by how surely they go with bad texts.
+                numbers each, are fetched for the fit, one merit at a time.
+            max_words: The most words to use for a merit, chosen by how surely texts with them
+                lack it.
         """
-        spark = documents.sparkSession
-        with scratch(spark) as store:
+        given = labels.drop("doc_id").columns
+        if not given:
+            raise ValueError("The labels need a column for at least one merit")
+        names = [f"merit_{i}" for i in range(len(given))]
+        labels = labels.select("doc_id", *all_quoted(given)).toDF("doc_id", *names)
+        with scratch(documents.sparkSession) as store:
             sample = spread(store(_labelled_sample(documents, labels, max_rows, store)))
-            rows, good = measure(sample, rows=F.count("*"), good=F.count_if("good"))
-            telltales = _telltale_words(sample, good, rows - good, max_words)
-            matrix, is_good = _fetched_features(sample, telltales)
-        scaling = _Scaling.of(matrix)
-        design = scaling.design(matrix)
-        penalties = np.full(design.shape[1], SHAPE_PENALTY)
-        penalties[: len(telltales)] = WORD_PENALTY
-        # Smoothed towards good, so that knowing nothing rejects nothing.
-        base_rate = (good + 2) / (rows + 3)
-        weights = _newton(design, is_good, log_odds(base_rate), penalties)
-        return cls(base_rate, telltales, scaling, weights)
+            views = (sample.select("content", "text", F.col(name).alias("good")) for name in names)
+            merits = tuple(_Merit.fit(view, len(names), max_words) for view in views)
+        return cls(math.prod(merit.rate for merit in merits), merits)
 
     def evidence(self, spark: SparkSession, text: str | Column) -> Column:
         """By how much a text raises the log odds of being good; null if it has no words."""
 
         def score(texts: pa.Array) -> pa.Array:
-            features = _features(texts, self.telltales)
-            return pa.array(self.scaling.design(features) @ self.weights, mask=features[:, 0] == 0)
+            reading = _Reading(texts)
+            log_chance = sum(merit.log_chance(reading) for merit in self.merits)
+            odds = log_chance - np.log(np.maximum(-np.expm1(log_chance), np.finfo(float).tiny))
+            return pa.array(odds - log_odds(self.base_rate), mask=reading.words.counts == 0)
 
         return text_udf(spark, score, "double")(text)
 
@@ -96,6 +100,82 @@ def log_odds(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
 
+@dataclass(frozen=True)
+class _Merit:
+    """The logistic model of one merit, which a share ``rate`` of the labelled texts have."""
+
+    rate: float
+    telltales: np.ndarray
+    scaling: _Scaling
+    weights: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: DataFrame, merits: int, max_words: int) -> _Merit:
+        sample = sample.dropna(subset="good")
+        rows, good = measure(sample, rows=F.count("*"), good=F.count_if("good"))
+        telltales = _telltale_words(sample, good, rows - good, max_words)
+        matrix, is_good = _fetched_features(sample, telltales)
+        scaling = _Scaling.of(matrix)
+        design = scaling.design(matrix)
+        penalties = np.full(design.shape[1], SHAPE_PENALTY)
+        penalties[: len(telltales)] = penalties[-1] = WORD_PENALTY
+        penalties[len(telltales)] = POOLED_PENALTY
+        # Smoothed towards good, so that knowing nothing of any of the merits rejects nothing.
+        rate = (good + 2 * merits) / (rows + 2 * merits + 1)
+        return cls(rate, telltales, scaling, _newton(design, is_good, log_odds(rate), penalties))
+
+    def log_chance(self, reading: _Reading) -> np.ndarray:
+        evidence = self.scaling.design(reading.features(self.telltales)) @ self.weights
+        return -np.logaddexp(0, -log_odds(self.rate) - evidence)
+
+
+class _Reading:
+    """What the models need to know of a batch of texts, worked out once for all of them."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words(texts, fold_case=True, separators=_SEPARATORS)
+
+    @cached_property
+    def terms(self) -> np.ndarray:
+        """For each word in turn, its own hash and those of its stems."""
+        stems = [~self.words.stem_hashes(size) for size in STEM_BYTES]
+        return np.column_stack([self.words.hashes, *stems]).ravel()
+
+    @cached_property
+    def shapes(self) -> np.ndarray:
+        """A row for each text, with measures of its length, its variety and its characters."""
+        words = self.words
+        data, count = words.data, np.maximum(words.counts, 1)
+        size = np.maximum(np.diff(words.offsets), 1)
+        marked = [data - ord("A") < 26, data - ord("0") < 10, _SYMBOLS.take(data)]
+        measures = [
+            np.log1p(words.counts),
+            np.log1p(words.total(words.lengths) / count),
+            words.total(words.lengths <= 3) / count,
+            np.diff(words.gram_sets(1)[1]) / count,
+            np.diff(words.gram_sets(3)[1]) / np.maximum(words.counts - 2, 1),
+            *(np.sqrt(words.count_bytes(chosen) / size) for chosen in marked),
+            *(np.sqrt(words.count_bytes(data == byte) / size) for byte in b".,\n"),
+        ]
+        return np.column_stack(measures)
+
+    def features(self, telltales: np.ndarray) -> np.ndarray:
+        """A row for each text: its shape, its use of each telltale word, and of all together."""
+        # Most words are ruled out by their leading bits, which is far cheaper than a search.
+        words, terms, leading = self.words, self.terms, np.zeros(1 << 16, bool)
+        leading[telltales >> 48] = True
+        suspects = np.flatnonzero(leading.take((terms >> 48).view(np.int64)))
+        hits = suspects[np.isin(terms[suspects], telltales)]
+        places, texts = hits // _TERMS_PER_WORD, len(words.counts)
+        uses = np.zeros((texts, len(telltales)))
+        np.add.at(uses, (words.owners[places], np.searchsorted(telltales, terms[hits])), 1)
+        full = np.maximum(words.counts, 1)[:, None] * FULL_WORD_RATE
+        # One such word may be chance, however short the text, so together they count from two on.
+        further = np.bincount(words.owners[np.unique(places)], minlength=texts)[:, None] - 1
+        rates = [np.minimum(np.sqrt(uses / full), 1), np.clip(further / full, 0, 1)]
+        return np.hstack([self.shapes, *rates], dtype=np.float32)
+
+
 @dataclass(frozen=True)
 class _Scaling:
     """How the shape measures were distributed in training."""
@@ -121,16 +201,16 @@ class _Scaling:
 def _labelled_sample(
     documents: DataFrame, labels: DataFrame, max_rows: int, store: Store
 ) -> DataFrame:
-    """At most ``max_rows`` distinct texts, each with its ``content`` hash and label."""
-    texts = documents.select("doc_id", "text")
-    known = labels.select("doc_id", "good").dropna().groupBy("doc_id")
-    known = known.agg(F.bool_and("good").alias("good"))
+    """At most ``max_rows`` distinct texts, each with its ``content`` hash and labels."""
+    texts, merits = documents.select("doc_id", "text"), labels.columns[1:]
+    agreed = [F.bool_and(merit).alias(merit) for merit in merits]
+    known = labels.dropna(how="all", subset=merits).groupBy("doc_id").agg(*agreed)
     known = store(known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"))
     # Thinned out first, so that the last cut gets few rows however many tasks there are.
     lottery = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     drawn = known.where(lottery < 2 * max_rows).orderBy(lottery, "doc_id").limit(max_rows)
     labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy(F.xxhash64("text").alias("content"))
-    distinct = labelled.agg(F.first("text").alias("text"), F.bool_and("good").alias("good"))
+    distinct = labelled.agg(F.first("text").alias("text"), *agreed)
     # An id can have several texts, so the bound is enforced once more, on hashes alone.
     distinct = store(distinct)
     within_bound = distinct.select("content").orderBy("content").limit(max_rows)
@@ -141,8 +221,8 @@ def _telltale_words(sample: DataFrame, good: int, bad: int, max_words: int) -> n
     """The sorted hashes of the words that most surely go with bad texts, by the G-test."""
 
     def terms_of(texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        return lists_of(_TERMS_PER_WORD * words.bounds, _terms(words).view(np.int64))
+        reading = _Reading(texts)
+        return lists_of(_TERMS_PER_WORD * reading.words.bounds, reading.terms.view(np.int64))
 
     def fit_of(one: Column, other: Column) -> Column:
         terms = [F.zeroifnull(n * F.ln(F.try_divide(n, one + other))) for n in (one, other)]
@@ -159,53 +239,16 @@ def _telltale_words(sample: DataFrame, good: int, bad: int, max_words: int) -> n
     return np.sort(np.array([row.word for row in best], np.int64).view(np.uint64))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words(texts, fold_case=True, separators=_SEPARATORS)
-
-
-def _terms(words: Words) -> np.ndarray:
-    """For each word in turn, its own hash and those of its stems."""
-    stems = [~words.stem_hashes(size) for size in STEM_BYTES]
-    return np.column_stack([words.hashes, *stems]).ravel()
-
-
-def _features(texts: pa.Array, telltales: np.ndarray) -> np.ndarray:
-    """A row for each text: its shape measures, length first, then its use of each telltale word."""
-    words = _words(texts)
-    data, count = words.data, np.maximum(words.counts, 1)
-    size = np.maximum(np.diff(words.offsets), 1)
-    marked = [data - ord("A") < 26, data - ord("0") < 10, _SYMBOLS.take(data)]
-    shapes = [
-        np.log1p(words.counts),
-        np.log1p(words.total(words.lengths) / count),
-        words.total(words.lengths <= 3) / count,
-        np.diff(words.gram_sets(1)[1]) / count,
-        np.diff(words.gram_sets(3)[1]) / np.maximum(words.counts - 2, 1),
-        *(np.sqrt(words.count_bytes(chosen) / size) for chosen in marked),
-        *(np.sqrt(words.count_bytes(data == byte) / size) for byte in b".,\n"),
-    ]
-    # Most words are ruled out by their leading bits, which is far cheaper than a search.
-    terms, leading = _terms(words), np.zeros(1 << 16, bool)
-    leading[telltales >> 48] = True
-    suspects = np.flatnonzero(leading.take((terms >> 48).view(np.int64)))
-    hits = suspects[np.isin(terms[suspects], telltales)]
-    uses = np.zeros((len(texts), len(telltales)))
-    owners = words.owners[hits // _TERMS_PER_WORD]
-    np.add.at(uses, (owners, np.searchsorted(telltales, terms[hits])), 1)
-    rates = np.minimum(np.sqrt(uses / count[:, None] / FULL_WORD_RATE), 1)
-    return np.hstack([np.column_stack(shapes), rates], dtype=np.float32)
-
-
 def _fetched_features(sample: DataFrame, telltales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sample's features and labels, in an order that reruns agree on."""
 
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _features(texts, telltales)], pa.binary())
+        return pa.array([row.tobytes() for row in _Reading(texts).features(telltales)], pa.binary())
 
     features = text_udf(sample.sparkSession, packed, "binary")("text").alias("features")
     fetched = sample.select("content", "good", features).toArrow()
     order = np.argsort(fetched["content"].to_numpy())
-    matrix = np.empty((len(order), _SHAPE_MEASURES + len(telltales)), np.float32)
+    matrix = np.empty((len(order), _SHAPE_MEASURES + len(telltales) + 1), np.float32)
     for place, row in zip(np.argsort(order), fetched["features"]):
         matrix[place] = np.frombuffer(row.as_buffer(), np.float32)
     return matrix, fetched["good"].to_numpy()[order]

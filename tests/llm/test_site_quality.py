@@ -15,6 +15,7 @@ from tests.llm.corpus import documents, odd_rows, own_rows, prose, split_words
 from tests.support import frame
 
 LABELS = "doc_id long, good boolean"
+TWO_LABELS = "doc_id long, text boolean, `is.civil` boolean"
 
 
 class StatedEvidence:
@@ -27,7 +28,7 @@ class StatedEvidence:
 
 
 # Abuse is told by its words, and 300 labels show only those of the commonest language.
-@pytest.mark.parametrize(("scale", "least_caught"), [("sf0.01", 0.7), ("sf0.1", 0.93)])
+@pytest.mark.parametrize(("scale", "least_caught"), [("sf0.01", 0.7), ("sf0.1", 0.97)])
 def test_held_out_junk_and_abuse_go_and_clean_documents_stay(spark, data_root, scale, least_caught):
     corpus, labels = (jobs.read_table(spark, data_root / scale, n) for n in ("documents", "labels"))
     classifier = jobs.quality_classifier(corpus, labels.where("doc_id % 4 > 0"))
@@ -83,9 +84,32 @@ def test_odd_documents_and_labels_are_learned_from_within_the_bound(spark):
     assert kept[8, prose(8), "a"] == 2 and all(split_words(text) for _, text, _ in kept)
 
 
-def test_without_labels_only_wordless_documents_go(spark):
+def test_each_merit_is_learned_from_its_own_labels_and_a_stray_word_is_forgiven(spark):
+    # Stand-ins for insults, made up for the test.
+    insults = [f"{letter}yxw" for letter in "cfghjpqv"]
+
+    def rude(seed, words=100, count=4):
+        return " ".join([prose(seed, words), *random.Random(seed).sample(insults, count)])
+
+    def shouted(seed):
+        return prose(seed, 100).upper().replace(" ", "!! ")
+
+    examples = [(prose(i, 60 + 5 * i), True, True) for i in range(120)]
+    examples += [(rude(200 + i, 60 + 15 * i), None, False) for i in range(40)]
+    examples += [(shouted(300 + i), False, None) for i in range(40)]
+    table = documents(spark, [(i, text, "a") for i, (text, _, _) in enumerate(examples)])
+    labels = [(i, *merits) for i, (_, *merits) in enumerate(examples)]
+    classifier = TextClassifier.fit(table, frame(spark, TWO_LABELS, labels))
+    unseen = [prose(400, 100), rude(401, 600, 1), rude(402), shouted(403)]
+    table = documents(spark, [(i, text, "a") for i, text in enumerate(unseen)])
+    verdicts = judge_quality(table, classifier, "source", "source").orderBy("doc_id").collect()
+    assert [row.text_quality > 0.5 for row in verdicts] == [True, True, False, False]
+
+
+@pytest.mark.parametrize("schema", [LABELS, TWO_LABELS])
+def test_without_labels_only_wordless_documents_go(spark, schema):
     table = documents(spark, odd_rows())
-    classifier = TextClassifier.fit(table, frame(spark, LABELS, []))
+    classifier = TextClassifier.fit(table, frame(spark, schema, []))
     kept = own_rows(keep_good_documents(table, classifier, "source", "source"))
     assert kept == Counter(row for row in odd_rows() if split_words(row[1]))
     assert not own_rows(keep_good_documents(documents(spark, []), classifier, "source", "source"))
