@@ -13,8 +13,8 @@ A bucket is never expanded into all its pairs, and never cut short either:
    the rarest shingles of both, early enough for the rest to reach the threshold (Xiao, Wang, Lin
    and Yu, WWW 2008).
 
-Hot buckets, pivots and shingles meet in partial aggregates, and in joins that adaptive execution
-splits. The exception is the search for divided buckets, where one task may get a bucket's node ids.
+Hot buckets, pivots and shingles meet only in partial aggregates, and in joins that adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -109,6 +109,8 @@ def _unsettled(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame
     that may still have to be linked, at least one is.
     """
     placed = members.join(groups, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+    # Stored, or the steps below would keep the members' partitioning, and a hot bucket in one task.
+    placed = store(placed.select("bucket", "node", "leader"))
     largest = F.max(F.struct("count", "leader"))["leader"].alias("largest")
     buckets = placed.groupBy("bucket", "leader").count().groupBy("bucket")
     divided = store(buckets.agg(largest, F.count("*").alias("groups")).where("groups > 1"))

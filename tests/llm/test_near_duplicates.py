@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import uuid
 from collections import Counter
 from itertools import combinations
 
@@ -13,8 +14,17 @@ import pytest
 from grainkeeper.llm import jobs, near_duplicates, plain_sql
 from grainkeeper.llm.minhash import MinHash
 from grainkeeper.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from grainkeeper.plans.frames import materialize
 from tests.llm.corpus import documents, odd_rows, own_rows, prose, split_words
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame, settings
+
+# Makes adaptive execution treat a few thousand rows as it would a few gigabytes.
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def plain_groups(texts, size=5):
@@ -40,6 +50,21 @@ def grouped(spark, texts):
     return find_near_duplicates(table).drop("row_key")
 
 
+def most_rows_shuffled_to_a_task(spark, action):
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    own_jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [statuses.taskList(stage, 0, 1000) for job in own_jobs for stage in job.stageIds]
+    metrics = [tasks.apply(i).taskMetrics().get() for tasks in stages for i in range(tasks.size())]
+    return max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """The numbers of pairs that are handed over for verification."""
@@ -74,6 +99,20 @@ def test_large_groups_and_shared_passages_need_few_comparisons(spark, no_broadca
     assert sum(compared) < 12 * len(texts)
 
 
+def test_no_task_gets_a_whole_bucket_that_holds_a_third_of_the_sets(spark, no_broadcasts):
+    nodes = spark.range(0, 60_000, numPartitions=8)
+    members = materialize(nodes.selectExpr("if(id % 3 = 0, -1, id div 6) AS bucket", "id AS node"))
+    others = members.join(materialize(members.select("bucket").distinct()), "bucket")
+    groups = frame(spark, "node long, leader long", [(0, 0), (3, 0)]).hint("broadcast")
+
+    def search():
+        unsettled = near_duplicates._unsettled(others, groups, materialize)
+        assert materialize(unsettled).count() == 60_000
+
+    with settings(spark, EAGER_SPLITTING):
+        assert most_rows_shuffled_to_a_task(spark, search) < members.where("bucket = -1").count()
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     copies = [(None, prose(8), "c"), (20, prose(8).upper(), "c"), (21, prose("no id"), "c")]
     kept = own_rows(drop_near_duplicates(documents(spark, odd_rows() + copies)))
