@@ -12,6 +12,7 @@ JOBS = all_jobs()
 
 STORING_JOBS = [
     "approx_join_size",
+    "backfill_audit_history",
 ]
 
 
