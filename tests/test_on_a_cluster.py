@@ -13,6 +13,7 @@ JOBS = all_jobs()
 STORING_JOBS = [
     "approx_join_size",
     "backfill_audit_history",
+    "approx_rolling_fanout",
 ]
 
 
