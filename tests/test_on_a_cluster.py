@@ -19,6 +19,7 @@ STORING_JOBS = [
     "build_users_no_duplicates",
     "build_account_case_comments",
     "clean_case_mart",
+    "guarded_lookup_join",
 ]
 
 
