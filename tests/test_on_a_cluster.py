@@ -21,6 +21,7 @@ STORING_JOBS = [
     "clean_case_mart",
     "guarded_lookup_join",
     "build_account_cases_with_fix",
+    "incremental_user_upsert",
 ]
 
 
