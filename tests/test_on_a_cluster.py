@@ -22,6 +22,7 @@ STORING_JOBS = [
     "guarded_lookup_join",
     "build_account_cases_with_fix",
     "incremental_user_upsert",
+    "incremental_case_rollup",
 ]
 
 
