@@ -23,6 +23,7 @@ STORING_JOBS = [
     "build_account_cases_with_fix",
     "incremental_user_upsert",
     "incremental_case_rollup",
+    "incremental_mart_refresh",
 ]
 
 
