@@ -24,6 +24,7 @@ STORING_JOBS = [
     "incremental_user_upsert",
     "incremental_case_rollup",
     "incremental_mart_refresh",
+    "load_base_models",
 ]
 
 
