@@ -25,6 +25,7 @@ STORING_JOBS = [
     "incremental_case_rollup",
     "incremental_mart_refresh",
     "load_base_models",
+    "publish_if_no_fanout",
 ]
 
 
