@@ -26,6 +26,7 @@ STORING_JOBS = [
     "incremental_mart_refresh",
     "load_base_models",
     "publish_if_no_fanout",
+    "quarantine_duplicate_cases",
 ]
 
 
