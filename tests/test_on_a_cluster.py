@@ -27,6 +27,7 @@ STORING_JOBS = [
     "load_base_models",
     "publish_if_no_fanout",
     "quarantine_duplicate_cases",
+    "repair_broken_links",
 ]
 
 
