@@ -28,6 +28,7 @@ STORING_JOBS = [
     "publish_if_no_fanout",
     "quarantine_duplicate_cases",
     "repair_broken_links",
+    "sample_whole_keys",
 ]
 
 
