@@ -29,6 +29,7 @@ STORING_JOBS = [
     "quarantine_duplicate_cases",
     "repair_broken_links",
     "sample_whole_keys",
+    "stage_row_counts",
 ]
 
 
