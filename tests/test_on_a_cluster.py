@@ -30,6 +30,7 @@ STORING_JOBS = [
     "repair_broken_links",
     "sample_whole_keys",
     "stage_row_counts",
+    "stream_case_comment_join",
 ]
 
 
