@@ -32,6 +32,7 @@ STORING_JOBS = [
     "stage_row_counts",
     "stream_case_comment_join",
     "store_model_with_audit",
+    "stream_drop_replays",
 ]
 
 
