@@ -33,6 +33,7 @@ STORING_JOBS = [
     "stream_case_comment_join",
     "store_model_with_audit",
     "stream_drop_replays",
+    "stream_case_rollup",
 ]
 
 
