@@ -34,6 +34,7 @@ STORING_JOBS = [
     "store_model_with_audit",
     "stream_drop_replays",
     "stream_case_rollup",
+    "stream_join_growth",
 ]
 
 
