@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import any_null, as_column
 from grainkeeper.functions.dates import MICROS_PER_HOUR, epoch_micros
 from grainkeeper.functions.numbers import total
-from grainkeeper.operators.counts import Table, as_frame, key_counts_abreast
+from grainkeeper.operators.counts import Table, as_frame
 from grainkeeper.operators.links import Link
 from grainkeeper.plans.chain import join_columns
 from grainkeeper.plans.frames import aggregate_to_rows, materialize, union_all
+from grainkeeper.plans.hot_keys import hot_keys
 from grainkeeper.plans.ranges import Ranges, totals_before
+from grainkeeper.plans.sizes import has_fixed_order
 
 _SIDES = ("left", "right")
 
@@ -26,30 +28,21 @@ def time_bound_sizes(link: Link, time_column: str, bound_hours: Sequence[int]) -
     one left row. A null key or time matches nothing.
 
     In the order of key and time, the rows within reach of a moment are a run, whose length is the
-    difference of two running counts. That order is cut into even ranges, so a hot key is shared out
-    like any other rows, and the work is linear however many pairs there are.
+    difference of two running counts. So the work is linear however many pairs there are. The rows
+    of an ordinary key are shuffled once for all bounds; those of a hot key are shared out.
     """
-    on = join_columns(link.on)
-    sides = {"left": (link.left, list(on)), "right": (link.right, list(on.values()))}
-    moments = {side: (_moments(*source, time_column), "moment") for side, source in sides.items()}
-    points = materialize(key_counts_abreast(moments))
-    placed = points.where("moment IS NOT NULL")
-
-    # Each point stands in the order itself, and asks for the counts at both ends of every reach.
-    stops = [(0, 0), *((hours, sign) for hours in set(bound_hours) for sign in (-1, 1))]
-    listed = F.array(*(F.struct(F.lit(h).alias("hours"), F.lit(s).alias("sign")) for h, s in stops))
-    shift = F.col("sign") * F.col("hours").cast("long") * MICROS_PER_HOUR
-    place = F.col("moment").withField("time", F.col("moment.time") + shift)
-    events = placed.select("*", F.inline(listed)).withColumn("place", place)
-    ranges = Ranges.of(placed, F.col("moment")).index(F.col("place"))
-    standing = {f"{side}_before": F.expr(f"if(sign = 0, `{side}`, 0)") for side in _SIDES}
-    counted = totals_before(events, [], ranges, ["place", "sign"], **standing)
-    near = [
-        F.expr(f"sum(if(hours = {hours}, sign * {side}_before, 0)) AS {side}_within_{hours}")
-        for hours in set(bound_hours)
-        for side in _SIDES
-    ]
-    reached = counted.groupBy("moment", *_SIDES).agg(*near)
+    points, bounds = _points(link, time_column), sorted(set(bound_hours))
+    keys = [column for column in points.columns if column not in ("time", *_SIDES)]
+    unplaced = any_null([*keys, "time"])
+    ordinary, parts = points.where(~unplaced), [points.where(unplaced)]
+    hot = hot_keys(ordinary, keys)
+    if hot.listed is not None:
+        crowded, ordinary = [
+            ordinary.join(F.broadcast(hot.listed), hot.holds_for_row(), how)
+            for how in ("left_semi", "left_anti")
+        ]
+        parts.append(_reach_across_ranges(crowded, keys, bounds))
+    parts.append(_reach_by_key(ordinary, keys, bounds))
 
     def outcome(hours: int) -> Column:
         lefts, rights = (F.zeroifnull(f"{side}_within_{hours}") for side in _SIDES)
@@ -62,13 +55,68 @@ def time_bound_sizes(link: Link, time_column: str, bound_hours: Sequence[int]) -
             F.zeroifnull(F.max(F.when(left > 0, rights))).alias("max_matches"),
         )
 
-    every_point = union_all([reached, points.where("moment IS NULL")], pad=True)
-    return aggregate_to_rows(every_point, map(outcome, bound_hours))
+    return aggregate_to_rows(union_all(parts, pad=True), map(outcome, bound_hours))
+
+
+def _points(link: Link, time_column: str) -> DataFrame:
+    """Both tables' keys and ``time``, with 1 or 0 in ``left`` and ``right`` for a row's sides."""
+
+    def points(table: Table, keys: Sequence[str], *sides: str) -> DataFrame:
+        frame = as_frame(table)
+        rows = frame.select(
+            *(as_column(key).alias(f"key_{i}") for i, key in enumerate(keys)),
+            epoch_micros(frame.schema[time_column]).alias("time"),
+            *(F.lit(int(side in sides)).alias(side) for side in _SIDES),
+        )
+        # The rows are read several times, so any that take more than a scan are computed once.
+        return rows if has_fixed_order(frame) else materialize(rows)
+
+    right_keys = list(join_columns(link.on).values())
+    if link.left is link.right and link.keys == right_keys:
+        return points(link.left, link.keys, *_SIDES)
+    return points(link.left, link.keys, "left").union(points(link.right, right_keys, "right"))
+
+
+def _reach_by_key(points: DataFrame, keys: Sequence[str], bounds: Sequence[int]) -> DataFrame:
+    """Add each side's rows within each bound of a point, for keys that one task can hold."""
+    in_time = Window.partitionBy(*keys).orderBy("time")
+
+    # Spark adds to a growing frame row by row, but would sum a sliding one anew for every row.
+    def within(side: str, reach: int) -> Column:
+        to_end, before_start = (
+            F.sum(side).over(in_time.rangeBetween(Window.unboundedPreceding, last))
+            for last in (reach, -reach - 1)
+        )
+        return to_end - F.zeroifnull(before_start)
+
+    near = [
+        within(side, hours * MICROS_PER_HOUR).alias(f"{side}_within_{hours}")
+        for hours in bounds
+        for side in _SIDES
+    ]
+    return points.select("*", *near)
+
+
+def _reach_across_ranges(
+    points: DataFrame, keys: Sequence[str], bounds: Sequence[int]
+) -> DataFrame:
+    """The same for keys of any size: equal points are merged, and their order cut into ranges."""
+    merged = materialize(points.groupBy(*keys, "time").agg(*(F.sum(s).alias(s) for s in _SIDES)))
 
+    def moment(time: str) -> Column:
+        return F.struct(*keys, F.col(time).alias("time"))
 
-def _moments(table: Table, keys: Sequence[str], time_column: str) -> DataFrame:
-    """Each row's key and time as one ``moment``, which is null if any part is."""
-    frame = as_frame(table)
-    parts = [as_column(key).alias(f"key_{i}") for i, key in enumerate(keys)]
-    moment = F.struct(*parts, epoch_micros(frame.schema[time_column]).alias("time"))
-    return frame.select(F.when(~any_null([*keys, time_column]), moment).alias("moment"))
+    # Each point stands in the order itself, and asks for the counts at both ends of every reach.
+    stops = [(0, 0), *((hours, sign) for hours in bounds for sign in (-1, 1))]
+    listed = F.array(*(F.struct(F.lit(h).alias("hours"), F.lit(s).alias("sign")) for h, s in stops))
+    shift = F.col("sign") * F.col("hours").cast("long") * MICROS_PER_HOUR
+    events = merged.select("*", F.inline(listed)).withColumn("place", F.col("time") + shift)
+    events = Ranges.of(merged, moment("time")).with_index(events, moment("place"), "range")
+    standing = {f"{side}_before": F.expr(f"if(sign = 0, `{side}`, 0)") for side in _SIDES}
+    counted = totals_before(events, [], F.col("range"), [*keys, "place", "sign"], **standing)
+    near = [
+        F.expr(f"sum(if(hours = {hours}, sign * {side}_before, 0)) AS {side}_within_{hours}")
+        for hours in bounds
+        for side in _SIDES
+    ]
+    return counted.groupBy(*keys, "time", *_SIDES).agg(*near)

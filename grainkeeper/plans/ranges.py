@@ -55,6 +55,15 @@ class Ranges:
 
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
+    def with_index(self, frame: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add ``index`` as a column. A projection per step is compiled, which a lambda is not."""
+        frame, passed = frame.withColumns({"_sought": key, name: F.lit(0)}), F.col(name)
+        for power in reversed(range(self.count.bit_length())):
+            step = 1 << power
+            beyond = F.get(self.ends, passed + step - 1) < F.col("_sought")
+            frame = frame.withColumn(name, passed + F.when(beyond, step).otherwise(0))
+        return frame.drop("_sought")
+
 
 def hash_range(frame: DataFrame, hashed: Column) -> Column:
     """The number of the range that holds a 64-bit hash. Hashes are even, so no sample is needed."""
