@@ -24,12 +24,15 @@ def candidate_pairs(profiles: DataFrame, store: Store) -> DataFrame:
     blocks = F.array(*(F.concat(F.lit(f"{part}:"), part) for part in BLOCKS))
     named = profiles.where("given IS NOT NULL").fillna({"family": ""})
     members = named.select("*", F.explode(F.array_compact(blocks)).alias("block"))
-    names = store(members.groupBy(*_NAME).agg(F.min("contact_id").alias("bearer")))
+    members = members.select("contact_id", *_NAME)
+    bearers = F.min("contact_id").alias("bearer"), (F.count("*") > 1).alias("repeated")
+    names = store(members.groupBy(*_NAME).agg(*bearers))
+    same_given, same_family = (_sharing(names, part, store) for part in ("given", "family"))
     pairs = [
-        lookup(members, names, _NAME, "inner").select("contact_id", "bearer"),
-        _typos(names, "family", same="given"),
-        _typos(names, "given", same="family"),
-        _short_forms(names, store),
+        lookup(members, names.where("repeated"), _NAME, "inner").select("contact_id", "bearer"),
+        _typos(same_given, "family", same="given"),
+        _typos(same_family, "given", same="family"),
+        _short_forms(same_family, store),
         _nameless(profiles),
     ]
     both = union_all(found.toDF("a", "b") for found in pairs).where("a != b")
@@ -37,6 +40,17 @@ def candidate_pairs(profiles: DataFrame, store: Store) -> DataFrame:
     return ordered.distinct()
 
 
+def _sharing(names: DataFrame, part: str, store: Store) -> DataFrame:
+    """The names that have one part in common with another name in their block.
+
+    Only those can be alike, and they are found before each name is multiplied by its keys. Parts
+    are counted by their hashes: a collision lets a name through in vain, but never loses one.
+    """
+    hashed = names.select(*_NAME, "bearer", F.xxhash64("block", part).alias("shared"))
+    shared = store(hashed.groupBy("shared").count().where("count > 1").select("shared"))
+    return store(lookup(hashed, shared, ["shared"], "left_semi").drop("shared"))
+
+
 def _typos(names: DataFrame, part: str, same: str) -> DataFrame:
     """The bearers of names in one block that differ by a typo in one part."""
     keyed = names.select("bearer", part, "block", same, F.explode(typo_keys(F.col(part))))
