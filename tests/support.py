@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -108,6 +109,15 @@ def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
         context.listenerBus().waitUntilEmpty()
         return statuses.jobsList(None).head().stageIds().head()
 
+    def read_by(stage: int) -> int:
+        try:
+            return statuses.lastStageAttempt(stage).inputRecords()
+        except Py4JJavaError as error:
+            # Spark forgets skipped stages first, then the oldest. While it still knows an older
+            # one, a forgotten stage never ran.
+            assert "No stage with id" in str(error) and statuses.lastStageAttempt(first)
+            return 0
+
     first = next_stage()
-    yield lambda: sum(statuses.lastStageAttempt(stage).inputRecords() for stage in stages)
+    yield lambda: sum(map(read_by, stages))
     stages.extend(range(first + 1, next_stage()))
