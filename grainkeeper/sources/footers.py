@@ -1,21 +1,30 @@
 """Holding every Parquet file of an extract to its declared schema.
 
 Spark takes a table's schema from one file, and reads a column that another file lacks as nulls. So
-the executors read each file's footer, which costs one small read per file and no data.
+the executors read each file's footer, which costs one small read per file and no data. PyArrow
+reads them all in one job. In a store that it can't reach, such as ``s3a://`` or ``viewfs://``,
+Spark's own reader is asked for each file's schema.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType, TimestampType
 
 from grainkeeper.plans.shipping import ship_package
+from grainkeeper.session import run_concurrently
+from grainkeeper.sources.files import full_uri
+
+# The files that Spark's reader found in order, with their time and size, by folder and schema.
+_passed: dict[tuple[str, str], set[Row]] = {}
 
 
 class SchemaMismatch(ValueError):
@@ -41,6 +50,8 @@ def mismatch_in_folder(spark: SparkSession, folder: str, declared: StructType) -
         for problem in _mismatches(batches, declared):
             yield pa.record_batch({"problem": [problem]})
 
+    if not _arrow_reaches(spark, folder):
+        return _mismatch_by_spark(spark, folder, declared)
     ship_package(spark)
     files = spark.read.format("binaryFile").load(folder)
     problems = files.select("_metadata.file_path").mapInArrow(check, "problem string")
@@ -61,11 +72,42 @@ def guarded_stream(stream: DataFrame) -> DataFrame:
     return stream.union(files.mapInArrow(check, declared))
 
 
+def _arrow_reaches(spark: SparkSession, folder: str) -> bool:
+    """Whether PyArrow finds a folder, without Spark's connectors, mounts and credentials."""
+    uri = full_uri(spark, folder)
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        return file_system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _mismatch_by_spark(spark: SparkSession, folder: str, declared: StructType) -> str | None:
+    """A file takes a small job here, so one that has passed is read again only if it changes."""
+
+    def check(file: Row) -> str | None:
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file.file_path))
+        found = spark.read.parquet(literal).schema
+        return mismatch(file.file_path, found, _stored_part(declared, file.file_path))
+
+    listing = spark.read.format("binaryFile").load(folder).select("_metadata.*")
+    files = set(listing.select("file_path", "file_modification_time", "file_size").collect())
+    key = folder, declared.simpleString()
+    problems = run_concurrently(spark, check, files - _passed.get(key, set()))
+    if not any(problems):
+        _passed[key] = files
+    return min(filter(None, problems), default=None)
+
+
+def _stored_part(declared: StructType, uri: str) -> StructType:
+    """The columns that a file must have. One that its path gives, as in day=2025-01-01, is not."""
+    return StructType([field for field in declared if f"/{field.name}=" not in uri])
+
+
 def _mismatches(batches: Iterator[pa.RecordBatch], declared: StructType) -> Iterator[str]:
     for batch in batches:
         for uri in batch["file_path"].to_pylist():
-            # A column that the path supplies, as in day=2025-01-01, is in no file.
-            stored = StructType([field for field in declared if f"/{field.name}=" not in uri])
+            stored = _stored_part(declared, uri)
             if problem := mismatch(uri, _footer_schema(uri, stored.names), stored):
                 yield problem
 
