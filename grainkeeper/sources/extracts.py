@@ -60,8 +60,10 @@ class Extracts:
         # A pattern matches a lone file as well as a folder; a plain path must be a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         limits = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": MAX_FILE_AGE}
-        stream = reader.options(**limits).parquet(pattern)
-        return guarded_stream(stream) if is_folder(self.spark, self._path(name)) else stream
+        reader = reader.options(**limits)
+        if is_folder(self.spark, self._path(name)):
+            return guarded_stream(reader, pattern, self._path(name))
+        return reader.parquet(pattern)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

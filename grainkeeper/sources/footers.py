@@ -9,7 +9,7 @@ Spark's own reader is asked for each file's schema.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,12 +17,18 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType, TimestampType
 
 from grainkeeper.plans.shipping import ship_package
 from grainkeeper.session import run_concurrently
 from grainkeeper.sources.files import full_uri
 
+Apply = Callable[[DataFrame, int], None]
+
+# The option of a stream's reader that names a folder for ``guarded_batches`` to check.
+_FOLDER_OPTION = "grainkeeper.guarded"
+
 # The files that Spark's reader found in order, with their time and size, by folder and schema.
 _passed: dict[tuple[str, str], set[Row]] = {}
 
@@ -58,20 +64,51 @@ def mismatch_in_folder(spark: SparkSession, folder: str, declared: StructType) -
     return problems.selectExpr("min(problem)").first()[0]
 
 
-def guarded_stream(stream: DataFrame) -> DataFrame:
-    """A stream of files, whose micro-batch fails before its commit if a file has a mismatch."""
-    declared = stream.schema
+def guarded_stream(reader: DataStreamReader, pattern: str, folder: str) -> DataFrame:
+    """A stream of a folder's files, whose micro-batch fails before its commit on a mismatch.
+
+    Where PyArrow can't reach the folder, the files that are there are checked now, and those that
+    land later by ``guarded_batches``.
+    """
+    stream = reader.parquet(pattern)
+    spark, declared = stream.sparkSession, stream.schema
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if problem := next(_mismatches(batches, declared), None):
             raise SchemaMismatch(problem)
         return iter(())
 
-    ship_package(stream.sparkSession)
+    if not _arrow_reaches(spark, folder):
+        _require_match(spark, folder, declared)
+        return reader.option(_FOLDER_OPTION, folder).parquet(pattern)
+    ship_package(spark)
     files = stream.where("_metadata.row_index = 0").select("_metadata.file_path")
     return stream.union(files.mapInArrow(check, declared))
 
 
+def guarded_batches(stream: DataFrame, apply: Apply) -> Apply:
+    """Have ``apply`` first check the new files of the sources that can't check them in tasks."""
+    leaves = stream._jdf.queryExecution().analyzed().collectLeaves()
+    folders = [
+        (folder.get(), StructType.fromDDL(leaf.schema().toDDL()))
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName() == "StreamingRelation"
+        and (folder := leaf.dataSource().options().get(_FOLDER_OPTION)).isDefined()
+    ]
+
+    def check_and_apply(rows: DataFrame, batch: int) -> None:
+        for path, declared in folders:
+            _require_match(stream.sparkSession, path, declared)
+        apply(rows, batch)
+
+    return check_and_apply
+
+
+def _require_match(spark: SparkSession, folder: str, declared: StructType) -> None:
+    if problem := _mismatch_by_spark(spark, folder, declared):
+        raise SchemaMismatch(problem)
+
+
 def _arrow_reaches(spark: SparkSession, folder: str) -> bool:
     """Whether PyArrow finds a folder, without Spark's connectors, mounts and credentials."""
     uri = full_uri(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from grainkeeper.sources.footers import SchemaMismatch
+from grainkeeper.sources.footers import SchemaMismatch, guarded_batches
 from grainkeeper.sources.tables import StoredTable
 from grainkeeper.sources.warehouse import Warehouse
 
@@ -92,7 +92,7 @@ class Sink:
 
     def on_rows(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand every micro-batch of a stateless stream to ``apply``, which must be repeatable."""
-        return self._start(stream.writeStream.foreachBatch(apply))
+        return self._start(stream.writeStream.foreachBatch(guarded_batches(stream, apply)))
 
     def on_changes(
         self, stateful: DataFrame, table: StoredTable, apply: Callable[[DataFrame, int], None]
@@ -108,4 +108,5 @@ class Sink:
             else:
                 apply(changes, batch)
 
-        return self._start(stateful.writeStream.outputMode("update").foreachBatch(apply_once))
+        writer = stateful.writeStream.outputMode("update")
+        return self._start(writer.foreachBatch(guarded_batches(stateful, apply_once)))

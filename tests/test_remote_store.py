@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from grainkeeper.jobs import all_jobs, plain_sql
 from grainkeeper.sources.extracts import Extracts, SchemaMismatch
+from grainkeeper.streaming.runner import Sink
 from tests.support import assert_matches_sql, assert_rows
 
 JOBS = all_jobs()
@@ -19,6 +20,7 @@ THINGS = {"things": StructType().add("k", "long").add("v", "string")}
 
 REMOTE_JOBS = [
     "backfill_audit_history",
+    "approx_rolling_fanout",
 ]
 
 # Files that are deliberately corrupted for these tests, by what is wrong with them.
@@ -68,7 +70,7 @@ def test_every_file_is_checked_and_a_changed_one_again(spark, tmp_path, complain
     deliver(tmp_path, odd_name, {"k": [2], "v": [""]})
     assert_rows(Extracts(spark, store, THINGS)["things"], [(1, "a"), (2, "")])
     deliver(tmp_path, odd_name, DAMAGED[complaint])
-    for read in (Extracts.__getitem__,):
+    for read in (Extracts.__getitem__, Extracts.stream):
         with pytest.raises(SchemaMismatch, match=complaint):
             read(Extracts(spark, store, THINGS), "things")
 
@@ -77,3 +79,20 @@ def test_a_column_may_come_from_the_path(spark, tmp_path):
     deliver(tmp_path, "v=a/0.parquet", {"k": [1]})
     deliver(tmp_path, "v=b/0.parquet", {"k": [2]})
     assert_rows(Extracts(spark, mounted(spark, tmp_path), THINGS)["things"], [(1, "a"), (2, "b")])
+
+
+@pytest.mark.parametrize("stateful", [False, True])
+@pytest.mark.parametrize("complaint", DAMAGED)
+def test_a_late_damaged_file_stops_a_stream(spark, warehouse, tmp_path, complaint, stateful):
+    deliver(tmp_path, "0.parquet", {"k": [1], "v": ["a"]})
+    stream = Extracts(spark, mounted(spark, tmp_path), THINGS).stream("things")
+    deliver(tmp_path, "1.parquet", DAMAGED[complaint])
+    sink = Sink(warehouse, "late_things")
+    table = sink.table(stream)
+    if stateful:
+        query = sink.on_changes(stream.distinct(), table, table.append)
+    else:
+        query = sink.on_rows(stream, table.append)
+    with pytest.raises(SchemaMismatch, match=complaint):
+        sink.live(query, table.read).result()
+    assert not table.commits()
