@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null
 from grainkeeper.operators.dedup import keep_latest
-from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.frames import Store, scratch, union_all
 from grainkeeper.plans.skew import expand
 from grainkeeper.session import run_concurrently
 from grainkeeper.sources.tables import StoredTable
@@ -61,10 +61,10 @@ def refresh_mart(warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Data
     for number in sorted(feeds[0].loads.keys() - mart.batches()):
         changes = _apply_load(warehouse, name, feeds, number).select(*all_quoted(columns), CHANGE)
         log.append(changes.select(F.lit(number).alias("load_number"), "*"), number)
-        parts = [changes.withColumnRenamed(CHANGE, "copies")]
-        parts += [mart.read_matching(changes)] if mart.commits() else []
-        totals = union_all(parts).groupBy(*all_quoted(columns)).agg(F.sum("copies").alias("copies"))
-        mart.upsert(totals, number)
+        earlier = log.read(before=number).drop("load_number")
+        with scratch(warehouse.spark) as store:
+            totals = _running_totals(changes, earlier, store) if mart.commits() else changes
+            mart.upsert(totals.withColumnRenamed(CHANGE, "copies"), number)
     warehouse.show(name, mart.read().where("copies > 0"))
     return warehouse.show(f"{name}_changes", log.read())
 
@@ -86,6 +86,20 @@ def _apply_load(warehouse: Warehouse, name: str, feeds: Sequence[Feed], number:
     return parents.read_batch(number)
 
 
+def _running_totals(changes: DataFrame, earlier: DataFrame, store: Store) -> DataFrame:
+    """Add to each row of a load's net changes all the earlier changes of that row.
+
+    Rows are wide and mostly new, so their hashes alone are shuffled to find those that may have
+    come before. Only those are added up, by their full values.
+    """
+    columns = all_quoted(column for column in changes.columns if column != CHANGE)
+    changes, earlier = (r.withColumn("_hash", F.xxhash64(*columns)) for r in (changes, earlier))
+    again = store(changes.select("_hash").intersect(earlier.select("_hash")))
+    known = changes.unionByName(earlier).join(again, "_hash", "left_semi")
+    totals = known.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE))
+    return totals.unionByName(changes.join(again, "_hash", "left_anti").drop("_hash"))
+
+
 def _net(*parts: DataFrame) -> DataFrame:
     """Add up the changes of equal rows, and drop those that cancel out."""
     rows = union_all(parts, pad=True)
