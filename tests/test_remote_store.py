@@ -25,6 +25,7 @@ REMOTE_JOBS = [
     "build_and_test_marts",
     "build_users_no_duplicates",
     "build_account_case_comments",
+    "clean_case_mart",
     "incremental_mart_refresh",
 ]
 
