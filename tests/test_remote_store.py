@@ -31,6 +31,7 @@ REMOTE_JOBS = [
     "incremental_user_upsert",
     "incremental_case_rollup",
     "incremental_mart_refresh",
+    "load_base_models",
 ]
 
 # Files that are deliberately corrupted for these tests, by what is wrong with them.
