@@ -36,6 +36,7 @@ REMOTE_JOBS = [
     "quarantine_duplicate_cases",
     "repair_broken_links",
     "sample_whole_keys",
+    "stage_row_counts",
 ]
 
 # Files that are deliberately corrupted for these tests, by what is wrong with them.
