Stop recomputing each load in incremental_mart_refresh

Symptom: incremental_mart_refresh read 48.9 million rows in 116 scans and 230 stages to apply 0.08 GB of loads.
Evidence: Later account and case loads were scanned three times, hot-key samples reran the aggregates and the padding join, the last join was stored and then copied into the change table, and the first load added padding only to cancel it.
Fix: Compute each result once: keep a load and its earlier versions in scratch, join and sample the logs as stored, write the last join straight to the change table, and apply the first load as one left join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2200 -> 1940 s, shuffle 16.09 -> 10.14 GB, spill 0.00 -> 0.00 GB, read 17.03 -> 12.98 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 575 -> 478 MB; at 6 GB of input CPU 10018 -> 7919 s, shuffle 100.37 -> 64.18 GB, spill 0.00 -> 0.00 GB, read 105.57 -> 79.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 2361 -> 1721 s, shuffle 15.65 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 16.34 -> 12.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 575 -> 478 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null
 from grainkeeper.operators.dedup import keep_latest
-from grainkeeper.plans.frames import Store, scratch, union_all
+from grainkeeper.plans.frames import Store, empty_frame, scratch, union_all
 from grainkeeper.plans.skew import expand
 from grainkeeper.session import run_concurrently
 from grainkeeper.sources.tables import StoredTable
@@ -61,16 +61,17 @@ def refresh_mart(warehouse: Warehouse, name: str, feeds: Sequence[Feed]) -> Data
     for number in sorted(feeds[0].loads.keys() - mart.batches()):
         changes = _apply_load(warehouse, name, feeds, number).select(*all_quoted(columns), CHANGE)
         log.append(changes.select(F.lit(number).alias("load_number"), "*"), number)
-        earlier = log.read(before=number).drop("load_number")
+        totals = log.read_batch(number).drop("load_number")
         with scratch(warehouse.spark) as store:
-            totals = _running_totals(changes, earlier, store) if mart.commits() else changes
+            if mart.commits():
+                totals = _running_totals(totals, log.read(before=number).drop("load_number"), store)
             mart.upsert(totals.withColumnRenamed(CHANGE, "copies"), number)
     warehouse.show(name, mart.read().where("copies > 0"))
     return warehouse.show(f"{name}_changes", log.read())
 
 
 def _apply_load(warehouse: Warehouse, name: str, feeds: Sequence[Feed], number: int) -> DataFrame:
-    """Log a load's changes to every feed and every join, and return those of the last."""
+    """Log a load's changes to both sides of every join, and return those of the last join."""
 
     def logged(part: str, changes: DataFrame) -> StoredTable:
         table = warehouse.table(f"{name}_{part}", changes.schema)
@@ -78,12 +79,16 @@ def _apply_load(warehouse: Warehouse, name: str, feeds: Sequence[Feed], number:
         return table
 
     def feed_log(feed: Feed) -> StoredTable:
-        return logged(feed.name, _feed_changes(warehouse, f"{name}_{feed.name}", feed, number))
+        with scratch(warehouse.spark) as store:
+            changes = _feed_changes(warehouse, f"{name}_{feed.name}", feed, number, store)
+            return logged(feed.name, changes)
 
     parents, *others = run_concurrently(warehouse.spark, feed_log, feeds)
-    for feed, children in zip(feeds[1:], others):
+    if not others:
+        return parents.read_batch(number)
+    for feed, children in zip(feeds[1:-1], others):
         parents = logged(f"with_{feed.name}", _join_changes(parents, children, feed.on, number))
-    return parents.read_batch(number)
+    return _join_changes(parents, others[-1], feeds[-1].on, number)
 
 
 def _running_totals(changes: DataFrame, earlier: DataFrame, store: Store) -> DataFrame:
@@ -107,7 +112,11 @@ def _net(*parts: DataFrame) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
-def _feed_changes(warehouse: Warehouse, name: str, feed: Feed, number: int) -> DataFrame:
+def _feed_changes(
+    warehouse: Warehouse, name: str, feed: Feed, number: int, store: Store
+) -> DataFrame:
+    """What a load changes in a feed. The load is read from its source once."""
+
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*all_quoted(feed.columns), F.lit(sign).alias(CHANGE))
 
@@ -116,7 +125,11 @@ def _feed_changes(warehouse: Warehouse, name: str, feed: Feed, number: int) -> D
     record_id, time = feed.versioned_by
     load = feed.loads[number].select(*all_quoted([record_id, time, *feed.columns]))
     current = warehouse.table(f"{name}_current", load.schema, [record_id])
-    earlier = current.read_matching(load, before=number)
+    if current.commits():
+        load = store(load)
+        earlier = store(current.read_matching(load, before=number))
+    else:
+        earlier = empty_frame(warehouse.spark, load.schema)
     current.upsert(keep_latest(load.unionByName(earlier), record_id, time), number)
     return _net(signed(current.read_batch(number), 1), signed(earlier, -1))
 
@@ -124,21 +137,32 @@ def _feed_changes(warehouse: Warehouse, name: str, feed: Feed, number: int) -> D
 def _join_changes(
     parents: StoredTable, children: StoredTable, keys: Sequence[str], number: int
 ) -> DataFrame:
-    """What a load changes in a left join, from the logs of both sides' changes."""
+    """What a load changes in a left join, from the logs of both sides' changes.
+
+    The logs are joined and sampled as they are stored, and only the joined rows are added up.
+    """
 
     def family_sizes(rows: DataFrame, name: str) -> DataFrame:
         return rows.where(~any_null(keys)).groupBy(*all_quoted(keys)).agg(F.sum(CHANGE).alias(name))
 
-    def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-        pairs = expand(left, right.withColumnRenamed(CHANGE, "_times"), keys, how)
+    def joined(left: DataFrame, how: str, logged: DataFrame, *padding: DataFrame) -> DataFrame:
+        right = union_all([logged, *padding], pad=True).withColumnRenamed(CHANGE, "_times")
+        pairs = expand(left, right, keys, how, children_like=logged)
         return pairs.withColumn(CHANGE, F.expr(f"{CHANGE} * coalesce(_times, 1)")).drop("_times")
 
     earlier, changed = children.read(before=number), children.read_batch(number)
-    sizes = family_sizes(changed, "_added").join(family_sizes(earlier, "_had"), list(keys), "left")
+    if parents.batches() == children.batches() == {number}:
+        # A first load withdraws nothing, and joining its distinct rows gives distinct rows.
+        return joined(parents.read_batch(number), "left", changed)
+
+    before = family_sizes(earlier, "_had")
+    # Children that came and went again still match a parent, so the left join would not pad it.
+    emptied = before.where("_had = 0").select(*all_quoted(keys), F.lit(1).alias(CHANGE))
+    sizes = family_sizes(changed, "_added").join(before, list(keys), "left")
     had = F.zeroifnull("_had")
     turns_empty = (had + F.col("_added") == 0).cast("long") - (had == 0).cast("long")
     padding = sizes.select(*all_quoted(keys), turns_empty.alias(CHANGE)).where(F.col(CHANGE) != 0)
     return _net(
-        joined(parents.read_batch(number), _net(earlier), "left"),
-        joined(parents.read(), union_all([changed, padding], pad=True), "inner"),
+        joined(parents.read_batch(number), "left", earlier, emptied),
+        joined(parents.read(), "inner", changed, padding),
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
+from grainkeeper.plans import hot_keys
 from grainkeeper.plans.frames import materialize
 from grainkeeper.workflows import refresh
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_read, settings
 
 
 def test_copies_add_up_over_loads_and_rows_with_one_hash_stay_apart(spark, warehouse):
@@ -27,3 +32,72 @@ def test_only_rows_that_came_before_are_added_up(spark):
     changes = frame(spark, schema, [(2, -2), (3, 1)])
     assert_rows(refresh._running_totals(changes, earlier, store), [(2, 0), (3, 1)])
     assert [hashes.count() for hashes in stored] == [1]
+
+
+def test_each_load_is_read_from_its_source_once(spark, warehouse):
+    source = materialize(spark.range(10_000).selectExpr("id % 2 AS k", "id AS t"))
+    # Parquet cannot skip rows by this filter, so every read of a load reads the whole source.
+    loads = {number: source.where(f"t div 3 = {number}") for number in (1, 2, 3)}
+    feed = refresh.Feed("things", loads, ["k", "t"], versioned_by=("k", "t"))
+    with rows_read(spark) as read:
+        refresh.refresh_mart(warehouse, "latest", [feed])
+    assert read() // 10_000 == len(loads)
+    assert_rows(spark.table("latest"), [(0, 10, 1), (1, 11, 1)])
+
+
+# Rows by load. Key 1 is hot, loses all its children, changes while it has none and gets one back.
+# Key 2 has a child of nulls, which looks like padding. Load 3 brings an outdated version late.
+PARENTS = {
+    1: [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")],
+    2: [],
+    3: [(1, "b"), (2, None), (4, "e"), (None, "d")],
+    4: [(1, "a")],
+}
+CHILDREN = {
+    1: [*((i, 1, 1, i % 15) for i in range(20)), (20, 1, 2, None), (21, 1, None, 0), (22, 1, 4, 0)],
+    2: [*((i, 2, 3, i % 15) for i in range(20)), (20, 2, None, None), (20, 2, None, None)],
+    3: [(0, 1, 1, 0)],
+    4: [(0, 4, 1, 0), (20, 4, 2, None)],
+}
+
+
+def rebuilt(number: int) -> Counter:
+    """The mart of ``PARENTS`` and ``CHILDREN`` after a load, joined from nothing."""
+    loads = range(1, number + 1)
+    versions = sorted((row for n in loads for row in CHILDREN[n]), key=lambda row: row[1])
+    current = {record: (k, v) for record, _, k, v in versions}.values()
+    return Counter(
+        (key, name, value)
+        for n in loads
+        for key, name in PARENTS[n]
+        for value in [v for k, v in current if k is not None and k == key] or [None]
+    )
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"], ids=["salted", "small"])
+def test_changes_equal_rebuilds_and_only_stored_rows_are_sampled(
+    spark, warehouse, monkeypatch, limit
+):
+    take_sample = hot_keys._sample
+
+    def of_stored_rows(table, keys, multipliers):
+        assert "Aggregate" not in table._jdf.queryExecution().analyzed().toString()
+        return take_sample(table, keys, multipliers)
+
+    monkeypatch.setattr(hot_keys, "_sample", of_stored_rows)
+    parents = {n: frame(spark, "k int, p string", rows) for n, rows in PARENTS.items()}
+    children = {n: frame(spark, "i int, t int, k int, v int", rows) for n, rows in CHILDREN.items()}
+    feeds = [
+        refresh.Feed("parents", parents, ["k", "p"]),
+        refresh.Feed("children", children, ["k", "v"], ["k"], ("i", "t")),
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        changes = refresh.refresh_mart(warehouse, "families", feeds)
+
+    expected = []
+    for number in PARENTS:
+        difference = rebuilt(number)
+        difference.subtract(rebuilt(number - 1))
+        expected += [(number, *row, change) for row, change in difference.items() if change]
+    assert_rows(changes, expected)
+    assert_rows(spark.table("families"), [(*row, copies) for row, copies in rebuilt(4).items()])
