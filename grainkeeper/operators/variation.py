Shuffle whole rows once in duplicate_cause_columns

Symptom: duplicate_cause_columns wrote 379 MB and read 382 MB of shuffle for 0.08 GB of input.
Evidence: Rows were split into one row per column before the shuffle, so 2.1 million comments travelled as 4.9 million rows (158 MB), and their counts per key, scattered over all tasks, took another 32 MB.
Fix: Shuffle each row once by its key, then split, deduplicate and count in that task; the parents' values are stored for their three uses, and keys that a sample shows to be hot are still spread value by value.
Effect: at 1 GB of input CPU 925 -> 757 s, shuffle 3.78 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.81 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 512 MB; at 6 GB of input CPU 4047 -> 2664 s, shuffle 24.92 -> 16.08 GB, spill 7.56 -> 0.00 GB, read 6.36 -> 10.71 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 923 -> 753 s, shuffle 3.77 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.80 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 638 -> 512 MB.

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainkeeper.functions.columns import all_quoted, exact_text
+from grainkeeper.functions.columns import all_quoted, any_null, exact_text
 from grainkeeper.functions.numbers import ratio
 from grainkeeper.operators.counts import Table, as_chain
+from grainkeeper.operators.dedup import keep_first
 from grainkeeper.plans.chain import ROWS, JoinChain, Member
 from grainkeeper.plans.frames import aggregate_to_rows, materialize, union_all
+from grainkeeper.plans.hot_keys import split_off_hot
 from grainkeeper.plans.skew import expand, lookup
 
 
@@ -41,7 +43,9 @@ def varying_columns(table: Table, keys: Sequence[str], columns: Sequence[str]) -
         parents = chain.members[0].table
         parts.append((inherited, _parent_values(spine, parents, link, keys, inherited)))
     if own:
-        parts.append((own, _count_values(_distinct_values(spine, keys, own), keys, own)))
+        # A lone table's spine is not stored, so sampling it for hot keys would compute it again.
+        values_of = _gathered_values if len(chain.members) > 1 else _distinct_values
+        parts.append((own, _count_values(values_of(spine, keys, own), keys, own)))
     summaries = union_all(_summarize_values(names, sizes) for names, sizes in parts)
     rows_per_group = ratio(spine.agg(F.sum(ROWS)).scalar(), "groups_with_column")
     return summaries.withColumn("ratio_with_column", rows_per_group)
@@ -65,15 +69,33 @@ def _size_names(columns: Sequence[str]) -> list[str]:
     return [f"_values_{i}" for i in range(len(columns))]
 
 
+def _all_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    values = F.array(*(exact_text(frame.schema[column]) for column in columns))
+    return frame.select(*all_quoted(by), F.posexplode(values).alias("_column", "_value"))
+
+
 def _distinct_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The distinct triples of ``by``, a column's position and its value."""
-    values = F.array(*(exact_text(frame.schema[column]) for column in columns))
-    return frame.select(*all_quoted(by), F.posexplode(values).alias("_column", "_value")).distinct()
+    return _all_values(frame, by, columns).distinct()
+
 
+def _gathered_values(frame: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The same distinct triples, from rows that are shuffled whole and taken apart afterwards.
 
-def _count_values(values: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    A key then travels once per row, and its values end up in one task. There, sorting out the
+    repeats takes less memory than ``distinct``. A hot key's values are still spread one by one.
+    """
+    usual, hot = split_off_hot(frame, by)
+    gathered = _all_values(usual.repartition(*all_quoted(by)), by, columns)
+    firsts = keep_first(gathered, gathered.columns, order_by="_column")
+    return firsts.unionByName(_distinct_values(hot, by, columns))
+
+
+def _count_values(
+    values: DataFrame, by: Sequence[str], columns: Sequence[str], *others: Column
+) -> DataFrame:
     sizes = [F.expr(f"count_if(_column = {i}) AS {n}") for i, n in enumerate(_size_names(columns))]
-    return values.groupBy(*all_quoted(by)).agg(*sizes)
+    return values.groupBy(*all_quoted(by)).agg(*sizes, *others)
 
 
 def _summarize_values(columns: Sequence[str], sizes: DataFrame) -> DataFrame:
@@ -93,9 +115,12 @@ def _child_values(
     spine: DataFrame, children: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Count the values in each key's children. A key without children has the one value null."""
-    sizes = _count_values(_distinct_values(children, keys, columns), keys, columns)
-    padded = spine.select(*all_quoted(keys)).distinct().join(sizes, list(keys), "left")
-    return padded.fillna(1, _size_names(columns))
+    values = _gathered_values(children, keys, columns).where(~any_null(keys))
+    known = spine.select(*all_quoted(keys), F.lit(True).alias("_known"))
+    is_known = F.bool_or("_known").alias("_known")
+    sizes = _count_values(union_all([values, known], pad=True), keys, columns, is_known)
+    padded = {size: F.greatest(size, F.lit(1)) for size in _size_names(columns)}
+    return sizes.where("_known").withColumns(padded)
 
 
 def _parent_values(
@@ -114,7 +139,7 @@ def _parent_values(
     sizes = _size_names(columns)
     packed_link = F.struct(*all_quoted(link)).alias("_link")
     parents = parents.select("*", packed_link)
-    values = _distinct_values(parents, ["_link"], columns)
+    values = materialize(_gathered_values(parents, ["_link"], columns))
     pairs = spine.select(F.struct(*all_quoted(keys)).alias("_key"), packed_link)
 
     ranked = F.struct(F.expr(" + ".join(sizes)), F.col("_link").alias("_anchor"), *sizes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_of, all_quoted, as_column
 from grainkeeper.plans.frames import local_frame
-from grainkeeper.plans.sizes import input_bytes, read_identity
+from grainkeeper.plans.sizes import input_bytes, is_small, read_identity
 from grainkeeper.session import shuffle_partitions
 
 # A key is cut into parts of at most a quarter of an average shuffle partition.
@@ -62,6 +62,15 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], repeated: Sequence[HotKeys]
     return memo.found
 
 
+def split_off_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and the rows of the hot keys."""
+    hot = HotKeys(tuple(keys)) if is_small(frame) else hot_keys(frame, keys)
+    if hot.listed is None:
+        return frame, frame.where(F.lit(False))
+    listed, is_listed = F.broadcast(hot.listed), hot.holds_for_row()
+    return frame.join(listed, is_listed, "left_anti"), frame.join(listed, is_listed, "left_semi")
+
+
 @dataclass
 class _Memo:
     lock: Lock = field(default_factory=Lock)
