Count duplicate_kinds in one shuffle instead of three

Symptom: duplicate_kinds wrote and read 294 MB of shuffle for 0.09 GB of input.
Evidence: Three chained aggregates each shuffled nearly every row, two of them with the 32-byte digest: 105, 90 and 18 MB for the comments alone.
Fix: Shuffle each row once by its id and compare it with the row before it in sorted order; only ids that a sample shows to be hot keep the three aggregates, which spread them over the tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 455 -> 366 s, shuffle 3.08 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.71 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1510 -> 982 s, shuffle 18.55 -> 8.62 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 10.26 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 415 -> 378 s, shuffle 3.08 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.70 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainkeeper.functions.columns import all_quoted, any_null, as_column, content_digest
@@ -12,6 +12,7 @@ from grainkeeper.functions.numbers import ratio, total, totals
 from grainkeeper.operators.counts import Table, as_frame, key_counts, weighted_keys
 from grainkeeper.plans.chain import ROWS, JoinChain, Scenario
 from grainkeeper.plans.frames import union_all
+from grainkeeper.plans.hot_keys import split_off_hot
 
 
 def chain_attribution(chain: JoinChain) -> DataFrame:
@@ -52,31 +53,53 @@ def duplicate_kinds(table: Table, id_column: str, read_at: str) -> DataFrame:
 
     ``exact_copies`` repeat a whole row, ``unchanged_rereads`` differ only in ``read_at``, and
     ``conflicting_versions`` differ in content. Rows without an id are only counted. Content is
-    shuffled as its SHA-256 digest, not as text.
+    shuffled as its SHA-256 digest, not as text, and only once unless a sample shows its id is hot.
     """
     frame = as_frame(table)
     content = [field for field in frame.schema if field.name not in (id_column, read_at)]
     digest = content_digest(content) if content else F.lit(0)
-    ids = (
-        frame.groupBy(as_column(id_column).alias("id"), digest.alias("content"), as_column(read_at))
-        .agg(F.count("*").alias("rows"))
-        .groupBy("id", "content")
-        .agg(*totals(rows="rows", reads="1"))
-        .groupBy("id")
-        .agg(*totals(rows="rows", reads="reads", kinds="1"))
-    )
-    return ids.agg(
+    read = as_column(id_column).alias("id"), digest.alias("content"), as_column(read_at).alias("at")
+    usual, hot = (rows.select(*read) for rows in split_off_hot(frame, [id_column]))
+    counts = _count_in_order(usual).unionByName(_count_in_steps(hot))
+    return counts.agg(
         *totals(
             total_rows="rows",
             null_id_rows="if(id IS NULL, rows, 0)",
-            distinct_ids="if(id IS NULL, 0, 1)",
+            distinct_ids="if(id IS NULL, 0, ids)",
             exact_copies="if(id IS NULL, 0, rows - reads)",
             unchanged_rereads="if(id IS NULL, 0, reads - kinds)",
-            conflicting_versions="if(id IS NULL, 0, kinds - 1)",
+            conflicting_versions="if(id IS NULL, 0, kinds - ids)",
         )
     )
 
 
+def _count_in_order(reads: DataFrame) -> DataFrame:
+    """Count a row as a new read, content or id if the row before it differs. One shuffle, by id."""
+    in_order = Window.partitionBy("id").orderBy("content", "at")
+    earlier_content = F.lag("content").over(in_order)
+    new_content = ~earlier_content.eqNullSafe(F.col("content"))
+    new_time = ~F.lag("at").over(in_order).eqNullSafe(F.col("at"))
+    return reads.select(
+        "id",
+        F.lit(1).alias("rows"),
+        (new_content | new_time).cast("int").alias("reads"),
+        new_content.cast("int").alias("kinds"),
+        earlier_content.isNull().cast("int").alias("ids"),
+    )
+
+
+def _count_in_steps(reads: DataFrame) -> DataFrame:
+    """The same counts in three shuffles, none of which gathers an id's rows in one task."""
+    return (
+        reads.groupBy("id", "content", "at")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("id", "content")
+        .agg(*totals(rows="rows", reads="1"))
+        .groupBy("id")
+        .agg(*totals(rows="rows", reads="reads", kinds="1"), F.lit(1).alias("ids"))
+    )
+
+
 def reconcile_rollup(
     joined_parents: Table, parents: Table, child: Table, keys: Sequence[str], child_id: str
 ) -> DataFrame:
